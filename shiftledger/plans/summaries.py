@@ -1,0 +1,20 @@
+"""Small stored summaries from which long periods are answered without reading the punches again."""
+
+from datetime import date
+
+from pyspark.sql import functions as F
+
+from shiftledger.functions.clock import between_days, on_days
+from shiftledger.plans.report import JobReport
+from shiftledger.reports.attendance import daily_sketches
+from shiftledger.schemas import DEVICE_LOGS, HEADCOUNT_SKETCHES
+from shiftledger.sources.warehouse import Warehouse
+
+
+def summarize_headcount(warehouse: Warehouse, first_day: date | None = None, last_day: date | None = None) -> JobReport:
+    """Rebuild the daily headcount sketches of a range of dates, by default of all."""
+    punches = warehouse.read(DEVICE_LOGS).where(on_days(F.col("log_date"), first_day, last_day))
+    rebuilt = between_days(F.col("work_day"), first_day, last_day)
+    stored = warehouse.table(HEADCOUNT_SKETCHES).replace_where(daily_sketches(punches, rules=warehouse.rules), rebuilt)
+    read = stored.rows.agg(F.sum("punches")).first()[0] or 0
+    return JobReport("summarize_headcount", read, {HEADCOUNT_SKETCHES.name: stored})

@@ -1,0 +1,225 @@
+"""Who worked when, read from the punches.
+
+A shared pass can hold a large part of all punches. So each report first reduces punches to one row per
+employee and day or hour, or sorts them in blocks of time, before it looks along an employee's history.
+"""
+
+from dataclasses import replace
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shiftledger.functions.badges import badge_owner
+from shiftledger.functions.clock import DAY, HOUR, minute_of_day, on_days, slot_of, slot_start, whole_seconds
+from shiftledger.operators.crm import employee_shifts
+from shiftledger.operators.ordering import with_neighbours
+from shiftledger.operators.punches import employee_punches, terminal_punches
+from shiftledger.operators.sales import employee_day_pairs
+from shiftledger.rules import DEFAULT_RULES, Rules
+
+LONGEST_SHIFT_HOURS = 16
+# Monday to Saturday.
+_WORKING_DAYS_PER_WEEK = 6
+
+
+def first_in_last_out(device_logs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each employee's first and last punch of every calendar day, and the terminals where they were made."""
+    times = (
+        employee_punches(device_logs, rules)
+        .groupBy("empid", "work_day", "log_date")
+        .agg(F.min("device_id").alias("device_id"))
+    )
+    return times.groupBy("empid", "work_day").agg(
+        F.min("log_date").alias("first_in"),
+        F.max("log_date").alias("last_out"),
+        F.min_by("device_id", "log_date").alias("first_device_id"),
+        F.max_by("device_id", "log_date").alias("last_device_id"),
+        F.count("*").alias("punch_times"),
+        whole_seconds(F.max("log_date") - F.min("log_date")).alias("span_seconds"),
+    )
+
+
+def paired_punches(
+    device_logs: DataFrame, longest_shift_hours: int = LONGEST_SHIFT_HOURS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Each clock-in `paired` with the clock-out that directly follows it, and the punches left over."""
+    time, is_in, longest = F.col("log_date"), F.col("is_in"), longest_shift_hours * HOUR
+    punches = (
+        employee_punches(device_logs, rules)
+        .selectExpr("empid", "log_date", "direction = 'in' AS is_in")
+        .where(is_in.isNotNull())
+        .distinct()
+    )
+    in_sequence = with_neighbours(punches, ["empid"], "log_date", ties=["is_in"], carry=["log_date", "is_in"])
+    opens_pair = is_in & ~F.col("next.is_in") & (F.col("next.log_date") - time <= longest)
+    closes_pair = ~is_in & F.col("previous.is_in") & (time - F.col("previous.log_date") <= longest)
+    return (
+        in_sequence.where(~closes_pair.eqNullSafe(True))
+        .select(
+            "empid",
+            time.alias("punch_time"),
+            F.when(opens_pair, "paired").when(is_in, "missing_out").otherwise("missing_in").alias("pairing"),
+            F.when(opens_pair, F.col("next.log_date")).alias("out_time"),
+        )
+        .withColumn("worked_seconds", whole_seconds(F.col("out_time") - F.col("punch_time")))
+    )
+
+
+def unified_timesheet(
+    device_logs: DataFrame,
+    tasks: DataFrame,
+    sales_mapping: DataFrame,
+    crm_records: DataFrame,
+    crm_mapping: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """One row per employee and day over terminals, field sales and service shifts, all at their true times."""
+    pair = ["employee_id", "punch_date", "in_time", "out_time"]
+    terminal = device_logs.where("device_id IS NOT NULL").selectExpr(
+        "user_id AS employee_id", "date(log_date) AS punch_date", "log_date AS in_time", "log_date AS out_time"
+    )
+    sales = employee_day_pairs(tasks, sales_mapping, rules)
+    crm = employee_shifts(crm_records, crm_mapping.distinct(), replace(rules, shift_crm_times=False))
+    pairs = (
+        terminal.selectExpr(*pair, "'terminal' AS source")
+        .unionByName(sales.selectExpr(*pair, "'sales' AS source"))
+        .unionByName(crm.selectExpr(*pair, "'crm' AS source"))
+        .where("employee_id != '' AND punch_date IS NOT NULL AND coalesce(in_time, out_time) IS NOT NULL")
+    )
+    employee_day = [badge_owner(F.col("employee_id"), rules).alias("empid"), F.col("punch_date").alias("work_day")]
+    return pairs.groupBy(*employee_day).agg(
+        F.min(F.least("in_time", "out_time")).alias("first_in"),
+        F.max(F.greatest("in_time", "out_time")).alias("last_out"),
+        *(F.bool_or(F.col("source") == source).alias(f"has_{source}") for source in ("terminal", "sales", "crm")),
+    )
+
+
+def monthly_muster(device_logs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per employee and month, a mark for each day: `P` for several punch times, `S` for one, `-` for none."""
+    days = (
+        employee_punches(device_logs, rules)
+        .groupBy("empid", "work_day")
+        .agg((F.min("log_date") < F.max("log_date")).alias("is_present"))
+    )
+    day_bit = F.expr("shiftleft(1L, day(work_day))")
+    months = days.groupBy("empid", F.trunc("work_day", "month").alias("month_start")).agg(
+        F.bit_or(F.when(F.col("is_present"), day_bit).otherwise(0)).alias("present"),
+        F.bit_or(F.when(F.col("is_present"), 0).otherwise(day_bit)).alias("single"),
+    )
+
+    def mark(day: Column) -> Column:
+        return F.when(F.bit_get("present", day) == 1, "P").when(F.bit_get("single", day) == 1, "S").otherwise("-")
+
+    calendar = F.sequence(F.lit(1), F.day(F.last_day("month_start")))
+    return months.select(
+        "empid",
+        "month_start",
+        F.array_join(F.transform(calendar, mark), "").alias("marks"),
+        F.bit_count("present").cast("long").alias("present_days"),
+        F.bit_count("single").cast("long").alias("single_punch_days"),
+    )
+
+
+def absence_streaks(
+    device_logs: DataFrame, first_day: date, last_day: date, min_days: int = 3, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Runs of working days without a punch in a period, after the employee's first present day in it.
+
+    Working days are numbered consecutively, so a streak is simply a gap between two present days.
+    """
+    per_week = _WORKING_DAYS_PER_WEEK
+
+    def date_of(number: Column) -> Column:
+        return slot_start(F.floor(number / per_week) * 7 + number % per_week, DAY).cast("date")
+
+    full_weeks, further_days = divmod(last_day.toordinal(), 7)
+    after_period = full_weeks * per_week + min(further_days, per_week)
+    day = slot_of(F.col("log_date"), DAY)
+    present = (
+        employee_punches(device_logs.where(on_days(F.col("log_date"), first_day, last_day)), rules)
+        .where(day % 7 < per_week)
+        .select("empid", (F.floor(day / 7) * per_week + day % 7).alias("present"))
+        .distinct()
+    )
+    returned = F.lead("present", default=after_period).over(Window.partitionBy("empid").orderBy("present"))
+    return (
+        present.withColumn("returned", returned)
+        .select(
+            "empid",
+            date_of(F.col("present") + 1).alias("first_day"),
+            date_of(F.col("returned") - 1).alias("last_day"),
+            (F.col("returned") - F.col("present") - 1).alias("absent_days"),
+            (F.col("returned") == after_period).alias("is_ongoing"),
+        )
+        .where(F.col("absent_days") >= min_days)
+    )
+
+
+def late_arrivals(
+    device_logs: DataFrame,
+    grace_minutes: int = 30,
+    habit_days: int = 10,
+    min_habit_days: int = 5,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """The days on which an employee clocked in well after the median of their latest earlier arrivals."""
+    arrivals = (
+        employee_punches(device_logs, rules)
+        .where("direction = 'in'")
+        .groupBy("empid", "work_day")
+        .agg(minute_of_day(F.min("log_date")).alias("arrival_minute"))
+    )
+    earlier = Window.partitionBy("empid").orderBy("work_day").rowsBetween(-habit_days, -1)
+    median = "(habit[(size(habit) - 1) DIV 2] + habit[size(habit) DIV 2]) / 2"
+    return (
+        arrivals.withColumn("habit", F.sort_array(F.collect_list("arrival_minute").over(earlier)))
+        .withColumn("usual_minute", F.when(F.size("habit") >= min_habit_days, F.expr(median)))
+        .where(F.col("arrival_minute") > F.col("usual_minute") + grace_minutes)
+        .drop("habit")
+    )
+
+
+def hourly_occupancy(
+    device_logs: DataFrame, longest_shift_hours: int = LONGEST_SHIFT_HOURS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """At every full hour, how many employees' latest punch is a recent clock-in, by its terminal."""
+    coming_hour = slot_of(F.col("log_date") - timedelta(microseconds=1), HOUR) + 1
+    # Of simultaneous punches a clock-in wins, and then the lowest terminal, whose complement is the greatest.
+    punch = F.expr("struct(log_date, direction = 'in' AS is_in, ~device_id AS inverse, device_id)")
+    latest = (
+        terminal_punches(device_logs, rules)
+        .where("direction IS NOT NULL")
+        .groupBy("empid", coming_hour.alias("hour"))
+        .agg(F.max(punch).alias("punch"))
+    )
+    replaced = F.lead("hour").over(Window.partitionBy("empid").orderBy("hour"))
+    return (
+        latest.withColumn("gone", F.least(replaced, F.col("hour") + longest_shift_hours))
+        .where("punch.is_in")
+        .selectExpr("punch.device_id", "explode(sequence(hour, gone - 1)) AS hour")
+        .groupBy("hour", "device_id")
+        .agg(F.count("*").alias("on_site"))
+        .select(slot_start(F.col("hour"), HOUR).alias("at_hour"), "device_id", "on_site")
+    )
+
+
+def daily_sketches(device_logs: DataFrame, precision: int = 14, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per day, its punches and a HyperLogLog sketch of its employees: 8 KB and 0.8% error by default."""
+    punches = employee_punches(device_logs, rules)
+    return punches.groupBy("work_day").agg(
+        F.count("*").alias("punches"), F.hll_sketch_agg("empid", precision).alias("sketch")
+    )
+
+
+def headcount(headcount_sketches: DataFrame) -> DataFrame:
+    """Punches and estimated distinct employees per day, week and month, from the daily sketches alone."""
+    periods = (
+        "stack(3, 'day', work_day, 'week', trunc(work_day, 'week'), 'month', trunc(work_day, 'month'))"
+        " AS (grain, period_start)"
+    )
+    return (
+        headcount_sketches.selectExpr(periods, "punches", "sketch")
+        .groupBy("grain", "period_start")
+        .agg(F.sum("punches").alias("punches"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("employees"))
+    )
