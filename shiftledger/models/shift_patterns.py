@@ -22,7 +22,8 @@ def shift_patterns(
     profiles = stage(_profiles(device_logs, min_punch_times, rules))
     if profiles.count and patterns > 1:
         points = profiles.rows.withColumn("features", array_to_vector("profile"))
-        model = KMeans(k=patterns, predictionCol="pattern_id", seed=0).fit(points)
+        # Unlike the default solver, this one copes with fewer distinct profiles than patterns.
+        model = KMeans(k=patterns, predictionCol="pattern_id", solver="row", seed=0).fit(points)
         assigned = model.transform(points)
     else:
         assigned = profiles.rows.withColumn("pattern_id", F.lit(0))

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shiftledger.functions.badges import badge_owner
-from shiftledger.functions.clock import MINUTES_PER_DAY, minute_of_day, minutes_from, whole_seconds
+from shiftledger.functions.clock import MINUTES_PER_DAY, minute_of_day, minutes_from, slot_of, whole_seconds
 from shiftledger.operators.crm import employee_shifts
 from shiftledger.operators.identity import resolve_employees, sales_codes
 from shiftledger.operators.punches import terminal_punches
 from shiftledger.operators.sales import employee_day_pairs, fill_pairs
-from shiftledger.operators.sessions import lone_sessions, merge_sessions
+from shiftledger.operators.sessions import SESSION_GAP, lone_sessions, merge_sessions
 from shiftledger.reports.field import route_distance
 from shiftledger.rules import DEFAULT_RULES, Rules
+from shiftledger.sources.staging import stage
 
 _EMPLOYEE_DAY = ["empid", "work_day"]
 # The least spread assumed per habit, so that a very regular person is not flagged for a trifle.
@@ -40,12 +41,13 @@ def unusual_days(
     the four and `main_reason` its name; both are null for employees with fewer than `min_days` days.
     """
     punches = terminal_punches(device_logs, rules)
+    sessions = stage(merge_sessions(lone_sessions(punches)).withColumn("work_day", F.expr("date(session_start)"))).rows
     codes = sales_codes(sales_mapping, rules)
     routes = resolve_employees(route_distance(tasks), "user_erp_id", codes, rules, skewed=False)
     travel = _by_employee_day(routes, rules).groupBy(*_EMPLOYEE_DAY).agg(F.sum("distance_km").alias("distance_km"))
     days = (
-        _working_times(punches, tasks, crm_records, sales_mapping, crm_mapping, rules)
-        .join(_rarest_terminal(punches), _EMPLOYEE_DAY, "left")
+        _working_times(sessions, tasks, crm_records, sales_mapping, crm_mapping, rules)
+        .join(_rarest_terminal(punches, sessions), _EMPLOYEE_DAY, "left")
         .join(travel, _EMPLOYEE_DAY, "left")
     )
 
@@ -61,7 +63,6 @@ def unusual_days(
         .withColumns({name: F.abs(F.col(name) - _median(name).over(own_days)) for name in habits})
         .withColumns({f"{name}_score": F.col(name) / _spread(name, own_days) for name in habits})
         .withColumn("terminal_score", F.log2(F.count("terminal_days").over(own_days) / F.col("terminal_days")))
-        .withColumn("terminal_score", F.when(F.col("terminal_score") < 0, 0.0).otherwise(F.col("terminal_score")))
     )
 
     reasons = [*habits, "terminal"]
@@ -83,7 +84,7 @@ def _by_employee_day(rows: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _working_times(
-    punches: DataFrame,
+    sessions: DataFrame,
     tasks: DataFrame,
     crm_records: DataFrame,
     sales_mapping: DataFrame,
@@ -92,9 +93,7 @@ def _working_times(
 ) -> DataFrame:
     """Start and length of each day over all sources. A night shift belongs to the day on which it began."""
     columns = [*_EMPLOYEE_DAY, "in_time", "out_time"]
-    on_site = merge_sessions(lone_sessions(punches)).selectExpr(
-        "empid", "date(session_start) AS work_day", "session_start AS in_time", "session_end AS out_time"
-    )
+    on_site = sessions.selectExpr(*_EMPLOYEE_DAY, "session_start AS in_time", "session_end AS out_time")
     in_field = fill_pairs(employee_day_pairs(tasks, sales_mapping, rules))
     on_call = employee_shifts(crm_records, crm_mapping.distinct(), replace(rules, shift_crm_times=False))
     first, last = F.min(F.least("in_time", "out_time")), F.max(F.greatest("in_time", "out_time"))
@@ -106,9 +105,13 @@ def _working_times(
     )
 
 
-def _rarest_terminal(punches: DataFrame) -> DataFrame:
+def _rarest_terminal(punches: DataFrame, sessions: DataFrame) -> DataFrame:
     """For each day, on how many days in all the employee used that day's least familiar terminal."""
-    used = punches.select(*_EMPLOYEE_DAY, "device_id").distinct()
+    # No two sessions share a slot as long as the gap between them, so the slot tells a punch's session.
+    slot, first, last = (slot_of(F.col(time), SESSION_GAP) for time in ("log_date", "session_start", "session_end"))
+    day_of_slot = sessions.select(*_EMPLOYEE_DAY, F.explode(F.sequence(first, last)).alias("slot"))
+    uses = punches.select("empid", "device_id", slot.alias("slot")).distinct()
+    used = uses.join(day_of_slot, ["empid", "slot"]).select(*_EMPLOYEE_DAY, "device_id").distinct()
     familiar = used.withColumn("days", F.count("*").over(Window.partitionBy("empid", "device_id")))
     return familiar.groupBy(*_EMPLOYEE_DAY).agg(F.min("days").alias("terminal_days"))
 

@@ -172,3 +172,5 @@ RUN_LOG = TableSpec(
     "run_log",
     dict(as_of=TIME, stage_no="int", job=TEXT, table_name=TEXT, rows_read=LONG, rows_skipped=LONG, rows_written=LONG),
 )
+
+TABLES = {spec.name: spec for spec in list(globals().values()) if isinstance(spec, TableSpec)} | {TASKS.name: TASKS}

@@ -120,6 +120,8 @@ class Table:
 
     def replace_where(self, rows: DataFrame, condition: Column) -> Written:
         """Put `rows` in the place of the stored rows that meet `condition`."""
+        if not self.exists:
+            return self.overwrite(rows)
         return self.merge(
             rows,
             affected=lambda stored, _: stored.where(condition),

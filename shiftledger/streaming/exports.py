@@ -39,7 +39,7 @@ def export_logged_punches(warehouse: Warehouse, feed: Feed, clock: Clock | None
         cursors.record(Progress(first_start, read_cursor(cursors.read(), warehouse.rules.export_cursor)))
 
     def store(batch: DataFrame, _: Progress) -> None:
-        export_punches(warehouse, batch, clock(), above=cursors.position(first_start))
+        export_punches(warehouse, batch.distinct(), clock(), above=cursors.position(first_start))
 
     return feed.start(feed.read(warehouse.spark, PUNCH_LOG).select("log_id", "user_id", "log_date"), store)
 

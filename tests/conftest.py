@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from shiftledger import Warehouse, build_session
+from tests.hostile import write_hostile_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +29,11 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def hostile_tables(tmp_path_factory) -> Path:
+    return write_hostile_tables(tmp_path_factory.mktemp("hostile"), seed=1)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     """An empty warehouse whose inputs the test writes with `support.give`."""
@@ -41,3 +47,11 @@ def without_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def without_coalescing(spark):
+    """Keep small shuffles spread over all partitions, as large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

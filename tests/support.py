@@ -1,18 +1,24 @@
 """Building small tables and comparing results."""
 
+import io
+import itertools
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger import Warehouse, schemas
 from shiftledger.schemas import TableSpec
+from shiftledger.sources import filesystem
 
 INPUT_TABLES = [
     schemas.DEVICE_LOGS,
@@ -61,12 +67,37 @@ def give(warehouse: Warehouse, spec: TableSpec, rows: Iterable[Mapping] = ()) ->
     pq.write_table(arrow_table(spec, rows), f"{warehouse.inputs}/{spec.name}.parquet")
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_storing(spec: TableSpec, after_writes: int = 0) -> Iterator[None]:
+    """Expect the block to die when a table's new files are written but not yet published."""
+    publish, writes = filesystem.publish_text, itertools.count()
+
+    def failing(spark, path, text):
+        if f"/{spec.name}/versions/" in path and next(writes) >= after_writes:
+            raise Stopped(spec.name)
+        publish(spark, path, text)
+
+    with mock.patch.object(filesystem, "publish_text", failing), pytest.raises(Exception, match=spec.name) as caught:
+        yield
+    assert "Stopped" in f"{caught.type} {caught.value}"
+
+
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """How often each row occurs, as tuples of the given columns or of all; one column gives bare values."""
     table = (rows.select(*columns) if columns else rows).toArrow()
     return Counter(row[0] if len(columns) == 1 else row for row in _tuples(table))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(folder: Path | str, sql: str, **results: pa.Table) -> pa.Table:
     """Run DuckDB SQL over a folder's input tables and any further `results`."""
     with duckdb.connect() as connection:
@@ -92,8 +123,13 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _tuples(table: pa.Table) -> Iterable[tuple]:
-    columns = ([tuple(v) if isinstance(v, list) else v for v in column.to_pylist()] for column in table.columns)
-    return zip(*columns)
+    return zip(*(map(_comparable, column.to_pylist()) for column in table.columns))
+
+
+def _comparable(value):
+    if isinstance(value, float) and math.isnan(value):
+        return "NaN"
+    return tuple(value) if isinstance(value, list) else value
 
 
 def _nearly_equal(left: tuple, right: tuple) -> bool:
