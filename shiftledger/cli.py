@@ -33,6 +33,7 @@ from shiftledger.rules import Rules
 from shiftledger.schemas import TABLES, TableSpec
 from shiftledger.session import build_session
 from shiftledger.sources.jdbc import Database
+from shiftledger.sources.staging import staging_scope
 from shiftledger.sources.warehouse import Warehouse
 from shiftledger.streaming import apps, boards
 from shiftledger.streaming import exports as export_streams
@@ -227,6 +228,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+@staging_scope()
 def main(arguments: Sequence[str] | None = None) -> None:
     given = vars(build_parser().parse_args(arguments))
     rules = _call(Rules, given)

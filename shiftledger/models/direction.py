@@ -2,67 +2,58 @@
 
 from datetime import timedelta
 
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.functions.badges import direction
 from shiftledger.functions.clock import DAY, HOUR, slot_of
 from shiftledger.operators.joins import lookup_join
 from shiftledger.operators.punches import SHARD_KEY, terminal_punches
+from shiftledger.operators.sessions import SESSION_GAP
 from shiftledger.rules import DEFAULT_RULES, Rules
 from shiftledger.sources.staging import stage
 
 # An employee's punches in one slot count as one passage, which hides double taps and bounds a shared pass.
 _SLOT = timedelta(minutes=15)
 _PASSAGE = ["empid", "slot"]
-_SHIFT_SLOTS = timedelta(hours=11) // _SLOT
 
 
 def infer_directions(device_logs: DataFrame, score_from: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The chance `p_out` that each terminal punch of the shards from month `score_from` on is a clock-out.
 
-    A decision tree learns from the recorded directions of earlier shards. It sees the pauses around a punch,
-    which need no recorded direction at all, and what the employee usually does at that hour.
+    A naive Bayes model learns two things from the recorded directions of earlier shards: what the employee
+    does at that hour of the day, and what anyone does given the pauses around the punch. The second needs no
+    recorded direction of the employee's own. Both are plain counts, so training takes no iterations.
     """
     punches = terminal_punches(device_logs, rules).withColumn("slot", slot_of(F.col("log_date"), _SLOT))
     is_scored = F.col("shard_month") >= score_from
-    taught = F.when(~is_scored, direction(F.col("c1")))
-    counted = punches.groupBy(*_PASSAGE).agg(*(F.count_if(taught == way).alias(f"{way}s") for way in ("in", "out")))
-    passages = stage(_with_features(counted), ins=F.sum("ins"), outs=F.sum("outs"))
+    taught = (F.count_if(~is_scored & (F.col("direction") == way)).alias(f"{way}s") for way in ("in", "out"))
+    odds = _log_odds(F.sum("outs"), F.sum("ins"))
+    passages = stage(_with_clues(punches.groupBy(*_PASSAGE).agg(*taught)), prior=odds)
 
+    one_row_per_rhythm = passages.rows.groupBy("rhythm").agg(odds.alias("rhythm_odds"))
+    evidence = F.col("habit_odds") + F.col("rhythm_odds") - (passages.measures["prior"] or 0)
     scored = punches.where(is_scored).select(*SHARD_KEY, *_PASSAGE, F.col("direction").alias("recorded"))
-    described = lookup_join(scored, passages.rows.select(*_PASSAGE, "features"), _PASSAGE)
-    ins, outs = passages.measures["ins"] or 0, passages.measures["outs"] or 0
-    if ins and outs:
-        examples = passages.rows.selectExpr("features", "stack(2, 0, ins, 1, outs) AS (label, weight)")
-        tree = DecisionTreeClassifier(weightCol="weight", maxDepth=7, minInstancesPerNode=20, seed=0)
-        model = tree.fit(_with_vectors(examples.where("weight > 0")))
-        chances = model.transform(_with_vectors(described)).withColumn("p_out", vector_to_array("probability")[1])
-    else:
-        chances = scored.withColumn("p_out", F.lit((outs + 1) / (ins + outs + 2)))
-    return chances.selectExpr(*SHARD_KEY, "recorded", "p_out", "if(p_out >= 0.5, 'out', 'in') AS predicted")
-
-
-def _with_features(passages: DataFrame) -> DataFrame:
-    slot, slots_per_day = F.col("slot"), DAY // _SLOT
-    in_order = Window.partitionBy("empid").orderBy("slot")
-    pause_before = F.coalesce(slot - F.lag(slot).over(in_order), F.lit(slots_per_day))
-    pause_after = F.coalesce(F.lead(slot).over(in_order) - slot, F.lit(slots_per_day))
-    earlier = F.count("*").over(in_order.rangeBetween(-_SHIFT_SLOTS, -1))
-    later = F.count("*").over(in_order.rangeBetween(1, _SHIFT_SLOTS))
+    return (
+        lookup_join(scored, passages.rows.drop("ins", "outs"), _PASSAGE)
+        .join(F.broadcast(one_row_per_rhythm), "rhythm")
+        .withColumn("p_out", 1 / (1 + F.exp(-evidence)))
+        .selectExpr(*SHARD_KEY, "recorded", "p_out", "if(p_out >= 0.5, 'out', 'in') AS predicted")
+    )
 
-    # A passage's own directions are left out of its habit, or the tree would learn to read off the answer.
-    same_hour = Window.partitionBy("empid", F.floor(slot % slots_per_day / (HOUR // _SLOT)))
-    other_ins, other_outs = (F.sum(name).over(same_hour) - F.col(name) for name in ("ins", "outs"))
-    habit = (other_outs + 1) / (other_ins + other_outs + 2)
 
-    rhythm = F.array(slot % slots_per_day, pause_before, pause_after, earlier % 2, later % 2)
-    return passages.withColumn("features", rhythm).withColumn(
-        "features", F.array_append(F.col("features").cast("array<double>"), habit)
-    )
+def _log_odds(outs: Column, ins: Column) -> Column:
+    return F.log((outs + 1) / (ins + 1))
 
 
-def _with_vectors(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector("features"))
+def _with_clues(passages: DataFrame) -> DataFrame:
+    """Add the employee's `habit_odds` at that hour, and the `rhythm`, which has a few hundred possible values."""
+    slot, per_day, per_shift = F.col("slot"), DAY // _SLOT, SESSION_GAP // _SLOT
+    in_order = Window.partitionBy("empid").orderBy("slot")
+    pauses = (slot - F.lag(slot).over(in_order), F.lead(slot).over(in_order) - slot)
+    pause_classes = (F.floor(F.sqrt(2 * F.least(pause, F.lit(per_day)))) for pause in pauses)
+    # Passages alternate, so it matters whether an odd number came earlier and later in the shift.
+    parities = (F.count("*").over(in_order.rangeBetween(*reach)) % 2 for reach in ((-per_shift, -1), (1, per_shift)))
+
+    same_hour = Window.partitionBy("empid", F.floor(slot % per_day / (HOUR // _SLOT)))
+    habit_odds = _log_odds(F.sum("outs").over(same_hour), F.sum("ins").over(same_hour))
+    return passages.withColumn("rhythm", F.concat_ws(" ", *pause_classes, *parities)).withColumn("habit_odds", habit_odds)

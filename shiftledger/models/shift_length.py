@@ -2,9 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import MINUTES_PER_DAY, exact_seconds, minute_of_day, minutes_from, wall_clock
@@ -14,29 +12,35 @@ from shiftledger.sources.staging import stage
 
 # The estimate when there is nothing at all to learn from.
 _STANDARD_SHIFT_MINUTES = 480.0
-_MEDIAN_ACCURACY = 200
+# A shift that starts further than this from the engineer's usual time is a call-out, not their regular shift.
+_CALL_OUT_MINUTES = 180
+_DELAY_STEP_MINUTES = 30
+_LEAST_EXAMPLES = 5
 
 
 def impute_shift_lengths(crm_records: DataFrame, learn_before: datetime) -> DataFrame:
     """Predict the minutes of every shift that is open or starts at or after `learn_before`.
 
-    The estimate is the engineer's own median, or everyone's for a newcomer. A random forest then corrects it
-    for the weekday and for how far from their usual time the shift began.
+    The estimate starts from the engineer's median, or everyone's for a newcomer. It is corrected by the median
+    error of shifts in the same situation: the same weekday, begun equally early or late. Medians keep forgotten
+    clock-outs from distorting the estimate, and the same records always give the same result.
     """
-    shifts = _shifts(crm_records).withColumn(
-        "is_example", (F.col("in_time") < wall_clock(learn_before)) & F.col("actual_minutes").isNotNull()
+    is_example = (F.col("in_time") < wall_clock(learn_before)) & F.col("actual_minutes").isNotNull()
+    shifts = stage(_shifts(crm_records).withColumn("start", minute_of_day(F.col("in_time")))).rows
+    described = _with_situation(shifts, shifts.where(is_example))
+    one_row_per_situation = (
+        described.where(is_example)
+        .groupBy("situation")
+        .agg(_median("actual_minutes - base").alias("correction"), F.count("*").alias("examples"))
+        .where(F.col("examples") >= _LEAST_EXAMPLES)
+    )
+    estimate = F.coalesce(F.col("base") + F.col("correction"), "usual_minutes")
+    return (
+        described.where(~is_example)
+        .join(F.broadcast(one_row_per_situation), "situation", "left")
+        .withColumn("predicted_minutes", F.greatest(F.least(estimate, F.lit(MINUTES_PER_DAY)), F.lit(1)))
+        .select("eng_id", "in_time", "actual_minutes", "predicted_minutes")
     )
-    median = F.percentile_approx(F.when(F.col("is_example"), F.col("actual_minutes")), 0.5, _MEDIAN_ACCURACY)
-    known = stage(shifts, median=median)
-    if known.measures["median"] is None:
-        return known.rows.drop("is_example").withColumn("predicted_minutes", F.lit(_STANDARD_SHIFT_MINUTES))
-
-    described = _with_features(known.rows, known.measures["median"])
-    examples = described.where("is_example").selectExpr("features", "actual_minutes - usual_minutes AS label")
-    forest = RandomForestRegressor(numTrees=8, maxDepth=6, minInstancesPerNode=10, featureSubsetStrategy="all", seed=0)
-    estimate = F.greatest(F.least(F.expr("usual_minutes + prediction"), F.lit(MINUTES_PER_DAY)), F.lit(1))
-    scored = forest.fit(examples).transform(described.where("NOT is_example"))
-    return scored.select("eng_id", "in_time", "actual_minutes", estimate.alias("predicted_minutes"))
 
 
 def _shifts(crm_records: DataFrame) -> DataFrame:
@@ -50,13 +54,21 @@ def _shifts(crm_records: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(shifts: DataFrame, overall_minutes: float) -> DataFrame:
-    start = minute_of_day(F.col("in_time"))
-    habits = shifts.where("is_example").groupBy("eng_id").agg(
-        F.percentile_approx("actual_minutes", 0.5, _MEDIAN_ACCURACY).alias("usual_minutes"),
-        F.percentile_approx(start, 0.5, _MEDIAN_ACCURACY).alias("usual_start"),
+def _with_situation(shifts: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add the engineer's `usual_minutes`, the shift's `situation` and the `base` that it corrects."""
+    habits = examples.groupBy("eng_id").agg(_median("actual_minutes").alias("own"), _median("start").alias("usual_start"))
+    overall = examples.agg(_median("actual_minutes")).first()[0] or _STANDARD_SHIFT_MINUTES
+    delay = F.zeroifnull(minutes_from(F.col("usual_start"), F.col("start")))
+    is_regular = F.abs(delay) <= _CALL_OUT_MINUTES
+    regular = F.format_string("weekday %d, step %d", F.weekday("in_time"), F.floor(delay / _DELAY_STEP_MINUTES))
+    return (
+        lookup_join(shifts, habits, ["eng_id"], "left")
+        .withColumn("usual_minutes", F.coalesce("own", F.lit(overall)))
+        .withColumn("situation", F.when(is_regular, regular).when(delay > 0, "late call-out").otherwise("early call-out"))
+        .withColumn("base", F.when(is_regular, F.col("usual_minutes")).otherwise(0))
     )
-    delay = F.zeroifnull(minutes_from(F.col("usual_start"), start))
-    features = F.array("usual_minutes", delay, F.weekday("in_time"))
-    described = lookup_join(shifts, stage(habits).rows, ["eng_id"], "left").fillna({"usual_minutes": overall_minutes})
-    return described.withColumn("features", array_to_vector(features))
+
+
+def _median(minutes: str) -> Column:
+    """The exact median of whole minutes. Spark keeps one count per distinct value, so its state is small."""
+    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY rint({minutes}))")

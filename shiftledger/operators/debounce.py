@@ -1,7 +1,8 @@
 """Removing double taps.
 
 Whether a tap is accepted depends on the last accepted one, so in principle a badge's taps on a terminal have
-to be read one after another. To spread a badge that never rests, time is cut into blocks:
+to be read one after another. Most taps are far from all others and need no such care. For the rest, time is cut
+into blocks, which spreads even a badge that never rests:
 
 1. Each block sorts its own taps, together with those of the first moments of the next block.
 2. A block can be entered at only a few taps. For each of them it notes when it would be ready again.
@@ -11,12 +12,12 @@ to be read one after another. To spread a badge that never rests, time is cut in
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.functions.clock import MINUTE, since_origin, slot_of
-from shiftledger.functions.documents import evaluate_once
+from shiftledger.functions.clock import MINUTE, since_origin, slot_of, slot_start
 from shiftledger.operators.punches import SHARD_KEY
+from shiftledger.sources.staging import stage
 
 _READER = ["user_id", "device_id"]
 # The length of a block in waits, and so the most taps that it can accept.
@@ -29,81 +30,128 @@ def debounce(device_logs: DataFrame, wait: timedelta = MINUTE) -> DataFrame:
     Dropped taps do not extend the wait. Each accepted punch counts those dropped after it as `dropped_taps`.
     Of taps at the same time, the one from the earliest shard with the lowest id is first.
     """
-    blocks = _sorted_blocks(device_logs, wait)
-    entered = blocks.join(_ready_times(blocks, wait), [*_READER, "block"], "left")
-    positions = _accepted_from(_taps_before(F.col("ready")))
+    taps = _distinct_taps(device_logs, wait)
+    lone = taps.where("is_lone").withColumn("dropped_taps", F.col("copies") - 1)
+    from_bursts = _accepted_taps(stage(_sorted_blocks(taps.where("NOT is_lone"), wait)).rows, wait)
+    columns = [*SHARD_KEY, *_READER, "log_date", "dropped_taps"]
+    return lone.select(*columns).unionByName(from_bursts.select(*columns))
+
+
+def _distinct_taps(device_logs: DataFrame, wait: timedelta) -> DataFrame:
+    """Each tap once with its `copies` and its `home` block. It `is_lone` if no other can be within a wait."""
+    time, home, length = F.col("log_date"), F.col("home"), wait * _WAITS_PER_BLOCK
+    in_block = Window.partitionBy(*_READER, home).orderBy(time)
+    before = F.coalesce(F.lag(time).over(in_block), slot_start(home, length))
+    after = F.coalesce(F.lead(time).over(in_block), slot_start(home + 1, length))
+    return (
+        device_logs.where("user_id IS NOT NULL AND device_id IS NOT NULL AND log_date IS NOT NULL")
+        .groupBy(*_READER, time, "shard_month")
+        .agg(F.min("device_log_id").alias("device_log_id"), F.count("*").alias("copies"))
+        .withColumn("home", slot_of(time, length))
+        .withColumn("is_lone", F.least(time - before, after - time) >= wait)
+    )
 
-    def punch(position: Column) -> Column:
-        covered = F.slice("taps", position + 1, F.get("successors", position) - position)
-        rows = F.aggregate(covered, F.lit(0).cast("long"), lambda total, tap: total + tap["copies"])
-        return F.get("taps", position)["first"].withField("dropped_taps", rows - 1)
 
-    accepted = entered.select(*_READER, F.inline(F.transform(positions, punch)))
+def _accepted_taps(blocks: DataFrame, wait: timedelta) -> DataFrame:
+    entry = F.when(F.col("ready").isNull(), 0).otherwise(_taps_before(F.col("ready")))
+
+    def accept(taken: Column, _: Column) -> Column:
+        position = F.element_at(taken, -1)["until"]
+        span = F.struct(position.alias("position"), _successor(position, wait).alias("until"))
+        return F.when(position < F.col("own"), F.array_append(taken, span)).otherwise(taken)
+
+    # The first span holds the taps that are still dropped for the previous block's last accepted one.
+    carried_over = F.struct(F.lit(None).cast("int").alias("position"), entry.alias("until"))
+    spans = F.filter(F.aggregate(_steps(), F.array(carried_over), accept), lambda span: span["position"].isNotNull())
+    entered = blocks.join(_ready_times(blocks, wait), [*_READER, "block"], "left")
+    accepted = entered.select(*_READER, F.inline(F.transform(spans, _accepted_tap)))
     return accepted.select(*SHARD_KEY, *_READER, "log_date", "dropped_taps")
 
 
-def _sorted_blocks(device_logs: DataFrame, wait: timedelta) -> DataFrame:
-    """Per badge, terminal and block: the distinct `taps` in order, of which the first `own` lie inside.
+def _accepted_tap(span: Column) -> Column:
+    covered = F.slice("taps", span["position"] + 1, span["until"] - span["position"])
+    rows = F.aggregate(covered, F.lit(0).cast("long"), lambda total, tap: total + tap["copies"])
+    return F.get("taps", span["position"]).withField("dropped_taps", rows - 1)
 
-    `successors` holds for each tap the position of the one that would be accepted after it.
+
+def _sorted_blocks(taps: DataFrame, wait: timedelta) -> DataFrame:
+    """Per badge, terminal and block: its `taps` in order, of which the first `own` lie inside it.
+
+    A block holds no more taps than its clock has distinct times. It `spills` if a wait can reach the next one.
     """
-    distinct_taps = (
-        device_logs.where("user_id IS NOT NULL AND device_id IS NOT NULL AND log_date IS NOT NULL")
-        .groupBy(*_READER, "log_date")
-        .agg(F.min(F.struct(*SHARD_KEY, "log_date")).alias("first"), F.count("*").alias("copies"))
-    )
-    time, length = F.col("log_date"), wait * _WAITS_PER_BLOCK
-    tap = F.struct(since_origin(time).alias("at"), "first", "copies")
-    successors = F.transform("taps", lambda each: _taps_before(each["at"] + wait))
+    time, is_own = F.col("log_date"), F.col("block") == F.col("home")
+    blocks = F.sequence(slot_of(time - wait, wait * _WAITS_PER_BLOCK), F.col("home"))
+    tap = F.struct(since_origin(time).alias("at"), *SHARD_KEY, "log_date", "copies")
     return (
-        distinct_taps.withColumn("home", slot_of(time, length))
-        .withColumn("block", F.explode(F.sequence(slot_of(time - wait, length), F.col("home"))))
+        taps.withColumn("block", F.explode(blocks))
         .groupBy(*_READER, "block")
         .agg(
             F.sort_array(F.collect_list(tap)).alias("taps"),
-            F.count_if(F.col("block") == F.col("home")).cast("int").alias("own"),
+            F.count_if(is_own).cast("int").alias("own"),
+            (F.min(F.when(~is_own, time)) - F.max(F.when(is_own, time)) < wait).alias("spills"),
         )
-        .where("own > 0")
-        .withColumn("successors", evaluate_once(successors))
     )
 
 
+def _steps() -> Column:
+    """An array to loop over, with one element for each tap that the block could accept."""
+    return F.array_repeat(F.lit(0), F.least("own", F.lit(_WAITS_PER_BLOCK)))
+
+
+def _time_at(position: Column) -> Column:
+    return F.get("taps", position)["at"]
+
+
 def _taps_before(limit: Column) -> Column:
-    """How many of the block's taps are earlier than `limit`, by binary search; 0 if it is null."""
+    """How many of the block's taps are earlier than `limit`, by binary search."""
 
     def advance(count: Column, power: Column) -> Column:
         further = count + F.call_function("shiftleft", F.lit(1), power)
-        return F.when(F.get("taps", further - 1)["at"] < limit, further).otherwise(count)
+        return F.when(_time_at(further - 1) < limit, further).otherwise(count)
 
     return F.aggregate(F.sequence(F.ceil(F.log2(F.size("taps"))).cast("int"), F.lit(0)), F.lit(0), advance)
 
 
-def _accepted_from(entry: Column) -> Column:
-    """The positions of the taps that a block accepts when the one at `entry` is the first."""
-    hops = F.array_repeat(F.lit(0), F.least("own", F.lit(_WAITS_PER_BLOCK)) - 1)
-    visited = F.aggregate(
-        hops, F.array(entry), lambda path, _: F.concat(path, F.array(F.get("successors", F.element_at(path, -1))))
-    )
-    return F.filter(visited, lambda position: position < F.col("own"))
+def _successor(position: Column, wait: timedelta) -> Column:
+    """The position of the tap that is accepted after the one at `position`, or the number of taps."""
+    ready = _time_at(position) + wait
+    return F.when(_time_at(position + 1) < ready, _taps_before(ready)).otherwise(position + 1)
+
+
+def _outcomes(wait: timedelta) -> Column:
+    """When a block leaves its reader `ready` again, for each tap up to `entry` at which it can be entered.
+
+    All entries are followed side by side. Walks that meet continue as one, so few of them are left.
+    """
+    own = F.col("own")
+
+    def hop(walk: Column) -> Column:
+        can_go_on = _time_at(own - 1) >= _time_at(walk["last"]) + wait
+        return F.when(can_go_on, walk.withField("last", _successor(walk["last"], wait))).otherwise(walk)
+
+    def step(walks: Column, _: Column) -> Column:
+        apart = F.filter(walks, lambda walk, index: ~walk["last"].eqNullSafe(F.get(walks, index + 1)["last"]))
+        return F.transform(apart, hop)
+
+    def outcome(walk: Column) -> Column:
+        return F.struct(_time_at(walk["first"]).alias("entry"), (_time_at(walk["last"]) + wait).alias("ready"))
+
+    entries = F.sequence(F.lit(0), F.least(_successor(F.lit(0), wait), own - 1))
+    starts = F.transform(entries, lambda entry: F.struct(entry.alias("first"), entry.alias("last")))
+    return F.transform(F.aggregate(_steps(), starts, step), outcome)
 
 
 def _ready_times(blocks: DataFrame, wait: timedelta) -> DataFrame:
     """When the reader is `ready` again in each block into which a wait may reach."""
 
-    def outcome(entry: Column) -> Column:
-        last_accepted = F.get("taps", F.element_at(_accepted_from(entry), -1))
-        return F.struct(F.get("taps", entry)["at"].alias("entry"), (last_accepted["at"] + wait).alias("ready"))
-
     def chain(done: Column, note: Column) -> Column:
         ready = F.element_at(done, -1)["ready"]
         taken = F.filter(note["outcomes"], lambda option: option["entry"] >= ready)[0]
         return F.array_append(done, F.struct((note["block"] + 1).alias("block"), taken["ready"].alias("ready")))
 
-    own = F.col("own")
-    spilling = blocks.where(own < F.size("taps")).where(F.get("successors", own - 1) > own)
-    entries = F.sequence(F.lit(0), F.least(F.get("successors", 0), own - 1))
     notes = (
-        spilling.withColumn("outcomes", F.transform(entries, outcome))
+        blocks.where("spills")
+        .withColumn("outcomes", _outcomes(wait))
         .groupBy(*_READER)
         .agg(F.sort_array(F.collect_list(F.struct("block", "outcomes"))).alias("notes"))
     )

@@ -8,7 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.operators.joins import fits_broadcast, lookup_join
+from shiftledger.operators.joins import lookup_join
+from shiftledger.operators.sizing import fits_broadcast
 from shiftledger.sources.staging import stage
 
 

@@ -6,18 +6,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftledger.operators.sizing import fits_broadcast, shuffle_partitions
 from shiftledger.sources.staging import value_range
 
 # The smallest share of the rows that Spark's frequent-item summary can detect.
 _LEAST_HOT_SHARE = 1e-4
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join of skewed `rows` with a lookup table of any size.
 
@@ -27,7 +22,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "i
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows)
     key = F.xxhash64(*on)
     hot_share = max(0.5 / partitions, _LEAST_HOT_SHARE)
     hot_keys = rows.select(key.alias("key")).freqItems(["key"], hot_share).first()[0]
@@ -38,18 +33,19 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "i
     return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def absent_from(rows: DataFrame, held: DataFrame, key: list[str]) -> DataFrame:
-    """The rows whose key `held` lacks, where null equals null. `rows` holds each key once.
+def narrowed(held: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
+    """`held`, ready to be the right side of an outer or anti join from `rows`.
 
-    An anti join can only broadcast its right side, which here is the large one. So when `rows` is small,
+    Such joins can only broadcast their right side, which here is the large one. So when `rows` is small,
     `held` is first cut down to their keys and never shuffled whole.
     """
-    held = held.select(*(F.col(name).alias(f"_held_{name}") for name in key))
-    same_key = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_held_{name}")) for name in key))
     wanted = rows.select(*key)
-    if fits_broadcast(wanted):
-        held = held.join(F.broadcast(wanted), same_key, "left_semi")
-    return rows.join(held.distinct(), same_key, "left_anti")
+    return held.join(F.broadcast(wanted), key, "left_semi") if fits_broadcast(wanted) else held
+
+
+def absent_from(rows: DataFrame, held: DataFrame, key: list[str]) -> DataFrame:
+    """The rows whose key `held` lacks. Their keys are unique and not null; `held` may repeat one at will."""
+    return rows.join(narrowed(held.select(*key), rows, key).distinct(), key, "left_anti")
 
 
 def spanned_by(rows: DataFrame, *names: str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import slot_of
+from shiftledger.operators.sizing import shuffle_partitions
 from shiftledger.sources.staging import stage
 
 # A busy key's rows are sorted in pieces of this length, and only a summary of each piece is sorted by key.
@@ -19,7 +20,7 @@ def with_fresh_ids(rows: DataFrame, name: str, above: int, key: list[str]) -> Da
     Rows are hashed into lanes that count on their own, and the lanes are interleaved. The ids have small
     gaps, but they take one pass and come out the same when a task is run again.
     """
-    lanes = _ID_LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = _ID_LANES_PER_PARTITION * shuffle_partitions(rows)
     rank = F.row_number().over(Window.partitionBy("_lane").orderBy(*key)).cast("long")
     return (
         rows.withColumn("_lane", F.pmod(F.xxhash64(*key), F.lit(lanes)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import wall_clock
+from shiftledger.operators.joins import narrowed
 from shiftledger.rules import DEFAULT_RULES, Rules
 
 LOG_KEY = ["shard_month", "frt_log_id"]
@@ -77,20 +78,29 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*LOG_KEY).agg(latest).select(*LOG_KEY, "latest.*")
 
 
+def _with_logged_values(punch_log: DataFrame) -> DataFrame:
+    return punch_log.withColumn("logged", F.struct(*LOG_VALUES)).drop("log_id", *LOG_VALUES)
+
+
+def new_or_changed(rows: DataFrame, punch_log: DataFrame) -> DataFrame:
+    """The log rows that the log lacks or has with other values, with any further columns of their match."""
+    logged = _with_logged_values(narrowed(punch_log, rows, LOG_KEY))
+    return rows.join(logged, LOG_KEY, "left").where(~F.struct(*LOG_VALUES).eqNullSafe(F.col("logged"))).drop("logged")
+
+
 def compare_with_source(device_logs: DataFrame, punch_log: DataFrame) -> DataFrame:
     """One row per key on which source and log disagree, with the source's values.
 
     `in_source` and `in_log` say who has the key; `differing` names the unequal columns where both do.
     """
     source = as_log_rows(device_logs).withColumn("in_source", F.lit(True))
-    logged = punch_log.select(*LOG_KEY, F.struct(*LOG_VALUES).alias("logged"), F.lit(True).alias("in_log"))
     in_both = F.col("in_source") & F.col("in_log")
-    unequal = (F.when(in_both & ~F.col(name).eqNullSafe(F.col("logged")[name]), name) for name in LOG_VALUES)
+    unequal = {name: ~F.col(name).eqNullSafe(F.col("logged")[name]) for name in LOG_VALUES}
     return (
-        source.join(logged, LOG_KEY, "full")
-        .fillna({"in_source": False, "in_log": False})
-        .withColumn("differing", F.concat_ws(",", *unequal))
-        .where(~in_both | (F.col("differing") != ""))
+        source.join(_with_logged_values(punch_log), LOG_KEY, "full")
+        .withColumns({"in_source": F.col("in_source").isNotNull(), "in_log": F.col("logged").isNotNull()})
+        .where(reduce(or_, unequal.values(), ~in_both))
+        .withColumn("differing", F.concat_ws(",", *(F.when(in_both & unequal[name], name) for name in LOG_VALUES)))
         .drop("logged")
     )
 

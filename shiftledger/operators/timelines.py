@@ -7,6 +7,7 @@ from pyspark.sql.types import DataType
 from shiftledger.functions.clock import parse_wall_clock
 from shiftledger.functions.documents import evaluate_once, parse_strictly
 from shiftledger.operators.joins import lookup_join
+from shiftledger.operators.sizing import spread_if_small
 
 # The documented fields of a timeline. The header is checked but not used, as it may name another user or day.
 _DOCUMENT = """
@@ -32,7 +33,7 @@ def _parse_time(text: Column) -> Column:
 
 def _with_documents(timeline_payloads: DataFrame) -> DataFrame:
     document = evaluate_once(parse_strictly(F.col("body"), DataType.fromDDL(_DOCUMENT)))
-    return timeline_payloads.withColumn("document", document)
+    return spread_if_small(timeline_payloads, "payload_id").withColumn("document", document)
 
 
 def rostered(timeline_payloads: DataFrame, roster: DataFrame) -> DataFrame:

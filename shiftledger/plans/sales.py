@@ -28,7 +28,7 @@ from shiftledger.schemas import (
     TIMELINE_PAYLOADS,
     TIMELINE_QUARANTINE,
 )
-from shiftledger.sources.staging import Written, staged
+from shiftledger.sources.staging import Written, stage, staging_scope
 from shiftledger.sources.tables import Progress, Table
 from shiftledger.sources.warehouse import Warehouse
 
@@ -78,6 +78,7 @@ def tasks_to_publish(tasks: DataFrame, as_of: datetime, day: str, lookback_days:
     return tasks.where(between_days(F.col("punch_date"), first_published_day(as_of, day, lookback_days), None))
 
 
+@staging_scope()
 def publish_sales_days(warehouse: Warehouse, as_of: datetime, day: str, lookback_days: int = 1) -> JobReport:
     """Record the field days from `today` or `yesterday` onward, then publish their punches.
 
@@ -88,10 +89,10 @@ def publish_sales_days(warehouse: Warehouse, as_of: datetime, day: str, lookback
     recent = tasks_to_publish(warehouse.read(TASKS), as_of, day, lookback_days)
     rolled_up = sales.employee_day_pairs(recent, warehouse.read(SALES_MAPPING), warehouse.rules)
     timeless = F.count_if(F.coalesce("in_time", "out_time").isNull())
-    with staged(rolled_up.select("employee_id", "in_time", "out_time"), timeless=timeless) as pairs:
-        day_rows = with_audit_stamps(sales.fill_pairs(pairs.rows, fallback=as_of), as_of)
-        days = warehouse.table(SALES_DAYS).append(day_rows, run)
-        punches = publish_punches(warehouse, pairs_to_punches(pairs.rows), as_of)
+    pairs = stage(rolled_up.select("employee_id", "in_time", "out_time"), timeless=timeless)
+    day_rows = with_audit_stamps(sales.fill_pairs(pairs.rows, fallback=as_of), as_of)
+    days = warehouse.table(SALES_DAYS).append(day_rows, run)
+    punches = publish_punches(warehouse, pairs_to_punches(pairs.rows), as_of)
     written = {SALES_DAYS.name: days, DEVICE_LOGS.name: punches}
     return JobReport("publish_sales_days", pairs.count, written, pairs.measures["timeless"], {"day": day})
 
@@ -106,7 +107,7 @@ def merge_field_days(
     tasks = warehouse.read(TASKS).where(between_times(F.col("created_at"), loaded_from, loaded_before))
     candidates = sales.punch_candidates(tasks, warehouse.rules)
     merged = warehouse.table(FIELD_DAYS).fold(candidates, sales.DAY_KEY, sales.widest_pairs)
-    return JobReport("merge_field_days", merged.count, {FIELD_DAYS.name: merged})
+    return JobReport("merge_field_days", tasks.count(), {FIELD_DAYS.name: merged})
 
 
 def compact_tasks(warehouse: Warehouse) -> JobReport:
@@ -117,14 +118,15 @@ def compact_tasks(warehouse: Warehouse) -> JobReport:
     return JobReport("compact_tasks", before.count(), {TASKS.name: stored})
 
 
+@staging_scope()
 def audit_timelines(warehouse: Warehouse) -> JobReport:
     """Store every landed reply that cannot be loaded, and whether a later fetch made up for it."""
-    verdicts = timelines.decode_timelines(warehouse.read(TIMELINE_PAYLOADS)).drop("activities")
-    with staged(verdicts) as decoded:
-        stored = warehouse.table(TIMELINE_AUDIT).overwrite(with_refetch_flag(decoded.rows))
+    decoded = stage(timelines.decode_timelines(warehouse.read(TIMELINE_PAYLOADS)).drop("activities"))
+    stored = warehouse.table(TIMELINE_AUDIT).overwrite(with_refetch_flag(decoded.rows))
     return JobReport("audit_timelines", decoded.count, {TIMELINE_AUDIT.name: stored})
 
 
+@staging_scope()
 def rebuild_roster_history(warehouse: Warehouse) -> JobReport:
     """Store the dated history of each user's status, manager and designation."""
     payloads = warehouse.read(ROSTER_PAYLOADS)

@@ -54,7 +54,7 @@ _LOG_ROW = dict(
 PUNCH_LOG = TableSpec(
     "punch_log", dict(log_id=LONG, **_LOG_ROW), partition_by="shard_month", id_column="log_id"
 )
-PUNCH_LOG_CHANGES = TableSpec("punch_log_changes", dict(**_LOG_ROW, outcome=TEXT))
+PUNCH_LOG_CHANGES = TableSpec("punch_log_changes", dict(**_LOG_ROW, outcome=TEXT, stored_in=TEXT))
 PUNCH_LOG_UTC = TableSpec(
     "punch_log_utc", dict(log_id=LONG, user_id=TEXT, log_date_utc=TIME, created_utc=TIME, utc_day=DAY)
 )

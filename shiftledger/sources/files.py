@@ -1,7 +1,6 @@
 """Plain Parquet inputs, always read with their declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shiftledger.schemas import TableSpec
 
@@ -12,17 +11,19 @@ def input_path(folder: str, spec: TableSpec) -> str:
 
 
 def read_input(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    return spark.read.schema(spec.ddl).parquet(input_path(folder, spec)).select(*spec.columns)
+    return spark.read.schema(spec.ddl).parquet(input_path(folder, spec)).selectExpr(*spec.columns)
 
 
 def read_inputs(spark: SparkSession, folder: str, *specs: TableSpec) -> list[DataFrame]:
     return [read_input(spark, folder, spec) for spec in specs]
 
 
-def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Exactly the table's columns, bound by name, in their declared order and types."""
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in spec.columns.items()))
+def conform(rows: DataFrame, spec: TableSpec, *extra_columns: str) -> DataFrame:
+    """The table's columns, bound by name, in their declared order and types."""
+    declared = (f"CAST({name} AS {kind}) AS {name}" for name, kind in spec.columns.items())
+    return rows.selectExpr(*declared, *extra_columns)
 
 
 def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    return conform(spark.range(0).withColumns(dict.fromkeys(spec.columns, F.lit(None))), spec).limit(0)
+    nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in spec.columns.items())
+    return spark.range(1).selectExpr(*nulls).limit(0)

@@ -6,6 +6,7 @@ Staging computes a result once, cuts its lineage, and tells the planner its true
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from shiftledger.sources.filesystem import FreshFolder
 
+_staged_in_scope: ContextVar[list[FreshFolder]] = ContextVar("staged_in_scope")
+
 
 @dataclass(frozen=True)
 class Written:
@@ -22,6 +25,7 @@ class Written:
     rows: DataFrame
     count: int = 0
     measures: Mapping[str, Any] = field(default_factory=dict)
+    folder: FreshFolder | None = None
 
     def bounds(self, name: str) -> list[Column]:
         """The least and greatest value of a column whose `value_range` was measured, as literals."""
@@ -55,19 +59,24 @@ def write_folder(
     observed.write.parquet(folder.path, partitionBy=partition_by)
     measured = observation.get
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
-    return Written(stored.select(*rows.columns) if partition_by else stored, measured.pop("_rows"), measured)
+    return Written(stored.selectExpr(*rows.columns), measured.pop("_rows"), measured, folder)
 
 
 def stage(rows: DataFrame, **measures: Column) -> Written:
-    """Stage rows for a result that is read later. Like a checkpoint, the files stay in the shared folder."""
-    return write_folder(rows, scratch_folder(rows.sparkSession, "stage"), **measures)
+    """Stage rows until the enclosing `staging_scope` ends. Outside one they stay, like a checkpoint."""
+    folder = scratch_folder(rows.sparkSession, "stage")
+    _staged_in_scope.get([]).append(folder)
+    return write_folder(rows, folder, **measures)
 
 
 @contextmanager
-def staged(rows: DataFrame, **measures: Column) -> Iterator[Written]:
-    """Stage rows for the length of a `with` block."""
-    folder = scratch_folder(rows.sparkSession, "stage")
+def staging_scope() -> Iterator[None]:
+    """A block or decorated function at whose end everything that it staged is removed."""
+    folders: list[FreshFolder] = []
+    token = _staged_in_scope.set(folders)
     try:
-        yield write_folder(rows, folder, **measures)
+        yield
     finally:
-        folder.discard()
+        _staged_in_scope.reset(token)
+        for folder in folders:
+            folder.discard()

@@ -12,7 +12,7 @@ before a write still shows the rows of that moment.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, reduce
 from operator import and_
@@ -27,7 +27,10 @@ from shiftledger.sources import filesystem
 from shiftledger.sources.files import conform, empty_table
 from shiftledger.sources.staging import Written, value_range, write_folder
 
+STORED_IN = "stored_in"
+
 _OWN_FILES = "data/write=w"
+_MOST_BROADCAST_KEYS = 200_000
 
 
 class Progress(NamedTuple):
@@ -51,9 +54,13 @@ class _Listing:
     progress: dict[str, int | str] = field(default_factory=dict)
     last_id: int | None = None
 
-    def split(self, paths: set[str]) -> tuple["_Listing", "_Listing"]:
-        """This listing with only the files at `paths`, and with only the others."""
-        chosen = paths | set(map(_own_name, paths))
+    @property
+    def has_files(self) -> bool:
+        return bool(self.own_files or self.seed_files)
+
+    def split(self, uris: list[str]) -> tuple["_Listing", "_Listing"]:
+        """This listing with only the files at `uris`, and with only the others."""
+        chosen = {name for path in map(_decoded, uris) for name in (path, _own_name(path))}
 
         def part(wanted: bool) -> "_Listing":
             return replace(
@@ -83,8 +90,11 @@ class Table:
         return bool(self.version or self._seed)
 
     def read(self) -> DataFrame:
-        rows = self._seed_rows if self._seed and not self.version else self._scan(self._listing)
-        return rows.select(*self.spec.columns)
+        return self.read_located().drop(STORED_IN)
+
+    def read_located(self) -> DataFrame:
+        """The rows, each with the file that holds it as `stored_in`."""
+        return self._located(self._seed_rows) if self._seed and not self.version else self._scan(self._listing)
 
     def nothing(self) -> Written:
         """The result of a write that had nothing to do."""
@@ -103,39 +113,43 @@ class Table:
 
     def record(self, progress: Progress) -> None:
         """Store a writer's place without changing any row."""
-        self._publish(self._listing, self.nothing(), progress)
+        self._publish(self._listing, [], progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> Written:
         if self._is_done(progress):
             return self.nothing()
         added = self._write(rows)
         if added.count:
-            self._publish(self._listing, added, progress)
+            self._publish(self._listing, [added], progress)
         return added
 
     def overwrite(self, rows: DataFrame) -> Written:
         added = self._write(rows)
-        self._publish(replace(self._listing, own_files=[], seed_files=[]), added)
+        self._publish(replace(self._listing, own_files=[], seed_files=[]), [added])
         return added
 
     def replace_where(self, rows: DataFrame, condition: Column) -> Written:
         """Put `rows` in the place of the stored rows that meet `condition`."""
-        if not self.exists:
-            return self.overwrite(rows)
-        return self.merge(
-            rows,
-            affected=lambda stored, _: stored.where(condition),
-            combine=lambda stored, new: stored.where(~condition.eqNullSafe(True)).unionByName(new),
-        )
+        added = self._write(rows)
+        touched, untouched = self._listing.split(_files_of(self.read_located().where(condition)))
+        kept = self._rewrite(touched, lambda stored: stored.where(~condition.eqNullSafe(True)))
+        self._publish(untouched, [kept, added])
+        return added
 
     def upsert(self, rows: DataFrame, key: list[str]) -> Written:
-        """Insert rows, replacing stored ones with the same key. Keys are unique and not null."""
-        return self.merge(
-            rows,
-            affected=_with_same(key),
-            combine=lambda stored, new: stored.join(new, key, "left_anti").unionByName(new),
-            ranges_of=key,
-        )
+        """Insert rows with unique keys, rewriting only the files in which they replace a stored row.
+
+        Each row carries the `stored_in` that `read_located` shows for its key, or null if the key is new.
+        """
+        added = self._write(rows, STORED_IN, files=F.collect_set(STORED_IN), replaced=F.count(STORED_IN))
+        if added.count:
+            stale = added.rows.where(F.col(STORED_IN).isNotNull()).select(*key)
+            if added.measures["replaced"] <= _MOST_BROADCAST_KEYS:
+                stale = F.broadcast(stale)
+            touched, untouched = self._listing.split(added.measures["files"])
+            kept = self._rewrite(touched, lambda stored: stored.join(stale, key, "left_anti"))
+            self._publish(untouched, [kept, added])
+        return replace(added, rows=added.rows.drop(STORED_IN))
 
     def fold(
         self,
@@ -143,41 +157,27 @@ class Table:
         key: list[str],
         summarize: Callable[[DataFrame], DataFrame],
         progress: Progress | None = None,
+        affected: Callable[[DataFrame, Written], DataFrame] | None = None,
     ) -> Written:
-        """Add rows to a table of aggregates. `summarize` reduces new and stored rows alike to one per key."""
-        return self.merge(
-            summarize(rows),
-            affected=_with_same(key),
-            combine=lambda stored, new: summarize(stored.unionByName(new)),
-            ranges_of=key,
-            progress=progress,
-        )
-
-    def merge(
-        self,
-        rows: DataFrame,
-        affected: Callable[[DataFrame, Written], DataFrame],
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        ranges_of: Sequence[str] = (),
-        progress: Progress | None = None,
-    ) -> Written:
-        """Add `rows`, rewriting only the files that hold a stored row which they affect.
+        """Add rows to a table of aggregates, rewriting only the files with a stored row that they affect.
 
-        `affected` filters the stored rows, and may use the new rows' bounds in the `ranges_of` columns to
-        skip data. `combine` turns all rows of those files and the new rows into their replacement. If no
-        stored row is affected, this is a plain append.
+        `summarize` reduces new and stored rows alike to one per key, which is never null. By default a stored
+        row is affected by a new one with the same key; `affected` can pick from the stored rows differently.
+        Returns everything that was written.
         """
         if self._is_done(progress):
             return self.nothing()
-        new = self._write(rows, ranges_of)
-        hits = affected(self._scan(self._listing), new).select("_file").distinct()
-        touched, untouched = self._listing.split({_decoded(row[0]) for row in hits.collect()})
-        if touched.own_files or touched.seed_files:
-            rewritten = self._write(combine(self._scan(touched).drop("_file"), new.rows))
-            self._publish(untouched, rewritten, progress)
-        elif new.count:
-            self._publish(untouched, new, progress)
-        return new
+        added = self._write(summarize(rows), **{name: value_range(name) for name in key})
+        if added.count:
+            stored = self.read_located()
+            hit = affected(stored, added) if affected else _with_keys_of(stored, added, key)
+            touched, untouched = self._listing.split(_files_of(hit))
+            if touched.has_files:
+                batch = added
+                added = self._rewrite(touched, lambda old: summarize(old.unionByName(batch.rows)))
+                batch.folder.discard()
+            self._publish(untouched, [added], progress)
+        return added
 
     @cached_property
     def _seed_rows(self) -> DataFrame:
@@ -201,25 +201,25 @@ class Table:
     def _is_done(self, progress: Progress | None) -> bool:
         return progress is not None and self.position(progress.writer) == progress.position
 
+    def _located(self, scan: DataFrame) -> DataFrame:
+        return scan.selectExpr(*self.spec.columns, f"_metadata.file_path AS {STORED_IN}")
+
     def _scan(self, listing: _Listing) -> DataFrame:
-        """The rows of the listed files, each with its file's address as `_file`."""
+        if not listing.has_files:
+            return self.nothing().rows.withColumn(STORED_IN, F.lit(""))
         own_files = [f"{self.path}/{name}" for name in listing.own_files]
-        scans = [
-            self.spark.read.schema(self.spec.ddl)
-            .options(**({"basePath": base} if base else {}))
-            .parquet(*files)
-            .selectExpr(*self.spec.columns, "_metadata.file_path AS _file")
+        scans = (
+            self.spark.read.schema(self.spec.ddl).options(**({"basePath": base} if base else {})).parquet(*files)
             for base, files in ((listing.seed_folder, listing.seed_files), (f"{self.path}/data", own_files))
             if files
-        ]
-        return reduce(DataFrame.unionByName, scans or [self.nothing().rows.withColumn("_file", F.lit(""))])
+        )
+        return reduce(DataFrame.unionByName, map(self._located, scans))
 
-    def _write(self, rows: DataFrame, ranges_of: Sequence[str] = ()) -> Written:
-        rows = conform(rows, self.spec)
+    def _write(self, rows: DataFrame, *extra_columns: str, **measures: Column) -> Written:
+        rows = conform(rows, self.spec, *extra_columns)
         if self.spec.cluster_by:
             clustered = rows.withColumn("_cluster", F.expr(self.spec.cluster_by))
             rows = clustered.hint("rebalance", "_cluster").sortWithinPartitions("_cluster").drop("_cluster")
-        measures = {name: value_range(name) for name in ranges_of}
         if self.spec.id_column:
             measures["last_id"] = F.max(self.spec.id_column)
         folder = filesystem.FreshFolder(self.spark, self.path, _OWN_FILES)
@@ -227,29 +227,33 @@ class Table:
         if written.count:
             return written
         folder.discard()
-        return replace(self.nothing(), measures=written.measures)
-
-    def _publish(self, kept: _Listing, added: Written, progress: Progress | None = None) -> None:
-        listing = replace(
-            kept,
-            own_files=kept.own_files + sorted(_own_name(_decoded(uri)) for uri in added.rows.inputFiles()),
-            progress={**kept.progress, **({progress.writer: progress.position} if progress else {})},
-            last_id=max(self.last_id(), added.measures.get("last_id") or 0) if self.spec.id_column else None,
-        )
+        return self.nothing()
+
+    def _rewrite(self, files: _Listing, change: Callable[[DataFrame], DataFrame]) -> Written:
+        return self._write(change(self._scan(files).drop(STORED_IN))) if files.has_files else self.nothing()
+
+    def _publish(self, kept: _Listing, writes: list[Written], progress: Progress | None = None) -> None:
+        new_files = (_own_name(_decoded(uri)) for written in writes for uri in written.rows.inputFiles())
+        listing = replace(kept, own_files=kept.own_files + sorted(new_files))
+        if progress:
+            listing = replace(listing, progress={**kept.progress, progress.writer: progress.position})
+        if self.spec.id_column:
+            new_ids = (written.measures.get("last_id") or 0 for written in writes)
+            listing = replace(listing, last_id=max([self.last_id(), *new_ids]))
         try:
-            text = json.dumps(asdict(listing))
-            filesystem.publish_text(self.spark, self._version_file(self.version + 1), text)
+            filesystem.publish_text(self.spark, self._version_file(self.version + 1), json.dumps(asdict(listing)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.spec.name} changed after version {self.version}") from error
         self.version, self._listing = self.version + 1, listing
 
 
-def _with_same(key: list[str]) -> Callable[[DataFrame, Written], DataFrame]:
-    def affected(stored: DataFrame, new: Written) -> DataFrame:
-        in_range = reduce(and_, (F.col(name).between(*new.bounds(name)) for name in key))
-        return stored.where(in_range).join(new.rows, key, "left_semi")
+def _with_keys_of(stored: DataFrame, new: Written, key: list[str]) -> DataFrame:
+    in_range = reduce(and_, (F.col(name).between(*new.bounds(name)) for name in key))
+    return stored.where(in_range).join(new.rows, key, "left_semi")
+
 
-    return affected
+def _files_of(located: DataFrame) -> list[str]:
+    return [row[0] for row in located.select(STORED_IN).distinct().collect()]
 
 
 def _decoded(uri: str) -> str:

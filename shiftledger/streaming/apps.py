@@ -22,7 +22,7 @@ from shiftledger.schemas import (
     TIMELINE_PAYLOADS,
     TIMELINE_QUARANTINE,
 )
-from shiftledger.sources.staging import staged, value_range
+from shiftledger.sources.staging import stage, value_range
 from shiftledger.sources.tables import Progress
 from shiftledger.sources.warehouse import Warehouse
 from shiftledger.streaming.feed import Clock, Feed
@@ -33,12 +33,12 @@ def collect_activity_versions(warehouse: Warehouse, feed: Feed) -> StreamingQuer
 
     def store(batch: DataFrame, progress: Progress) -> None:
         replies = timelines.decode_timelines(timelines.rostered(batch, warehouse.read(ROSTER)))
-        with staged(replies, punch_date=value_range("punch_date")) as decoded:
-            warehouse.table(TIMELINE_QUARANTINE).append(timelines.rejected_timelines(decoded.rows), progress)
-            stored = warehouse.table(ACTIVITY_VERSIONS)
-            same_days = stored.read().where(F.col("punch_date").between(*decoded.bounds("punch_date")))
-            versions = timelines.flatten_timelines(decoded.rows).select(*sales.VERSION_KEY).distinct()
-            stored.append(absent_from(versions, same_days, sales.VERSION_KEY))
+        decoded = stage(replies, punch_date=value_range("punch_date"))
+        warehouse.table(TIMELINE_QUARANTINE).append(timelines.rejected_timelines(decoded.rows), progress)
+        stored = warehouse.table(ACTIVITY_VERSIONS)
+        same_days = stored.read().where(F.col("punch_date").between(*decoded.bounds("punch_date")))
+        versions = timelines.flatten_timelines(decoded.rows).select(*same_days.columns).distinct()
+        stored.append(versions.subtract(same_days))
 
     return feed.start(feed.read(warehouse.spark, TIMELINE_PAYLOADS), store)
 
@@ -74,10 +74,10 @@ def collect_crm_punches(warehouse: Warehouse, feed: Feed, clock: Clock | None =
     def store(batch: DataFrame, progress: Progress) -> None:
         quarantine_records(warehouse, batch, clock(), progress)
         punches = crm_punches(batch, warehouse.read(CRM_MAPPING), warehouse.rules).distinct()
-        with staged(punches, log_date=value_range("log_date")) as offered:
-            published = warehouse.table(CRM_PUNCHES)
-            held = published.read().unionByName(warehouse.read(DEVICE_LOGS).select(*PUNCH_KEY))
-            same_period = held.where(F.col("log_date").between(*offered.bounds("log_date")))
-            published.append(absent_from(offered.rows, same_period, PUNCH_KEY))
+        offered = stage(punches, log_date=value_range("log_date"))
+        published = warehouse.table(CRM_PUNCHES)
+        held = published.read().unionByName(warehouse.read(DEVICE_LOGS).select(*PUNCH_KEY))
+        same_period = held.where(F.col("log_date").between(*offered.bounds("log_date")))
+        published.append(absent_from(offered.rows, same_period, PUNCH_KEY))
 
     return feed.start(feed.read(warehouse.spark, CRM_RECORDS).where("punch_date IS NOT NULL"), store)

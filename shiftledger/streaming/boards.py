@@ -1,6 +1,7 @@
 """Live views of the terminals: their load, who is in, and each employee's work sessions."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,13 +74,8 @@ def track_work_sessions(warehouse: Warehouse, feed: Feed, gap: timedelta = SESSI
         return stored.where(F.col("session_end") >= earliest - gap).join(arrived, is_near, "left_semi")
 
     def store(batch: DataFrame, progress: Progress) -> None:
-        warehouse.table(WORK_SESSIONS).merge(
-            merge_sessions(batch, gap),
-            affected=within_reach,
-            combine=lambda stored, new: merge_sessions(stored.unionByName(new), gap),
-            ranges_of=["session_start"],
-            progress=progress,
-        )
+        key, summarize = ["empid", "session_start"], partial(merge_sessions, gap=gap)
+        warehouse.table(WORK_SESSIONS).fold(batch, key, summarize, progress, affected=within_reach)
 
     punches = employee_punches(feed.read(warehouse.spark, DEVICE_LOGS), warehouse.rules)
     return feed.start(lone_sessions(punches), store)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shiftledger.functions.clock import SECOND
 from shiftledger.schemas import TableSpec
-from shiftledger.sources.staging import scratch_folder
+from shiftledger.sources.staging import scratch_folder, staging_scope
 from shiftledger.sources.tables import Progress
 from shiftledger.sources.warehouse import Warehouse
 
@@ -56,6 +56,7 @@ class Feed:
         """
         pace = {"processingTime": f"{self.interval / SECOND} seconds"} if self.interval else {"availableNow": True}
 
+        @staging_scope()
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             store(batch, Progress(f"stream {stream_id or self.checkpoint}", batch_id))

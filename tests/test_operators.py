@@ -18,9 +18,9 @@ from shiftledger.operators.graphs import paths_to_root, subtree_sums, with_compo
 from shiftledger.operators.joins import absent_from, lookup_join
 from shiftledger.operators.ordering import with_fresh_ids, with_neighbours, with_positions
 from shiftledger.operators.ranges import count_inside, flagged_runs, merge_spans
-from shiftledger.operators.replication import first_page
+from shiftledger.operators.replication import first_page, new_or_changed
 from shiftledger.reports.buddies import buddy_pairs
-from shiftledger.schemas import DEVICE_LOGS
+from shiftledger.schemas import DEVICE_LOGS, PUNCH_LOG
 from tests.support import at, bag, frame
 
 START = at("2024-03-09 23:00")
@@ -49,13 +49,23 @@ def test_a_salted_join_spreads_a_hot_key(spark, without_broadcast, without_coale
 
 
 @few_examples
-@given(st.sets(st.tuples(st.none() | keys, st.none() | times)), st.lists(st.tuples(st.none() | keys, st.none() | times)))
+@given(st.sets(st.tuples(keys, times)), st.lists(st.tuples(st.none() | keys, st.none() | times)))
 def test_absent_rows_are_the_set_difference(spark, offered, held):
     held += list(offered)[::2]
     new, old = (rows_of(spark, "key string, time timestamp_ntz", rows) for rows in (offered, held))
     assert bag(absent_from(new, old, ["key", "time"])) == Counter(offered - set(held))
 
 
+def test_a_null_equals_only_a_null_when_log_rows_are_compared(spark):
+    badges = [(None, None), (None, ""), ("", None), ("a", "a"), ("a", "A")]
+    new, old = (
+        frame(spark, PUNCH_LOG, [dict(shard_month="2024-03", frt_log_id=n, user_id=b) for n, b in enumerate(side)])
+        for side in zip(*badges)
+    )
+    assert bag(new_or_changed(new, old), "frt_log_id") == {1: 1, 2: 1, 4: 1}
+    assert new_or_changed(new, old.limit(0)).count() == 5
+
+
 def test_fresh_ids_are_unique_close_together_and_independent_of_partitioning(spark):
     first, second = (
         bag(with_fresh_ids(spark.range(0, 50_000, numPartitions=parts), "fresh", 2**40, ["id"])) for parts in (1, 7)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from shiftledger import Warehouse
 from shiftledger.schemas import LONG, SALES_MAPPING, TEXT, TableSpec
-from shiftledger.sources.staging import scratch_folder, stage, staged
-from shiftledger.sources.tables import ConcurrentWriteError, Progress
+from shiftledger.sources.staging import scratch_folder, stage, staging_scope
+from shiftledger.sources.tables import STORED_IN, ConcurrentWriteError, Progress
 from tests.support import bag, frame, give, stop_before_storing
 
 NOTES = TableSpec("notes", dict(id=LONG, month=TEXT, text=TEXT), partition_by="month", id_column="id")
@@ -18,6 +18,10 @@ def notes(spark, *rows):
     return frame(spark, NOTES, [dict(zip(NOTES.columns, row)) for row in rows])
 
 
+def upsert(table, rows):
+    return table.upsert(rows.join(table.read_located().select("id", STORED_IN), "id", "left"), ["id"])
+
+
 def contents(folder) -> dict:
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
@@ -26,7 +30,7 @@ def test_a_copy_changes_while_its_input_does_not(spark, warehouse):
     give(warehouse, NOTES, SEED)
     inputs = contents(warehouse.inputs)
     warehouse.table(NOTES).append(notes(spark, (3, "2024-02", "c")))
-    warehouse.table(NOTES).upsert(notes(spark, (1, "2024-01", None)), ["id"])
+    upsert(warehouse.table(NOTES), notes(spark, (1, "2024-01", None)))
     assert bag(warehouse.read(NOTES), "id", "text") == {(1, None): 1, (2, "b"): 1, (3, "c"): 1}
     assert contents(warehouse.inputs) == inputs
 
@@ -36,7 +40,7 @@ def test_partitioned_inputs_and_awkward_paths(spark, tmp_path):
     notes(spark, (1, "2024-01", "a"), (2, "2024-02", "b")).write.parquet(f"{folder}/in", partitionBy="month")
     warehouse = Warehouse(spark, f"{folder}/out", input_paths={"notes": f"{folder}/in"})
     for text in ("c", "d"):
-        warehouse.table(NOTES).upsert(notes(spark, (2, "2024-02", text), (3, "a:b/c", text)), ["id"])
+        upsert(warehouse.table(NOTES), notes(spark, (2, "2024-02", text), (3, "a:b/c", text)))
     assert bag(warehouse.read(NOTES)) == {(1, "2024-01", "a"): 1, (2, "2024-02", "d"): 1, (3, "a:b/c", "d"): 1}
 
 
@@ -44,7 +48,7 @@ def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, warehouse):
     table = warehouse.table(NOTES)
     untouched = table.append(notes(spark, (1, "2024-01", "a"), (3, "2024-01", "c"))).rows.inputFiles()
     touched = table.append(notes(spark, (2, "2024-01", "b"))).rows.inputFiles()
-    table.upsert(notes(spark, (2, "2024-01", "new")), ["id"])
+    upsert(table, notes(spark, (2, "2024-01", "new")))
     files = set(table.read().inputFiles())
     assert files >= set(untouched) and not files & set(touched)
 
@@ -54,7 +58,7 @@ def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, warehouse):
     [
         lambda table, rows: table.append(rows),
         lambda table, rows: table.overwrite(rows),
-        lambda table, rows: table.upsert(rows, ["id"]),
+        lambda table, rows: upsert(table, rows),
         lambda table, rows: table.replace_where(rows, F.col("month") == "2024-01"),
     ],
     ids=["append", "overwrite", "upsert", "replace_where"],
@@ -93,7 +97,7 @@ def test_a_write_with_the_same_progress_happens_once(spark, warehouse):
 def test_an_empty_write_leaves_no_file(spark, warehouse):
     give(warehouse, NOTES, SEED)
     warehouse.table(NOTES).append(notes(spark))
-    warehouse.table(NOTES).upsert(notes(spark), ["id"])
+    upsert(warehouse.table(NOTES), notes(spark))
     assert contents(warehouse.root) == {}
 
 
@@ -122,7 +126,8 @@ def test_staging_uses_the_shared_folder_and_tidies_up_after_a_block(spark):
     assert scratch_folder(spark, "x").path.startswith(shared)
     assert stage(spark.range(5), total=F.sum("id")).measures == {"total": 10}
     before = set(Path(shared).iterdir())
-    with staged(spark.range(5)) as numbers:
+    with staging_scope():
+        numbers = stage(spark.range(5))
         assert numbers.count == numbers.rows.count() == 5
         assert all(shared in file for file in numbers.rows.inputFiles())
     assert set(Path(shared).iterdir()) == before
