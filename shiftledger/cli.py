@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from shiftledger.models import direction, shift_length, shift_patterns, terminal_load, unusual_days
 from shiftledger.operators.debounce import debounce
 from shiftledger.operators.timelines import activity_times
-from shiftledger.plans import crm, cycles, export, publish, replicate, sales, summaries, transfer
+from shiftledger.plans import crm, cycles, export, publish, replicate, sales, transfer, upkeep
 from shiftledger.plans.report import log_run
 from shiftledger.reports import (
     attendance,
@@ -60,7 +60,8 @@ JOBS = (
     crm.screen_crm_records,
     crm.repair_crm_shift,
     publish.backfill_punches,
-    summaries.summarize_headcount,
+    upkeep.summarize_headcount,
+    upkeep.compact_files,
     transfer.load_month_shards,
     transfer.import_month_shards,
     transfer.import_table,
@@ -95,10 +96,12 @@ REPORTS = (
     replication.gap_ranges,
     replication.duplicate_punches,
     exports.outbox_discrepancies,
+    exports.delivery_funnel,
     exports.export_latency,
     exports.unread_backlog,
     exports.id_collisions,
     terminals.upload_health,
+    terminals.clock_repairs,
     terminals.outages,
     terminals.upload_lag_quantiles,
     terminals.heavy_badges,
@@ -109,6 +112,7 @@ REPORTS = (
     fetches.roster_changes,
     fetches.activity_while_inactive,
     fetches.timeline_coverage,
+    fetches.missed_fetches,
     activity_times,
     field.mapped_days,
     field.unmapped_days,

@@ -56,4 +56,5 @@ def _with_clues(passages: DataFrame) -> DataFrame:
 
     same_hour = Window.partitionBy("empid", F.floor(slot % per_day / (HOUR // _SLOT)))
     habit_odds = _log_odds(F.sum("outs").over(same_hour), F.sum("ins").over(same_hour))
-    return passages.withColumn("rhythm", F.concat_ws(" ", *pause_classes, *parities)).withColumn("habit_odds", habit_odds)
+    rhythm = F.concat_ws(" ", *pause_classes, *parities)
+    return passages.withColumn("rhythm", rhythm).withColumn("habit_odds", habit_odds)

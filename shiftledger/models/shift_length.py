@@ -56,15 +56,18 @@ def _shifts(crm_records: DataFrame) -> DataFrame:
 
 def _with_situation(shifts: DataFrame, examples: DataFrame) -> DataFrame:
     """Add the engineer's `usual_minutes`, the shift's `situation` and the `base` that it corrects."""
-    habits = examples.groupBy("eng_id").agg(_median("actual_minutes").alias("own"), _median("start").alias("usual_start"))
+    habits = examples.groupBy("eng_id").agg(
+        _median("actual_minutes").alias("own"), _median("start").alias("usual_start")
+    )
     overall = examples.agg(_median("actual_minutes")).first()[0] or _STANDARD_SHIFT_MINUTES
     delay = F.zeroifnull(minutes_from(F.col("usual_start"), F.col("start")))
     is_regular = F.abs(delay) <= _CALL_OUT_MINUTES
     regular = F.format_string("weekday %d, step %d", F.weekday("in_time"), F.floor(delay / _DELAY_STEP_MINUTES))
+    call_out = F.when(delay > 0, "late call-out").otherwise("early call-out")
     return (
         lookup_join(shifts, habits, ["eng_id"], "left")
         .withColumn("usual_minutes", F.coalesce("own", F.lit(overall)))
-        .withColumn("situation", F.when(is_regular, regular).when(delay > 0, "late call-out").otherwise("early call-out"))
+        .withColumn("situation", F.when(is_regular, regular).otherwise(call_out))
         .withColumn("base", F.when(is_regular, F.col("usual_minutes")).otherwise(0))
     )
 

@@ -40,13 +40,13 @@ def export_delta(punch_log: DataFrame, cursor: int, rules: Rules = DEFAULT_RULES
     return eligible_punches(beyond, rules).select("log_id", "user_id", "log_date")
 
 
+def as_seen_by_hr(punches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Logged punches under the outbox's names. Punches that look alike once their badge is cut all stay."""
+    empid = hr_id(F.col("user_id"), rules).alias("empid")
+    return punches.select(F.col("log_id").alias("id"), empid, F.col("log_date").alias("punch_date_time"))
+
+
 def as_outbox_rows(punches: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Logged punches as unread outbox rows. Punches that look alike once their badge is cut all stay."""
-    return punches.select(
-        F.col("log_id").alias("id"),
-        hr_id(F.col("user_id"), rules).alias("empid"),
-        F.col("log_date").alias("punch_date_time"),
-        wall_clock(as_of).alias("rp_created_date"),
-        wall_clock(as_of).alias("record_last_updated"),
-        F.lit(UNREAD).alias("is_read"),
-    )
+    """Logged punches as unread outbox rows, exported at `as_of`."""
+    stamps = dict.fromkeys(("rp_created_date", "record_last_updated"), wall_clock(as_of))
+    return as_seen_by_hr(punches, rules).withColumns({**stamps, "is_read": F.lit(UNREAD)})

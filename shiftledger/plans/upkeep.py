@@ -1,4 +1,4 @@
-"""Small stored summaries from which long periods are answered without reading the punches again."""
+"""Jobs that keep reading cheap: small stored summaries, and few files."""
 
 from datetime import date
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from shiftledger.functions.clock import between_days, on_days
 from shiftledger.plans.report import JobReport
 from shiftledger.reports.attendance import daily_sketches
-from shiftledger.schemas import DEVICE_LOGS, HEADCOUNT_SKETCHES
+from shiftledger.schemas import COMPACTED_TASKS, DEVICE_LOGS, HEADCOUNT_SKETCHES, TASKS, TableSpec
 from shiftledger.sources.warehouse import Warehouse
 
 
@@ -18,3 +18,10 @@ def summarize_headcount(warehouse: Warehouse, first_day: date | None = None, las
     stored = warehouse.table(HEADCOUNT_SKETCHES).replace_where(daily_sketches(punches, rules=warehouse.rules), rebuilt)
     read = stored.rows.agg(F.sum("punches")).first()[0] or 0
     return JobReport("summarize_headcount", read, {HEADCOUNT_SKETCHES.name: stored})
+
+
+def compact_files(warehouse: Warehouse, spec: TableSpec, small_file_mb: int = 16) -> JobReport:
+    """Gather the small files that frequent appends leave in a table. Its rows do not change."""
+    table = warehouse.table(COMPACTED_TASKS if spec is TASKS else spec)
+    rewritten = table.gather_files(smaller_than=small_file_mb * 2**20)
+    return JobReport("compact_files", rewritten.count, {spec.name: rewritten})

@@ -58,6 +58,11 @@ def reconcile_hr_outbox(spark: SparkSession, folder: str) -> DataFrame:
     return exports.outbox_discrepancies(*read_inputs(spark, folder, PUNCH_LOG, HR_OUTBOX, CURSORS))
 
 
+def delivery_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each day's punches have come on their way to HR."""
+    return exports.delivery_funnel(*read_inputs(spark, folder, DEVICE_LOGS, PUNCH_LOG, HR_OUTBOX))
+
+
 def export_latency(spark: SparkSession, folder: str) -> DataFrame:
     """How long each day's punches took to reach the outbox."""
     return exports.export_latency(*read_inputs(spark, folder, PUNCH_LOG, HR_OUTBOX))
@@ -78,6 +83,11 @@ def terminal_upload_health(spark: SparkSession, folder: str) -> DataFrame:
     return terminals.upload_health(read_input(spark, folder, DEVICE_LOGS))
 
 
+def terminal_clock_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The likely true times of punches made under a wrong clock."""
+    return terminals.clock_repairs(read_input(spark, folder, DEVICE_LOGS))
+
+
 def terminal_outages(spark: SparkSession, folder: str) -> DataFrame:
     """The periods in which a terminal was offline but in use."""
     return terminals.outages(read_input(spark, folder, DEVICE_LOGS))
@@ -118,6 +128,11 @@ def roster_timeline_lookup(spark: SparkSession, folder: str, as_of: datetime = s
     return fetches.timeline_coverage(*read_inputs(spark, folder, ROSTER, TIMELINE_PAYLOADS), as_of)
 
 
+def missed_timeline_fetches(spark: SparkSession, folder: str, as_of: datetime = sample.AS_OF) -> DataFrame:
+    """The scheduled timeline requests that went unanswered."""
+    return fetches.missed_fetches(*read_inputs(spark, folder, ROSTER, TIMELINE_PAYLOADS), as_of)
+
+
 def normalize_iso_times(spark: SparkSession, folder: str) -> DataFrame:
     """Every activity time in the landed timelines, classified and parsed."""
     return activity_times(read_input(spark, folder, TIMELINE_PAYLOADS))

@@ -1,6 +1,7 @@
 """What the audits return, in DuckDB's SQL."""
 
 from shiftledger.queries.shared_sql import (
+    AS_OF,
     CURSOR,
     ENTRIES,
     GOOD_FETCHES,
@@ -97,6 +98,15 @@ problems AS (
 SELECT id, problem, (SELECT count(*) FROM hr_outbox o WHERE o.id = p.id) AS outbox_rows FROM problems p
 """
 
+DELIVERY_FUNNEL = f"""
+SELECT CAST(frt_created_date AS DATE) AS arrival_day, if(device_id IS NULL, 'app', 'terminal') AS origin,
+       count(*) AS eligible, count(log_id) AS logged,
+       count(*) FILTER (log_id IN (SELECT id FROM hr_outbox)) AS exported,
+       count(*) FILTER (log_id IN (SELECT id FROM hr_outbox WHERE is_read = '1')) AS read_by_hr
+FROM {SOURCE_ROWS} LEFT JOIN (SELECT shard_month, frt_log_id, log_id FROM punch_log) USING (shard_month, frt_log_id)
+WHERE {IS_ELIGIBLE} GROUP BY 1, 2
+"""
+
 EXPORT_LATENCIES = f"""
 WITH latencies AS (
     SELECT CAST(frt_created_date AS DATE) AS arrival_day, if(device_id IS NULL, 'app', 'terminal') AS origin,
@@ -143,6 +153,15 @@ SELECT device_id, CAST(created_date AS DATE) AS upload_day, count(*) AS punches,
 FROM device_logs WHERE device_id IS NOT NULL AND created_date IS NOT NULL GROUP BY ALL
 """
 
+CLOCK_REPAIRS = """
+SELECT shard_month, device_log_id, device_id, log_date,
+       make_timestamp(epoch_us(log_date) + min(epoch_us(created_date) - epoch_us(log_date)) OVER fault) AS likely_time,
+       count(*) OVER fault AS supporting_punches
+FROM device_logs
+WHERE device_id IS NOT NULL AND created_date NOT BETWEEN log_date AND log_date + INTERVAL 30 DAY
+WINDOW fault AS (PARTITION BY device_id, CAST(created_date AS DATE), year(log_date), log_date > created_date)
+"""
+
 OUTAGES = """
 WITH silences AS (
     SELECT device_id, created_date AS silent_until,
@@ -261,6 +280,21 @@ FROM (
 QUALIFY row_number() OVER (PARTITION BY user_erp_id, punch_date ORDER BY fetched_at DESC, payload_id DESC) = 1
 """
 
+MISSED_FETCHES = f"""
+WITH requests AS (
+    SELECT *, coalesce(lead(due_at) OVER (PARTITION BY user_erp_id, punch_date ORDER BY due_at), 'infinity') AS next_due
+    FROM (
+        SELECT *, punch_date + to_minutes(unnest([480, 1215, 1230, 1770, 1800, 3120, 3150])) AS due_at
+        FROM (SELECT DISTINCT user_erp_id, CAST({AS_OF} AS DATE) - unnest([0, 1, 2]) AS punch_date FROM roster)
+    )
+)
+SELECT r.user_erp_id, r.punch_date, due_at, count(payload_id) > 0 AS is_made_up
+FROM requests r LEFT JOIN timeline_payloads p
+    ON p.user_erp_id = r.user_erp_id AND p.punch_date = r.punch_date AND fetched_at BETWEEN due_at AND {AS_OF}
+WHERE due_at <= {AS_OF}
+GROUP BY 1, 2, 3 HAVING count(*) FILTER (fetched_at < next_due) = 0
+"""
+
 ACTIVITY_TIMES = f"""
 WITH activities AS (
     SELECT payload_id, unnest(activities) AS e, CAST(generate_subscripts(activities, 1) AS INTEGER) AS activity_no

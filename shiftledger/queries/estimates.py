@@ -10,7 +10,7 @@ from shiftledger.models.shift_length import impute_shift_lengths
 from shiftledger.models.shift_patterns import shift_patterns
 from shiftledger.models.terminal_load import forecast_load
 from shiftledger.models.unusual_days import unusual_days
-from shiftledger.plans.summaries import summarize_headcount
+from shiftledger.plans.upkeep import summarize_headcount
 from shiftledger.queries import sample
 from shiftledger.reports import attendance, terminals
 from shiftledger.schemas import CRM_MAPPING, CRM_RECORDS, DEVICE_LOGS, HEADCOUNT_SKETCHES, SALES_MAPPING, TASKS

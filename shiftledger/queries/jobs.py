@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger import schemas
+from shiftledger.operators.outbox import read_cursor
 from shiftledger.operators.replication import LOG_KEY, as_log_rows
 from shiftledger.operators.sales import DAY_KEY
 from shiftledger.plans import crm, cycles, export, publish, replicate, sales
@@ -48,8 +49,10 @@ def local_to_utc(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_to_hr(spark: SparkSession, folder: str, as_of: datetime = sample.AS_OF) -> DataFrame:
     """The rows that one export appends to the outbox, with the cursor that it leaves behind."""
-    report = export.export_to_hr(Warehouse.scratch_copy(spark, folder), as_of)
-    return report.rows(schemas.HR_OUTBOX).withColumn("cursor_after", F.lit(report.notes["cursor_after"]).cast("long"))
+    warehouse = Warehouse.scratch_copy(spark, folder)
+    appended = export.export_to_hr(warehouse, as_of).rows(schemas.HR_OUTBOX)
+    stored_cursor = read_cursor(warehouse.read(schemas.CURSORS), warehouse.rules.export_cursor)
+    return appended.withColumn("cursor_after", F.lit(stored_cursor).cast("long"))
 
 
 def terminal_to_hr(spark: SparkSession, folder: str, as_of: datetime = sample.AS_OF) -> DataFrame:

@@ -46,11 +46,7 @@ def buddy_pairs(
     put_off = stage(_crowded_days(presence, crowd, spare=days_needed(F.col("days")) - _PROVEN_DAYS))
 
     if put_off.count:
-        quiet, crowded = (lookup_join(probes, put_off.rows, ["empid", "day"], how) for how in ("left_anti", "left_semi"))
-        found = _shared_days(quiet, presence, within, _CELL)
-        likely = stage(found.where(F.col("shared_days") >= min(_PROVEN_DAYS, min_days))).rows
-        rest = _shared_days(lookup_join(crowded, likely.select("empid", "partner"), ["empid"]), presence, within, [*_CELL, "partner"])
-        pairs = likely.unionByName(rest).groupBy(*_PAIR).agg(F.sum("shared_days").alias("shared_days"))
+        pairs = _shared_days_around_crowds(probes, presence, put_off.rows, within, min(_PROVEN_DAYS, min_days))
     else:
         pairs = _shared_days(probes, presence, within, _CELL)
 
@@ -97,6 +93,17 @@ def _crowded_days(presence: DataFrame, crowd: int, spare: Column) -> DataFrame:
     )
 
 
+def _shared_days_around_crowds(
+    probes: DataFrame, presence: DataFrame, put_off: DataFrame, within: timedelta, proven_days: int
+) -> DataFrame:
+    """Find the likely pairs on the quiet days, then add their meetings on the days that were put off."""
+    quiet, crowded = (lookup_join(probes, put_off, ["empid", "day"], how) for how in ("left_anti", "left_semi"))
+    likely = stage(_shared_days(quiet, presence, within, _CELL).where(F.col("shared_days") >= proven_days)).rows
+    aimed = lookup_join(crowded, likely.select("empid", "partner"), ["empid"])
+    both = likely.unionByName(_shared_days(aimed, presence, within, [*_CELL, "partner"]))
+    return both.groupBy(*_PAIR).agg(F.sum("shared_days").alias("shared_days"))
+
+
 def _shared_days(probes: DataFrame, presence: DataFrame, within: timedelta, on: list[str]) -> DataFrame:
     """Count the days on which probes meet a partner. A pair is seen from its less busy badge only."""
     partners = presence.select(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shiftledger.functions.badges import hr_id
 from shiftledger.functions.clock import HOUR, SECOND, floor_time, whole_seconds
 from shiftledger.functions.labels import each_label
-from shiftledger.operators.outbox import EXPORT_DEADLINE, READ, eligible_punches, read_cursor
+from shiftledger.operators.outbox import EXPORT_DEADLINE, READ, as_seen_by_hr, eligible_punches, read_cursor
+from shiftledger.operators.replication import LOG_KEY, as_log_rows
 from shiftledger.rules import DEFAULT_RULES, Rules
 
 
@@ -18,10 +19,7 @@ def outbox_discrepancies(
     """One row per id and problem: `missing`, `repeated`, `ahead_of_cursor`, `orphan` or `differs`."""
     cursor = read_cursor(cursors, rules.export_cursor)
     content = F.struct("empid", "punch_date_time")
-    due = eligible_punches(punch_log, rules).select(
-        F.col("log_id").alias("id"),
-        F.struct(hr_id(F.col("user_id"), rules).alias("empid"), F.col("log_date").alias("punch_date_time")).alias("due"),
-    )
+    due = as_seen_by_hr(eligible_punches(punch_log, rules), rules).select("id", content.alias("due"))
     # All of an id's rows are right exactly when the least and the greatest of them are.
     sent = hr_outbox.groupBy("id").agg(
         F.count("*").alias("outbox_rows"), F.min(content).alias("least"), F.max(content).alias("greatest")
@@ -39,6 +37,32 @@ def outbox_discrepancies(
     )
 
 
+def delivery_funnel(
+    device_logs: DataFrame, punch_log: DataFrame, hr_outbox: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Per arrival day and origin, the shards' punches for HR and how many were logged, exported and read."""
+    exports = hr_outbox.groupBy(F.col("id").alias("log_id")).agg(
+        F.bool_or(F.col("is_read").eqNullSafe(READ)).alias("was_read")
+    )
+    logged = punch_log.select(*LOG_KEY, "log_id").join(exports, "log_id", "left")
+    return (
+        eligible_punches(as_log_rows(device_logs), rules)
+        .join(logged, LOG_KEY, "left")
+        .groupBy(*_arrival_day_and_origin())
+        .agg(
+            F.count("*").alias("eligible"),
+            F.count("log_id").alias("logged"),
+            F.count("was_read").alias("exported"),
+            F.count_if("was_read").alias("read_by_hr"),
+        )
+    )
+
+
+def _arrival_day_and_origin() -> list[Column]:
+    origin = F.when(F.col("device_id").isNull(), "app").otherwise("terminal")
+    return [F.col("frt_created_date").cast("date").alias("arrival_day"), origin.alias("origin")]
+
+
 def export_latency(punch_log: DataFrame, hr_outbox: DataFrame, deadline: timedelta = EXPORT_DEADLINE) -> DataFrame:
     """Per arrival day and origin, the exact percentiles of the seconds from arrival to first export.
 
@@ -48,11 +72,8 @@ def export_latency(punch_log: DataFrame, hr_outbox: DataFrame, deadline: timedel
     histogram = (
         punch_log.where("frt_created_date IS NOT NULL")
         .join(exports, "log_id")
-        .groupBy(
-            F.col("frt_created_date").cast("date").alias("arrival_day"),
-            F.when(F.col("device_id").isNull(), "app").otherwise("terminal").alias("origin"),
-            whole_seconds(F.col("exported_at") - F.col("frt_created_date")).alias("latency"),
-        )
+        .withColumn("latency", whole_seconds(F.col("exported_at") - F.col("frt_created_date")))
+        .groupBy(*_arrival_day_and_origin(), "latency")
         .agg(F.count("*").alias("punches"))
     )
     group = Window.partitionBy("arrival_day", "origin")

@@ -1,11 +1,12 @@
 """What the sales app's landed replies contain, and how its user list changes from fetch to fetch."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.functions.clock import between_days
+from shiftledger.functions.clock import between_days, midnight, wall_clock
 from shiftledger.operators.joins import lookup_join
 from shiftledger.operators.roster import (
     active_users,
@@ -20,6 +21,17 @@ from shiftledger.operators.timelines import rejected_timelines
 from shiftledger.rules import DEFAULT_RULES, Rules
 from shiftledger.sources.staging import stage
 
+# When a day's timeline is requested, counted from its midnight.
+FETCH_TIMES = (
+    timedelta(hours=8),
+    timedelta(hours=20, minutes=15),
+    timedelta(hours=20, minutes=30),
+    timedelta(days=1, hours=5, minutes=30),
+    timedelta(days=1, hours=6),
+    timedelta(days=2, hours=4),
+    timedelta(days=2, hours=4, minutes=30),
+)
+
 _REQUEST = ["user_erp_id", "punch_date"]
 _ASSIGNMENT = ["manager_erp_id", "user_designation"]
 
@@ -116,17 +128,23 @@ def activity_while_inactive(tasks: DataFrame, roster_payloads: DataFrame, rules:
     )
 
 
+def _open_days(
+    roster: DataFrame, timeline_payloads: DataFrame, as_of: datetime, lookback_days: int
+) -> tuple[DataFrame, DataFrame]:
+    """Every rostered user's days that are still being refetched, and all replies for those dates."""
+    first_day, last_day = as_of.date() - timedelta(days=lookback_days), as_of.date()
+    days = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
+    requests = roster.select("user_erp_id").distinct().withColumn("punch_date", days)
+    return requests, timeline_payloads.where(between_days(F.col("punch_date"), first_day, last_day))
+
+
 def timeline_coverage(
     roster: DataFrame, timeline_payloads: DataFrame, as_of: datetime, lookback_days: int = 2
 ) -> DataFrame:
     """For each rostered user and each day that is still being refetched, the replies and the latest one."""
-    first_day, last_day = as_of.date() - timedelta(days=lookback_days), as_of.date()
-    days = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
-    requests = roster.select("user_erp_id").distinct().withColumn("punch_date", days)
-    replies = (
-        timeline_payloads.where(between_days(F.col("punch_date"), first_day, last_day))
-        .groupBy(*_REQUEST)
-        .agg(F.count("*").alias("replies"), F.max(F.struct("fetched_at", "payload_id", "body")).alias("last"))
+    requests, landed = _open_days(roster, timeline_payloads, as_of, lookback_days)
+    replies = landed.groupBy(*_REQUEST).agg(
+        F.count("*").alias("replies"), F.max(F.struct("fetched_at", "payload_id", "body")).alias("last")
     )
     return requests.join(replies, _REQUEST, "left").select(
         *_REQUEST,
@@ -135,6 +153,27 @@ def timeline_coverage(
     )
 
 
+def missed_fetches(
+    roster: DataFrame, timeline_payloads: DataFrame, as_of: datetime, schedule: Sequence[timedelta] = FETCH_TIMES
+) -> DataFrame:
+    """The scheduled requests up to `as_of` for which no reply landed before the next one was due.
+
+    Those that are not `is_made_up` by a later reply still have to be sent again.
+    """
+    requests, landed = _open_days(roster, timeline_payloads, as_of, max(schedule).days)
+    due_times = [midnight(F.col("punch_date")) + offset for offset in sorted(schedule)]
+    answers = F.coalesce(*(F.when(due <= F.col("fetched_at"), due) for due in reversed(due_times)))
+    in_time = landed.where(F.col("fetched_at") <= wall_clock(as_of))
+    answered = in_time.groupBy(*_REQUEST).agg(F.collect_set(answers).alias("answered"))
+    due_at = F.col("due_at")
+    return (
+        requests.join(answered, _REQUEST, "left")
+        .withColumn("due_at", F.explode(F.array(*due_times)))
+        .where((due_at <= wall_clock(as_of)) & ~F.array_contains("answered", due_at).eqNullSafe(True))
+        .select(*_REQUEST, "due_at", (F.array_max("answered") > due_at).eqNullSafe(True).alias("is_made_up"))
+    )
+
+
 def with_refetch_flag(decoded: DataFrame) -> DataFrame:
     """The rejected among decoded timelines, with `is_refetched` if the same request was later answered well."""
     accepted = decoded.where("reason IS NULL").groupBy(*_REQUEST).agg(F.max("fetched_at").alias("last_accepted"))

@@ -84,10 +84,12 @@ def terminal_use_during_shifts(
     """The service shifts during which the engineer's badge was used at a terminal."""
     codes, keep_unlisted = crm_codes(crm_mapping, rules).distinct(), replace(rules, null_key_hides_unmapped=False)
     resolved = resolve_employees(_distinct_shifts(crm_records), "eng_id", codes, keep_unlisted)
-    shifts = stage(resolved.where("employee_id IS NOT NULL").select("eng_id", "employee_id", "in_time", "out_time")).rows
+    shifts = stage(resolved.where("employee_id IS NOT NULL").drop("is_mapped")).rows
     punches = device_logs.where("device_id IS NOT NULL AND log_date IS NOT NULL").select(
         badge_owner(F.col("user_id"), rules).alias("employee_id"), "log_date"
     )
     by_engineers = lookup_join(punches, shifts.select("employee_id").distinct(), ["employee_id"], "left_semi")
     clashes = count_inside(shifts, "in_time", "out_time", by_engineers, "log_date", key="employee_id")
-    return clashes.withColumnsRenamed({"points": "terminal_punches", "first_point": "first_punch"})
+    return clashes.selectExpr(
+        "eng_id", "employee_id", "in_time", "out_time", "points AS terminal_punches", "first_point AS first_punch"
+    )

@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import HOUR, slot_of, whole_seconds
 from shiftledger.operators.joins import lookup_join
+from shiftledger.operators.punches import SHARD_KEY
+
+# No terminal stays offline for longer, so a punch that seems older on arrival has the wrong date.
+LONGEST_REAL_LAG = timedelta(days=30)
 
 
 def _uploads(device_logs: DataFrame) -> DataFrame:
     rows = device_logs.where("device_id IS NOT NULL AND created_date IS NOT NULL")
-    return rows.selectExpr("device_id", "log_date", "created_date", "created_date - log_date AS lag")
+    return rows.withColumn("lag", F.col("created_date") - F.col("log_date"))
 
 
 def upload_health(
-    device_logs: DataFrame, prompt: timedelta = timedelta(minutes=5), plausible: timedelta = timedelta(days=30)
+    device_logs: DataFrame, prompt: timedelta = timedelta(minutes=5), plausible: timedelta = LONGEST_REAL_LAG
 ) -> DataFrame:
     """Per terminal and upload day, the punches by how long after their own time they arrived."""
     lag, none = F.col("lag"), timedelta(0)
@@ -34,6 +38,29 @@ def upload_health(
     )
 
 
+def clock_repairs(device_logs: DataFrame, plausible: timedelta = LONGEST_REAL_LAG) -> DataFrame:
+    """The likely true time of each punch that is dated after its arrival or implausibly long before it.
+
+    A wrong clock is off by the same amount all day, so the promptest upload of the day shows by how much.
+    Punches keep their distances from each other, and none is moved past its own arrival.
+    """
+    fault = ["device_id", "upload_day", "clock_year", "is_ahead"]
+    lag, time = F.col("lag"), F.col("log_date")
+    misdated = _uploads(device_logs).where((lag < timedelta(0)) | (lag > plausible)).selectExpr(
+        *SHARD_KEY,
+        "device_id",
+        "log_date",
+        "lag",
+        "date(created_date) AS upload_day",
+        "year(log_date) AS clock_year",
+        "log_date > created_date AS is_ahead",
+    )
+    offsets = misdated.groupBy(*fault).agg(F.min(lag).alias("offset"), F.count("*").alias("supporting_punches"))
+    return lookup_join(misdated, offsets, fault).select(
+        *SHARD_KEY, "device_id", time, (time + F.col("offset")).alias("likely_time"), "supporting_punches"
+    )
+
+
 def outages(device_logs: DataFrame, held_for: timedelta = HOUR) -> DataFrame:
     """The silences between two uploads during which a terminal kept a punch for longer than `held_for`.
 

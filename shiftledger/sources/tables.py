@@ -179,6 +179,17 @@ class Table:
             self._publish(untouched, [added], progress)
         return added
 
+    def gather_files(self, smaller_than: int) -> Written:
+        """Rewrite the files of fewer than `smaller_than` bytes as few large ones."""
+        small = _files_of(self._scan(self._listing, f"_metadata.file_size < {smaller_than}"))
+        if len(small) < 2:
+            return self.nothing()
+        touched, untouched = self._listing.split(small)
+        folders = [self.spec.partition_by] if self.spec.partition_by else []
+        gathered = self._rewrite(touched, lambda rows: rows.hint("rebalance", *folders))
+        self._publish(untouched, [gathered])
+        return gathered
+
     @cached_property
     def _seed_rows(self) -> DataFrame:
         return self.spark.read.schema(self.spec.ddl).parquet(self._seed)
@@ -204,7 +215,7 @@ class Table:
     def _located(self, scan: DataFrame) -> DataFrame:
         return scan.selectExpr(*self.spec.columns, f"_metadata.file_path AS {STORED_IN}")
 
-    def _scan(self, listing: _Listing) -> DataFrame:
+    def _scan(self, listing: _Listing, file_filter: str = "true") -> DataFrame:
         if not listing.has_files:
             return self.nothing().rows.withColumn(STORED_IN, F.lit(""))
         own_files = [f"{self.path}/{name}" for name in listing.own_files]
@@ -213,7 +224,7 @@ class Table:
             for base, files in ((listing.seed_folder, listing.seed_files), (f"{self.path}/data", own_files))
             if files
         )
-        return reduce(DataFrame.unionByName, map(self._located, scans))
+        return reduce(DataFrame.unionByName, (self._located(scan.where(file_filter)) for scan in scans))
 
     def _write(self, rows: DataFrame, *extra_columns: str, **measures: Column) -> Written:
         rows = conform(rows, self.spec, *extra_columns)

@@ -190,8 +190,8 @@ class _Maker(random.Random):
             return self.usually(time, *unusual, "2024-03-13 24:00:00", "2024-03-13 23:59:60", "9999-12-31 18:00:00")
 
         rows = [
-            dict(eng_id=self.choice(ENGINEERS), punch_date=self.usually(day, None), in_time=text(day), out_time=text(day))
-            for day in self.choices(DAYS, k=250)
+            dict(eng_id=login, punch_date=self.usually(day, None), in_time=text(day), out_time=text(day))
+            for login, day in zip(self.choices(ENGINEERS, k=250), self.choices(DAYS, k=250))
         ]
         return self.with_repeats(rows)
 

@@ -19,7 +19,8 @@ def record(start, end, day="2024-01-15", login="E1"):
 
 @pytest.fixture
 def service(warehouse):
-    give(warehouse, CRM_RECORDS, [record("04:00", "12:00"), record("09:00", ""), record("09:00", "14:30", "2024-01-14")])
+    records = [record("04:00", "12:00"), record("09:00", ""), record("09:00", "14:30", "2024-01-14")]
+    give(warehouse, CRM_RECORDS, records)
     give(warehouse, CRM_MAPPING, [dict(employee_id="E1", new_e_code="50001")] * 2)
     give(warehouse, DEVICE_LOGS)
     return warehouse
@@ -85,14 +86,9 @@ def test_valid_and_rejected_records_together_are_the_input(service):
 def test_a_repaired_punch_is_not_moved_again_when_it_looks_like_another(service):
     # The shift of the 14th lasts exactly 330 minutes, so its repaired start equals its published end.
     punches = [(1, None, "03:30"), (2, None, "09:00"), (3, 8, "03:30"), (4, None, "03:31")]
-    give(
-        service,
-        DEVICE_LOGS,
-        [
-            dict(shard_month="2024-01", device_log_id=n, device_id=device, user_id="50001", log_date=f"2024-01-14 {time}")
-            for n, device, time in punches
-        ],
-    )
+    badge = dict(shard_month="2024-01", user_id="50001")
+    rows = [dict(badge, device_log_id=n, device_id=gate, log_date=f"2024-01-14 {time}") for n, gate, time in punches]
+    give(service, DEVICE_LOGS, rows)
     with stop_before_storing(DEVICE_LOGS):
         crm.repair_crm_shift(service)
     assert [crm.repair_crm_shift(service).written["device_logs"].count for _ in range(2)] == [2, 0]

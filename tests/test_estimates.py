@@ -13,7 +13,7 @@ from shiftledger.models.shift_length import impute_shift_lengths
 from shiftledger.models.shift_patterns import shift_patterns
 from shiftledger.models.terminal_load import forecast_load
 from shiftledger.models.unusual_days import unusual_days
-from shiftledger.plans.summaries import summarize_headcount
+from shiftledger.plans.upkeep import summarize_headcount
 from shiftledger.queries import estimates, sample
 from shiftledger.queries.shared_sql import EMPLOYEE_PUNCHES, PARSED_RECORDS, seconds
 from shiftledger.reports import attendance, terminals
@@ -33,13 +33,16 @@ def test_headcounts_are_close_to_the_exact_ones(spark, folder):
                count(DISTINCT empid) AS truth
         FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM {EMPLOYEE_PUNCHES}) GROUP BY ALL
     """
-    both = estimates.approx_headcount(spark, folder).toArrow().to_pandas().merge(run_sql(folder, exact).to_pandas(), "outer")
+    estimated = estimates.approx_headcount(spark, folder).toArrow().to_pandas()
+    both = estimated.merge(run_sql(folder, exact).to_pandas(), "outer")
     assert ((both.employees - both.truth).abs() <= np.maximum(2, 0.05 * both.truth)).all()
 
 
 def test_a_headcount_sketch_stays_small_and_accurate_for_a_large_workforce(spark):
     punches = spark.range(600_000).selectExpr(
-        "concat('S', id % 400000) AS user_id", "TIMESTAMP_NTZ '2024-03-04' + INTERVAL 1 SECOND * id AS log_date", "'' AS c1"
+        "concat('S', id % 400000) AS user_id",
+        "TIMESTAMP_NTZ '2024-03-04' + INTERVAL 1 SECOND * id AS log_date",
+        "'' AS c1",
     )
     sketches = attendance.daily_sketches(punches)
     assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 20_000
@@ -86,6 +89,19 @@ def test_heavy_badges_are_found_among_more_badges_than_a_sketch_tracks(spark):
     check_heavy_badges(spark.range(200_000).selectExpr("1L AS device_id", f"{badge} AS user_id"))
 
 
+def test_punches_under_a_wrong_clock_return_to_nearly_their_true_times(spark):
+    chance, rows, truth = random.Random(0), [], {}
+    errors = {1: timedelta(0), 2: timedelta(hours=4), 3: -timedelta(days=8800)}
+    for number in range(90):
+        device, time = number % 3 + 1, at("2024-02-23 06:00") + timedelta(minutes=7 * number)
+        arrival = time + timedelta(seconds=chance.choice([2, 30, 3000]))
+        rows.append(dict(device_log_id=number, device_id=device, log_date=time + errors[device], created_date=arrival))
+        if errors[device]:
+            truth[number] = time + timedelta(seconds=2)
+    repaired = terminals.clock_repairs(frame(spark, DEVICE_LOGS, rows))
+    assert dict(bag(repaired, "device_log_id", "likely_time").elements()) == truth
+
+
 def test_shift_lengths_beat_the_overall_median(spark, folder):
     shifts = f"""
         SELECT eng_id, started AS in_time, max(minutes) FILTER (minutes > 0 AND minutes <= 1440) AS actual_minutes
@@ -94,7 +110,8 @@ def test_shift_lengths_beat_the_overall_median(spark, folder):
     """
     is_example = "in_time < DATE '2024-03-01' AND actual_minutes IS NOT NULL"
     result = estimates.impute_crm_out_time(spark, folder).toArrow()
-    assert_same_rows(result.drop_columns("predicted_minutes"), run_sql(folder, f"FROM ({shifts}) WHERE NOT ({is_example})"))
+    expected = run_sql(folder, f"FROM ({shifts}) WHERE NOT ({is_example})")
+    assert_same_rows(result.drop_columns("predicted_minutes"), expected)
 
     scored, examples = result.to_pandas(), run_sql(folder, f"FROM ({shifts}) WHERE {is_example}").to_pandas()
     assert scored.predicted_minutes.between(1, 1440).all()
@@ -106,8 +123,8 @@ def test_shift_lengths_beat_the_overall_median(spark, folder):
 def test_shift_lengths_do_not_peek_at_the_ends_they_predict(spark, data_dir):
     records = read_input(spark, data_dir / "sf0.001", CRM_RECORDS)
     opened = records.withColumn("out_time", F.when(F.col("in_time") < "2024-03", F.col("out_time")))
-    seen, unseen = (impute_shift_lengths(rows, sample.SCORING_START).drop("actual_minutes") for rows in (records, opened))
-    assert_same_rows(seen.toArrow(), unseen.toArrow())
+    seen, unseen = (impute_shift_lengths(rows, sample.SCORING_START) for rows in (records, opened.repartition(5)))
+    assert bag(seen.drop("actual_minutes")) == bag(unseen.drop("actual_minutes"))
 
 
 def test_directions_are_mostly_right(spark, folder):
@@ -133,7 +150,8 @@ def test_directions_do_not_peek_at_the_scored_shards(spark, data_dir):
 def test_the_forecast_beats_each_terminals_mean(spark, folder):
     hours = """
         WITH grid AS (
-            SELECT device_id, count(*) / (38 * 24) AS mean, TIMESTAMP '2024-03-07' + to_hours(unnest(range(168))) AS hour_start
+            SELECT device_id, count(*) / (38 * 24) AS mean,
+                   TIMESTAMP '2024-03-07' + to_hours(unnest(range(168))) AS hour_start
             FROM device_logs WHERE device_id IS NOT NULL AND log_date >= '2024-01-29' AND log_date < '2024-03-07'
             GROUP BY device_id
         )
@@ -154,12 +172,15 @@ def test_the_forecast_beats_each_terminals_mean(spark, folder):
 def test_the_forecast_ignores_punches_outside_its_training_days(spark, data_dir, first_day):
     punches = read_input(spark, data_dir / "sf0.001", DEVICE_LOGS)
     training = punches.where(F.col("log_date").cast("date").between(first_day, sample.FORECAST_EVE))
-    full, cut = (bag(forecast_load(rows, first_day, sample.FORECAST_EVE).drop("actual_punches")) for rows in (punches, training))
+    forecasts = (forecast_load(rows, first_day, sample.FORECAST_EVE) for rows in (punches, training))
+    full, cut = (bag(forecast.drop("actual_punches")) for forecast in forecasts)
     assert full == cut and sum(forecast for *_, forecast in full) > 0
 
 
 def test_shift_patterns_explain_most_of_the_spread(spark, folder):
-    times = f"SELECT DISTINCT empid, log_date, hour(log_date) AS hour FROM {EMPLOYEE_PUNCHES} WHERE device_id IS NOT NULL"
+    times = f"""
+        SELECT DISTINCT empid, log_date, hour(log_date) AS hour FROM {EMPLOYEE_PUNCHES} WHERE device_id IS NOT NULL
+    """
     counts = run_sql(folder, times).to_pandas().groupby(["empid", "hour"]).size().unstack(fill_value=0)
     counts = counts[counts.sum(axis=1) >= 20]
     profiles = counts.div(counts.sum(axis=1), axis=0)
@@ -174,12 +195,14 @@ def test_shift_patterns_explain_most_of_the_spread(spark, folder):
 
 def test_models_cope_with_nothing_to_learn_from(spark):
     punch = dict(shard_month="2024-03", device_id=1, user_id="50001")
-    punches = frame(spark, DEVICE_LOGS, [dict(punch, device_log_id=n, log_date=f"2024-03-08 09:{n:02d}") for n in range(20)])
+    rows = [dict(punch, device_log_id=n, log_date=f"2024-03-08 09:{n:02d}") for n in range(20)]
+    punches = frame(spark, DEVICE_LOGS, rows)
     shift = frame(spark, CRM_RECORDS, [dict(eng_id="E1", in_time="2024-03-08 09:00:00")])
     assert bag(infer_directions(punches, "2024-03"), "p_out") == {0.5: 20}
     assert bag(impute_shift_lengths(shift, sample.SCORING_START), "predicted_minutes") == {480: 1}
     assert bag(shift_patterns(punches)) == {("50001", 20, 0, 0): 1}
-    assert bag(shift_patterns(punches.limit(0))) == bag(forecast_load(punches, sample.FIRST_DAY, sample.FORECAST_EVE)) == {}
+    assert bag(shift_patterns(punches.limit(0))) == {}
+    assert bag(forecast_load(punches, sample.FIRST_DAY, sample.FORECAST_EVE)) == {}
 
 
 def test_planted_oddities_are_the_only_unusual_days(spark):
@@ -194,7 +217,8 @@ def test_planted_oddities_are_the_only_unusual_days(spark):
         # A seller who once drives 110 km instead of 11.
         for hours, latitude in ((9, 20), (17, 21 if number == 10 else 20.1)):
             times = dict(punch_date=day.date(), in_time=day + jitter + timedelta(hours=hours))
-            tasks.append(dict(user_erp_id="S1", day_start_type=0, activity_type="", latitude=latitude, longitude=70, **times))
+            visit = dict(user_erp_id="S1", day_start_type=0, activity_type="", latitude=latitude, longitude=70)
+            tasks.append(visit | times)
         # An engineer who once starts five hours late and once stays six hours longer.
         start = day + jitter + timedelta(hours=14 if number == 12 else 9)
         end = start + timedelta(hours=14 if number == 15 else 8)

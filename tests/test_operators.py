@@ -123,7 +123,8 @@ def test_spans_merge_as_in_one_sweep(spark, gap, starts):
 def test_points_inside_spans_are_counted_without_pairing_them(spark, spans, points):
     inside = {span: [time for key, time in points if key == span[0] and span[1] < time < span[2]] for span in spans}
     span_rows = rows_of(spark, "key string, start timestamp_ntz, end timestamp_ntz", spans)
-    found = count_inside(span_rows, "start", "end", rows_of(spark, "key string, time timestamp_ntz", points), "time", "key")
+    point_rows = rows_of(spark, "key string, time timestamp_ntz", points)
+    found = count_inside(span_rows, "start", "end", point_rows, "time", "key")
     assert bag(found) == Counter((*span, len(hits), min(hits)) for span, hits in inside.items() if hits)
 
 
@@ -184,10 +185,10 @@ def test_a_lone_long_cycle_is_summed_as_one(spark):
 
 
 def taps(seconds_by_badge: dict) -> list[dict]:
-    moments = ((badge, second) for badge, seconds in seconds_by_badge.items() for second in seconds)
+    moments = ((badge, START + timedelta(seconds=each)) for badge, own in seconds_by_badge.items() for each in own)
     return [
-        dict(shard_month="2024-03", device_log_id=index, device_id=1, user_id=badge, log_date=START + timedelta(0, second))
-        for index, (badge, second) in enumerate(moments)
+        dict(shard_month="2024-03", device_log_id=index, device_id=1, user_id=badge, log_date=time)
+        for index, (badge, time) in enumerate(moments)
     ]
 
 
@@ -215,7 +216,8 @@ def test_buddies_are_the_same_whichever_days_are_put_off(spark, crowd):
     chance = random.Random(0)
     # Everyone punches around midnight, so meetings straddle both cells and dates.
     days = {f"5{badge:04d}": chance.sample(range(14), chance.randint(2, 14)) for badge in range(25)}
-    rows = taps({badge: [day * 86400 + 3600 + chance.randint(-14, 14) for day in own * 2] for badge, own in days.items()})
+    seconds = {badge: [day * 86400 + 3600 + chance.randint(-14, 14) for day in own * 2] for badge, own in days.items()}
+    rows = taps(seconds)
     punch_days, meetings = defaultdict(set), defaultdict(set)
     for one, other in itertools.product(rows, rows):
         punch_days[one["user_id"]].add(one["log_date"].date())

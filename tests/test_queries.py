@@ -46,10 +46,12 @@ SQL = {
     audits.replication_gap_ranges: audits_sql.GAP_RANGES,
     audits.duplicate_punches: audits_sql.DUPLICATE_PUNCHES,
     audits.reconcile_hr_outbox: audits_sql.OUTBOX_DISCREPANCIES,
+    audits.delivery_funnel: audits_sql.DELIVERY_FUNNEL,
     audits.export_latency: audits_sql.EXPORT_LATENCIES,
     audits.outbox_unread_backlog: audits_sql.UNREAD_BACKLOG,
     audits.truncated_id_collisions: audits_sql.ID_COLLISIONS,
     audits.terminal_upload_health: audits_sql.UPLOAD_HEALTH,
+    audits.terminal_clock_repairs: audits_sql.CLOCK_REPAIRS,
     audits.terminal_outages: audits_sql.OUTAGES,
     audits.mapping_conflicts: audits_sql.MAPPING_CONFLICTS,
     audits.unmapped_source_ids: audits_sql.UNMAPPED_LOGINS,
@@ -58,6 +60,7 @@ SQL = {
     audits.roster_changes: audits_sql.ROSTER_CHANGES,
     audits.activity_while_inactive: audits_sql.INACTIVE_FIELD_DAYS,
     audits.roster_timeline_lookup: audits_sql.TIMELINE_COVERAGE,
+    audits.missed_timeline_fetches: audits_sql.MISSED_FETCHES,
     audits.normalize_iso_times: audits_sql.ACTIVITY_TIMES,
     audits.refetch_yield: audits_sql.REFETCH_YIELD,
     audits.activity_revisions: audits_sql.ACTIVITY_REVISIONS,

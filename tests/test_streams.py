@@ -73,7 +73,11 @@ CASES = {
             )
         ],
     ),
-    "watch_exports": (exports.watch_exports, [PUNCH_LOG, HR_OUTBOX], [(schemas.EXPORT_WATCH, streams_sql.OVERDUE_EXPORTS)]),
+    "watch_exports": (
+        exports.watch_exports,
+        [PUNCH_LOG, HR_OUTBOX],
+        [(schemas.EXPORT_WATCH, streams_sql.OVERDUE_EXPORTS)],
+    ),
     "collect_activity_versions": (
         apps.collect_activity_versions,
         [schemas.TIMELINE_PAYLOADS],
@@ -82,7 +86,11 @@ CASES = {
             (schemas.TIMELINE_QUARANTINE, f"SELECT payload_id, reason FROM ({REJECTED_TIMELINES}) WHERE {ROSTERED}"),
         ],
     ),
-    "track_sales_days": (apps.track_sales_days, [schemas.TASKS], [(schemas.LIVE_SALES_DAYS, streams_sql.LIVE_SALES_DAYS)]),
+    "track_sales_days": (
+        apps.track_sales_days,
+        [schemas.TASKS],
+        [(schemas.LIVE_SALES_DAYS, streams_sql.LIVE_SALES_DAYS)],
+    ),
     "collect_crm_punches": (
         apps.collect_crm_punches,
         [schemas.CRM_RECORDS],
@@ -91,9 +99,17 @@ CASES = {
             (schemas.CRM_QUARANTINE, f"SELECT * FROM ({REJECTED_CRM_RECORDS}) WHERE punch_date IS NOT NULL"),
         ],
     ),
-    "count_terminal_load": (boards.count_terminal_load, [DEVICE_LOGS], [(schemas.TERMINAL_LOAD, streams_sql.TERMINAL_LOAD)]),
+    "count_terminal_load": (
+        boards.count_terminal_load,
+        [DEVICE_LOGS],
+        [(schemas.TERMINAL_LOAD, streams_sql.TERMINAL_LOAD)],
+    ),
     "track_presence": (boards.track_presence, [DEVICE_LOGS], [(schemas.PRESENCE, streams_sql.PRESENCE_BOARD)]),
-    "track_work_sessions": (boards.track_work_sessions, [DEVICE_LOGS], [(schemas.WORK_SESSIONS, streams_sql.WORK_SESSIONS)]),
+    "track_work_sessions": (
+        boards.track_work_sessions,
+        [DEVICE_LOGS],
+        [(schemas.WORK_SESSIONS, streams_sql.WORK_SESSIONS)],
+    ),
 }
 
 
@@ -140,7 +156,8 @@ def test_a_late_punch_bridges_two_sessions(warehouse, feed):
     assert warehouse.read(schemas.WORK_SESSIONS).count() == 2
     land(feed, DEVICE_LOGS, punch(3, "2024-03-10 02:30"))
     boards.track_work_sessions(warehouse, feed).awaitTermination()
-    assert bag(warehouse.read(schemas.WORK_SESSIONS)) == {("50001", at("2024-03-09 15:30"), at("2024-03-10 13:30"), 3): 1}
+    bridged = ("50001", at("2024-03-09 15:30"), at("2024-03-10 13:30"), 3)
+    assert bag(warehouse.read(schemas.WORK_SESSIONS)) == {bridged: 1}
 
 
 def test_a_running_board_takes_new_files_and_ignores_older_punches(warehouse, feed):

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftledger import Warehouse
+from shiftledger.plans.upkeep import compact_files
 from shiftledger.schemas import LONG, SALES_MAPPING, TEXT, TableSpec
 from shiftledger.sources.staging import scratch_folder, stage, staging_scope
 from shiftledger.sources.tables import STORED_IN, ConcurrentWriteError, Progress
@@ -75,7 +76,8 @@ def test_a_stopped_write_leaves_the_old_rows(spark, warehouse, change):
 
 def test_a_failing_task_leaves_the_old_rows(spark, warehouse):
     give(warehouse, NOTES, SEED)
-    rows = spark.range(0, 4, numPartitions=4).selectExpr("id", "'m' AS month", "if(id = 3, raise_error('x'), '') AS text")
+    four_tasks = spark.range(0, 4, numPartitions=4)
+    rows = four_tasks.selectExpr("id", "'m' AS month", "if(id = 3, raise_error('x'), '') AS text")
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         warehouse.table(NOTES).overwrite(rows)
     assert bag(warehouse.read(NOTES), "id") == {1: 1, 2: 1}
@@ -109,6 +111,16 @@ def test_the_second_of_two_concurrent_writers_fails(spark, warehouse):
     assert bag(warehouse.read(NOTES), "text") == {"first": 1}
 
 
+def test_gathering_small_files_keeps_rows_and_progress(spark, warehouse):
+    for number in range(4):
+        warehouse.table(NOTES).append(notes(spark, (number, f"2024-0{number % 2 + 1}", "a")), Progress("a", number))
+    before = bag(warehouse.read(NOTES))
+    assert compact_files(warehouse, NOTES, small_file_mb=0).read == 0
+    assert compact_files(warehouse, NOTES).read == 4
+    table = warehouse.table(NOTES)
+    assert (bag(table.read()), len(table.read().inputFiles()), table.position("a")) == (before, 2, 3)
+
+
 def test_the_last_id_outlives_its_row(spark, warehouse):
     give(warehouse, NOTES, SEED)
     warehouse.table(NOTES).overwrite(notes(spark, (1, "2024-01", "a")))

@@ -78,7 +78,8 @@ def test_an_export_stopped_before_the_cursor_sends_nothing_twice(warehouse):
     report = export_to_hr(warehouse, AS_OF)
     assert (report.read, report.skipped) == (3, 3)
     assert bag(warehouse.read(HR_OUTBOX), "id", "empid") == {(11, "50001"): 1, (12, "60002"): 1, (13, "71"): 1}
-    assert set(bag(warehouse.read(CURSORS))) == {("FRT_TO_PS", 13, AS_OF), ("FRT_TO_PS_TRIAL", 99, None), (None, 1, None)}
+    settings = [("FRT_TO_PS", 13, AS_OF), ("FRT_TO_PS_TRIAL", 99, None), (None, 1, None)]
+    assert bag(warehouse.read(CURSORS)) == dict.fromkeys(settings, 1)
 
     assert export_to_hr(warehouse, at("2024-03-15")).read == 0
     assert warehouse.table(CURSORS).version == 1
