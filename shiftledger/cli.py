@@ -33,6 +33,7 @@ from shiftledger.rules import Rules
 from shiftledger.schemas import TABLES, TableSpec
 from shiftledger.session import build_session
 from shiftledger.sources.jdbc import Database
+from shiftledger.sources.links import Link
 from shiftledger.sources.staging import staging_scope
 from shiftledger.sources.warehouse import Warehouse
 from shiftledger.streaming import apps, boards
@@ -63,10 +64,8 @@ JOBS = (
     upkeep.summarize_headcount,
     upkeep.compact_files,
     transfer.load_month_shards,
-    transfer.import_month_shards,
     transfer.import_table,
     transfer.deliver_table,
-    transfer.deliver_app_punches,
 )
 STREAMS = (
     export_streams.relay_terminals_to_hr,
@@ -151,6 +150,11 @@ def _database(path: str) -> Database:
     return Database(**json.loads(Path(path).read_text()))
 
 
+def _links(path: str) -> dict[str, Link]:
+    entries = json.loads(Path(path).read_text())
+    return {name: Link(Database(**entry.pop("database")), **entry) for name, entry in entries.items()}
+
+
 # How an option of each type is parsed, and what the help calls its value.
 _OPTION_TYPES = {
     str: (str, "TEXT"),
@@ -223,6 +227,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.set_defaults(target=target, runner=runner)
             command.add_argument("--warehouse", required=True, help="the folder of stored tables")
             command.add_argument("--inputs", help="a folder of <table>.parquet data that is only read")
+            command.add_argument("--links", type=_links, default={}, help="a JSON file of tables kept in databases")
             if group == "report":
                 command.add_argument("--output", help="a new folder for the whole result; default: show a few rows")
             if group == "stream":
@@ -236,5 +241,5 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     given = vars(build_parser().parse_args(arguments))
     rules = _call(Rules, given)
-    warehouse = Warehouse(build_session(), given["warehouse"], given["inputs"], rules=rules)
+    warehouse = Warehouse(build_session(), given["warehouse"], given["inputs"], links=given["links"], rules=rules)
     given["runner"](given["target"], warehouse, {"as_of": rules.now(), **given, "warehouse": warehouse, "rules": rules})

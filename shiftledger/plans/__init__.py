@@ -1,5 +1,6 @@
 """Batch jobs that read and change a `Warehouse`.
 
 Each job takes the time of its run as `as_of`, stores every change atomically and returns a `JobReport`. A
-job that was stopped is simply started again with the same arguments.
+job that was stopped is simply started again with the same arguments. Run jobs inside a `staging_scope`, as the
+command line does, to have their intermediate files removed afterwards.
 """

@@ -9,6 +9,8 @@ from shiftledger.operators.joins import absent_from
 from shiftledger.operators.outbox import as_outbox_rows, export_delta, read_cursor, with_cursor
 from shiftledger.plans.report import JobReport
 from shiftledger.schemas import CURSORS, HR_OUTBOX, PUNCH_LOG
+from shiftledger.sources.files import empty_table
+from shiftledger.sources.staging import Written
 from shiftledger.sources.warehouse import Warehouse
 
 
@@ -30,12 +32,12 @@ def export_punches(
     between the two writes is finished by the next one without sending anything twice.
     """
     cursor_name = cursor_name or warehouse.rules.export_cursor
-    outbox, cursors = warehouse.table(HR_OUTBOX), warehouse.table(CURSORS)
+    outbox, cursors = warehouse.sink(HR_OUTBOX), warehouse.table(CURSORS)
     cursor = read_cursor(cursors.read(), cursor_name)
     delta = export_delta(punches, cursor if above is None else above, warehouse.rules)
     fetched, first_id, last_id = delta.agg(F.count("*"), F.min("log_id"), F.max("log_id")).first()
 
-    appended, cursor_after = outbox.nothing(), cursor
+    appended, cursor_after = Written(empty_table(warehouse.spark, HR_OUTBOX)), cursor
     if fetched:
         sent = outbox.read().where(F.col("id").between(first_id, last_id))
         appended = outbox.append(absent_from(as_outbox_rows(delta, as_of, warehouse.rules), sent, ["id"]))

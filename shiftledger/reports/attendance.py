@@ -5,13 +5,22 @@ employee and day or hour, or sorts them in blocks of time, before it looks along
 """
 
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions.badges import badge_owner
-from shiftledger.functions.clock import DAY, HOUR, minute_of_day, on_days, slot_of, slot_start, whole_seconds
+from shiftledger.functions.clock import (
+    DAY,
+    HOUR,
+    floor_time,
+    minute_of_day,
+    on_days,
+    slot_of,
+    slot_start,
+    whole_seconds,
+)
 from shiftledger.operators.crm import employee_shifts
 from shiftledger.operators.ordering import with_neighbours
 from shiftledger.operators.punches import employee_punches, terminal_punches
@@ -184,7 +193,8 @@ def hourly_occupancy(
     device_logs: DataFrame, longest_shift_hours: int = LONGEST_SHIFT_HOURS, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """At every full hour, how many employees' latest punch is a recent clock-in, by its terminal."""
-    coming_hour = slot_of(F.col("log_date") - timedelta(microseconds=1), HOUR) + 1
+    time = F.col("log_date")
+    coming_hour = slot_of(time, HOUR) + (time > floor_time(time, HOUR)).cast("long")
     # Of simultaneous punches a clock-in wins, and then the lowest terminal, whose complement is the greatest.
     punch = F.expr("struct(log_date, direction = 'in' AS is_in, ~device_id AS inverse, device_id)")
     latest = (

@@ -1,6 +1,7 @@
 """The terminals' one-table-per-month layout, and its extracts as folders of CSV files."""
 
 import re
+from collections.abc import Iterable
 from dataclasses import replace
 from uuid import uuid4
 
@@ -24,7 +25,8 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
-_TABLE_NAME = re.compile(r"DeviceLogs_(?P<month>1[0-2]|[1-9])_(?P<year>[0-9]{4})")
+# Some databases report table names in one case.
+_TABLE_NAME = re.compile(r"DeviceLogs_(?P<month>1[0-2]|[1-9])_(?P<year>[0-9]{4})", re.IGNORECASE)
 
 
 def table_name_of(shard_month: str) -> str:
@@ -33,10 +35,15 @@ def table_name_of(shard_month: str) -> str:
     return f"DeviceLogs_{int(month)}_{year}"
 
 
+def months_among(table_names: Iterable[str]) -> list[str]:
+    """The months whose table is among the names. Any other name is ignored."""
+    matches = map(_TABLE_NAME.fullmatch, table_names)
+    return sorted(f"{match['year']}-{int(match['month']):02d}" for match in matches if match)
+
+
 def find_months(spark: SparkSession, folder: str) -> list[str]:
-    """The months that have an extract in `folder`. Anything with another name is ignored."""
-    names = map(_TABLE_NAME.fullmatch, filesystem.matching_names(spark, f"{folder}/*"))
-    return sorted(f"{name['year']}-{int(name['month']):02d}" for name in names if name)
+    """The months that have an extract in `folder`."""
+    return months_among(filesystem.matching_names(spark, f"{folder}/DeviceLogs_*"))
 
 
 def read_extract(spark: SparkSession, folder: str, shard_month: str, **dialect: str) -> DataFrame:

@@ -40,6 +40,19 @@ class Database:
                 rows = reader.options(partitionColumn=column, **ranges).load()
         return conform(rows.select(*(rows[stored].alias(name) for name, stored in stored_name.items())), spec)
 
+    def table_names(self, spark: SparkSession) -> list[str]:
+        """The tables that the connection can see."""
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(dict(self.properties))
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            tables, names = connection.getMetaData().getTables(connection.getCatalog(), None, "%", None), []
+            while tables.next():
+                names.append(tables.getString("TABLE_NAME"))
+            return names
+        finally:
+            connection.close()
+
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert rows into an existing table. Columns that `rows` lacks take the table's defaults."""
         self._write(rows, table, "append")

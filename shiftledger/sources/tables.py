@@ -37,7 +37,7 @@ class Progress(NamedTuple):
     """A writer's place in its work, stored together with the rows so that repeating the write is a no-op."""
 
     writer: str
-    position: int | str
+    position: int = 0
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -51,7 +51,7 @@ class _Listing:
     own_files: list[str] = field(default_factory=list)
     seed_files: list[str] = field(default_factory=list)
     seed_folder: str | None = None
-    progress: dict[str, int | str] = field(default_factory=dict)
+    progress: dict[str, int] = field(default_factory=dict)
     last_id: int | None = None
 
     @property
@@ -90,17 +90,17 @@ class Table:
         return bool(self.version or self._seed)
 
     def read(self) -> DataFrame:
-        return self.read_located().drop(STORED_IN)
+        return self._scan()
 
     def read_located(self) -> DataFrame:
         """The rows, each with the file that holds it as `stored_in`."""
-        return self._located(self._seed_rows) if self._seed and not self.version else self._scan(self._listing)
+        return self._scan(**{STORED_IN: "file_path"})
 
     def nothing(self) -> Written:
         """The result of a write that had nothing to do."""
         return Written(empty_table(self.spark, self.spec))
 
-    def position(self, writer: str) -> int | str | None:
+    def position(self, writer: str) -> int | None:
         """Where a writer's last stored write left off."""
         return self._listing.progress.get(writer)
 
@@ -181,7 +181,7 @@ class Table:
 
     def gather_files(self, smaller_than: int) -> Written:
         """Rewrite the files of fewer than `smaller_than` bytes as few large ones."""
-        small = _files_of(self._scan(self._listing, f"_metadata.file_size < {smaller_than}"))
+        small = _files_of(self._scan(**{STORED_IN: "file_path"}, size="file_size").where(F.col("size") < smaller_than))
         if len(small) < 2:
             return self.nothing()
         touched, untouched = self._listing.split(small)
@@ -210,21 +210,24 @@ class Table:
         return f"{self.path}/versions/{version:010d}.json"
 
     def _is_done(self, progress: Progress | None) -> bool:
-        return progress is not None and self.position(progress.writer) == progress.position
-
-    def _located(self, scan: DataFrame) -> DataFrame:
-        return scan.selectExpr(*self.spec.columns, f"_metadata.file_path AS {STORED_IN}")
-
-    def _scan(self, listing: _Listing, file_filter: str = "true") -> DataFrame:
-        if not listing.has_files:
-            return self.nothing().rows.withColumn(STORED_IN, F.lit(""))
-        own_files = [f"{self.path}/{name}" for name in listing.own_files]
-        scans = (
-            self.spark.read.schema(self.spec.ddl).options(**({"basePath": base} if base else {})).parquet(*files)
-            for base, files in ((listing.seed_folder, listing.seed_files), (f"{self.path}/data", own_files))
-            if files
-        )
-        return reduce(DataFrame.unionByName, (self._located(scan.where(file_filter)) for scan in scans))
+        return progress is not None and self._listing.progress.get(progress.writer, -1) >= progress.position
+
+    def _scan(self, files: _Listing | None = None, **file_facts: str) -> DataFrame:
+        """The rows of some or all files, with further columns from Spark's `_metadata` about their file."""
+        scans = [self._seed_rows] if files is None and self._seed and not self.version else self._open(files)
+        if not scans:
+            return self.nothing().rows.withColumns(dict.fromkeys(file_facts, F.lit(None).cast("string")))
+        columns = [*self.spec.columns, *(f"_metadata.{fact} AS {name}" for name, fact in file_facts.items())]
+        return reduce(DataFrame.unionByName, (scan.selectExpr(*columns) for scan in scans))
+
+    def _open(self, files: _Listing | None) -> list[DataFrame]:
+        files = files or self._listing
+        own_files = [f"{self.path}/{name}" for name in files.own_files]
+        return [
+            self.spark.read.schema(self.spec.ddl).options(**({"basePath": base} if base else {})).parquet(*paths)
+            for base, paths in ((files.seed_folder, files.seed_files), (f"{self.path}/data", own_files))
+            if paths
+        ]
 
     def _write(self, rows: DataFrame, *extra_columns: str, **measures: Column) -> Written:
         rows = conform(rows, self.spec, *extra_columns)
@@ -241,7 +244,7 @@ class Table:
         return self.nothing()
 
     def _rewrite(self, files: _Listing, change: Callable[[DataFrame], DataFrame]) -> Written:
-        return self._write(change(self._scan(files).drop(STORED_IN))) if files.has_files else self.nothing()
+        return self._write(change(self._scan(files))) if files.has_files else self.nothing()
 
     def _publish(self, kept: _Listing, writes: list[Written], progress: Progress | None = None) -> None:
         new_files = (_own_name(_decoded(uri)) for written in writes for uri in written.rows.inputFiles())

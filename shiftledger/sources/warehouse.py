@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftledger.rules import DEFAULT_RULES, Rules
 from shiftledger.schemas import TableSpec
 from shiftledger.sources.files import input_path
+from shiftledger.sources.links import Link, LinkedTable
 from shiftledger.sources.staging import scratch_folder
 from shiftledger.sources.tables import Table
 
@@ -21,12 +22,14 @@ class Warehouse:
         inputs: A folder of `<table>.parquet` data that is only read. A table is taken from here until a job
             first changes it, and from its stored copy under `root` after that.
         input_paths: Locations by table name, for inputs that lie elsewhere.
+        links: By table name, the inputs and the HR outbox that stay in another system's database.
     """
 
     spark: SparkSession
     root: str
     inputs: str | None = None
     input_paths: Mapping[str, str] = field(default_factory=dict)
+    links: Mapping[str, Link] = field(default_factory=dict)
     rules: Rules = DEFAULT_RULES
 
     @classmethod
@@ -35,13 +38,26 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse").path, inputs, rules=rules)
 
     def table(self, spec: TableSpec) -> Table:
-        """Open the latest version of a table."""
+        """Open the latest version of a stored table."""
+        if spec.name in self.links:
+            raise ValueError(f"table {spec.name} is linked to a database, where it can only be read and added to")
         seed = self.input_paths.get(spec.name) or (self.inputs and input_path(self.inputs, spec))
         return Table(self.spark, spec, f"{self.root.rstrip('/')}/{spec.name}", seed)
 
+    def sink(self, spec: TableSpec) -> Table | LinkedTable:
+        """Open a table, stored or linked, to read it and add to it."""
+        return self.links[spec.name].open(self.spark, spec) if spec.name in self.links else self.table(spec)
+
     def read(self, spec: TableSpec) -> DataFrame:
         """A table's current rows. A table that jobs create is empty at first; any other has to exist."""
-        table = self.table(spec)
-        if spec.external and not table.exists:
+        table = self.sink(spec)
+        if spec.external and isinstance(table, Table) and not table.exists:
             raise FileNotFoundError(f"table {spec.name} is neither in {self.root} nor among the inputs")
         return table.read()
+
+    def is_unchanged_input(self, spec: TableSpec) -> bool:
+        """Whether a table is exactly what the `inputs` folder holds."""
+        if spec.name in self.links or spec.name in self.input_paths:
+            return False
+        table = self.table(spec)
+        return table.exists and not table.version

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shiftledger.functions.clock import SECOND
 from shiftledger.schemas import TableSpec
+from shiftledger.sources.files import input_path, read_input
 from shiftledger.sources.staging import scratch_folder, staging_scope
 from shiftledger.sources.tables import Progress
 from shiftledger.sources.warehouse import Warehouse
@@ -22,7 +23,7 @@ class Feed:
     """The input of one stream.
 
     Attributes:
-        landing: A folder with one subfolder per table, into which finished Parquet files are moved.
+        landing: A folder with a subfolder `<table>.parquet` per table, into which finished files are moved.
         checkpoint: The stream's own folder on shared storage. Starting again with the same one resumes.
         interval: The time between batches. Without it the stream stops once all landed files are done.
         files_per_batch: The most files of each table that one batch takes.
@@ -35,18 +36,27 @@ class Feed:
 
     @classmethod
     def replay(cls, warehouse: Warehouse, *specs: TableSpec, batches: int = 3) -> "Feed":
-        """A feed that delivers whole tables in a few batches, to build a stream's table from history."""
-        folder = scratch_folder(warehouse.spark, "replay").path
-        most_files = 1
-        for spec in specs:
-            rows, target = warehouse.read(spec), f"{folder}/landing/{spec.name}"
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(target)
-            most_files = max(most_files, len(warehouse.spark.read.schema(spec.ddl).parquet(target).inputFiles()))
-        return cls(f"{folder}/landing", f"{folder}/checkpoint", files_per_batch=math.ceil(most_files / batches))
+        """A feed that delivers whole tables in a few batches, to build a stream's table from history.
+
+        Unchanged inputs with enough files are streamed from where they lie. Others are first cut into files.
+        """
+        spark, folder = warehouse.spark, scratch_folder(warehouse.spark, "replay").path
+
+        def files_in(landing: str) -> list[int]:
+            return [len(read_input(spark, landing, spec).inputFiles()) for spec in specs]
+
+        landing = warehouse.inputs
+        if not all(map(warehouse.is_unchanged_input, specs)) or min(files_in(landing)) < batches:
+            landing = f"{folder}/landing"
+            for spec in specs:
+                rows = warehouse.read(spec)
+                writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+                writer.parquet(input_path(landing, spec))
+        return cls(landing, f"{folder}/checkpoint", files_per_batch=math.ceil(max(files_in(landing)) / batches))
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         pace = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return spark.readStream.schema(spec.ddl).options(**pace).parquet(f"{self.landing}/{spec.name}")
+        return spark.readStream.schema(spec.ddl).options(**pace).parquet(input_path(self.landing, spec))
 
     def start(self, rows: DataFrame, store: Callable[[DataFrame, Progress], object]) -> StreamingQuery:
         """Call `store` for each batch of `rows`.
@@ -59,7 +69,7 @@ class Feed:
         @staging_scope()
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            store(batch, Progress(f"stream {stream_id or self.checkpoint}", batch_id))
+            store(batch, Progress(f"stream {stream_id}", batch_id))
 
         writer = rows.writeStream.option("checkpointLocation", self.checkpoint).trigger(**pace)
         return writer.foreachBatch(on_batch).start()

@@ -18,7 +18,7 @@ from shiftledger.queries.sample import AS_OF
 from shiftledger.schemas import CURSORS, DEVICE_LOGS, HR_OUTBOX, PUNCH_LOG
 from shiftledger.streaming import apps, boards, exports
 from shiftledger.streaming.feed import Feed
-from tests.support import Stopped, arrow_table, assert_same_rows, at, bag, give, run_sql, stop_before_storing
+from tests.support import Stopped, arrow_table, assert_same_rows, at, bag, frame, give, run_sql, stop_before_storing
 
 
 class FeedThatDies(Feed):
@@ -39,7 +39,7 @@ def feed(tmp_path) -> Feed:
 
 
 def land(feed, spec, *rows):
-    folder = Path(feed.landing, spec.name)
+    folder = Path(feed.landing, f"{spec.name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(spec, rows), folder / "_partial")
     (folder / "_partial").rename(folder / f"{uuid4().hex}.parquet")
@@ -130,6 +130,18 @@ def test_a_stream_that_died_after_a_write_resumes_exactly(spark, hostile_tables,
         assert_same_rows(stored.select(*expected.column_names).toArrow(), expected)
 
 
+def test_an_input_of_many_files_is_replayed_in_place_until_it_changes(spark, warehouse):
+    rows = [punch(n, "2024-03-02 09:00") | {"shard_month": f"2024-0{n}"} for n in (1, 2, 3)]
+    frame(spark, DEVICE_LOGS, rows).write.parquet(f"{warehouse.inputs}/device_logs.parquet", partitionBy="shard_month")
+    feed = Feed.replay(warehouse, DEVICE_LOGS)
+    exports.sync_devices(warehouse, feed).awaitTermination()
+    assert feed.landing == warehouse.inputs
+    assert bag(warehouse.read(PUNCH_LOG), "shard_month") == {"2024-01": 1, "2024-02": 1, "2024-03": 1}
+
+    warehouse.table(DEVICE_LOGS).append(frame(spark, DEVICE_LOGS, [punch(4, None)]))
+    assert Feed.replay(warehouse, DEVICE_LOGS).landing != warehouse.inputs
+
+
 def test_the_relay_finishes_a_batch_that_stopped_between_its_writes(warehouse, feed):
     land(feed, DEVICE_LOGS, punch(1, "2024-03-02 09:00"), punch(1, "2024-03-02 09:00"), punch(2, None, badge="40001"))
     for table in (HR_OUTBOX, CURSORS):
@@ -150,6 +162,13 @@ def test_a_low_id_that_lands_after_a_restart_is_exported_and_the_cursor_stays(wa
     assert bag(warehouse.read(CURSORS), "param1_int") == {30: 1}
 
 
+def test_a_second_stream_adds_to_the_counts_of_the_first(warehouse, feed):
+    land(feed, DEVICE_LOGS, punch(1, "2024-03-02 09:00"))
+    for checkpoint in ("first", "second"):
+        boards.count_terminal_load(warehouse, replace(feed, checkpoint=feed.checkpoint + checkpoint)).awaitTermination()
+    assert bag(warehouse.read(schemas.TERMINAL_LOAD), "punches") == {2: 1}
+
+
 def test_a_late_punch_bridges_two_sessions(warehouse, feed):
     land(feed, DEVICE_LOGS, punch(1, "2024-03-09 15:30"), punch(2, "2024-03-10 13:30"))
     boards.track_work_sessions(warehouse, feed).awaitTermination()

@@ -1,16 +1,26 @@
 """Monthly CSV extracts, and databases. The database is Apache Derby, embedded in the test's own process."""
 
+import json
+from dataclasses import replace
 from pathlib import Path
 from uuid import uuid4
 
 import pytest
 
+from shiftledger import Warehouse, cli
+from shiftledger.operators.punches import month_shard
 from shiftledger.plans import transfer
-from shiftledger.schemas import CRM_RECORDS, DEVICE_LOGS, HR_OUTBOX
+from shiftledger.plans.crm import publish_crm_days, repair_crm_shift
+from shiftledger.plans.cycles import terminal_to_hr
+from shiftledger.plans.export import export_to_hr
+from shiftledger.plans.replicate import sync_device_logs
+from shiftledger.schemas import CRM_MAPPING, CRM_RECORDS, DEVICE_LOGS, HR_OUTBOX, PUNCH_LOG
 from shiftledger.sources.extracts import CSV_DIALECT, MONTH_TABLE
 from shiftledger.sources.jdbc import Database
-from tests.support import at, bag, frame, give
+from shiftledger.sources.links import Link
+from tests.support import at, bag, frame, give, physical_plan
 
+AS_OF = at("2024-03-14 22:00")
 HEADER = "device_log_id,device_id,user_id,log_date,c1,created_date"
 
 
@@ -87,26 +97,54 @@ def test_a_missing_column_is_named(spark, database):
         database.read(spark, "Outbox", CRM_RECORDS)
 
 
-def test_app_punches_reach_the_terminal_table_once_and_get_its_ids(spark, warehouse, database):
-    transfer.import_month_shards(warehouse, database, ["2024-03"])
-    published = [
-        dict(shard_month="2024-03", device_log_id=n, user_id="50001", log_date=time)
-        for n, time in ((90, "2024-03-09 02:30:00.123456"), (91, "2024-03-09 18:00"))
-    ]
-    warehouse.table(DEVICE_LOGS).append(frame(spark, DEVICE_LOGS, published))
-    for _ in range(2):
-        transfer.deliver_app_punches(warehouse, database, "2024-03")
-    transfer.import_month_shards(warehouse, database, ["2024-03"])
-    assert bag(warehouse.read(DEVICE_LOGS), "device_log_id") == dict.fromkeys([1, 2, 3, 4], 1)
+@pytest.fixture
+def linked(warehouse, database) -> Warehouse:
+    return replace(warehouse, links={"device_logs": Link(database), "hr_outbox": Link(database, "Outbox", "id")})
+
+
+def test_app_and_terminal_punches_share_the_databases_ids_on_their_way_to_hr(spark, linked, database):
+    shift = dict(eng_id="60001", punch_date="2024-03-14", in_time="2024-03-14 09:00:00", out_time="2024-03-14 18:00:00")
+    give(linked, CRM_RECORDS, [shift])
+    give(linked, CRM_MAPPING)
+    for added in (2, 0):
+        assert publish_crm_days(linked, AS_OF, "today").rows(DEVICE_LOGS).count() == added
+        terminal_to_hr(linked, AS_OF)
+
+    at_terminal = frame(spark, MONTH_TABLE, [dict(user_id="70000", device_id=1)]).select("user_id", "device_id")
+    database.append(at_terminal, "DeviceLogs_3_2024")
+    assert sync_device_logs(linked, AS_OF).read == 1
+    export_to_hr(linked, AS_OF)
+    assert sorted(bag(linked.read(PUNCH_LOG), "frt_log_id")) == [1, 2, 3, 4, 5, 6]
+    assert bag(database.read(spark, "Outbox", HR_OUTBOX), "empid") == {"50001": 1, "50002": 1, "60001": 2, "70000": 1}
+
+
+def test_a_poll_leaves_the_filtering_to_the_database(linked):
+    delta = month_shard(linked.read(DEVICE_LOGS), AS_OF).where("device_log_id > 2")
+    assert "*GreaterThan(DEVICELOGID,2)" in physical_plan(delta)
+    assert "JDBC" not in physical_plan(month_shard(linked.read(DEVICE_LOGS), at("2024-04-01")))
+
+
+def test_the_command_line_takes_links_and_databases_from_files(spark, warehouse, database, tmp_path):
+    (tmp_path / "links.json").write_text(json.dumps({"device_logs": {"database": {"url": database.url}}}))
+    (tmp_path / "hr.json").write_text(json.dumps({"url": database.url}))
+    cli.main(["run", "terminal_to_hr", "--warehouse", warehouse.root, "--links", str(tmp_path / "links.json")])
+    target = ["--database", str(tmp_path / "hr.json"), "--spec", "hr_outbox", "--table", "Outbox", "--id-column", "id"]
+    cli.main(["run", "deliver_table", "--warehouse", warehouse.root, *target])
+    assert bag(database.read(spark, "Outbox", HR_OUTBOX), "empid") == {"50001": 1, "50002": 1}
+
+
+def test_a_linked_table_cannot_be_rewritten(linked):
+    with pytest.raises(ValueError, match="linked to a database"):
+        repair_crm_shift(linked)
 
 
 def test_a_table_is_delivered_by_key_or_whole(spark, warehouse, database):
     database.append(frame(spark, HR_OUTBOX, [dict(id=1, is_read="1"), dict(id=9, is_read="1")]), "Outbox")
     give(warehouse, HR_OUTBOX, [dict(id=n, is_read="0", punch_date_time="2024-03-09 09:00") for n in (1, 2)])
     for _ in range(2):
-        transfer.deliver_table(warehouse, database, "Outbox", HR_OUTBOX, key=["id"])
+        transfer.deliver_table(warehouse, database, HR_OUTBOX, "Outbox", id_column="id")
     assert bag(database.read(spark, "Outbox", HR_OUTBOX), "id", "is_read") == {(1, "1"): 1, (2, "0"): 1, (9, "1"): 1}
 
     outbox = bag(warehouse.read(HR_OUTBOX))
-    transfer.deliver_table(warehouse, database, "Outbox", HR_OUTBOX)
-    assert bag(transfer.import_table(warehouse, database, "Outbox", HR_OUTBOX).rows(HR_OUTBOX)) == outbox
+    transfer.deliver_table(warehouse, database, HR_OUTBOX, "Outbox")
+    assert bag(transfer.import_table(warehouse, database, HR_OUTBOX, "Outbox").rows(HR_OUTBOX)) == outbox
