@@ -1,13 +1,22 @@
 """Tables in MySQL, SQL Server or any other database with a JDBC connector on Spark's class path."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
 from shiftledger.schemas import TableSpec
 from shiftledger.sources.files import conform
 
+# How to make an empty table with some columns of another, in standard SQL and in the databases that differ.
+_EMPTY_COPY = "CREATE TABLE {draft} AS SELECT {columns} FROM {table} WITH NO DATA"
+_EMPTY_COPY_IN = {
+    "mysql": "CREATE TABLE {draft} AS SELECT {columns} FROM {table} WHERE 1 = 0",
+    "sqlserver": "SELECT {columns} INTO {draft} FROM {table} WHERE 1 = 0",
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -34,7 +43,8 @@ class Database:
         stored_name = _bind(spec.columns, rows.columns, table)
         if split_by is not None:
             column = stored_name[split_by]
-            low, high = self._value_range(spark, table, column)
+            quoted = self._quoted(spark, column)
+            low, high = self._aggregate(spark, table, f"MIN({quoted}) AS low_end, MAX({quoted}) AS high_end")
             if low is not None:
                 ranges = {"lowerBound": str(low), "upperBound": str(high), "numPartitions": self.connections}
                 rows = reader.options(partitionColumn=column, **ranges).load()
@@ -42,24 +52,40 @@ class Database:
 
     def table_names(self, spark: SparkSession) -> list[str]:
         """The tables that the connection can see."""
-        properties = spark._jvm.java.util.Properties()
-        properties.putAll(dict(self.properties))
-        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
-        try:
+        with self._transaction(spark) as connection:
             tables, names = connection.getMetaData().getTables(connection.getCatalog(), None, "%", None), []
             while tables.next():
                 names.append(tables.getString("TABLE_NAME"))
             return names
-        finally:
-            connection.close()
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert rows into an existing table. Columns that `rows` lacks take the table's defaults."""
-        self._write(rows, table, "append")
+        writer = rows.withColumnsRenamed(self._stored_names(rows, table)).write.format("jdbc").mode("append")
+        writer.options(batchsize=self.batch_size, numPartitions=self.connections)
+        writer.options(**self._options(table)).save()
 
-    def replace(self, rows: DataFrame, table: str) -> None:
-        """Empty an existing table, keeping its definition, and fill it. Readers can see it half filled."""
-        self._write(rows, table, "overwrite")
+    def replace(self, rows: DataFrame, table: str, key: Sequence[str] = ()) -> None:
+        """Put `rows` in the place of a table's rows with the same `key`, or of all its rows, in one transaction.
+
+        Executors cannot share a transaction. So they fill a new table, from which the database takes the rows.
+        """
+        spark, draft = rows.sparkSession, f"draft_{uuid4().hex}"
+        quoted = {name: self._quoted(spark, stored) for name, stored in self._stored_names(rows, table).items()}
+        columns = ", ".join(quoted.values())
+        create = _EMPTY_COPY_IN.get(self.url.split(":")[1], _EMPTY_COPY)
+        self._execute(spark, create.format(draft=draft, columns=columns, table=table))
+        try:
+            self.append(rows, draft)
+            if self._aggregate(spark, draft, "COUNT(*) AS total")[0] != rows.count():
+                raise RuntimeError(f"a repeated task sent its rows twice; {table} is unchanged, so run the job again")
+            delete = f"DELETE FROM {table}"
+            if key:
+                self._execute(spark, f"CREATE INDEX {draft}_key ON {draft} ({', '.join(map(quoted.get, key))})")
+                same_key = " AND ".join(f"{draft}.{quoted[name]} = {table}.{quoted[name]}" for name in key)
+                delete += f" WHERE EXISTS (SELECT 1 FROM {draft} WHERE {same_key})"
+            self._execute(spark, delete, f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {draft}")
+        finally:
+            self._execute(spark, f"DROP TABLE {draft}")
 
     def _options(self, table: str) -> dict[str, str]:
         return {"url": self.url, "dbtable": table, **self.properties}
@@ -68,17 +94,33 @@ class Database:
         reader = spark.read.format("jdbc").options(preferTimestampNTZ=True, fetchsize=self.batch_size)
         return reader.options(**self._options(table))
 
-    def _value_range(self, spark: SparkSession, table: str, column: str) -> Row:
-        """Asked of the database, since Spark would fetch the whole column to aggregate it."""
-        quoted = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url).quoteIdentifier(column)
-        ends = f"(SELECT MIN({quoted}) AS low_end, MAX({quoted}) AS high_end FROM {table}) ends"
-        return self._reader(spark, ends).load().first()
+    def _stored_names(self, rows: DataFrame, table: str) -> dict[str, str]:
+        return _bind(rows.columns, self._reader(rows.sparkSession, table).load().columns, table)
 
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        stored_name = _bind(rows.columns, self._reader(rows.sparkSession, table).load().columns, table)
-        writer = rows.withColumnsRenamed(stored_name).write.format("jdbc").mode(mode)
-        writer.options(truncate=True, batchsize=self.batch_size, numPartitions=self.connections)
-        writer.options(**self._options(table)).save()
+    def _quoted(self, spark: SparkSession, column: str) -> str:
+        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url).quoteIdentifier(column)
+
+    def _aggregate(self, spark: SparkSession, table: str, aggregates: str) -> Row:
+        """Asked of the database, since Spark would fetch every row to aggregate them."""
+        return self._reader(spark, f"(SELECT {aggregates} FROM {table}) summary").load().first()
+
+    def _execute(self, spark: SparkSession, *statements: str) -> None:
+        with self._transaction(spark) as connection:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator:
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(dict(self.properties))
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
 
 
 def _bind(wanted: Iterable[str], stored: list[str], table: str) -> dict[str, str]:

@@ -3,17 +3,19 @@
 import json
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 from uuid import uuid4
 
 import pytest
 
 from shiftledger import Warehouse, cli
 from shiftledger.operators.punches import month_shard
+from shiftledger.operators.replication import LOG_KEY
 from shiftledger.plans import transfer
 from shiftledger.plans.crm import publish_crm_days, repair_crm_shift
 from shiftledger.plans.cycles import terminal_to_hr
 from shiftledger.plans.export import export_to_hr
-from shiftledger.plans.replicate import sync_device_logs
+from shiftledger.plans.replicate import resync_punch_log, sync_device_logs
 from shiftledger.schemas import CRM_MAPPING, CRM_RECORDS, DEVICE_LOGS, HR_OUTBOX, PUNCH_LOG
 from shiftledger.sources.extracts import CSV_DIALECT, MONTH_TABLE
 from shiftledger.sources.jdbc import Database
@@ -76,6 +78,9 @@ def database(spark) -> Database:
         """CREATE TABLE Outbox (
             ID BIGINT PRIMARY KEY, Isread CLOB, Empid CLOB, Punch_Date_Time TIMESTAMP, RP_CREATED_DATE TIMESTAMP,
             Record_LastUpdated TIMESTAMP)""",
+        """CREATE TABLE Punch_Log (
+            Log_Id BIGINT PRIMARY KEY, Shard_Month VARCHAR(7), Frt_Log_Id BIGINT, Device_Id BIGINT, User_Id CLOB,
+            Log_Date TIMESTAMP, Log_Type CLOB, Frt_Created_Date TIMESTAMP, UNIQUE (Shard_Month, Frt_Log_Id))""",
     ):
         connection.createStatement().execute(statement)
     connection.close()
@@ -148,3 +153,28 @@ def test_a_table_is_delivered_by_key_or_whole(spark, warehouse, database):
     outbox = bag(warehouse.read(HR_OUTBOX))
     transfer.deliver_table(warehouse, database, HR_OUTBOX, "Outbox")
     assert bag(transfer.import_table(warehouse, database, HR_OUTBOX, "Outbox").rows(HR_OUTBOX)) == outbox
+
+
+def test_a_corrected_punch_replaces_its_old_version_in_the_database(spark, warehouse, database):
+    def resync_and_deliver(*badges) -> int:
+        rows = [dict(shard_month="2024-03", device_log_id=n, user_id=badge) for n, badge in enumerate(badges)]
+        give(warehouse, DEVICE_LOGS, rows)
+        resync_punch_log(warehouse)
+        return transfer.deliver_table(warehouse, database, PUNCH_LOG, id_column="log_id", key=LOG_KEY).skipped
+
+    assert resync_and_deliver("50001", "50002") == 0
+    assert [resync_and_deliver("50001", None, "50003") for _ in range(2)] == [1, 3]
+    assert bag(database.read(spark, "Punch_Log", PUNCH_LOG)) == bag(warehouse.read(PUNCH_LOG))
+
+
+def test_a_failed_delivery_leaves_the_database_as_it_was(spark, database):
+    database.append(frame(spark, HR_OUTBOX, [dict(id=9)]), "Outbox")
+    tables, append = database.table_names(spark), Database.append
+    with pytest.raises(Exception, match="duplicate key"):
+        database.replace(frame(spark, HR_OUTBOX, [dict(id=1)] * 2), "Outbox")
+
+    repeated_task = mock.patch.object(Database, "append", lambda self, rows, name: append(self, rows.union(rows), name))
+    with repeated_task, pytest.raises(RuntimeError, match="sent its rows twice"):
+        database.replace(frame(spark, HR_OUTBOX, [dict(id=1)]), "Outbox")
+    assert bag(database.read(spark, "Outbox", HR_OUTBOX), "id") == {9: 1}
+    assert database.table_names(spark) == tables
