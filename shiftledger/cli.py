@@ -23,8 +23,10 @@ from shiftledger.reports import (
     exports,
     fetches,
     field,
+    freshness,
     mappings,
     organisation,
+    payroll,
     replication,
     service,
     terminals,
@@ -88,8 +90,11 @@ REPORTS = (
     attendance.late_arrivals,
     attendance.hourly_occupancy,
     attendance.headcount,
+    payroll.monthly_hours,
+    payroll.implausible_days,
     debounce,
     buddies.buddy_pairs,
+    freshness.table_freshness,
     replication.high_water_marks,
     replication.log_discrepancies,
     replication.gap_ranges,
@@ -112,12 +117,14 @@ REPORTS = (
     fetches.activity_while_inactive,
     fetches.timeline_coverage,
     fetches.missed_fetches,
+    fetches.misdirected_timelines,
     activity_times,
     field.mapped_days,
     field.unmapped_days,
     field.superseded_punches,
     field.refetch_yield,
     field.activity_revisions,
+    field.withdrawn_activities,
     field.visit_summary,
     field.route_distance,
     field.visit_areas,

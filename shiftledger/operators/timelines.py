@@ -9,7 +9,7 @@ from shiftledger.functions.documents import evaluate_once, parse_strictly
 from shiftledger.operators.joins import lookup_join
 from shiftledger.operators.sizing import spread_if_small
 
-# The documented fields of a timeline. The header is checked but not used, as it may name another user or day.
+# The documented fields of a timeline. Loading ignores the header, as it may name another user or day.
 _DOCUMENT = """
     EmployeeName string, ErpId string, Date string, Designation string, EmailId string, ContactNo string,
     ManagerName string,
@@ -99,6 +99,16 @@ def flatten_timelines(decoded: DataFrame) -> DataFrame:
     )
 
 
+def timeline_headers(timeline_payloads: DataFrame) -> DataFrame:
+    """Each request with the user and day that its reply names, which are null if the reply is malformed."""
+    return _with_documents(timeline_payloads).selectExpr(
+        *_REQUEST,
+        "nullif(document.ErpId, '') AS named_user",
+        "nullif(left(document.Date, 10), '') AS named_day",
+        "zeroifnull(array_size(document.UserTimelineDay)) AS activities",
+    )
+
+
 def activity_times(timeline_payloads: DataFrame) -> DataFrame:
     """Both times of every activity in a well-formed document, each `missing`, `valid` or `invalid`."""
     text = F.col("raw_text")

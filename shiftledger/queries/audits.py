@@ -9,7 +9,7 @@ from shiftledger.operators.punches import month_shard
 from shiftledger.operators.replication import as_log_rows, first_page, month_mark
 from shiftledger.operators.timelines import activity_times
 from shiftledger.queries import sample
-from shiftledger.reports import exports, fetches, field, mappings, replication, service, terminals
+from shiftledger.reports import exports, fetches, field, freshness, mappings, replication, service, terminals
 from shiftledger.schemas import (
     CRM_MAPPING,
     CRM_RECORDS,
@@ -26,6 +26,12 @@ from shiftledger.schemas import (
 from shiftledger.sources.files import read_input, read_inputs
 
 
+def table_freshness(spark: SparkSession, folder: str, as_of: datetime = sample.AS_OF) -> DataFrame:
+    """How long ago each source and each job last delivered a row."""
+    tables = DEVICE_LOGS, PUNCH_LOG, HR_OUTBOX, ROSTER_PAYLOADS, ROSTER, TIMELINE_PAYLOADS, TASKS, CRM_RECORDS
+    return freshness.table_freshness(*read_inputs(spark, folder, *tables), as_of)
+
+
 def month_high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
     """Where replication would resume in each month, and how many rows wait there."""
     return replication.high_water_marks(*read_inputs(spark, folder, DEVICE_LOGS, PUNCH_LOG))
@@ -133,6 +139,11 @@ def missed_timeline_fetches(spark: SparkSession, folder: str, as_of: datetime =
     return fetches.missed_fetches(*read_inputs(spark, folder, ROSTER, TIMELINE_PAYLOADS), as_of)
 
 
+def misdirected_timelines(spark: SparkSession, folder: str) -> DataFrame:
+    """The timeline replies that name another user or day than was requested."""
+    return fetches.misdirected_timelines(read_input(spark, folder, TIMELINE_PAYLOADS))
+
+
 def normalize_iso_times(spark: SparkSession, folder: str) -> DataFrame:
     """Every activity time in the landed timelines, classified and parsed."""
     return activity_times(read_input(spark, folder, TIMELINE_PAYLOADS))
@@ -148,6 +159,11 @@ def activity_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return field.activity_revisions(read_input(spark, folder, TASKS))
 
 
+def withdrawn_activities(spark: SparkSession, folder: str) -> DataFrame:
+    """The activities that vanished from later fetches but still count."""
+    return field.withdrawn_activities(read_input(spark, folder, TASKS))
+
+
 def superseded_sales_punches(spark: SparkSession, folder: str) -> DataFrame:
     """The published field punches that later activities outdated."""
     return field.superseded_punches(read_input(spark, folder, TASKS))

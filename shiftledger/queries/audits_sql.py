@@ -364,3 +364,50 @@ FROM (SELECT punch_date, count(*) AS source_rows FROM crm_records WHERE punch_da
 LEFT JOIN {RESOLVED_RECORDS} USING (punch_date)
 GROUP BY punch_date, source_rows
 """
+
+_ARRIVALS = {
+    "device_logs": "created_date",
+    "punch_log": "frt_created_date",
+    "hr_outbox": "rp_created_date",
+    "roster_payloads": "fetched_at",
+    "roster": "updated_at",
+    "timeline_payloads": "fetched_at",
+    "tasks": "updated_at",
+    "crm_records": "CAST(punch_date AS TIMESTAMP)",
+}
+TABLE_FRESHNESS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, count(*) AS total_rows, count(*) FILTER ({arrival} > {AS_OF}) AS future_rows,
+           max({arrival}) FILTER ({arrival} <= {AS_OF}) AS last_arrival,
+           {seconds("last_arrival", AS_OF)} AS age_seconds,
+           coalesce(last_arrival < {AS_OF} - INTERVAL 36 HOUR, true) AS is_stale
+    FROM {table}
+    """
+    for table, arrival in _ARRIVALS.items()
+)
+
+MISDIRECTED_TIMELINES = f"""
+WITH headers AS (
+    SELECT payload_id, user_erp_id, punch_date, fetched_at, nullif(document ->> 'ErpId', '') AS named_user,
+           nullif(left(document ->> 'Date', 10), '') AS named_day, CAST(len(activities) AS INTEGER) AS activities
+    FROM {TIMELINES} WHERE coalesce(reason, 'bad_time') = 'bad_time'
+)
+SELECT *, 'other_user' AS problem FROM headers WHERE named_user <> user_erp_id
+UNION ALL
+SELECT *, 'other_day' FROM headers WHERE named_day <> strftime(punch_date, '%Y-%m-%d')
+"""
+
+WITHDRAWN_ACTIVITIES = f"""
+WITH activities AS (
+    SELECT user_erp_id, punch_date, day_start_type, transaction_id, max(updated_at) AS last_seen,
+           max(max(updated_at)) OVER (PARTITION BY user_erp_id, punch_date) AS last_load,
+           min({IN_CANDIDATE}) AS own_in, max({OUT_CANDIDATE}) AS own_out
+    FROM tasks GROUP BY user_erp_id, punch_date, day_start_type, transaction_id
+)
+SELECT * EXCLUDE (own_in, own_out),
+       (own_in < coalesce(min(own_in) FILTER (last_seen = last_load) OVER field_day, 'infinity')) IS TRUE AS widens_in,
+       (own_out > coalesce(max(own_out) FILTER (last_seen = last_load) OVER field_day, '-infinity')) IS TRUE
+           AS widens_out
+FROM activities WINDOW field_day AS (PARTITION BY user_erp_id, punch_date, day_start_type)
+QUALIFY last_seen < last_load AND transaction_id <> 0
+"""

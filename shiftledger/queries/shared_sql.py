@@ -180,7 +180,7 @@ def activity_time(text: str) -> str:
 _IN_TEXT, _OUT_TEXT = "(e ->> 'InTime')", "(e ->> 'OutTime')"
 _TIMES_ARE_READABLE = f"{time_status(_IN_TEXT)} <> 'invalid' AND {time_status(_OUT_TEXT)} <> 'invalid'"
 TIMELINES = f"""(
-    SELECT payload_id, user_erp_id, punch_date, fetched_at,
+    SELECT payload_id, user_erp_id, punch_date, fetched_at, document,
            json_extract(document, '$.UserTimelineDay[*]') AS activities,
            CASE WHEN coalesce(body, '') = '' THEN 'empty'
                 WHEN NOT coalesce(

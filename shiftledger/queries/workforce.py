@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.operators.debounce import debounce
 from shiftledger.queries import sample
-from shiftledger.reports import attendance, buddies, field, organisation, service
+from shiftledger.reports import attendance, buddies, field, organisation, payroll, service
 from shiftledger.schemas import CRM_MAPPING, CRM_RECORDS, DEVICE_LOGS, ROSTER, SALES_MAPPING, TASKS
 from shiftledger.sources.files import read_input, read_inputs
 
@@ -47,6 +47,16 @@ def monthly_muster(spark: SparkSession, folder: str) -> DataFrame:
     return attendance.monthly_muster(read_input(spark, folder, DEVICE_LOGS))
 
 
+def monthly_payroll_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Each employee's monthly working time, overtime and night work."""
+    return payroll.monthly_hours(read_input(spark, folder, DEVICE_LOGS))
+
+
+def implausible_app_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The published field days and service shifts whose times cannot be right."""
+    return payroll.implausible_days(*read_inputs(spark, folder, TASKS, SALES_MAPPING, CRM_RECORDS, CRM_MAPPING))
+
+
 def absence_streaks(
     spark: SparkSession, folder: str, first_day: date = sample.FIRST_DAY, last_day: date = sample.AS_OF.date()
 ) -> DataFrame:

@@ -289,3 +289,40 @@ teams AS (
 )
 SELECT user_erp_id, direct_reports, team_size, own_days, team_days FROM teams JOIN days USING (user_erp_id)
 """
+
+MONTHLY_HOURS = f"""
+WITH shifts AS (
+    SELECT *, CAST(punch_time AS DATE) AS work_day,
+           list_sum([
+               greatest(epoch_us(least(out_time, dusk + INTERVAL 8 HOUR)) - epoch_us(greatest(punch_time, dusk)), 0)
+               FOR dusk IN [work_day - INTERVAL 2 HOUR, work_day + INTERVAL 22 HOUR]
+           ]) // 1000000 AS at_night
+    FROM ({PAIRED_PUNCHES})
+),
+days AS (
+    SELECT empid, work_day, sum(worked_seconds) AS worked, sum(at_night) FILTER (pairing = 'paired') AS at_night,
+           count(*) FILTER (pairing <> 'paired') AS unpaired
+    FROM shifts GROUP BY empid, work_day
+)
+SELECT empid, CAST(date_trunc('month', work_day) AS DATE) AS month_start, count(worked) AS worked_days,
+       CAST(coalesce(sum(worked), 0) AS BIGINT) AS worked_seconds,
+       CAST(coalesce(sum(worked - 32400) FILTER (worked > 32400), 0) AS BIGINT) AS overtime_seconds,
+       CAST(coalesce(sum(at_night), 0) AS BIGINT) AS night_seconds, CAST(sum(unpaired) AS BIGINT) AS unpaired_punches
+FROM days GROUP BY empid, month_start
+"""
+
+IMPLAUSIBLE_DAYS = f"""
+SELECT DISTINCT *,
+       CASE WHEN in_time IS NULL AND out_time IS NULL THEN 'no_time'
+            WHEN in_time IS NULL OR out_time IS NULL OR in_time = out_time THEN 'single_time'
+            WHEN out_time < in_time THEN 'inverted'
+            WHEN out_time > in_time + INTERVAL 16 HOUR THEN 'too_long'
+            WHEN CAST(in_time AS DATE) <> punch_date THEN 'other_day' END AS problem
+FROM (
+    SELECT 'sales' AS app, user_erp_id AS login, employee_id, punch_date, in_time, out_time FROM {employee_day_pairs()}
+    UNION ALL
+    SELECT 'crm', eng_id, employee_id, punch_date, in_time + INTERVAL 330 MINUTE, out_time + INTERVAL 330 MINUTE
+    FROM {PUBLISHED_SHIFTS}
+)
+WHERE problem IS NOT NULL
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import between_days, midnight, wall_clock
+from shiftledger.functions.labels import each_label
 from shiftledger.operators.joins import lookup_join
 from shiftledger.operators.roster import (
     active_users,
@@ -17,7 +18,7 @@ from shiftledger.operators.roster import (
     page_entries,
     with_blanks,
 )
-from shiftledger.operators.timelines import rejected_timelines
+from shiftledger.operators.timelines import rejected_timelines, timeline_headers
 from shiftledger.rules import DEFAULT_RULES, Rules
 from shiftledger.sources.staging import stage
 
@@ -174,6 +175,18 @@ def missed_fetches(
     )
 
 
+def misdirected_timelines(timeline_payloads: DataFrame) -> DataFrame:
+    """The replies that name an `other_user` or `other_day` than was requested, one row per problem.
+
+    Activities are loaded under the request, so these may be credited to the wrong person or date.
+    """
+    problem = each_label(
+        other_user=F.col("named_user") != F.col("user_erp_id"),
+        other_day=F.col("named_day") != F.col("punch_date").cast("string"),
+    )
+    return timeline_headers(timeline_payloads).withColumn("problem", problem)
+
+
 def with_refetch_flag(decoded: DataFrame) -> DataFrame:
     """The rejected among decoded timelines, with `is_refetched` if the same request was later answered well."""
     accepted = decoded.where("reason IS NULL").groupBy(*_REQUEST).agg(F.max("fetched_at").alias("last_accepted"))

@@ -12,7 +12,14 @@ from shiftledger.functions.places import great_circle_km, has_fix
 from shiftledger.operators.graphs import with_components
 from shiftledger.operators.joins import lookup_join
 from shiftledger.operators.ordering import with_neighbours, with_positions
-from shiftledger.operators.sales import DAY_KEY, REPORT_ORDER, VERSION_KEY, employee_day_pairs, punch_candidates
+from shiftledger.operators.sales import (
+    DAY_KEY,
+    REPORT_ORDER,
+    VERSION_KEY,
+    employee_day_pairs,
+    punch_candidates,
+    widest_pairs,
+)
 from shiftledger.rules import DEFAULT_RULES, Rules
 from shiftledger.sources.staging import stage
 
@@ -105,6 +112,32 @@ def activity_revisions(tasks: DataFrame) -> DataFrame:
     )
 
 
+def withdrawn_activities(tasks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The activities that the latest load of their day no longer shows.
+
+    Tasks are only ever appended, so these still count. `widens_in` and `widens_out` tell whether an activity gives
+    its day an earlier first-in or a later last-out than the remaining ones do.
+    """
+    activities = stage(
+        punch_candidates(tasks, rules)
+        .groupBy(*DAY_KEY, "transaction_id")
+        .agg(F.max("updated_at"), F.min("in_time"), F.max("out_time"))
+        .toDF(*DAY_KEY, "transaction_id", "last_seen", "in_time", "out_time")
+    ).rows
+    loads = stage(activities.groupBy(*USER_DAY).agg(F.max("last_seen").alias("last_load"))).rows
+    dated = lookup_join(activities, loads, USER_DAY)
+    remaining = widest_pairs(dated.where("last_seen = last_load")).toDF(*DAY_KEY, "first_in", "last_out")
+    withdrawn = dated.where("last_seen < last_load AND transaction_id != 0")
+    return lookup_join(withdrawn, remaining, DAY_KEY, "left").selectExpr(
+        *DAY_KEY,
+        "transaction_id",
+        "last_seen",
+        "last_load",
+        "coalesce(in_time < first_in, in_time IS NOT NULL) AS widens_in",
+        "coalesce(out_time > last_out, out_time IS NOT NULL) AS widens_out",
+    )
+
+
 def visit_summary(tasks: DataFrame) -> DataFrame:
     """Each user's daily visits and the time spent in them, going by each visit's latest fetched state."""
     kind = ascii_lower(F.col("activity_type"))

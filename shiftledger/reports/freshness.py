@@ -1,0 +1,51 @@
+"""Is every source still delivering, and is every job still running?"""
+
+from datetime import datetime, timedelta
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shiftledger.functions.clock import DAY, midnight, wall_clock, whole_seconds
+
+
+def table_freshness(
+    device_logs: DataFrame,
+    punch_log: DataFrame,
+    hr_outbox: DataFrame,
+    roster_payloads: DataFrame,
+    roster: DataFrame,
+    timeline_payloads: DataFrame,
+    tasks: DataFrame,
+    crm_records: DataFrame,
+    as_of: datetime,
+    max_age: timedelta = 1.5 * DAY,
+) -> DataFrame:
+    """Per table, its latest arrival up to `as_of`. It `is_stale` if there is none within `max_age`.
+
+    Rows stamped in the future are counted apart, so that a wrong clock cannot make a dead table look alive.
+    """
+    now = wall_clock(as_of)
+
+    def summary(name: str, rows: DataFrame, arrival: Column) -> DataFrame:
+        return rows.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("total_rows"),
+            F.count_if(arrival > now).alias("future_rows"),
+            F.max(F.when(arrival <= now, arrival)).alias("last_arrival"),
+        )
+
+    summaries = [
+        summary("device_logs", device_logs, F.col("created_date")),
+        summary("punch_log", punch_log, F.col("frt_created_date")),
+        summary("hr_outbox", hr_outbox, F.col("rp_created_date")),
+        summary("roster_payloads", roster_payloads, F.col("fetched_at")),
+        summary("roster", roster, F.col("updated_at")),
+        summary("timeline_payloads", timeline_payloads, F.col("fetched_at")),
+        summary("tasks", tasks, F.col("updated_at")),
+        summary("crm_records", crm_records, midnight(F.col("punch_date"))),
+    ]
+    age = now - F.col("last_arrival")
+    return reduce(DataFrame.unionByName, summaries).withColumns(
+        {"age_seconds": whole_seconds(age), "is_stale": age.isNull() | (age > max_age)}
+    )

@@ -148,7 +148,11 @@ class _Maker(random.Random):
             )
             for _ in range(self.randrange(4))
         ]
-        document = dict(ErpId=self.usually("other", None, None, 7), UserTimelineDay=self.usually(activities, None, "x"))
+        document = dict(
+            ErpId=self.usually(self.choice(LOGINS), None, None, 7),
+            Date=self.usually(f"{day}T00:00:00", str(day), "2024-03-05", "soon", "", None),
+            UserTimelineDay=self.usually(activities, None, "x"),
+        )
         return json.dumps(document, indent=self.choice([None, 1]))
 
     def timeline_payloads(self) -> list[dict]:

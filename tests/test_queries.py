@@ -40,6 +40,7 @@ SQL = {
     jobs.backfill_crm_days: jobs_sql.CRM_DAY_HISTORY,
     jobs.repair_crm_shift: jobs_sql.CRM_REPAIRS,
     jobs.punch_fan_in: jobs_sql.PUNCH_HISTORY,
+    audits.table_freshness: audits_sql.TABLE_FRESHNESS,
     audits.month_high_water_mark: audits_sql.HIGH_WATER_MARKS,
     audits.keyset_page: audits_sql.NEXT_PAGE,
     audits.reconcile_punch_log: audits_sql.LOG_DISCREPANCIES,
@@ -61,9 +62,11 @@ SQL = {
     audits.activity_while_inactive: audits_sql.INACTIVE_FIELD_DAYS,
     audits.roster_timeline_lookup: audits_sql.TIMELINE_COVERAGE,
     audits.missed_timeline_fetches: audits_sql.MISSED_FETCHES,
+    audits.misdirected_timelines: audits_sql.MISDIRECTED_TIMELINES,
     audits.normalize_iso_times: audits_sql.ACTIVITY_TIMES,
     audits.refetch_yield: audits_sql.REFETCH_YIELD,
     audits.activity_revisions: audits_sql.ACTIVITY_REVISIONS,
+    audits.withdrawn_activities: audits_sql.WITHDRAWN_ACTIVITIES,
     audits.superseded_sales_punches: audits_sql.SUPERSEDED_PUNCHES,
     audits.crm_run_counts: audits_sql.CRM_PUBLISHING_COUNTS,
     workforce.sales_day_mapped: workforce_sql.MAPPED_FIELD_DAYS,
@@ -73,6 +76,8 @@ SQL = {
     workforce.pair_in_out_punches: workforce_sql.PAIRED_PUNCHES,
     workforce.unified_timesheet: workforce_sql.UNIFIED_TIMESHEET,
     workforce.monthly_muster: workforce_sql.MONTHLY_MUSTER,
+    workforce.monthly_payroll_hours: workforce_sql.MONTHLY_HOURS,
+    workforce.implausible_app_days: workforce_sql.IMPLAUSIBLE_DAYS,
     workforce.absence_streaks: workforce_sql.ABSENCE_STREAKS,
     workforce.late_arrivals: workforce_sql.LATE_ARRIVALS,
     workforce.hourly_occupancy: workforce_sql.HOURLY_OCCUPANCY,
