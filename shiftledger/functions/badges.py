@@ -2,6 +2,7 @@
 
 import string
 from functools import reduce
+from itertools import product
 from operator import or_
 
 from pyspark.sql import Column
@@ -37,5 +38,10 @@ def badge_owner(badge: Column, rules: Rules = DEFAULT_RULES) -> Column:
 
 def direction(key: Column) -> Column:
     """`in` or `out`, however the terminal cased or padded it; null for any other key."""
-    tidy = ascii_lower(F.trim(key))
-    return F.when(tidy.isin("in", "out"), tidy)
+    tidy = F.trim(key)
+    return F.when(tidy.isin(_in_any_case("in")), "in").when(tidy.isin(_in_any_case("out")), "out")
+
+
+def _in_any_case(word: str) -> list[str]:
+    """All spellings of a short word. Looking them up is cheaper than lowering every key."""
+    return ["".join(letters) for letters in product(*zip(word, word.upper()))]

@@ -30,7 +30,7 @@ def debounce(device_logs: DataFrame, wait: timedelta = MINUTE) -> DataFrame:
     Dropped taps do not extend the wait. Each accepted punch counts those dropped after it as `dropped_taps`.
     Of taps at the same time, the one from the earliest shard with the lowest id is first.
     """
-    taps = _distinct_taps(device_logs, wait)
+    taps = stage(_distinct_taps(device_logs, wait)).rows
     lone = taps.where("is_lone").withColumn("dropped_taps", F.col("copies") - 1)
     from_bursts = _accepted_taps(stage(_sorted_blocks(taps.where("NOT is_lone"), wait)).rows, wait)
     columns = [*SHARD_KEY, *_READER, "log_date", "dropped_taps"]

@@ -1,13 +1,10 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.operators.sizing import fits_broadcast, shuffle_partitions
-from shiftledger.sources.staging import value_range
+from shiftledger.sources.staging import Written, value_ranges
 
 # The smallest share of the rows that Spark's frequent-item summary can detect.
 _LEAST_HOT_SHARE = 1e-4
@@ -18,6 +15,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "i
 
     A small lookup is broadcast. Otherwise one pass over the key finds the keys that would overfill a
     shuffle partition. Their rows are dealt out over all partitions, and only their lookup rows are copied.
+    The planner takes an aggregate to be as large as its input, so stage a lookup that is likely much smaller.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
@@ -49,10 +47,6 @@ def absent_from(rows: DataFrame, held: DataFrame, key: list[str]) -> DataFrame:
 
 
 def spanned_by(rows: DataFrame, *names: str) -> Column:
-    """A filter for the range of values that `rows` has in each column, which lets a scan skip the rest."""
-    ranges = rows.agg(*map(value_range, names)).first()
-    limits = (
-        F.col(name).between(*(F.lit(text).cast(rows.schema[name].dataType) for text in ends))
-        for name, ends in zip(names, ranges)
-    )
-    return reduce(and_, limits)
+    """The `Written.span` of rows that are not staged, at the cost of one pass over those columns."""
+    ranges = rows.agg(*value_ranges(*names).values()).first()
+    return Written(rows, measures=dict(zip(names, ranges))).span(*names)

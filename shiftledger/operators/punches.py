@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.badges import badge_owner, direction
 from shiftledger.functions.clock import month_of, wall_clock
+from shiftledger.operators.joins import absent_from
 from shiftledger.operators.ordering import with_fresh_ids
 from shiftledger.rules import DEFAULT_RULES, Rules
+from shiftledger.sources.staging import stage, value_ranges
 
 PUNCH_KEY = ["user_id", "log_date"]
 SHARD_KEY = ["shard_month", "device_log_id"]
@@ -29,6 +31,12 @@ def pairs_to_punches(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("employee_id AS user_id", "explode(array(in_time, out_time)) AS log_date").dropna()
 
 
+def unseen_punches(punches: DataFrame, held: DataFrame) -> DataFrame:
+    """The distinct punches whose user and time `held` lacks. Only their own period of `held` is read."""
+    offered = stage(punches.distinct(), **value_ranges("log_date"))
+    return absent_from(offered.rows, held.where(offered.span("log_date")), PUNCH_KEY)
+
+
 def as_shard_rows(punches: DataFrame, as_of: datetime, above: int) -> DataFrame:
     """Distinct app punches as new rows of the open shard, with ids above `above` and no terminal."""
     return with_fresh_ids(punches.select(*PUNCH_KEY), "device_log_id", above, PUNCH_KEY).withColumns(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import slot_of
 from shiftledger.operators.ordering import TIME_BLOCK
+from shiftledger.sources.staging import stage
 
 # Runs are joined within ever wider blocks of ids and then per key, so no sort exceeds a few million rows.
 _ID_BLOCK_BITS = (21, 42)
@@ -51,7 +52,7 @@ def count_inside(spans: DataFrame, start: str, end: str, points: DataFrame, time
     span_ends = spans.where(F.col(start) < F.col(end)).selectExpr(
         key, "struct(*) AS span", f"stack(2, {start}, 1, {end}, -1) AS (at, side)"
     )
-    point_times = points.groupBy(key, F.col(time).alias("at")).agg(F.count("*").alias("points"))
+    point_times = stage(points.groupBy(key, F.col(time).alias("at")).agg(F.count("*").alias("points"))).rows
     events = span_ends.unionByName(
         point_times.withColumns({"side": F.lit(0), "point": F.col("at")}), allowMissingColumns=True
     ).withColumn("block", slot_of(F.col("at"), TIME_BLOCK))

@@ -28,7 +28,7 @@ from shiftledger.schemas import (
     TIMELINE_PAYLOADS,
     TIMELINE_QUARANTINE,
 )
-from shiftledger.sources.staging import Written, stage
+from shiftledger.sources.staging import Written, stage, value_ranges
 from shiftledger.sources.tables import Progress, Table
 from shiftledger.sources.warehouse import Warehouse
 
@@ -60,7 +60,7 @@ def ingest_timelines(
     loads = warehouse.table(TIMELINE_LOADS)
     in_range = between_days(F.col("punch_date"), first_day, last_day)
     landed = timelines.rostered(warehouse.read(TIMELINE_PAYLOADS).where(in_range), warehouse.read(ROSTER))
-    unseen = landed.join(loads.read().where(in_range), "payload_id", "left_anti")
+    unseen = _not_loaded(landed, loads.read().where(in_range)) if loads.exists else landed
     decoded = loads.append(timelines.decode_timelines(unseen).withColumn("load_no", F.lit(loads.version + 1)))
     rejected = _catch_up(warehouse.table(TIMELINE_QUARANTINE), loads, timelines.rejected_timelines)
     activities = _catch_up(warehouse.table(TASKS), loads, timelines.flatten_timelines)
@@ -68,6 +68,12 @@ def ingest_timelines(
     return JobReport("ingest_timelines", decoded.count, written, skipped=rejected.count)
 
 
+def _not_loaded(landed: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Ids are compared on their own first, so that the bodies of earlier runs are neither read nor shuffled."""
+    new = stage(landed.select("payload_id").join(loaded, "payload_id", "left_anti"), **value_ranges("payload_id"))
+    return landed.where(new.span("payload_id")).join(new.rows, "payload_id", "left_semi")
+
+
 def _catch_up(target: Table, loads: Table, derive: Callable[[DataFrame], DataFrame]) -> Written:
     behind = loads.read().where(F.col("load_no") > (target.position(loads.spec.name) or 0))
     return target.append(derive(behind), Progress(loads.spec.name, loads.version))

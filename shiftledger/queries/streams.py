@@ -62,7 +62,7 @@ def stream_timeline_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_sales_days(spark: SparkSession, folder: str) -> DataFrame:
     """Every field day's final times."""
     warehouse = _replay(spark, folder, apps.track_sales_days, schemas.TASKS)
-    return warehouse.read(schemas.LIVE_SALES_DAYS).drop("first_in", "last_out")
+    return warehouse.read(schemas.LIVE_SALES_DAYS).drop("first_in", "last_out", "revision")
 
 
 def stream_crm_punches(spark: SparkSession, folder: str, as_of: datetime = sample.AS_OF) -> DataFrame:

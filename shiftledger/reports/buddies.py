@@ -1,14 +1,14 @@
 """Badges that keep being punched together, a sign of one person clocking for two.
 
-Time on each terminal is cut into cells as long as the allowed distance, so a badge is compared only with
-those in its own and the two adjacent cells. A cell can still hold a crowd, for instance behind a stuck clock.
-But a pair has to meet on many days, so each badge can put off its most crowded days: every true pair still
-shows up on the remaining ones, and only those few pairs are then looked up on the days put off.
+Time on each terminal is cut into short cells, so a badge is compared only with those in its own and an adjacent
+cell. A cell can still hold a crowd, for instance behind a stuck clock. But a pair has to meet on many days, so the
+search lets each badge skip its most crowded days: every true pair still shows up on the remaining ones. Only the
+few pairs that it finds are then counted exactly, over all of their days.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import DAY, since_origin, slot_of
@@ -19,7 +19,7 @@ from shiftledger.sources.staging import stage
 
 _CELL = ["device_id", "cell"]
 _PAIR = ["empid", "days", "partner", "partner_days"]
-# A pair must meet on this many of the days that were not put off, which chance meetings rarely do.
+# A true pair still meets on this many of the days that are not skipped, which chance meetings rarely do.
 _PROVEN_DAYS = 3
 
 
@@ -35,83 +35,94 @@ def buddy_pairs(
     A meeting counts for the date of the earlier punch. `crowd` is the number of badges above which a cell is
     worth avoiding; it affects the speed only.
     """
-    if DAY % within:
-        raise ValueError("within must divide a day, so that no cell spans midnight")
+    if DAY % _cell_length(within):
+        raise ValueError("within must divide half a day, so that no cell spans midnight")
 
     def days_needed(days: Column) -> Column:
         return F.greatest(F.lit(min_days), F.ceil(days / 2))
 
-    presence = _presence(device_logs, within, min_days, rules)
-    probes = _probes(presence, within)
-    put_off = stage(_crowded_days(presence, crowd, spare=days_needed(F.col("days")) - _PROVEN_DAYS))
-
-    if put_off.count:
-        pairs = _shared_days_around_crowds(probes, presence, put_off.rows, within, min(_PROVEN_DAYS, min_days))
-    else:
-        pairs = _shared_days(probes, presence, within, _CELL)
-
+    visits = stage(_visits(terminal_punches(device_logs, rules), within)).rows
+    employees = _employees(visits, crowd, spare=days_needed(F.col("days")) - min(_PROVEN_DAYS, min_days))
+    # A punch just after midnight can meet on the day before, so a day of punches gives two at most.
+    visits = lookup_join(visits, stage(employees.where(2 * F.col("days") >= min_days)).rows, ["empid"])
+    probes, partners = _probes(visits, within), _as_partners(visits)
+    needed = days_needed(F.greatest("days", "partner_days"))
+
+    quiet = probes.where(~F.array_contains("skipped", F.col("day"))).withColumn("unseen", F.size("skipped"))
+    likely = stage(
+        _meetings(quiet, partners, within, _CELL)
+        .groupBy("empid", "partner", (needed - F.col("unseen")).alias("least"))
+        .count()
+        .where("count >= least")
+        .select("empid", "partner")
+    ).rows
+
+    aimed = lookup_join(probes, likely, ["empid"])
+    sought = lookup_join(partners, likely.select("partner").distinct(), ["partner"], "left_semi")
     sides = F.struct("empid", "days"), F.expr("struct(partner AS empid, partner_days AS days)")
     return (
-        pairs.where(F.col("shared_days") >= days_needed(F.greatest("days", "partner_days")))
+        _meetings(aimed, sought, within, [*_CELL, "partner"])
+        .groupBy(*_PAIR)
+        .agg(F.count_distinct("day").alias("shared_days"))
+        .where(F.col("shared_days") >= needed)
         .select(F.least(*sides).alias("a"), F.greatest(*sides).alias("b"), "shared_days")
         .selectExpr("a.empid AS empid_a", "b.empid AS empid_b", "shared_days", "a.days AS days_a", "b.days AS days_b")
     )
 
 
-def _presence(device_logs: DataFrame, within: timedelta, min_days: int, rules: Rules) -> DataFrame:
-    """One row per cell and employee in it, with the employee's total `days` and `cells`."""
-    time = F.col("log_date")
-    visits = terminal_punches(device_logs, rules).groupBy("device_id", slot_of(time, within).alias("cell"), "empid")
-    spans = visits.agg(since_origin(F.min(time)).alias("first"), since_origin(F.max(time)).alias("last"))
-    rows = stage(spans.withColumn("day", F.floor(F.col("cell") / (DAY // within)))).rows
-    totals = rows.groupBy("empid").agg(F.count_distinct("day").alias("days"), F.count("*").alias("cells"))
-    # A punch just after midnight can meet on the day before, so a day of punches gives two at most.
-    return lookup_join(rows, totals.where(2 * F.col("days") >= min_days), ["empid"])
+def _cell_length(within: timedelta) -> timedelta:
+    """The longest cell in which every moment between a badge's first and last punch is near one of the two."""
+    return 2 * within
 
 
-def _probes(presence: DataFrame, within: timedelta) -> DataFrame:
-    """Each presence once for its own and for both adjacent cells, with the `day` of a meeting there."""
-    cell, target = F.col("cell"), F.col("target")
+def _day_of(cell: Column, within: timedelta) -> Column:
+    return F.floor(cell / (DAY // _cell_length(within)))
+
+
+def _visits(punches: DataFrame, within: timedelta) -> DataFrame:
+    """One row per cell and employee in it, with their `first` and `last` punch there."""
+    time = F.col("log_date")
     return (
-        presence.withColumn("target", F.explode(F.array(cell - 1, cell, cell + 1)))
-        .withColumns({"day": F.floor(F.least(cell, target) / (DAY // within)), "cell": target})
-        .drop("target")
+        punches.groupBy("device_id", slot_of(time, _cell_length(within)).alias("cell"), "empid")
+        .agg(since_origin(F.min(time)).alias("first"), since_origin(F.max(time)).alias("last"))
+        .withColumn("day", _day_of(F.col("cell"), within))
     )
 
 
-def _crowded_days(presence: DataFrame, crowd: int, spare: Column) -> DataFrame:
-    """Each employee's days with the largest crowds, up to the number of days that they can `spare`."""
-    crowds = presence.groupBy(*_CELL).agg(F.count("*").alias("crowd")).where(F.col("crowd") > crowd)
-    worst_first = Window.partitionBy("empid").orderBy(F.desc("crowd"), "day")
+def _employees(visits: DataFrame, crowd: int, spare: Column) -> DataFrame:
+    """Each employee's number of `days` and `cells`, and as `skipped` the most crowded days that they can `spare`."""
+    crowds = stage(visits.groupBy(*_CELL).agg(F.count("*").alias("crowd")).where(F.col("crowd") > crowd)).rows
+    crowded_day = F.when(F.col("crowd").isNotNull(), F.struct("crowd", "day"))
     return (
-        lookup_join(presence.select(*_CELL, "empid", "day", "days"), crowds, _CELL)
-        .groupBy("empid", "days", "day")
-        .agg(F.sum("crowd").alias("crowd"))
-        .withColumn("rank", F.row_number().over(worst_first))
-        .where(F.col("rank") <= spare)
-        .select("empid", "day")
+        lookup_join(visits.select(*_CELL, "empid", "day"), crowds, _CELL, "left")
+        .groupBy("empid", "day")
+        .agg(F.count("*").alias("cells"), F.sum("crowd").alias("crowd"))
+        .groupBy("empid")
+        .agg(F.count("*").alias("days"), F.sum("cells").alias("cells"), F.collect_list(crowded_day).alias("crowded"))
+        .withColumn("skipped", F.slice(F.sort_array("crowded", asc=False)["day"], 1, spare))
+        .drop("crowded")
     )
 
 
-def _shared_days_around_crowds(
-    probes: DataFrame, presence: DataFrame, put_off: DataFrame, within: timedelta, proven_days: int
-) -> DataFrame:
-    """Find the likely pairs on the quiet days, then add their meetings on the days that were put off."""
-    quiet, crowded = (lookup_join(probes, put_off, ["empid", "day"], how) for how in ("left_anti", "left_semi"))
-    likely = stage(_shared_days(quiet, presence, within, _CELL).where(F.col("shared_days") >= proven_days)).rows
-    aimed = lookup_join(crowded, likely.select("empid", "partner"), ["empid"])
-    both = likely.unionByName(_shared_days(aimed, presence, within, [*_CELL, "partner"]))
-    return both.groupBy(*_PAIR).agg(F.sum("shared_days").alias("shared_days"))
-
-
-def _shared_days(probes: DataFrame, presence: DataFrame, within: timedelta, on: list[str]) -> DataFrame:
-    """Count the days on which probes meet a partner. A pair is seen from its less busy badge only."""
-    partners = presence.select(
-        *_CELL,
-        F.col("empid").alias("partner"),
-        *(F.col(name).alias(f"partner_{name}") for name in ("first", "last", "days", "cells")),
+def _probes(visits: DataFrame, within: timedelta) -> DataFrame:
+    """Each visit once for every cell that it can reach, with the `day` of a meeting there."""
+    cell, target = F.col("cell"), F.col("target")
+    middle = F.lit(_cell_length(within)) * cell + within
+    reached = F.sequence(cell - (F.col("first") < middle).cast("long"), cell + (F.col("last") >= middle).cast("long"))
+    return (
+        visits.withColumn("target", F.explode(reached))
+        .withColumns({"day": _day_of(F.least(cell, target), within), "cell": target})
+        .drop("target")
     )
+
+
+def _as_partners(visits: DataFrame) -> DataFrame:
+    renamed = (F.col(name).alias(f"partner_{name}") for name in ("first", "last", "days", "cells"))
+    return visits.select(*_CELL, F.col("empid").alias("partner"), *renamed)
+
+
+def _meetings(probes: DataFrame, partners: DataFrame, within: timedelta, on: list[str]) -> DataFrame:
+    """The probes that come near a partner. A pair is seen from its less busy badge only."""
     is_busier = F.expr("cells < partner_cells OR (cells = partner_cells AND empid < partner)")
     is_near = (F.col("partner_first") - F.col("last") <= within) & (F.col("first") - F.col("partner_last") <= within)
-    meetings = probes.join(partners, on).where(is_busier & is_near)
-    return meetings.groupBy(*_PAIR).agg(F.count_distinct("day").alias("shared_days"))
+    return probes.join(partners, on).where(is_busier & is_near)

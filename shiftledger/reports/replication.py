@@ -9,6 +9,7 @@ from shiftledger.operators.joins import lookup_join
 from shiftledger.operators.punches import PUNCH_KEY, SHARD_KEY
 from shiftledger.operators.ranges import flagged_runs
 from shiftledger.operators.replication import LOG_KEY, as_log_rows, compare_with_source, shard_marks
+from shiftledger.sources.staging import stage
 
 
 def high_water_marks(device_logs: DataFrame, punch_log: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def duplicate_punches(device_logs: DataFrame) -> DataFrame:
         .drop("copies")
     )
     return (
-        lookup_join(rows, originals, PUNCH_KEY)
+        lookup_join(rows, stage(originals).rows, PUNCH_KEY)
         .where(F.struct(*SHARD_KEY) != F.col("original"))
         .select(
             *rows.columns,

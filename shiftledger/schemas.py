@@ -145,7 +145,9 @@ CRM_REPAIRS = TableSpec(
 
 CRM_PUNCHES = TableSpec("crm_punches", dict(user_id=TEXT, log_date=TIME))
 LIVE_SALES_DAYS = TableSpec(
-    "live_sales_days", dict(**_FIELD_DAY, **_DAY_PAIR, first_in=TIME, last_out=TIME), cluster_by="punch_date"
+    "live_sales_days",
+    dict(**_FIELD_DAY, **_DAY_PAIR, first_in=TIME, last_out=TIME, revision=LONG),
+    cluster_by="punch_date",
 )
 TERMINAL_LOAD = TableSpec(
     "terminal_load",

@@ -2,20 +2,21 @@
 
 Spark's own append and overwrite modes change a folder file by file, so a job that stops halfway leaves
 rows doubled or gone. Here every write goes to a new folder and then publishes one small JSON file that
-lists the table's files:
+lists the table's folders:
 
     <table>/data/write=w<id>/[<partition>=<value>/]part-*.parquet
     <table>/versions/0000000007.json
 
 Readers see the old list or the new one. Listed files are never changed or removed, so a DataFrame taken
-before a write still shows the rows of that moment.
+before a write still shows the rows of that moment. A folder is listed file by file only once some of its
+files have been replaced, so the list grows with the number of writes rather than with the rows.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, reduce
-from operator import and_
+from pathlib import PurePosixPath
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from shiftledger.schemas import TableSpec
 from shiftledger.sources import filesystem
 from shiftledger.sources.files import conform, empty_table
-from shiftledger.sources.staging import Written, value_range, write_folder
+from shiftledger.sources.staging import Written, value_ranges, write_folder
 
 STORED_IN = "stored_in"
 
@@ -46,9 +47,9 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class _Listing:
-    """One version. The table's own files are named relative to it, those of the seed in full."""
+    """One version. The table's own folders and files are named relative to it, the seed's files in full."""
 
-    own_files: list[str] = field(default_factory=list)
+    own_paths: list[str] = field(default_factory=list)
     seed_files: list[str] = field(default_factory=list)
     seed_folder: str | None = None
     progress: dict[str, int] = field(default_factory=dict)
@@ -56,20 +57,7 @@ class _Listing:
 
     @property
     def has_files(self) -> bool:
-        return bool(self.own_files or self.seed_files)
-
-    def split(self, uris: list[str]) -> tuple["_Listing", "_Listing"]:
-        """This listing with only the files at `uris`, and with only the others."""
-        chosen = {name for path in map(_decoded, uris) for name in (path, _own_name(path))}
-
-        def part(wanted: bool) -> "_Listing":
-            return replace(
-                self,
-                own_files=[name for name in self.own_files if (name in chosen) == wanted],
-                seed_files=[name for name in self.seed_files if (name in chosen) == wanted],
-            )
-
-        return part(True), part(False)
+        return bool(self.own_paths or self.seed_files)
 
 
 class Table:
@@ -125,13 +113,13 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> Written:
         added = self._write(rows)
-        self._publish(replace(self._listing, own_files=[], seed_files=[]), [added])
+        self._publish(replace(self._listing, own_paths=[], seed_files=[]), [added])
         return added
 
     def replace_where(self, rows: DataFrame, condition: Column) -> Written:
         """Put `rows` in the place of the stored rows that meet `condition`."""
         added = self._write(rows)
-        touched, untouched = self._listing.split(_files_of(self.read_located().where(condition)))
+        touched, untouched = self._split(_files_of(self.read_located().where(condition)))
         kept = self._rewrite(touched, lambda stored: stored.where(~condition.eqNullSafe(True)))
         self._publish(untouched, [kept, added])
         return added
@@ -146,7 +134,7 @@ class Table:
             stale = added.rows.where(F.col(STORED_IN).isNotNull()).select(*key)
             if added.measures["replaced"] <= _MOST_BROADCAST_KEYS:
                 stale = F.broadcast(stale)
-            touched, untouched = self._listing.split(added.measures["files"])
+            touched, untouched = self._split(added.measures["files"])
             kept = self._rewrite(touched, lambda stored: stored.join(stale, key, "left_anti"))
             self._publish(untouched, [kept, added])
         return replace(added, rows=added.rows.drop(STORED_IN))
@@ -167,11 +155,11 @@ class Table:
         """
         if self._is_done(progress):
             return self.nothing()
-        added = self._write(summarize(rows), **{name: value_range(name) for name in key})
+        added = self._write(summarize(rows), **value_ranges(*key))
         if added.count:
             stored = self.read_located()
             hit = affected(stored, added) if affected else _with_keys_of(stored, added, key)
-            touched, untouched = self._listing.split(_files_of(hit))
+            touched, untouched = self._split(_files_of(hit))
             if touched.has_files:
                 batch = added
                 added = self._rewrite(touched, lambda old: summarize(old.unionByName(batch.rows)))
@@ -184,7 +172,7 @@ class Table:
         small = _files_of(self._scan(**{STORED_IN: "file_path"}, size="file_size").where(F.col("size") < smaller_than))
         if len(small) < 2:
             return self.nothing()
-        touched, untouched = self._listing.split(small)
+        touched, untouched = self._split(small)
         folders = [self.spec.partition_by] if self.spec.partition_by else []
         gathered = self._rewrite(touched, lambda rows: rows.hint("rebalance", *folders))
         self._publish(untouched, [gathered])
@@ -222,13 +210,36 @@ class Table:
 
     def _open(self, files: _Listing | None) -> list[DataFrame]:
         files = files or self._listing
-        own_files = [f"{self.path}/{name}" for name in files.own_files]
+        own_paths = [f"{self.path}/{name}" for name in files.own_paths]
         return [
             self.spark.read.schema(self.spec.ddl).options(**({"basePath": base} if base else {})).parquet(*paths)
-            for base, paths in ((files.seed_folder, files.seed_files), (f"{self.path}/data", own_files))
+            for base, paths in ((files.seed_folder, files.seed_files), (f"{self.path}/data", own_paths))
             if paths
         ]
 
+    def _split(self, uris: list[str]) -> tuple[_Listing, _Listing]:
+        """The listing with only the files at `uris`, and with everything else."""
+        chosen = {name for path in map(_decoded, uris) for name in (path, _own_name(path))}
+        above_chosen = {str(folder) for name in chosen for folder in PurePosixPath(name).parents}
+
+        def opened(path: str) -> Iterator[str]:
+            if path in above_chosen:
+                for name in filesystem.matching_names(self.spark, f"{self.path}/{path}/[^_.]*"):
+                    yield from opened(f"{path}/{name}")
+            else:
+                yield path
+
+        own_paths = [found for path in self._listing.own_paths for found in opened(path)]
+
+        def part(wanted: bool) -> _Listing:
+            return replace(
+                self._listing,
+                own_paths=[name for name in own_paths if (name in chosen) == wanted],
+                seed_files=[name for name in self._listing.seed_files if (name in chosen) == wanted],
+            )
+
+        return part(True), part(False)
+
     def _write(self, rows: DataFrame, *extra_columns: str, **measures: Column) -> Written:
         rows = conform(rows, self.spec, *extra_columns)
         if self.spec.cluster_by:
@@ -247,8 +258,8 @@ class Table:
         return self._write(change(self._scan(files))) if files.has_files else self.nothing()
 
     def _publish(self, kept: _Listing, writes: list[Written], progress: Progress | None = None) -> None:
-        new_files = (_own_name(_decoded(uri)) for written in writes for uri in written.rows.inputFiles())
-        listing = replace(kept, own_files=kept.own_files + sorted(new_files))
+        new_folders = [_own_name(written.folder.path) for written in writes if written.count]
+        listing = replace(kept, own_paths=kept.own_paths + new_folders)
         if progress:
             listing = replace(listing, progress={**kept.progress, progress.writer: progress.position})
         if self.spec.id_column:
@@ -262,8 +273,7 @@ class Table:
 
 
 def _with_keys_of(stored: DataFrame, new: Written, key: list[str]) -> DataFrame:
-    in_range = reduce(and_, (F.col(name).between(*new.bounds(name)) for name in key))
-    return stored.where(in_range).join(new.rows, key, "left_semi")
+    return stored.where(new.span(*key)).join(new.rows, key, "left_semi")
 
 
 def _files_of(located: DataFrame) -> list[str]:

@@ -6,8 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shiftledger.operators import sales, timelines
 from shiftledger.operators.crm import crm_punches
-from shiftledger.operators.joins import absent_from
-from shiftledger.operators.punches import PUNCH_KEY
+from shiftledger.operators.punches import PUNCH_KEY, unseen_punches
 from shiftledger.plans.crm import quarantine_records
 from shiftledger.schemas import (
     ACTIVITY_VERSIONS,
@@ -22,7 +21,7 @@ from shiftledger.schemas import (
     TIMELINE_PAYLOADS,
     TIMELINE_QUARANTINE,
 )
-from shiftledger.sources.staging import stage, value_range
+from shiftledger.sources.staging import stage, value_ranges
 from shiftledger.sources.tables import Progress
 from shiftledger.sources.warehouse import Warehouse
 from shiftledger.streaming.feed import Clock, Feed
@@ -33,10 +32,10 @@ def collect_activity_versions(warehouse: Warehouse, feed: Feed) -> StreamingQuer
 
     def store(batch: DataFrame, progress: Progress) -> None:
         replies = timelines.decode_timelines(timelines.rostered(batch, warehouse.read(ROSTER)))
-        decoded = stage(replies, punch_date=value_range("punch_date"))
+        decoded = stage(replies, **value_ranges("punch_date"))
         warehouse.table(TIMELINE_QUARANTINE).append(timelines.rejected_timelines(decoded.rows), progress)
         stored = warehouse.table(ACTIVITY_VERSIONS)
-        same_days = stored.read().where(F.col("punch_date").between(*decoded.bounds("punch_date")))
+        same_days = stored.read().where(decoded.span("punch_date"))
         versions = timelines.flatten_timelines(decoded.rows).select(*same_days.columns).distinct()
         stored.append(versions.subtract(same_days))
 
@@ -47,12 +46,14 @@ def track_sales_days(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Keep each field day's times current in `live_sales_days`.
 
     `in_time` and `out_time` stand in for each other. The unfilled `first_in` and `last_out` are stored too,
-    so that a stand-in never competes with a real time that arrives later.
+    so that a stand-in never competes with a real time that arrives later. A day belongs to the employee that
+    the mapping named when its latest activity arrived.
     """
 
     def summarize(days: DataFrame) -> DataFrame:
         widest = days.groupBy(*sales.DAY_KEY).agg(
-            F.min("employee_id").alias("employee_id"),
+            F.max_by("employee_id", "revision").alias("employee_id"),
+            F.max("revision").alias("revision"),
             F.min("first_in").alias("first_in"),
             F.max("last_out").alias("last_out"),
         )
@@ -61,7 +62,8 @@ def track_sales_days(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     def store(batch: DataFrame, _: Progress) -> None:
         pairs = sales.employee_day_pairs(batch, warehouse.read(SALES_MAPPING), warehouse.rules)
         days = pairs.withColumnsRenamed({"in_time": "first_in", "out_time": "last_out"})
-        warehouse.table(LIVE_SALES_DAYS).fold(days, sales.DAY_KEY, summarize)
+        stored = warehouse.table(LIVE_SALES_DAYS)
+        stored.fold(days.withColumn("revision", F.lit(stored.version + 1)), sales.DAY_KEY, summarize)
 
     activities = feed.read(warehouse.spark, TASKS).select(*sales.DAY_KEY, "activity_type", "in_time", "out_time")
     return feed.start(activities, store)
@@ -73,11 +75,9 @@ def collect_crm_punches(warehouse: Warehouse, feed: Feed, clock: Clock | None =
 
     def store(batch: DataFrame, progress: Progress) -> None:
         quarantine_records(warehouse, batch, clock(), progress)
-        punches = crm_punches(batch, warehouse.read(CRM_MAPPING), warehouse.rules).distinct()
-        offered = stage(punches, log_date=value_range("log_date"))
+        punches = crm_punches(batch, warehouse.read(CRM_MAPPING), warehouse.rules)
         published = warehouse.table(CRM_PUNCHES)
         held = published.read().unionByName(warehouse.read(DEVICE_LOGS).select(*PUNCH_KEY))
-        same_period = held.where(F.col("log_date").between(*offered.bounds("log_date")))
-        published.append(absent_from(offered.rows, same_period, PUNCH_KEY))
+        published.append(unseen_punches(punches, held))
 
     return feed.start(feed.read(warehouse.spark, CRM_RECORDS).where("punch_date IS NOT NULL"), store)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shiftledger.operators.joins import spanned_by
 from shiftledger.operators.outbox import EXPORT_DEADLINE, eligible_punches, read_cursor
-from shiftledger.operators.replication import as_log_rows, latest_per_key
+from shiftledger.operators.replication import LOG_KEY, as_log_rows, latest_per_key
 from shiftledger.plans.export import export_punches, export_to_hr
 from shiftledger.plans.replicate import append_missing, log_id_floor, upsert_changed
 from shiftledger.schemas import CURSORS, DEVICE_LOGS, EXPORT_WATCH, HR_OUTBOX, PUNCH_LOG
@@ -22,7 +23,7 @@ def sync_devices(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 
     def store(batch: DataFrame, _: Progress) -> None:
         log = warehouse.table(PUNCH_LOG)
-        upsert_changed(log, latest_per_key(batch), above=max(floor, log.last_id()))
+        upsert_changed(log, latest_per_key(batch), spanned_by(batch, *LOG_KEY), above=max(floor, log.last_id()))
 
     return feed.start(as_log_rows(feed.read(warehouse.spark, DEVICE_LOGS)), store)
 
@@ -51,7 +52,7 @@ def relay_terminals_to_hr(warehouse: Warehouse, feed: Feed, clock: Clock | None
 
     def store(batch: DataFrame, _: Progress) -> None:
         log = warehouse.table(PUNCH_LOG)
-        append_missing(log, latest_per_key(batch), above=max(floor, log.last_id()))
+        append_missing(log, latest_per_key(batch), spanned_by(batch, *LOG_KEY), above=max(floor, log.last_id()))
         export_to_hr(warehouse, clock())
 
     return feed.start(as_log_rows(feed.read(warehouse.spark, DEVICE_LOGS)), store)

@@ -212,7 +212,7 @@ def test_badges_that_never_rest_are_debounced_across_blocks(spark):
 
 
 @pytest.mark.parametrize("crowd", [1, 3, 1000])
-def test_buddies_are_the_same_whichever_days_are_put_off(spark, crowd):
+def test_buddies_are_the_same_whichever_days_are_skipped(spark, crowd):
     chance = random.Random(0)
     # Everyone punches around midnight, so meetings straddle both cells and dates.
     days = {f"5{badge:04d}": chance.sample(range(14), chance.randint(2, 14)) for badge in range(25)}

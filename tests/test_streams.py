@@ -169,6 +169,16 @@ def test_a_second_stream_adds_to_the_counts_of_the_first(warehouse, feed):
     assert bag(warehouse.read(schemas.TERMINAL_LOAD), "punches") == {2: 1}
 
 
+def test_a_field_day_follows_a_corrected_mapping(warehouse, feed):
+    day = dict(user_erp_id="S1", punch_date="2024-03-02", day_start_type=0, activity_type="Visit")
+    for code, hour in (("50001", "09"), ("60002", "17")):
+        give(warehouse, schemas.SALES_MAPPING, [dict(sales_id="S1", new_e_code=code)])
+        land(feed, schemas.TASKS, dict(day, in_time=f"2024-03-02 {hour}:00"))
+        apps.track_sales_days(warehouse, feed).awaitTermination()
+    days = bag(warehouse.read(schemas.LIVE_SALES_DAYS), "employee_id", "in_time", "out_time")
+    assert days == {("60002", at("2024-03-02 09:00"), at("2024-03-02 17:00")): 1}
+
+
 def test_a_late_punch_bridges_two_sessions(warehouse, feed):
     land(feed, DEVICE_LOGS, punch(1, "2024-03-09 15:30"), punch(2, "2024-03-10 13:30"))
     boards.track_work_sessions(warehouse, feed).awaitTermination()

@@ -1,3 +1,4 @@
+import json
 from dataclasses import replace
 from pathlib import Path
 
@@ -54,6 +55,18 @@ def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, warehouse):
     assert files >= set(untouched) and not files & set(touched)
 
 
+def test_a_version_names_single_files_only_in_partitions_that_lost_one(spark, warehouse):
+    def listed() -> list[str]:
+        return json.loads(max(Path(table.path, "versions").glob("*.json")).read_text())["own_paths"]
+
+    table = warehouse.table(NOTES)
+    table.append(spark.range(0, 12, numPartitions=4).selectExpr("id", "'m' || id % 3 AS month", "'old' AS text"))
+    assert len(listed()) == 1 and len(table.read().inputFiles()) == 12
+    upsert(table, notes(spark, (0, "m0", "new")))
+    assert [Path(path).parent.name for path in listed() if path.endswith(".parquet")] == ["month=m0"] * 3
+    assert bag(warehouse.read(NOTES)) == {(n, f"m{n % 3}", "old" if n else "new"): 1 for n in range(12)}
+
+
 @pytest.mark.parametrize(
     "change",
     [
