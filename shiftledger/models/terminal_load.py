@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import HOUR, on_days, slot_of, slot_start
+from shiftledger.sources.staging import stage
 
 _HOURS_PER_WEEK = 168
 # How many expected punches it takes for a terminal's own weekday pattern to weigh as much as the fleet's.
@@ -23,11 +24,11 @@ def forecast_load(device_logs: DataFrame, first_day: date, last_day: date) -> Da
     first_hour, end_hour = (first_day.toordinal() - 1) * 24, last_day.toordinal() * 24
     hour, punches = slot_of(F.col("log_date"), HOUR), F.col("punches")
     recent = device_logs.where(on_days(F.col("log_date"), first_day, last_day + timedelta(weeks=1)))
-    counts = (
+    counts = stage(
         recent.where("device_id IS NOT NULL")
         .groupBy("device_id", (F.pmod(hour - end_hour, F.lit(_HOURS_PER_WEEK)) + end_hour).alias("hour"))
         .agg(F.count_if(hour < end_hour).alias("punches"), F.count_if(hour >= end_hour).alias("actual_punches"))
-    )
+    ).rows
     coming_hours = F.explode(F.sequence(F.lit(end_hour), F.lit(end_hour + _HOURS_PER_WEEK - 1)))
     terminals = counts.groupBy("device_id").agg(F.sum(punches).alias("punches")).where(punches > 0)
     grid = terminals.select("device_id", coming_hours.alias("hour")).join(counts, ["device_id", "hour"], "left")

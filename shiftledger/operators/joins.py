@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.operators.sizing import fits_broadcast, shuffle_partitions
-from shiftledger.sources.staging import Written, value_ranges
 
-# The smallest share of the rows that Spark's frequent-item summary can detect.
-_LEAST_HOT_SHARE = 1e-4
+_MOST_HOT_KEYS = 10_000
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+_SALTS_PER_PARTITION = 4
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
@@ -20,17 +20,25 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "i
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
 
-    partitions = shuffle_partitions(rows)
-    key = F.xxhash64(*on)
-    hot_share = max(0.5 / partitions, _LEAST_HOT_SHARE)
-    hot_keys = rows.select(key.alias("key")).freqItems(["key"], hot_share).first()[0]
-    salts = F.when(key.isin(hot_keys), partitions).otherwise(1)
+    key, partitions = F.xxhash64(*on), shuffle_partitions(rows)
+    hot_keys = _frequent_values(rows, key, one_in=min(2 * partitions, _MOST_HOT_KEYS))
+    if not hot_keys:
+        return rows.join(lookup, on, how)
+
+    salts = F.when(key.isin(hot_keys), _SALTS_PER_PARTITION * partitions).otherwise(1)
     # The input partition separates exact copies. Unlike a random number, it is the same when a task reruns.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+    salt = F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def _frequent_values(rows: DataFrame, value: Column, one_in: int) -> list[int]:
+    """The values that about one row in `one_in` or more have, from a sketch of fixed size."""
+    top = F.expr(f"approx_top_k(value, {one_in}, {16 * one_in})")
+    total, counted = rows.select(value.alias("value")).agg(F.count("*"), top).first()
+    return [item for item, count in counted if count * one_in >= total]
+
+
 def narrowed(held: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
     """`held`, ready to be the right side of an outer or anti join from `rows`.
 
@@ -44,9 +52,3 @@ def narrowed(held: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
 def absent_from(rows: DataFrame, held: DataFrame, key: list[str]) -> DataFrame:
     """The rows whose key `held` lacks. Their keys are unique and not null; `held` may repeat one at will."""
     return rows.join(narrowed(held.select(*key), rows, key).distinct(), key, "left_anti")
-
-
-def spanned_by(rows: DataFrame, *names: str) -> Column:
-    """The `Written.span` of rows that are not staged, at the cost of one pass over those columns."""
-    ranges = rows.agg(*value_ranges(*names).values()).first()
-    return Written(rows, measures=dict(zip(names, ranges))).span(*names)

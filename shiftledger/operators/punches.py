@@ -11,7 +11,8 @@ from shiftledger.functions.clock import month_of, wall_clock
 from shiftledger.operators.joins import absent_from
 from shiftledger.operators.ordering import with_fresh_ids
 from shiftledger.rules import DEFAULT_RULES, Rules
-from shiftledger.sources.staging import stage, value_ranges
+from shiftledger.sources.extents import extents_of
+from shiftledger.sources.staging import stage
 
 PUNCH_KEY = ["user_id", "log_date"]
 SHARD_KEY = ["shard_month", "device_log_id"]
@@ -32,8 +33,8 @@ def pairs_to_punches(pairs: DataFrame) -> DataFrame:
 
 
 def unseen_punches(punches: DataFrame, held: DataFrame) -> DataFrame:
-    """The distinct punches whose user and time `held` lacks. Only their own period of `held` is read."""
-    offered = stage(punches.distinct(), **value_ranges("log_date"))
+    """The distinct punches whose user and time `held` lacks. Only their own period of `held` is compared."""
+    offered = stage(punches.distinct(), **extents_of(punches, "log_date"))
     return absent_from(offered.rows, held.where(offered.span("log_date")), PUNCH_KEY)
 
 

@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.functions.clock import wall_clock
+from shiftledger.functions.clock import month_of, wall_clock
 from shiftledger.operators.joins import narrowed
 from shiftledger.rules import DEFAULT_RULES, Rules
 
@@ -24,13 +24,23 @@ def as_log_rows(device_logs: DataFrame) -> DataFrame:
     return device_logs.withColumnsRenamed(names).select(*LOG_KEY, *LOG_VALUES)
 
 
-def month_mark(punch_log: DataFrame, as_of: datetime) -> int:
+def month_mark(punch_log: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES, earlier: int | None = None) -> int:
     """The greatest source id among logged punches dated after the start of `as_of`'s month, or 0.
 
-    Ids compare as numbers even where a log keeps them as text.
+    Ids compare as numbers even where a log keeps them as text. Given an `earlier` mark, lower ids are only read if
+    the mark has fallen since.
     """
-    this_month = punch_log.where(F.col("log_date") > wall_clock(datetime(as_of.year, as_of.month, 1)))
-    return this_month.agg(F.max(F.col("frt_log_id").try_cast("long"))).first()[0] or 0
+    source_id = F.col("frt_log_id").try_cast("long")
+    if rules.mark_by_shard:
+        this_month = punch_log.where(F.col("shard_month") == month_of(as_of))
+    else:
+        this_month = punch_log.where(F.col("log_date") > wall_clock(datetime(as_of.year, as_of.month, 1)))
+
+    def greatest(rows: DataFrame) -> int:
+        return rows.agg(F.max(source_id)).first()[0] or 0
+
+    risen = greatest(this_month.where(source_id >= earlier)) if earlier else 0
+    return risen or greatest(this_month)
 
 
 def first_page(rows: DataFrame, size: int = PAGE_SIZE) -> DataFrame:

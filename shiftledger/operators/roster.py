@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -42,9 +42,10 @@ _BLANK_OF_TYPE = {TEXT: "", LONG: 0, FLAG: False}
 
 @dataclass(frozen=True)
 class FetchChoice:
-    """The latest good fetch, if any, with its number of entries, and the newer fetches that were refused."""
+    """The latest good fetch, if any, with its pages and number of entries, and the newer ones that were refused."""
 
     fetched_at: datetime | None
+    pages: DataFrame
     entries: int
     refused: list[datetime]
 
@@ -85,10 +86,10 @@ def is_active_user(rules: Rules = DEFAULT_RULES) -> Column:
     return (F.col("user_erp_id") != "") & (F.col("user_status") == rules.active_status)
 
 
-def active_users(roster_payloads: DataFrame, fetched_at: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The roster rows that one fetch yields, repeated entries included."""
-    pages = decode_pages(roster_payloads.where(F.col("fetched_at") == wall_clock(fetched_at)))
-    return with_blanks(page_entries(pages).where(is_active_user(rules))).select(*_COLUMN_OF_KEY.values())
+def active_users(roster_payloads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The roster rows that the pages of one fetch yield, repeated entries included."""
+    entries = page_entries(decode_pages(roster_payloads))
+    return with_blanks(entries.where(is_active_user(rules))).select(*_COLUMN_OF_KEY.values())
 
 
 def newest_entries(users: DataFrame, fields: list[str], per: Sequence[str] = ()) -> DataFrame:
@@ -102,23 +103,28 @@ def newest_entries(users: DataFrame, fields: list[str], per: Sequence[str] = ())
 def latest_good_fetch(roster_payloads: DataFrame) -> FetchChoice:
     """Find the newest fetch without a bad page.
 
-    Fetches are decoded newest first, in growing groups, so that the cost does not rise with the history.
+    Fetches are decoded newest first, in growing groups, so that the bodies of older ones are never read.
     """
+    id_ranges = roster_payloads.groupBy("fetched_at").agg(F.min("payload_id"), F.max("payload_id"))
     refused: list[datetime] = []
-    unchecked, group_size = roster_payloads, 2
-    while True:
-        newest = unchecked.select("fetched_at").distinct().orderBy(F.desc("fetched_at")).limit(group_size)
-        group = unchecked.where(F.col("fetched_at") >= newest.agg(F.min("fetched_at")).scalar())
-        verdicts = decode_pages(group).groupBy("fetched_at").agg(
+    while group := id_ranges.orderBy(F.desc("fetched_at")).offset(len(refused)).take(2 + 3 * len(refused)):
+        pages = _pages_of(roster_payloads, group)
+        verdicts = decode_pages(pages).groupBy("fetched_at").agg(
             F.every(F.col("entries").isNotNull()).alias("is_good"),
             F.sum(F.array_size("entries")).alias("entries"),
         )
-        checked = sorted(verdicts.collect(), reverse=True)
-        for fetched_at, is_good, entries in checked:
+        for fetched_at, is_good, entries in sorted(verdicts.collect(), reverse=True):
             if is_good:
-                return FetchChoice(fetched_at, entries, refused)
+                chosen = pages.where(F.col("fetched_at") == wall_clock(fetched_at))
+                return FetchChoice(fetched_at, chosen, entries, refused)
             refused.append(fetched_at)
-        if len(checked) < group_size:
-            return FetchChoice(None, 0, refused)
-        unchecked = roster_payloads.where(F.col("fetched_at") < wall_clock(refused[-1]))
-        group_size *= 4
+    return FetchChoice(None, roster_payloads.limit(0), 0, refused)
+
+
+def _pages_of(roster_payloads: DataFrame, fetches: list[Row]) -> DataFrame:
+    """The pages of consecutive fetches. It is the range of their ids, not of their times, that prunes the scan."""
+    times, first_ids, last_ids = zip(*fetches)
+    return roster_payloads.where(
+        F.col("fetched_at").between(wall_clock(min(times)), wall_clock(max(times)))
+        & F.col("payload_id").between(min(first_ids), max(last_ids))
+    )

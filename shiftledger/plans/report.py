@@ -1,6 +1,7 @@
 """What a job tells its caller, and the table that keeps it."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from shiftledger.functions.clock import wall_clock
 from shiftledger.schemas import RUN_LOG, TableSpec
 from shiftledger.sources.staging import Written
+from shiftledger.sources.tables import ConcurrentWriteError
 from shiftledger.sources.warehouse import Warehouse
 
 
@@ -50,4 +52,7 @@ def log_run(warehouse: Warehouse, reports: Sequence[JobReport], as_of: datetime)
         for table, written in report.written.items()
     ]
     rows = warehouse.spark.range(0, 1, numPartitions=1).select(wall_clock(as_of), F.inline(F.array(*counts)))
-    return warehouse.table(RUN_LOG).append(rows.toDF(*RUN_LOG.columns))
+    # All jobs share this table, and losing a race for it only means that another one has just finished.
+    while True:
+        with suppress(ConcurrentWriteError):
+            return warehouse.table(RUN_LOG).append(rows.toDF(*RUN_LOG.columns))

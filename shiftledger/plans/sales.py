@@ -28,7 +28,8 @@ from shiftledger.schemas import (
     TIMELINE_PAYLOADS,
     TIMELINE_QUARANTINE,
 )
-from shiftledger.sources.staging import Written, stage, value_ranges
+from shiftledger.sources.extents import extents_of
+from shiftledger.sources.staging import Written, stage
 from shiftledger.sources.tables import Progress, Table
 from shiftledger.sources.warehouse import Warehouse
 
@@ -39,12 +40,10 @@ def refresh_roster(warehouse: Warehouse, as_of: datetime) -> JobReport:
     A partial list would stop the timelines of everyone missing from it, so without a good fetch the roster
     stays as it is.
     """
-    payloads, roster = warehouse.read(ROSTER_PAYLOADS), warehouse.table(ROSTER)
-    fetch = latest_good_fetch(payloads)
+    fetch, roster = latest_good_fetch(warehouse.read(ROSTER_PAYLOADS)), warehouse.table(ROSTER)
     stored = roster.nothing()
     if fetch.fetched_at is not None:
-        users = active_users(payloads, fetch.fetched_at, warehouse.rules)
-        stored = roster.overwrite(with_audit_stamps(users, as_of))
+        stored = roster.overwrite(with_audit_stamps(active_users(fetch.pages, warehouse.rules), as_of))
     notes = {"fetch_used": fetch.fetched_at, "fetches_refused": fetch.refused}
     return JobReport("refresh_roster", fetch.entries, {ROSTER.name: stored}, fetch.entries - stored.count, notes)
 
@@ -70,7 +69,8 @@ def ingest_timelines(
 
 def _not_loaded(landed: DataFrame, loaded: DataFrame) -> DataFrame:
     """Ids are compared on their own first, so that the bodies of earlier runs are neither read nor shuffled."""
-    new = stage(landed.select("payload_id").join(loaded, "payload_id", "left_anti"), **value_ranges("payload_id"))
+    ids = landed.select("payload_id").join(loaded, "payload_id", "left_anti")
+    new = stage(ids, **extents_of(ids, "payload_id"))
     return landed.where(new.span("payload_id")).join(new.rows, "payload_id", "left_semi")
 
 

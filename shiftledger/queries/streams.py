@@ -73,12 +73,14 @@ def stream_crm_punches(spark: SparkSession, folder: str, as_of: datetime = sampl
 
 def stream_terminal_load(spark: SparkSession, folder: str) -> DataFrame:
     """The final punch counts per terminal and five minutes."""
-    return _replay(spark, folder, boards.count_terminal_load, schemas.DEVICE_LOGS).read(schemas.TERMINAL_LOAD)
+    warehouse = _replay(spark, folder, boards.count_terminal_load, schemas.DEVICE_LOGS)
+    return warehouse.read(schemas.TERMINAL_LOAD).drop("window_day")
 
 
 def stream_work_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The final work sessions."""
-    return _replay(spark, folder, boards.track_work_sessions, schemas.DEVICE_LOGS).read(schemas.WORK_SESSIONS)
+    warehouse = _replay(spark, folder, boards.track_work_sessions, schemas.DEVICE_LOGS)
+    return warehouse.read(schemas.WORK_SESSIONS).drop("work_day")
 
 
 def stream_presence_state(spark: SparkSession, folder: str) -> DataFrame:

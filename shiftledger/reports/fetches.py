@@ -56,8 +56,8 @@ def fetch_audit(roster_payloads: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
 
 def roster_changes(roster: DataFrame, roster_payloads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Who has `joined`, `left` or been `reassigned` if the latest good fetch replaces the roster."""
-    fetched_at = latest_good_fetch(roster_payloads).fetched_at
-    refreshed = roster if fetched_at is None else active_users(roster_payloads, fetched_at, rules)
+    fetch = latest_good_fetch(roster_payloads)
+    refreshed = roster if fetch.fetched_at is None else active_users(fetch.pages, rules)
     old, new = (
         newest_entries(users, _ASSIGNMENT).select("user_erp_id", F.struct(*_ASSIGNMENT).alias(side))
         for side, users in (("old", roster), ("new", refreshed))

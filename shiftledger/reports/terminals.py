@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shiftledger.functions.clock import HOUR, slot_of, whole_seconds
 from shiftledger.operators.joins import lookup_join
 from shiftledger.operators.punches import SHARD_KEY
+from shiftledger.sources.staging import stage
 
 # No terminal stays offline for longer, so a punch that seems older on arrival has the wrong date.
 LONGEST_REAL_LAG = timedelta(days=30)
@@ -56,7 +57,7 @@ def clock_repairs(device_logs: DataFrame, plausible: timedelta = LONGEST_REAL_LA
         "log_date > created_date AS is_ahead",
     )
     offsets = misdated.groupBy(*fault).agg(F.min(lag).alias("offset"), F.count("*").alias("supporting_punches"))
-    return lookup_join(misdated, offsets, fault).select(
+    return lookup_join(misdated, stage(offsets).rows, fault).select(
         *SHARD_KEY, "device_id", time, (time + F.col("offset")).alias("likely_time"), "supporting_punches"
     )
 
@@ -68,15 +69,19 @@ def outages(device_logs: DataFrame, held_for: timedelta = HOUR) -> DataFrame:
     """
     uploads = _uploads(device_logs)
     slots = uploads.groupBy("device_id", slot_of(F.col("created_date"), held_for)).agg(
-        F.min("created_date").alias("silent_until"), F.max("created_date").alias("last_upload")
+        F.min("created_date").alias("silent_until"),
+        F.max("created_date").alias("last_upload"),
+        F.max("lag").alias("longest_lag"),
     )
     previous_upload = F.lag("last_upload").over(Window.partitionBy("device_id").orderBy("silent_until"))
-    silences = slots.select("device_id", previous_upload.alias("silent_from"), "silent_until").where(
-        F.col("silent_until") - F.col("silent_from") > held_for
+    silences = (
+        slots.withColumn("silent_from", previous_upload)
+        .where((F.col("silent_until") - F.col("silent_from") > held_for) & (F.col("longest_lag") > held_for))
+        .select("device_id", "silent_from", "silent_until")
     )
     late = uploads.where(F.col("lag") > held_for).selectExpr("device_id", "created_date AS silent_until", "log_date")
     return (
-        lookup_join(late, silences, ["device_id", "silent_until"])
+        lookup_join(late, stage(silences).rows, ["device_id", "silent_until"])
         .where("log_date > silent_from")
         .groupBy("device_id", "silent_from", "silent_until")
         .agg(F.count("*").alias("held_punches"), F.min("log_date").alias("oldest_held"))

@@ -12,6 +12,8 @@ class Rules:
         zone_offset: How far the wall clocks in all tables are ahead of UTC.
         hr_prefixes: A badge reaches HR only if it starts with one of these.
         hr_id_width: HR knows an employee by this many leading characters of the badge.
+        mark_by_shard: Resume a poll from the open shard's own last logged row, instead of going by punch date
+            over all shards. A poll then reads no earlier month, and a fast clock in one cannot make it skip rows.
         export_cursor: Name of the `cursors` row that records how far the HR export has come.
         active_status: The roster status of a user whose timelines are loaded.
         day_start_activity: The field activity that opens a working day.
@@ -28,6 +30,7 @@ class Rules:
     zone_offset: timedelta = timedelta(hours=5, minutes=30)
     hr_prefixes: tuple[str, ...] = ("5", "6", "7")
     hr_id_width: int = 5
+    mark_by_shard: bool = False
     export_cursor: str = "FRT_TO_PS"
     active_status: str = "Active"
     day_start_activity: str = "Day Start"

@@ -151,13 +151,13 @@ LIVE_SALES_DAYS = TableSpec(
 )
 TERMINAL_LOAD = TableSpec(
     "terminal_load",
-    dict(device_id=LONG, window_start=TIME, punches=LONG, ins=LONG, outs=LONG),
-    cluster_by="to_date(window_start)",
+    dict(device_id=LONG, window_day=DAY, window_start=TIME, punches=LONG, ins=LONG, outs=LONG),
+    cluster_by="window_day",
 )
 WORK_SESSIONS = TableSpec(
     "work_sessions",
-    dict(empid=TEXT, session_start=TIME, session_end=TIME, punches=LONG),
-    cluster_by="to_date(session_end)",
+    dict(empid=TEXT, work_day=DAY, session_start=TIME, session_end=TIME, punches=LONG),
+    cluster_by="work_day",
 )
 PRESENCE = TableSpec(
     "presence",

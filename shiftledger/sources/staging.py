@@ -8,13 +8,12 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shiftledger.sources.extents import within_extents
 from shiftledger.sources.filesystem import FreshFolder
 
 _staged_in_scope: ContextVar[list[FreshFolder]] = ContextVar("staged_in_scope")
@@ -29,18 +28,9 @@ class Written:
     measures: Mapping[str, Any] = field(default_factory=dict)
     folder: FreshFolder | None = None
 
-    def bounds(self, name: str) -> list[Column]:
-        """The least and greatest value of a column among the measured `value_ranges`, as literals."""
-        return [F.lit(text).cast(self.rows.schema[name].dataType) for text in self.measures[name]]
-
     def span(self, *names: str) -> Column:
-        """A filter for the measured ranges of these columns, which lets the scan of another table skip the rest."""
-        return reduce(and_, (F.col(name).between(*self.bounds(name)) for name in names))
-
-
-def value_ranges(*names: str) -> dict[str, Column]:
-    """Aggregates for each column's least and greatest value, as text so that no time zone touches them."""
-    return {name: F.array(F.min(name), F.max(name)).cast("array<string>") for name in names}
+        """The filter for columns whose `extents_of` were among the measures."""
+        return within_extents(self.rows, {name: self.measures[name] for name in names})
 
 
 def scratch_folder(spark: SparkSession, label: str) -> FreshFolder:

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from shiftledger.schemas import TableSpec
 from shiftledger.sources import filesystem
+from shiftledger.sources.extents import extents_of
 from shiftledger.sources.files import conform, empty_table
-from shiftledger.sources.staging import Written, value_ranges, write_folder
+from shiftledger.sources.staging import Written, write_folder
 
 STORED_IN = "stored_in"
 
@@ -124,10 +125,11 @@ class Table:
         self._publish(untouched, [kept, added])
         return added
 
-    def upsert(self, rows: DataFrame, key: list[str]) -> Written:
+    def upsert(self, rows: DataFrame, key: list[str], note: Progress | None = None) -> Written:
         """Insert rows with unique keys, rewriting only the files in which they replace a stored row.
 
-        Each row carries the `stored_in` that `read_located` shows for its key, or null if the key is new.
+        Each row carries the `stored_in` that `read_located` shows for its key, or null if the key is new. A `note`
+        is stored with the rows; an upsert is safe to repeat, so it is never skipped for one.
         """
         added = self._write(rows, STORED_IN, files=F.collect_set(STORED_IN), replaced=F.count(STORED_IN))
         if added.count:
@@ -136,7 +138,7 @@ class Table:
                 stale = F.broadcast(stale)
             touched, untouched = self._split(added.measures["files"])
             kept = self._rewrite(touched, lambda stored: stored.join(stale, key, "left_anti"))
-            self._publish(untouched, [kept, added])
+            self._publish(untouched, [kept, added], note)
         return replace(added, rows=added.rows.drop(STORED_IN))
 
     def fold(
@@ -155,7 +157,8 @@ class Table:
         """
         if self._is_done(progress):
             return self.nothing()
-        added = self._write(summarize(rows), **value_ranges(*key))
+        summary = summarize(rows)
+        added = self._write(summary, **extents_of(summary, *key))
         if added.count:
             stored = self.read_located()
             hit = affected(stored, added) if affected else _with_keys_of(stored, added, key)
@@ -258,8 +261,8 @@ class Table:
         return self._write(change(self._scan(files))) if files.has_files else self.nothing()
 
     def _publish(self, kept: _Listing, writes: list[Written], progress: Progress | None = None) -> None:
-        new_folders = [_own_name(written.folder.path) for written in writes if written.count]
-        listing = replace(kept, own_paths=kept.own_paths + new_folders)
+        new_folders = [written.folder for written in writes if written.count]
+        listing = replace(kept, own_paths=kept.own_paths + [_own_name(folder.path) for folder in new_folders])
         if progress:
             listing = replace(listing, progress={**kept.progress, progress.writer: progress.position})
         if self.spec.id_column:
@@ -268,6 +271,8 @@ class Table:
         try:
             filesystem.publish_text(self.spark, self._version_file(self.version + 1), json.dumps(asdict(listing)))
         except FileExistsError as error:
+            for folder in new_folders:
+                folder.discard()
             raise ConcurrentWriteError(f"{self.spec.name} changed after version {self.version}") from error
         self.version, self._listing = self.version + 1, listing
 

@@ -21,7 +21,8 @@ from shiftledger.schemas import (
     TIMELINE_PAYLOADS,
     TIMELINE_QUARANTINE,
 )
-from shiftledger.sources.staging import stage, value_ranges
+from shiftledger.sources.extents import extents_of
+from shiftledger.sources.staging import stage
 from shiftledger.sources.tables import Progress
 from shiftledger.sources.warehouse import Warehouse
 from shiftledger.streaming.feed import Clock, Feed
@@ -32,7 +33,7 @@ def collect_activity_versions(warehouse: Warehouse, feed: Feed) -> StreamingQuer
 
     def store(batch: DataFrame, progress: Progress) -> None:
         replies = timelines.decode_timelines(timelines.rostered(batch, warehouse.read(ROSTER)))
-        decoded = stage(replies, **value_ranges("punch_date"))
+        decoded = stage(replies, **extents_of(replies, "punch_date"))
         warehouse.table(TIMELINE_QUARANTINE).append(timelines.rejected_timelines(decoded.rows), progress)
         stored = warehouse.table(ACTIVITY_VERSIONS)
         same_days = stored.read().where(decoded.span("punch_date"))

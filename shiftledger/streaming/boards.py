@@ -1,17 +1,17 @@
 """Live views of the terminals: their load, who is in, and each employee's work sessions."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftledger.functions.badges import direction
-from shiftledger.functions.clock import floor_time
+from shiftledger.functions.clock import DAY, floor_time, slot_of, slot_start
 from shiftledger.operators.punches import SHARD_KEY, employee_punches
 from shiftledger.operators.sessions import SESSION_GAP, lone_sessions, merge_sessions
 from shiftledger.schemas import DEVICE_LOGS, PRESENCE, TERMINAL_LOAD, WORK_SESSIONS
+from shiftledger.sources.extents import spanned_by
 from shiftledger.sources.staging import Written
 from shiftledger.sources.tables import Progress
 from shiftledger.sources.warehouse import Warehouse
@@ -20,11 +20,13 @@ from shiftledger.streaming.feed import Feed
 
 def count_terminal_load(warehouse: Warehouse, feed: Feed, window: timedelta = timedelta(minutes=5)) -> StreamingQuery:
     """Count punches per terminal and window in `terminal_load`. Late uploads correct their own window."""
-    key, counts = ["device_id", "window_start"], ["punches", "ins", "outs"]
+    key, counts = ["device_id", "window_day", "window_start"], ["punches", "ins", "outs"]
     arrivals = feed.read(warehouse.spark, DEVICE_LOGS).where("device_id IS NOT NULL AND log_date IS NOT NULL")
+    window_start = floor_time(F.col("log_date"), window)
     punches = arrivals.select(
         "device_id",
-        floor_time(F.col("log_date"), window).alias("window_start"),
+        window_start.cast("date").alias("window_day"),
+        window_start.alias("window_start"),
         F.lit(1).alias("punches"),
         *(direction(F.col("c1")).eqNullSafe(way).cast("int").alias(f"{way}s") for way in ("in", "out")),
     )
@@ -61,21 +63,27 @@ def track_presence(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 
 
 def track_work_sessions(warehouse: Warehouse, feed: Feed, gap: timedelta = SESSION_GAP) -> StreamingQuery:
-    """Group punches into `work_sessions`. A late punch that bridges two sessions replaces both by one."""
+    """Group punches into `work_sessions`. A late punch that bridges two sessions replaces both by one.
+
+    A session's `work_day` is the date on which it began, or null if it lasts longer than a day, as those of a shared
+    pass do. A batch reads only these long sessions and the ones that began near its own punches.
+    """
+    start, end = F.col("session_start"), F.col("session_end")
+
+    def summarize(sessions: DataFrame) -> DataFrame:
+        return merge_sessions(sessions, gap).withColumn("work_day", F.when(end - start <= DAY, start.cast("date")))
 
     def within_reach(stored: DataFrame, new: Written) -> DataFrame:
-        earliest, _ = new.bounds("session_start")
+        near_days = F.sequence(slot_of(start - gap, DAY) - 1, slot_of(end + gap, DAY))
+        days = new.rows.select(F.explode(near_days).alias("day")).distinct()
+        dates = days.select(slot_start(F.col("day"), DAY).cast("date").alias("work_day"))
+        may_touch = F.col("work_day").isNull() | spanned_by(dates, "work_day")
         arrived = new.rows.selectExpr("empid AS new_empid", "session_start AS new_start", "session_end AS new_end")
-        is_near = (
-            (F.col("empid") == F.col("new_empid"))
-            & (F.col("new_start") - F.col("session_end") <= gap)
-            & (F.col("session_start") - F.col("new_end") <= gap)
-        )
-        return stored.where(F.col("session_end") >= earliest - gap).join(arrived, is_near, "left_semi")
+        is_near = (F.col("new_start") - end <= gap) & (start - F.col("new_end") <= gap)
+        return stored.where(may_touch).join(arrived, (F.col("empid") == F.col("new_empid")) & is_near, "left_semi")
 
     def store(batch: DataFrame, progress: Progress) -> None:
-        key, summarize = ["empid", "session_start"], partial(merge_sessions, gap=gap)
-        warehouse.table(WORK_SESSIONS).fold(batch, key, summarize, progress, affected=within_reach)
+        warehouse.table(WORK_SESSIONS).fold(batch, ["empid", "session_start"], summarize, progress, within_reach)
 
     punches = employee_punches(feed.read(warehouse.spark, DEVICE_LOGS), warehouse.rules)
     return feed.start(lone_sessions(punches), store)

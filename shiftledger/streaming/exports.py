@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftledger.operators.joins import spanned_by
 from shiftledger.operators.outbox import EXPORT_DEADLINE, eligible_punches, read_cursor
 from shiftledger.operators.replication import LOG_KEY, as_log_rows, latest_per_key
 from shiftledger.plans.export import export_punches, export_to_hr
 from shiftledger.plans.replicate import append_missing, log_id_floor, upsert_changed
 from shiftledger.schemas import CURSORS, DEVICE_LOGS, EXPORT_WATCH, HR_OUTBOX, PUNCH_LOG
+from shiftledger.sources.extents import spanned_by
 from shiftledger.sources.tables import Progress
 from shiftledger.sources.warehouse import Warehouse
 from shiftledger.streaming.feed import Clock, Feed

@@ -98,6 +98,12 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows a plain filtered scan has to decode, after it has skipped what it can."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def run_sql(folder: Path | str, sql: str, **results: pa.Table) -> pa.Table:
     """Run DuckDB SQL over a folder's input tables and any further `results`."""
     with duckdb.connect() as connection:

@@ -1,5 +1,6 @@
 import inspect
 import json
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
@@ -28,7 +29,7 @@ def test_a_job_takes_its_time_and_rules_and_reports_its_counts(run, warehouse, c
 def test_a_stream_drains_its_landing_folder(run, warehouse):
     feed = Feed.replay(warehouse, schemas.DEVICE_LOGS)
     run("stream", "count_terminal_load", "--landing", feed.landing, "--checkpoint", feed.checkpoint, "--window", "7200")
-    assert bag(warehouse.read(schemas.TERMINAL_LOAD)) == {(1, at("2024-03-02 08:00"), 1, 1, 0): 1}
+    assert bag(warehouse.read(schemas.TERMINAL_LOAD)) == {(1, date(2024, 3, 2), at("2024-03-02 08:00"), 1, 1, 0): 1}
 
 
 def test_a_report_is_shown_or_written(spark, run, tmp_path, capsys):

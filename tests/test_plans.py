@@ -6,10 +6,12 @@ import pytest
 
 from shiftledger import Warehouse
 from shiftledger.operators.punches import month_shard
+from shiftledger.operators.roster import latest_good_fetch
 from shiftledger.queries import audits, steps, workforce
 from shiftledger.queries.sample import AS_OF
-from shiftledger.schemas import DEVICE_LOGS
-from tests.support import physical_plan
+from shiftledger.schemas import DEVICE_LOGS, ROSTER_PAYLOADS, TERMINAL_LOAD
+from shiftledger.sources.extents import spanned_by
+from tests.support import frame, physical_plan, rows_scanned
 
 
 @pytest.fixture
@@ -44,6 +46,23 @@ def test_a_stored_shard_is_found_by_its_folder(spark, folder):
     assert re.search(r"PartitionFilters: .*shard_month#\d+ = 2024-03", physical_plan(month_shard(table.read(), AS_OF)))
 
 
+def test_wrong_clocks_in_a_batch_do_not_make_it_read_all_history(spark, tmp_path):
+    daily_files = spark.range(0, 800, numPartitions=8).selectExpr("DATE '2024-03-01' + int(id / 100) AS window_day")
+    daily_files.write.parquet(str(tmp_path / "history"))
+    batch = frame(spark, TERMINAL_LOAD, [dict(window_day=day) for day in ("0001-01-01", "2024-03-08", "2036-01-01")])
+    history = spark.read.parquet(str(tmp_path / "history"))
+    assert rows_scanned(history.where(spanned_by(batch, "window_day"))) == 100
+    assert history.where(spanned_by(batch.limit(0), "window_day")).count() == 0
+
+
+def test_a_roster_refresh_skips_the_pages_of_old_fetches(spark, warehouse):
+    pages = spark.range(0, 80, numPartitions=8).selectExpr(
+        "id AS payload_id", "DATE '2024-03-01' + int(id / 10) AS fetched_at", "'[]' AS body"
+    )
+    fetch = latest_good_fetch(warehouse.table(ROSTER_PAYLOADS).append(pages).rows)
+    assert fetch.pages.count() == 10 and rows_scanned(fetch.pages) == 20
+
+
 @pytest.mark.parametrize("query", [steps.flatten_timeline, steps.filter_active_roster, audits.normalize_iso_times])
 def test_each_body_is_parsed_once(spark, folder, query):
     assert physical_plan(query(spark, folder)).count("from_json(") == 1

@@ -2,7 +2,7 @@
 
 import time
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 from uuid import uuid4
@@ -185,10 +185,18 @@ def test_a_late_punch_bridges_two_sessions(warehouse, feed):
     assert warehouse.read(schemas.WORK_SESSIONS).count() == 2
     land(feed, DEVICE_LOGS, punch(3, "2024-03-10 02:30"))
     boards.track_work_sessions(warehouse, feed).awaitTermination()
-    bridged = ("50001", at("2024-03-09 15:30"), at("2024-03-10 13:30"), 3)
+    bridged = ("50001", date(2024, 3, 9), at("2024-03-09 15:30"), at("2024-03-10 13:30"), 3)
     assert bag(warehouse.read(schemas.WORK_SESSIONS)) == {bridged: 1}
 
 
+@pytest.mark.parametrize("hours, late_hour", [((23, 33, 43, 47), 58), ((0, 10), -11), (range(0, 300, 10), 155)])
+def test_a_late_punch_finds_a_session_that_began_on_another_day(warehouse, feed, hours, late_hour):
+    for batch in (hours, [late_hour]):
+        land(feed, DEVICE_LOGS, *(punch(hour, at("2024-03-02") + timedelta(hours=hour)) for hour in batch))
+        boards.track_work_sessions(warehouse, feed).awaitTermination()
+    assert bag(warehouse.read(schemas.WORK_SESSIONS), "punches") == {len(hours) + 1: 1}
+
+
 def test_a_running_board_takes_new_files_and_ignores_older_punches(warehouse, feed):
     land(feed, DEVICE_LOGS, punch(1, "2024-03-02 18:00", "out"))
     running = boards.track_presence(warehouse, replace(feed, interval=timedelta(milliseconds=200)))

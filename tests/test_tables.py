@@ -1,16 +1,18 @@
 import json
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from shiftledger import Warehouse
+from shiftledger.plans.report import JobReport, log_run
 from shiftledger.plans.upkeep import compact_files
-from shiftledger.schemas import LONG, SALES_MAPPING, TEXT, TableSpec
+from shiftledger.schemas import LONG, RUN_LOG, SALES_MAPPING, TEXT, TableSpec
 from shiftledger.sources.staging import scratch_folder, stage, staging_scope
 from shiftledger.sources.tables import STORED_IN, ConcurrentWriteError, Progress
-from tests.support import bag, frame, give, stop_before_storing
+from tests.support import at, bag, frame, give, stop_before_storing
 
 NOTES = TableSpec("notes", dict(id=LONG, month=TEXT, text=TEXT), partition_by="month", id_column="id")
 SEED = [dict(id=1, month="2024-01", text="a"), dict(id=2, month="2024-02", text="b")]
@@ -122,6 +124,16 @@ def test_the_second_of_two_concurrent_writers_fails(spark, warehouse):
     with pytest.raises(ConcurrentWriteError):
         second.append(notes(spark, (1, "2024-01", "second")))
     assert bag(warehouse.read(NOTES), "text") == {"first": 1}
+    assert len(list(Path(second.path, "data").iterdir())) == 1
+
+
+def test_jobs_that_finish_together_both_reach_the_run_log(warehouse):
+    opened_early = warehouse.table(RUN_LOG)
+    first, second = ([JobReport(job, 0, {"notes": opened_early.nothing()})] for job in ("first", "second"))
+    log_run(warehouse, first, at("2024-03-14"))
+    with mock.patch.object(Warehouse, "table", side_effect=[opened_early, warehouse.table(RUN_LOG)]):
+        log_run(warehouse, second, at("2024-03-14"))
+    assert bag(warehouse.read(RUN_LOG), "job") == {"first": 1, "second": 1}
 
 
 def test_gathering_small_files_keeps_rows_and_progress(spark, warehouse):

@@ -1,7 +1,10 @@
 """Replication into the punch log and the export to HR."""
 
+from dataclasses import replace
+
 import pytest
 
+from shiftledger import Rules
 from shiftledger.operators.replication import month_mark
 from shiftledger.plans.cycles import terminal_to_hr
 from shiftledger.plans.export import export_to_hr
@@ -30,6 +33,20 @@ def test_the_mark_compares_text_ids_as_numbers_and_skips_the_first_midnight(spar
     assert month_mark(log, at("2024-04-01")) == 0
 
 
+def test_an_earlier_mark_never_changes_the_mark(spark):
+    log = frame(spark, PUNCH_LOG, [log_row(1, 9), log_row(2, 10), log_row(3, 99, time=None)])
+    assert {month_mark(log, AS_OF, earlier=earlier) for earlier in (0, 9, 10, 99)} == {10}
+
+
+@pytest.mark.parametrize("mark_by_shard, marks, logged", [(False, [50, 50], [1, 50]), (True, [1, 3], [1, 2, 3, 50])])
+def test_a_fast_clock_last_month_stalls_polls_unless_marks_go_by_shard(warehouse, mark_by_shard, marks, logged):
+    give(warehouse, DEVICE_LOGS, map(source_row, (1, 2, 3)))
+    give(warehouse, PUNCH_LOG, [log_row(1, 50, shard="2024-02", time="2036-01-01"), log_row(2, 1)])
+    warehouse = replace(warehouse, rules=Rules(mark_by_shard=mark_by_shard))
+    assert [sync_device_logs(warehouse, AS_OF).notes["mark"] for _ in range(2)] == marks
+    assert sorted(bag(warehouse.read(PUNCH_LOG), "frt_log_id")) == logged
+
+
 def test_a_poll_rewrites_only_new_and_corrected_rows(warehouse):
     february = "2024-02-29 23:00"
     give(warehouse, PUNCH_LOG, [log_row(7, 1, time=february), log_row(8, 2, time=february)])
