@@ -1,24 +1,29 @@
 """Working days that depart from the employee's own habits, for HR to look into."""
 
 from dataclasses import replace
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions.badges import badge_owner
-from shiftledger.functions.clock import MINUTES_PER_DAY, minute_of_day, minutes_from, slot_of, whole_seconds
+from shiftledger.functions.clock import HOUR, MINUTES_PER_DAY, minute_of_day, minutes_from, slot_of, whole_seconds
 from shiftledger.operators.crm import employee_shifts
 from shiftledger.operators.identity import resolve_employees, sales_codes
 from shiftledger.operators.punches import terminal_punches
 from shiftledger.operators.sales import employee_day_pairs, fill_pairs
-from shiftledger.operators.sessions import SESSION_GAP, lone_sessions, merge_sessions
+from shiftledger.operators.sessions import SESSION_GAP
+from shiftledger.reports.attendance import LONGEST_SHIFT_HOURS
 from shiftledger.reports.field import route_distance
 from shiftledger.rules import DEFAULT_RULES, Rules
 from shiftledger.sources.staging import stage
 
 _EMPLOYEE_DAY = ["empid", "work_day"]
-# The least spread assumed per habit, so that a very regular person is not flagged for a trifle.
-_LEAST_SPREAD = {"start": 20.0, "length": 30.0, "travel": 5.0}
+# An employee's punches in one slot count as one passage, which hides double taps and bounds a shared pass.
+_SLOT = timedelta(minutes=15)
+_LONGEST_BREAK = 4 * HOUR
+# The least spread assumed per habit, in minutes or km, so that a very regular person is not flagged for a trifle.
+_LEAST_SPREAD = {"start": 30.0, "length": 60.0, "travel": 5.0}
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _DEVIATIONS_PER_MAD = 1.4826
 _MEDIAN_ACCURACY = 1000
@@ -39,35 +44,27 @@ def unusual_days(
     Start, length and travel are scored in robust standard deviations from the employee's median. The day's
     rarest terminal is scored in bits of surprise: 4 for one used on one day in 16. `score` is the greatest of
     the four and `main_reason` its name; both are null for employees with fewer than `min_days` days.
+
+    Two ordinary things raise no score: a start like that of the working day before or after, as on rotating
+    shifts, and a forgotten punch, which leaves the start or the length unknown.
     """
-    punches = terminal_punches(device_logs, rules)
-    sessions = stage(merge_sessions(lone_sessions(punches)).withColumn("work_day", F.expr("date(session_start)"))).rows
+    punches = terminal_punches(device_logs, rules).withColumn("slot", slot_of(F.col("log_date"), _SLOT))
+    passages = stage(_passages(punches)).rows
+    in_field = fill_pairs(employee_day_pairs(tasks, sales_mapping, rules))
+    on_call = employee_shifts(crm_records, crm_mapping.distinct(), replace(rules, shift_crm_times=False))
     codes = sales_codes(sales_mapping, rules)
     routes = resolve_employees(route_distance(tasks), "user_erp_id", codes, rules, skewed=False)
     travel = _by_employee_day(routes, rules).groupBy(*_EMPLOYEE_DAY).agg(F.sum("distance_km").alias("distance_km"))
     days = (
-        _working_times(sessions, tasks, crm_records, sales_mapping, crm_mapping, rules)
-        .join(_rarest_terminal(punches, sessions), _EMPLOYEE_DAY, "left")
+        _working_times(passages, _by_employee_day(in_field.unionByName(on_call, allowMissingColumns=True), rules))
+        .join(_rarest_terminal(punches, passages), _EMPLOYEE_DAY, "left")
         .join(travel, _EMPLOYEE_DAY, "left")
     )
 
-    own_days = Window.partitionBy("empid")
-    start = minute_of_day(F.col("first_in"))
-    habits = {
-        "start": minutes_from(_mean_time_of_day(start, own_days), start),
-        "length": F.col("worked_minutes"),
-        "travel": F.col("distance_km"),
-    }
-    scored = (
-        days.withColumns(habits)
-        .withColumns({name: F.abs(F.col(name) - _median(name).over(own_days)) for name in habits})
-        .withColumns({f"{name}_score": F.col(name) / _spread(name, own_days) for name in habits})
-        .withColumn("terminal_score", F.log2(F.count("terminal_days").over(own_days) / F.col("terminal_days")))
-    )
-
-    reasons = [*habits, "terminal"]
+    reasons = [*_LEAST_SPREAD, "terminal"]
     worst = F.greatest(*(F.expr(f"struct({name}_score AS score, '{name}' AS main_reason)") for name in reasons))
-    return scored.withColumn("worst", F.when(F.count("*").over(own_days) >= min_days, worst)).select(
+    is_scored = (F.count("*").over(Window.partitionBy("empid")) >= min_days) & worst["score"].isNotNull()
+    return _with_scores(days).withColumn("worst", F.when(is_scored, worst)).select(
         *_EMPLOYEE_DAY,
         "first_in",
         "worked_minutes",
@@ -83,48 +80,82 @@ def _by_employee_day(rows: DataFrame, rules: Rules) -> DataFrame:
     return known.withColumns({"empid": badge_owner(F.col("employee_id"), rules), "work_day": F.col("punch_date")})
 
 
-def _working_times(
-    sessions: DataFrame,
-    tasks: DataFrame,
-    crm_records: DataFrame,
-    sales_mapping: DataFrame,
-    crm_mapping: DataFrame,
-    rules: Rules,
-) -> DataFrame:
-    """Start and length of each day over all sources. A night shift belongs to the day on which it began."""
-    columns = [*_EMPLOYEE_DAY, "in_time", "out_time"]
-    on_site = sessions.selectExpr(*_EMPLOYEE_DAY, "session_start AS in_time", "session_end AS out_time")
-    in_field = fill_pairs(employee_day_pairs(tasks, sales_mapping, rules))
-    on_call = employee_shifts(crm_records, crm_mapping.distinct(), replace(rules, shift_crm_times=False))
-    first, last = F.min(F.least("in_time", "out_time")), F.max(F.greatest("in_time", "out_time"))
+def _passages(punches: DataFrame) -> DataFrame:
+    """Each passage, whether it `is_in` if that is known, and the `work_day` on which its shift began.
+
+    The pause that ends a shift depends on direction: ten hours before a clock-in are rest, after one they are work.
+    """
+    ins, outs = (F.count_if(F.col("direction") == way) for way in ("in", "out"))
+    passages = punches.groupBy("empid", "slot").agg(
+        F.min("log_date").alias("first"),
+        F.max("log_date").alias("last"),
+        F.when(ins != outs, ins > outs).alias("is_in"),
+    )
+    in_order = Window.partitionBy("empid").orderBy("slot")
+    was_in = F.lag("is_in").over(in_order)
+    longest_pause = (
+        F.when(F.coalesce("is_in", ~was_in), _LONGEST_BREAK)
+        .when(was_in, LONGEST_SHIFT_HOURS * HOUR)
+        .otherwise(SESSION_GAP)
+    )
+    continues = (F.col("first") - F.lag("last").over(in_order) <= longest_pause).eqNullSafe(True)
+    opened = passages.withColumn("work_day", F.when(~continues, F.col("first").cast("date")))
+    return opened.withColumn("work_day", F.max("work_day").over(in_order))
+
+
+def _working_times(passages: DataFrame, app_days: DataFrame) -> DataFrame:
+    """Start and length of each day over all sources, or null where a punch at either end was forgotten."""
+    app_times = app_days.selectExpr(
+        *_EMPLOYEE_DAY, "least(in_time, out_time) AS first", "greatest(in_time, out_time) AS last"
+    )
+    first, last, is_in = F.min("first"), F.max("last"), F.col("is_in")
+    is_span = last - first > _SLOT
+    opens_with_in = F.min(F.when(is_in, F.col("first"))).eqNullSafe(first)
+    opens_with_out = F.min(F.when(~is_in, F.col("first"))).eqNullSafe(first)
+    closes_with_in = F.max(F.when(is_in, F.col("last"))).eqNullSafe(last)
     return (
-        on_site.unionByName(_by_employee_day(in_field, rules).select(*columns))
-        .unionByName(_by_employee_day(on_call, rules).select(*columns))
+        passages.unionByName(app_times, allowMissingColumns=True)
         .groupBy(*_EMPLOYEE_DAY)
-        .agg(first.alias("first_in"), F.when(last > first, whole_seconds(last - first) / 60).alias("worked_minutes"))
+        .agg(
+            F.when(opens_with_in | (is_span & ~opens_with_out), first).alias("first_in"),
+            F.when(is_span & ~opens_with_out & ~closes_with_in, last - first).alias("length"),
+        )
+        .select(*_EMPLOYEE_DAY, "first_in", (whole_seconds(F.col("length")) / 60).alias("worked_minutes"))
     )
 
 
-def _rarest_terminal(punches: DataFrame, sessions: DataFrame) -> DataFrame:
+def _rarest_terminal(punches: DataFrame, passages: DataFrame) -> DataFrame:
     """For each day, on how many days in all the employee used that day's least familiar terminal."""
-    # No two sessions share a slot as long as the gap between them, so the slot tells a punch's session.
-    slot, first, last = (slot_of(F.col(time), SESSION_GAP) for time in ("log_date", "session_start", "session_end"))
-    day_of_slot = sessions.select(*_EMPLOYEE_DAY, F.explode(F.sequence(first, last)).alias("slot"))
-    uses = punches.select("empid", "device_id", slot.alias("slot")).distinct()
-    used = uses.join(day_of_slot, ["empid", "slot"]).select(*_EMPLOYEE_DAY, "device_id").distinct()
+    uses = punches.select("empid", "slot", "device_id").distinct()
+    used = uses.join(passages, ["empid", "slot"]).select(*_EMPLOYEE_DAY, "device_id").distinct()
     familiar = used.withColumn("days", F.count("*").over(Window.partitionBy("empid", "device_id")))
     return familiar.groupBy(*_EMPLOYEE_DAY).agg(F.min("days").alias("terminal_days"))
 
 
-def _mean_time_of_day(minute: Column, scope: WindowSpec) -> Column:
-    """The mean direction of the times on a 24-hour dial, which puts 23:50 and 00:10 at midnight."""
-    angle = F.radians(minute * 360 / MINUTES_PER_DAY)
-    return F.degrees(F.atan2(F.sum(F.sin(angle)).over(scope), F.sum(F.cos(angle)).over(scope))) * MINUTES_PER_DAY / 360
-
+def _with_scores(days: DataFrame) -> DataFrame:
+    own_days = Window.partitionBy("empid")
 
-def _median(name: str) -> Column:
-    return F.percentile_approx(name, 0.5, _MEDIAN_ACCURACY)
+    def median(name: str) -> Column:
+        return F.percentile_approx(name, 0.5, _MEDIAN_ACCURACY).over(own_days)
 
+    def score(name: str) -> Column:
+        return F.col(name) / F.greatest(median(name) * _DEVIATIONS_PER_MAD, F.lit(_LEAST_SPREAD[name]))
 
-def _spread(deviation: str, scope: WindowSpec) -> Column:
-    return F.greatest(_median(deviation).over(scope) * _DEVIATIONS_PER_MAD, F.lit(_LEAST_SPREAD[deviation]))
+    # Starts are measured from their mean direction on a 24-hour dial, which puts 23:50 and 00:10 side by side.
+    start = minute_of_day(F.col("first_in"))
+    angle = F.radians(start * 360 / MINUTES_PER_DAY)
+    mean_angle = F.atan2(F.sum(F.sin(angle)).over(own_days), F.sum(F.cos(angle)).over(own_days))
+    habits = {
+        "start": minutes_from(F.degrees(mean_angle) * MINUTES_PER_DAY / 360, start),
+        "length": F.col("worked_minutes"),
+        "travel": F.col("distance_km"),
+    }
+    known_starts = own_days.orderBy(start.isNull(), "work_day")
+    from_adjacent = [F.abs(minutes_from(step(start).over(known_starts), start)) for step in (F.lag, F.lead)]
+    return (
+        days.withColumns(habits)
+        .withColumns({name: F.abs(F.col(name) - median(name)) for name in habits})
+        .withColumn("start", F.least("start", *from_adjacent))
+        .withColumns({f"{name}_score": score(name) for name in habits})
+        .withColumn("terminal_score", F.log2(F.count("terminal_days").over(own_days) / F.col("terminal_days")))
+    )

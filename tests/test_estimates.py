@@ -233,7 +233,21 @@ def test_planted_oddities_are_the_only_unusual_days(spark):
     assert flagged == {("50001", 6, "terminal"), ("S1", 11, "travel"), ("50002", 13, "start"), ("50002", 16, "length")}
 
 
+def test_rotating_shifts_and_forgotten_punches_hide_no_oddity_and_raise_no_alarm(spark):
+    punches = []
+    for number in range(28):
+        start = at("2024-02-01") + timedelta(days=number, hours=(6, 14, 22, 14)[number // 7])
+        # Hours from the usual start: two forgotten punches, a late start and a 13-hour shift.
+        hours = {2: (None, 8), 4: (0, None), 10: (3, 11), 17: (0, 13)}.get(number, (0, 8))
+        times = ((start + timedelta(hours=n), key) for n, key in zip(hours, ("in", "out")) if n is not None)
+        punches += [dict(user_id="50001", device_id=1, log_date=time, c1=key) for time, key in times]
+    others = (schemas.TASKS, CRM_RECORDS, schemas.SALES_MAPPING, schemas.CRM_MAPPING)
+    days = unusual_days(frame(spark, DEVICE_LOGS, punches), *(frame(spark, spec, []) for spec in others)).collect()
+    assert sorted(day.work_day.day for day in days) == list(range(1, 29))
+    assert {(day.work_day.day, day.main_reason) for day in days if day.is_unusual} == {(11, "start"), (18, "length")}
+
+
 def test_each_day_is_scored_once_and_few_are_unusual(spark, data_dir):
     days = estimates.unusual_workdays(spark, str(data_dir / "sf0.01")).toArrow().to_pandas()
     assert not days.duplicated(["empid", "work_day"]).any()
-    assert 0 < days.is_unusual.mean() < 0.1
+    assert 0 < days.is_unusual.mean() < 0.05
