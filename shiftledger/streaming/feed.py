@@ -17,6 +17,9 @@ from shiftledger.sources.warehouse import Warehouse
 
 Clock = Callable[[], datetime]
 
+# A moved file keeps its time, and by default Spark silently skips files a week older than the newest.
+_ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -56,7 +59,8 @@ class Feed:
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         pace = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return spark.readStream.schema(spec.ddl).options(**pace).parquet(input_path(self.landing, spec))
+        reader = spark.readStream.schema(spec.ddl).options(maxFileAge=_ANY_FILE_AGE, **pace)
+        return reader.parquet(input_path(self.landing, spec))
 
     def start(self, rows: DataFrame, store: Callable[[DataFrame, Progress], object]) -> StreamingQuery:
         """Call `store` for each batch of `rows`.

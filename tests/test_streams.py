@@ -1,5 +1,6 @@
 """Streams resume from their checkpoint, and a batch that is delivered again does no harm."""
 
+import os
 import time
 from dataclasses import replace
 from datetime import date, timedelta
@@ -38,10 +39,11 @@ def feed(tmp_path) -> Feed:
     return Feed(str(tmp_path / "landing"), str(tmp_path / "checkpoint"))
 
 
-def land(feed, spec, *rows):
+def land(feed, spec, *rows, days_old=0):
     folder = Path(feed.landing, f"{spec.name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(spec, rows), folder / "_partial")
+    os.utime(folder / "_partial", (time.time() - days_old * 86400,) * 2)
     (folder / "_partial").rename(folder / f"{uuid4().hex}.parquet")
 
 
@@ -162,6 +164,13 @@ def test_a_low_id_that_lands_after_a_restart_is_exported_and_the_cursor_stays(wa
     assert bag(warehouse.read(CURSORS), "param1_int") == {30: 1}
 
 
+def test_a_file_that_was_written_long_before_it_landed_is_read(warehouse, feed):
+    for source_id, days_old in ((1, 0), (2, 400)):
+        land(feed, DEVICE_LOGS, punch(source_id, "2024-03-02 09:00"), days_old=days_old)
+        boards.count_terminal_load(warehouse, feed).awaitTermination()
+    assert bag(warehouse.read(schemas.TERMINAL_LOAD), "punches") == {2: 1}
+
+
 def test_a_second_stream_adds_to_the_counts_of_the_first(warehouse, feed):
     land(feed, DEVICE_LOGS, punch(1, "2024-03-02 09:00"))
     for checkpoint in ("first", "second"):
