@@ -23,7 +23,7 @@ from shiftledger.reports import (
     exports,
     fetches,
     field,
-    freshness,
+    health,
     mappings,
     organisation,
     payroll,
@@ -51,6 +51,7 @@ JOBS = (
     replicate.resync_punch_log,
     replicate.publish_utc_log,
     export.export_to_hr,
+    export.export_missing,
     sales.refresh_roster,
     sales.ingest_timelines,
     sales.publish_sales_days,
@@ -94,7 +95,8 @@ REPORTS = (
     payroll.implausible_days,
     debounce,
     buddies.buddy_pairs,
-    freshness.table_freshness,
+    health.table_freshness,
+    health.table_integrity,
     replication.high_water_marks,
     replication.log_discrepancies,
     replication.gap_ranges,

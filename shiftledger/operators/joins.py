@@ -50,5 +50,5 @@ def narrowed(held: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
 
 
 def absent_from(rows: DataFrame, held: DataFrame, key: list[str]) -> DataFrame:
-    """The rows whose key `held` lacks. Their keys are unique and not null; `held` may repeat one at will."""
+    """The rows whose key `held` lacks. Their keys are not null, and `held` may repeat one at will."""
     return rows.join(narrowed(held.select(*key), rows, key).distinct(), key, "left_anti")

@@ -4,7 +4,7 @@ from datetime import datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import month_of, wall_clock
@@ -92,10 +92,14 @@ def _with_logged_values(punch_log: DataFrame) -> DataFrame:
     return punch_log.withColumn("logged", F.struct(*LOG_VALUES)).drop("log_id", *LOG_VALUES)
 
 
+def _differs_from_logged() -> Column:
+    return ~F.struct(*LOG_VALUES).eqNullSafe(F.col("logged"))
+
+
 def new_or_changed(rows: DataFrame, punch_log: DataFrame) -> DataFrame:
     """The log rows that the log lacks or has with other values, with any further columns of their match."""
     logged = _with_logged_values(narrowed(punch_log, rows, LOG_KEY))
-    return rows.join(logged, LOG_KEY, "left").where(~F.struct(*LOG_VALUES).eqNullSafe(F.col("logged"))).drop("logged")
+    return rows.join(logged, LOG_KEY, "left").where(_differs_from_logged()).drop("logged")
 
 
 def compare_with_source(device_logs: DataFrame, punch_log: DataFrame) -> DataFrame:
@@ -109,7 +113,7 @@ def compare_with_source(device_logs: DataFrame, punch_log: DataFrame) -> DataFra
     return (
         source.join(_with_logged_values(punch_log), LOG_KEY, "full")
         .withColumns({"in_source": F.col("in_source").isNotNull(), "in_log": F.col("logged").isNotNull()})
-        .where(reduce(or_, unequal.values(), ~in_both))
+        .where(~F.col("in_source") | _differs_from_logged())
         .withColumn("differing", F.concat_ws(",", *(F.when(in_both & unequal[name], name) for name in LOG_VALUES)))
         .drop("logged")
     )

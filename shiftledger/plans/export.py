@@ -1,5 +1,6 @@
 """The export of logged punches to the HR outbox."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,11 @@ def export_to_hr(warehouse: Warehouse, as_of: datetime, cursor_name: str | None
     return export_punches(warehouse, warehouse.read(PUNCH_LOG), as_of, cursor_name)
 
 
+def export_missing(warehouse: Warehouse, as_of: datetime) -> JobReport:
+    """Export every eligible punch that the outbox lacks, also those that the cursor has passed."""
+    return replace(export_punches(warehouse, warehouse.read(PUNCH_LOG), as_of, above=0), job="export_missing")
+
+
 def export_punches(
     warehouse: Warehouse,
     punches: DataFrame,

@@ -9,7 +9,7 @@ from shiftledger.operators.punches import month_shard
 from shiftledger.operators.replication import as_log_rows, first_page, month_mark
 from shiftledger.operators.timelines import activity_times
 from shiftledger.queries import sample
-from shiftledger.reports import exports, fetches, field, freshness, mappings, replication, service, terminals
+from shiftledger.reports import exports, fetches, field, health, mappings, replication, service, terminals
 from shiftledger.schemas import (
     CRM_MAPPING,
     CRM_RECORDS,
@@ -29,7 +29,13 @@ from shiftledger.sources.files import read_input, read_inputs
 def table_freshness(spark: SparkSession, folder: str, as_of: datetime = sample.AS_OF) -> DataFrame:
     """How long ago each source and each job last delivered a row."""
     tables = DEVICE_LOGS, PUNCH_LOG, HR_OUTBOX, ROSTER_PAYLOADS, ROSTER, TIMELINE_PAYLOADS, TASKS, CRM_RECORDS
-    return freshness.table_freshness(*read_inputs(spark, folder, *tables), as_of)
+    return health.table_freshness(*read_inputs(spark, folder, *tables), as_of)
+
+
+def table_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows break each assumption that the jobs make about their inputs."""
+    tables = DEVICE_LOGS, PUNCH_LOG, HR_OUTBOX, ROSTER_PAYLOADS, TIMELINE_PAYLOADS, TASKS
+    return health.table_integrity(*read_inputs(spark, folder, *tables))
 
 
 def month_high_water_mark(spark: SparkSession, folder: str) -> DataFrame:

@@ -386,6 +386,34 @@ TABLE_FRESHNESS = " UNION ALL ".join(
     for table, arrival in _ARRIVALS.items()
 )
 
+_FILLED = {
+    "device_logs": "shard_month device_log_id",
+    "punch_log": "log_id shard_month frt_log_id",
+    "hr_outbox": "id rp_created_date",
+    "roster_payloads": "payload_id fetched_at",
+    "timeline_payloads": "payload_id user_erp_id punch_date fetched_at",
+    "tasks": "user_erp_id punch_date day_start_type created_at",
+}
+_UNIQUE = [
+    ("device_logs", "shard_month, device_log_id"),
+    ("punch_log", "log_id"),
+    ("punch_log", "shard_month, frt_log_id"),
+    ("timeline_payloads", "payload_id"),
+]
+_NO_MONTH = "NOT regexp_full_match(shard_month, '[0-9]{4}-(0[1-9]|1[012])')"
+_VIOLATING_ROWS = [
+    *((table, f"{name} is filled", f"{name} IS NULL") for table, names in _FILLED.items() for name in names.split()),
+    *((table, f"{key} is unique", f"row_number() OVER (PARTITION BY {key}) > 1") for table, key in _UNIQUE),
+    *((table, "shard_month is a month", _NO_MONTH) for table in ("device_logs", "punch_log")),
+]
+TABLE_INTEGRITY = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) FILTER (violates) AS violations
+    FROM (SELECT {condition} AS violates FROM {table})
+    """
+    for table, rule, condition in _VIOLATING_ROWS
+)
+
 MISDIRECTED_TIMELINES = f"""
 WITH headers AS (
     SELECT payload_id, user_erp_id, punch_date, fetched_at, nullif(document ->> 'ErpId', '') AS named_user,

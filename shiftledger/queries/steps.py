@@ -10,7 +10,7 @@ from shiftledger.functions.badges import hr_id
 from shiftledger.operators import crm, identity, outbox, punches, replication, roster, sales, timelines
 from shiftledger.plans import crm as crm_jobs
 from shiftledger.plans import sales as sales_jobs
-from shiftledger.plans.export import export_punches
+from shiftledger.plans.export import export_missing
 from shiftledger.plans.publish import publish_punches
 from shiftledger.queries import sample
 from shiftledger.reports.mappings import mapping_keys
@@ -60,8 +60,7 @@ def ordered_delta(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_outbox(spark: SparkSession, folder: str, as_of: datetime = sample.AS_OF) -> DataFrame:
     """The rows appended by exporting the whole log again: exactly those that the outbox never received."""
-    warehouse = Warehouse.scratch_copy(spark, folder)
-    return export_punches(warehouse, warehouse.read(schemas.PUNCH_LOG), as_of, above=0).rows(schemas.HR_OUTBOX)
+    return export_missing(Warehouse.scratch_copy(spark, folder), as_of).rows(schemas.HR_OUTBOX)
 
 
 # The field-sales app.

@@ -41,6 +41,7 @@ SQL = {
     jobs.repair_crm_shift: jobs_sql.CRM_REPAIRS,
     jobs.punch_fan_in: jobs_sql.PUNCH_HISTORY,
     audits.table_freshness: audits_sql.TABLE_FRESHNESS,
+    audits.table_integrity: audits_sql.TABLE_INTEGRITY,
     audits.month_high_water_mark: audits_sql.HIGH_WATER_MARKS,
     audits.keyset_page: audits_sql.NEXT_PAGE,
     audits.reconcile_punch_log: audits_sql.LOG_DISCREPANCIES,

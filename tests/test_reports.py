@@ -5,7 +5,7 @@ from datetime import date
 
 from shiftledger import schemas
 from shiftledger.plans.sales import compact_tasks
-from shiftledger.reports import fetches, field, freshness, payroll
+from shiftledger.reports import fetches, field, health, payroll
 from tests.support import at, bag, frame, give
 
 HOUR = 3600
@@ -80,6 +80,20 @@ def test_an_empty_table_and_one_with_only_future_news_are_stale(spark):
     }
     names = [*arrivals, "punch_log", "hr_outbox", "roster_payloads", "roster", "timeline_payloads", "crm_records"]
     tables = {name: frame(spark, schemas.TABLES[name], arrivals.get(name, [])) for name in names}
-    found = freshness.table_freshness(**tables, as_of=at("2024-03-14 22:00"))
+    found = health.table_freshness(**tables, as_of=at("2024-03-14 22:00"))
     assert bag(found.where("NOT is_stale"), "table_name", "age_seconds") == {("tasks", 36 * HOUR): 1}
     assert bag(found.where("future_rows > 0"), "total_rows", "last_arrival") == {(3, at("2024-03-01")): 1}
+
+
+def test_repeated_keys_missing_values_and_odd_shards_are_counted(spark):
+    rows = {
+        "device_logs": [dict(shard_month=month, device_log_id=1) for month in ("2024-02", "2024-03", "2024-3", None)],
+        "punch_log": [dict(log_id=log_id, shard_month="2024-03", frt_log_id=1) for log_id in (1, 2, 3)],
+    }
+    names = [*rows, "hr_outbox", "roster_payloads", "timeline_payloads", "tasks"]
+    found = health.table_integrity(**{name: frame(spark, schemas.TABLES[name], rows.get(name, [])) for name in names})
+    assert set(bag(found.where("violations > 0"))) == {
+        ("device_logs", "shard_month is filled", 1),
+        ("device_logs", "shard_month is a month", 1),
+        ("punch_log", "shard_month, frt_log_id is unique", 2),
+    }

@@ -16,7 +16,7 @@ from shiftledger.plans.crm import publish_crm_days, repair_crm_shift
 from shiftledger.plans.cycles import terminal_to_hr
 from shiftledger.plans.export import export_to_hr
 from shiftledger.plans.replicate import resync_punch_log, sync_device_logs
-from shiftledger.schemas import CRM_MAPPING, CRM_RECORDS, DEVICE_LOGS, HR_OUTBOX, PUNCH_LOG
+from shiftledger.schemas import CRM_DAYS, CRM_MAPPING, CRM_RECORDS, DEVICE_LOGS, HR_OUTBOX, PUNCH_LOG
 from shiftledger.sources.extracts import CSV_DIALECT, MONTH_TABLE
 from shiftledger.sources.jdbc import Database
 from shiftledger.sources.links import Link
@@ -81,6 +81,8 @@ def database(spark) -> Database:
         """CREATE TABLE Punch_Log (
             Log_Id BIGINT PRIMARY KEY, Shard_Month VARCHAR(7), Frt_Log_Id BIGINT, Device_Id BIGINT, User_Id CLOB,
             Log_Date TIMESTAMP, Log_Type CLOB, Frt_Created_Date TIMESTAMP, UNIQUE (Shard_Month, Frt_Log_Id))""",
+        """CREATE TABLE Crm_Days (
+            Employee_Id CLOB, InTime TIMESTAMP, OutTime TIMESTAMP, CreatedAt TIMESTAMP, UpdatedAt TIMESTAMP)""",
     ):
         connection.createStatement().execute(statement)
     connection.close()
@@ -123,6 +125,11 @@ def test_app_and_terminal_punches_share_the_databases_ids_on_their_way_to_hr(spa
     assert bag(database.read(spark, "Outbox", HR_OUTBOX), "empid") == {"50001": 1, "50002": 1, "60001": 2, "70000": 1}
 
 
+def test_an_empty_log_is_filled_from_the_database(linked):
+    resync_punch_log(linked)
+    assert bag(linked.read(PUNCH_LOG), "frt_log_id", "user_id") == {(1, "50001"): 1, (2, "50002"): 1, (3, ""): 1}
+
+
 def test_a_poll_leaves_the_filtering_to_the_database(linked):
     delta = month_shard(linked.read(DEVICE_LOGS), AS_OF).where("device_log_id > 2")
     assert "*GreaterThan(DEVICELOGID,2)" in physical_plan(delta)
@@ -155,6 +162,20 @@ def test_a_table_is_delivered_by_key_or_whole(spark, warehouse, database):
     assert bag(transfer.import_table(warehouse, database, HR_OUTBOX, "Outbox").rows(HR_OUTBOX)) == outbox
 
 
+def test_rows_without_ids_are_delivered_run_by_run(spark, warehouse, database):
+    for stamp in ("2024-03-13 21:30", "2024-03-14 07:30"):
+        warehouse.table(CRM_DAYS).append(frame(spark, CRM_DAYS, [dict(employee_id="50001", created_at=stamp)] * 2))
+        report = transfer.deliver_table(warehouse, database, CRM_DAYS, id_column="created_at")
+        assert report.written["crm_days"].count == 2
+    assert bag(database.read(spark, "Crm_Days", CRM_DAYS)) == bag(warehouse.read(CRM_DAYS))
+
+
+def test_a_query_can_supply_a_column_that_the_table_lacks(spark, warehouse, database):
+    database.append(frame(spark, HR_OUTBOX, [dict(id=9, empid="50001")]), "Outbox")
+    query = "(SELECT 'E1' AS EmployeeId, Empid AS NewECode FROM Outbox) renamed"
+    assert bag(transfer.import_table(warehouse, database, CRM_MAPPING, query).rows(CRM_MAPPING)) == {("E1", "50001"): 1}
+
+
 def test_a_corrected_punch_replaces_its_old_version_in_the_database(spark, warehouse, database):
     def resync_and_deliver(*badges) -> int:
         rows = [dict(shard_month="2024-03", device_log_id=n, user_id=badge) for n, badge in enumerate(badges)]
