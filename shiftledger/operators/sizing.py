@@ -13,14 +13,19 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions a shuffle starts with, before adaptive execution merges small ones."""
+    return _settings(rows).numShufflePartitions()
 
 
 def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
     """Deal a small input out to all cores before costly work on each row. A large one is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if estimated_bytes(rows) < cores * _BYTES_PER_CORE else rows
+
+
+def _settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -37,7 +37,8 @@ ROSTER_ENTRIES = f"SELECT * FROM {ENTRIES}"
 ACTIVE_ENTRIES = f"SELECT * FROM {ENTRIES} WHERE {IS_ACTIVE}"
 RESTAMPED_ROSTER = f"SELECT * REPLACE ({AS_OF} AS created_at, {AS_OF} AS updated_at) FROM roster WHERE {IS_ACTIVE}"
 TIMELINE_VERDICTS = f"""
-SELECT * EXCLUDE (document) REPLACE (CAST(if(reason IS NULL, len(activities), 0) AS INTEGER) AS activities) FROM {TIMELINES}
+SELECT * EXCLUDE (document) REPLACE (CAST(if(reason IS NULL, len(activities), 0) AS INTEGER) AS activities)
+FROM {TIMELINES}
 """
 TIMELINE_ACTIVITIES = f"SELECT * FROM {LANDED_ACTIVITIES}"
 

@@ -46,10 +46,10 @@ def find_months(spark: SparkSession, folder: str) -> list[str]:
     return months_among(filesystem.matching_names(spark, f"{folder}/DeviceLogs_*"))
 
 
-def read_extract(spark: SparkSession, folder: str, shard_month: str, **dialect: str) -> DataFrame:
+def read_extract(spark: SparkSession, folder: str, shard_month: str, multi_line: bool = True) -> DataFrame:
     """One month's extract as `device_logs` rows. A wrong header or an unreadable value fails the read."""
-    strict = {"mode": "FAILFAST", "enforceSchema": "false", "multiLine": "true"}
+    strict = {"mode": "FAILFAST", "enforceSchema": "false"}
     # Spark reads the null marker as null even in quotes, so it has to be a text that no file contains.
-    reader = spark.read.options(**{**CSV_DIALECT, **strict, "nullValue": uuid4().hex, **dialect})
+    reader = spark.read.options(**CSV_DIALECT, **strict, multiLine=multi_line, nullValue=uuid4().hex)
     rows = reader.schema(MONTH_TABLE.ddl).csv(f"{folder}/{table_name_of(shard_month)}")
     return rows.withColumn("shard_month", F.lit(shard_month))

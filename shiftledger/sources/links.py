@@ -20,11 +20,13 @@ class Link:
     Attributes:
         table: Its name in the database, if that differs. The terminals' monthly tables are found by theirs.
         split_by: A number or date column over whose ranges it is read in parallel.
+        first_month: The earliest monthly table to use, as `yyyy-MM`. Every job opens all tables from there on.
     """
 
     database: Database
     table: str | None = None
     split_by: str | None = None
+    first_month: str = ""
 
     def open(self, spark: SparkSession, spec: TableSpec) -> "LinkedTable":
         return (LinkedShards if spec.name == DEVICE_LOGS.name else LinkedTable)(spark, spec, self)
@@ -63,7 +65,8 @@ class LinkedShards(LinkedTable):
 
     @cached_property
     def _rows(self) -> DataFrame:
-        shards = map(self._read_month, months_among(self._database.table_names(self.spark)))
+        months = months_among(self._database.table_names(self.spark))
+        shards = (self._read_month(month) for month in months if month >= self._link.first_month)
         return reduce(DataFrame.unionByName, shards, empty_table(self.spark, self.spec))
 
     def _read_month(self, month: str) -> DataFrame:

@@ -17,7 +17,7 @@ from shiftledger.plans.cycles import terminal_to_hr
 from shiftledger.plans.export import export_to_hr
 from shiftledger.plans.replicate import resync_punch_log, sync_device_logs
 from shiftledger.schemas import CRM_DAYS, CRM_MAPPING, CRM_RECORDS, DEVICE_LOGS, HR_OUTBOX, PUNCH_LOG
-from shiftledger.sources.extracts import CSV_DIALECT, MONTH_TABLE
+from shiftledger.sources.extracts import CSV_DIALECT, MONTH_TABLE, read_extract
 from shiftledger.sources.jdbc import Database
 from shiftledger.sources.links import Link
 from tests.support import at, bag, frame, give, physical_plan
@@ -53,6 +53,14 @@ def test_reloading_replaces_one_month_and_other_folders_are_ignored(warehouse, t
     assert bag(warehouse.read(DEVICE_LOGS), "shard_month", "device_log_id") == {("2023-12", 1): 1, ("2024-01", 2): 1}
 
 
+def test_a_large_extract_without_line_breaks_is_split_among_tasks(spark, warehouse, tmp_path):
+    write_extract(tmp_path, "DeviceLogs_1_2024", HEADER, *(f'{n},,{"5" * 1000},,"",' for n in range(9000)))
+    whole, split = (read_extract(spark, str(tmp_path), "2024-01", multi_line) for multi_line in (True, False))
+    assert split.rdd.getNumPartitions() > whole.rdd.getNumPartitions()
+    transfer.load_month_shards(warehouse, str(tmp_path), multi_line=False)
+    assert bag(warehouse.read(DEVICE_LOGS)) == bag(whole)
+
+
 # Deliberately corrupted extracts, made up for the test.
 @pytest.mark.parametrize(
     "lines", [(HEADER.replace("user_id", "badge"), "1,,a,,,"), (HEADER, "1,,a,soon,,"), (HEADER, "1,,a")]
@@ -136,6 +144,11 @@ def test_a_poll_leaves_the_filtering_to_the_database(linked):
     assert "JDBC" not in physical_plan(month_shard(linked.read(DEVICE_LOGS), at("2024-04-01")))
 
 
+def test_months_before_the_first_are_left_out(spark, database):
+    shards = (Link(database, first_month=month).open(spark, DEVICE_LOGS) for month in ("2024-03", "2024-04"))
+    assert [table.read().count() for table in shards] == [3, 0]
+
+
 def test_the_command_line_takes_links_and_databases_from_files(spark, warehouse, database, tmp_path):
     (tmp_path / "links.json").write_text(json.dumps({"device_logs": {"database": {"url": database.url}}}))
     (tmp_path / "hr.json").write_text(json.dumps({"url": database.url}))
