@@ -18,7 +18,6 @@ from shiftledger.operators.timelines import activity_times
 from shiftledger.plans import crm, cycles, export, publish, replicate, sales, transfer, upkeep
 from shiftledger.plans.report import log_run
 from shiftledger.reports import (
-    attendance,
     buddies,
     exports,
     fetches,
@@ -30,6 +29,7 @@ from shiftledger.reports import (
     replication,
     service,
     terminals,
+    timesheets,
 )
 from shiftledger.rules import Rules
 from shiftledger.schemas import TABLES, TableSpec
@@ -83,14 +83,14 @@ STREAMS = (
     boards.track_work_sessions,
 )
 REPORTS = (
-    attendance.first_in_last_out,
-    attendance.paired_punches,
-    attendance.unified_timesheet,
-    attendance.monthly_muster,
-    attendance.absence_streaks,
-    attendance.late_arrivals,
-    attendance.hourly_occupancy,
-    attendance.headcount,
+    timesheets.first_in_last_out,
+    timesheets.paired_punches,
+    timesheets.unified_timesheet,
+    timesheets.monthly_muster,
+    timesheets.absence_streaks,
+    timesheets.late_arrivals,
+    timesheets.hourly_occupancy,
+    timesheets.headcount,
     payroll.monthly_hours,
     payroll.implausible_days,
     debounce,

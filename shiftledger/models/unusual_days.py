@@ -13,7 +13,7 @@ from shiftledger.operators.identity import resolve_employees, sales_codes
 from shiftledger.operators.punches import terminal_punches
 from shiftledger.operators.sales import employee_day_pairs, fill_pairs
 from shiftledger.operators.sessions import SESSION_GAP
-from shiftledger.reports.attendance import LONGEST_SHIFT_HOURS
+from shiftledger.reports.timesheets import LONGEST_SHIFT_HOURS
 from shiftledger.reports.field import route_distance
 from shiftledger.rules import DEFAULT_RULES, Rules
 from shiftledger.sources.staging import stage

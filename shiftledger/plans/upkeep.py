@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import between_days, on_days
 from shiftledger.plans.report import JobReport
-from shiftledger.reports.attendance import daily_sketches
+from shiftledger.reports.timesheets import daily_sketches
 from shiftledger.schemas import COMPACTED_TASKS, DEVICE_LOGS, HEADCOUNT_SKETCHES, TASKS, TableSpec
 from shiftledger.sources.warehouse import Warehouse
 

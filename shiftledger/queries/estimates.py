@@ -12,7 +12,7 @@ from shiftledger.models.terminal_load import forecast_load
 from shiftledger.models.unusual_days import unusual_days
 from shiftledger.plans.upkeep import summarize_headcount
 from shiftledger.queries import sample
-from shiftledger.reports import attendance, terminals
+from shiftledger.reports import terminals, timesheets
 from shiftledger.schemas import CRM_MAPPING, CRM_RECORDS, DEVICE_LOGS, HEADCOUNT_SKETCHES, SALES_MAPPING, TASKS
 from shiftledger.sources.files import read_input, read_inputs
 from shiftledger.sources.warehouse import Warehouse
@@ -20,7 +20,7 @@ from shiftledger.sources.warehouse import Warehouse
 
 def approx_headcount(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct employees per day, week and month, estimated from stored daily sketches."""
-    return attendance.headcount(summarize_headcount(Warehouse.scratch_copy(spark, folder)).rows(HEADCOUNT_SKETCHES))
+    return timesheets.headcount(summarize_headcount(Warehouse.scratch_copy(spark, folder)).rows(HEADCOUNT_SKETCHES))
 
 
 def approx_upload_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Attendance, field work and the organisation."""
+"""Timesheets, field work and the organisation."""
 
 from datetime import date
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.operators.debounce import debounce
 from shiftledger.queries import sample
-from shiftledger.reports import attendance, buddies, field, organisation, payroll, service
+from shiftledger.reports import buddies, field, organisation, payroll, service, timesheets
 from shiftledger.schemas import CRM_MAPPING, CRM_RECORDS, DEVICE_LOGS, ROSTER, SALES_MAPPING, TASKS
 from shiftledger.sources.files import read_input, read_inputs
 
@@ -23,7 +23,7 @@ def sales_day_unmapped(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_first_in_last_out(spark: SparkSession, folder: str) -> DataFrame:
     """Each employee's first and last punch of every day."""
-    return attendance.first_in_last_out(read_input(spark, folder, DEVICE_LOGS))
+    return timesheets.first_in_last_out(read_input(spark, folder, DEVICE_LOGS))
 
 
 def debounce_punches(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,18 +33,18 @@ def debounce_punches(spark: SparkSession, folder: str) -> DataFrame:
 
 def pair_in_out_punches(spark: SparkSession, folder: str) -> DataFrame:
     """Clock-ins with their clock-outs, and the punches that lack a partner."""
-    return attendance.paired_punches(read_input(spark, folder, DEVICE_LOGS))
+    return timesheets.paired_punches(read_input(spark, folder, DEVICE_LOGS))
 
 
 def unified_timesheet(spark: SparkSession, folder: str) -> DataFrame:
     """One timesheet over all three sources."""
     tables = read_inputs(spark, folder, DEVICE_LOGS, TASKS, SALES_MAPPING, CRM_RECORDS, CRM_MAPPING)
-    return attendance.unified_timesheet(*tables)
+    return timesheets.unified_timesheet(*tables)
 
 
 def monthly_muster(spark: SparkSession, folder: str) -> DataFrame:
     """The muster roll for payroll."""
-    return attendance.monthly_muster(read_input(spark, folder, DEVICE_LOGS))
+    return timesheets.monthly_muster(read_input(spark, folder, DEVICE_LOGS))
 
 
 def monthly_payroll_hours(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,17 +61,17 @@ def absence_streaks(
     spark: SparkSession, folder: str, first_day: date = sample.FIRST_DAY, last_day: date = sample.AS_OF.date()
 ) -> DataFrame:
     """Runs of three or more working days without a punch."""
-    return attendance.absence_streaks(read_input(spark, folder, DEVICE_LOGS), first_day, last_day)
+    return timesheets.absence_streaks(read_input(spark, folder, DEVICE_LOGS), first_day, last_day)
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Arrivals well after the employee's recent habit."""
-    return attendance.late_arrivals(read_input(spark, folder, DEVICE_LOGS))
+    return timesheets.late_arrivals(read_input(spark, folder, DEVICE_LOGS))
 
 
 def hourly_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """The employees on site at every full hour."""
-    return attendance.hourly_occupancy(read_input(spark, folder, DEVICE_LOGS))
+    return timesheets.hourly_occupancy(read_input(spark, folder, DEVICE_LOGS))
 
 
 def buddy_punch_pairs(spark: SparkSession, folder: str) -> DataFrame:

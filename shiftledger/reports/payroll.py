@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shiftledger.functions.clock import DAY, HOUR, SECOND, floor_time, slot_of, whole_seconds
 from shiftledger.operators.crm import employee_shifts
 from shiftledger.operators.sales import employee_day_pairs
-from shiftledger.reports.attendance import LONGEST_SHIFT_HOURS, paired_punches
+from shiftledger.reports.timesheets import LONGEST_SHIFT_HOURS, paired_punches
 from shiftledger.rules import DEFAULT_RULES, Rules
 
 

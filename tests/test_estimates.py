@@ -16,7 +16,7 @@ from shiftledger.models.unusual_days import unusual_days
 from shiftledger.plans.upkeep import summarize_headcount
 from shiftledger.queries import estimates, sample
 from shiftledger.queries.shared_sql import EMPLOYEE_PUNCHES, PARSED_RECORDS, seconds
-from shiftledger.reports import attendance, terminals
+from shiftledger.reports import terminals, timesheets
 from shiftledger.schemas import CRM_RECORDS, DEVICE_LOGS
 from shiftledger.sources.files import read_input
 from tests.support import assert_same_rows, at, bag, frame, give, run_sql
@@ -44,9 +44,9 @@ def test_a_headcount_sketch_stays_small_and_accurate_for_a_large_workforce(spark
         "TIMESTAMP_NTZ '2024-03-04' + INTERVAL 1 SECOND * id AS log_date",
         "'' AS c1",
     )
-    sketches = attendance.daily_sketches(punches)
+    sketches = timesheets.daily_sketches(punches)
     assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 20_000
-    assert attendance.headcount(sketches).where("grain = 'week'").first().employees == pytest.approx(400_000, rel=0.05)
+    assert timesheets.headcount(sketches).where("grain = 'week'").first().employees == pytest.approx(400_000, rel=0.05)
 
 
 def test_resummarizing_some_days_keeps_the_others(spark, warehouse):
