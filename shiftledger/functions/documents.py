@@ -4,8 +4,10 @@
 array, ignores whatever follows the first value, and reads numbers and objects into text fields.
 """
 
+import json
 from functools import reduce
 from operator import and_
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,25 +32,40 @@ def evaluate_once(value: Column) -> Column:
 def parse_strictly(body: Column, shape: ArrayType | StructType) -> Column:
     """The document in `body`, or null unless `body` is exactly one JSON value of the given shape.
 
-    Fields may be absent or null and unknown keys are ignored, but array elements may not be null.
+    Fields may be absent or null and unknown keys are ignored, but array elements may not be null. The first field
+    of the shape has to be text.
     """
-    # Inside the envelope, trailing text breaks the syntax and a lone object is no longer taken for an array.
-    envelope = (
-        StructType()
-        .add("values", ArrayType(_with_untyped_text(shape)))
-        .add("closed", BooleanType())
-        .add("corrupt", StringType())
-    )
-    wrapped = F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}'))
+    # The body is read as the first element of an array, where a lone object is no longer taken for an array. It is
+    # one whole value only if a marker comes out second. It cannot forge that, as it knows neither marker nor key.
+    key, secret = f"k{token_hex(16)}", token_hex(16)
+    envelope = StructType().add(key, ArrayType(_with_untyped_text(shape))).add("corrupt", StringType())
+    wrapped = F.concat(F.lit(f'{{"{key}":['), body, F.lit(f",{json.dumps(_with_first_text(shape, secret))}]}}"))
 
     def checked(parsed: Column) -> Column:
-        document = F.get(parsed["values"], 0)
-        is_whole = parsed["corrupt"].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 1)
+        document, marker = F.get(parsed[key], 0), F.get(parsed[key], 1)
+        is_whole = parsed["corrupt"].isNull() & (_first_text(marker, shape).cast("string") == secret)
         return F.when(is_whole & _conforms(document, shape), document.cast(shape))
 
     return F.transform(F.array(F.from_json(wrapped, envelope, _OPTIONS)), checked)[0]
 
 
+def _with_first_text(shape: DataType, text: str) -> dict | list | str:
+    """The smallest value of `shape` that has `text` in its first field."""
+    if isinstance(shape, StructType):
+        return {shape[0].name: _with_first_text(shape[0].dataType, text)}
+    if isinstance(shape, ArrayType):
+        return [_with_first_text(shape.elementType, text)]
+    if not isinstance(shape, StringType):
+        raise ValueError(f"the first field of a document has to be text, not {shape.simpleString()}")
+    return text
+
+
+def _first_text(value: Column, shape: DataType) -> Column:
+    if isinstance(shape, StructType):
+        return _first_text(value[shape[0].name], shape[0].dataType)
+    return _first_text(F.get(value, 0), shape.elementType) if isinstance(shape, ArrayType) else value
+
+
 def _with_untyped_text(shape: DataType) -> DataType:
     """`shape` with its text fields read as variants, which remember the JSON type that they held."""
     if isinstance(shape, StructType):

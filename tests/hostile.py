@@ -22,6 +22,7 @@ DAYS = [date(2024, 1, 31), date(2024, 2, 28), date(2024, 2, 29)] + [date(2024, 3
 HOURS = [0, 0, 2.5, 5.5, 9, 9, 11, 16, 20, 22]
 SECONDS = [0, 0, 0, -1e-6, 1e-6, -5, 10, 10.000001, 40, 60, 80, 300, 1020, 1860]
 BROKEN_REPLIES = [None, "", " ", "<html>", "null", '{"Message": "later"}', "[", "{} x", "[] x", "[1]", "[null]", "7"]
+BROKEN_REPLIES += ['[]],"error":["x"', '{}],"x":[1', '{}],"closed":true} junk']
 
 
 class _Maker(random.Random):

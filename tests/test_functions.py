@@ -1,3 +1,5 @@
+import json
+import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -82,6 +84,19 @@ def test_json_has_to_be_one_value_of_the_declared_shape(spark):
     assert accepted == dict.fromkeys(sound, True) | dict.fromkeys(broken, False)
 
 
+@pytest.mark.parametrize("ddl, sound", [("name string", '{"name": "a"}'), ("array<struct<name: string>>", "[{}]")])
+def test_nothing_passes_as_json_that_a_strict_parser_rejects(spark, ddl, sound):
+    # Random corruptions, made up for the test, that try to close and reopen whatever surrounds the document.
+    chance = random.Random(0)
+    pieces = [*'[]{},:" \\1', sound, "]}", "],", '"values":[', '"error":["x"', '"closed":true}', '"corrupt":null', "//"]
+    bodies = {sound + "".join(chance.choices(pieces, k=chance.randint(0, 5))) for _ in range(8000)}
+    bodies |= {"".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in range(4000)}
+    bodies |= {sound + end for end in ('],"x":[1', '],"closed":true} junk', f'],"values":[{sound}', f",{sound}]}}")}
+    verdicts = evaluate(spark, lambda body: parse_strictly(body, DataType.fromDDL(ddl)).isNotNull(), bodies)
+    assert verdicts[sound]
+    assert {type(json.loads(body)) for body in bodies if verdicts[body]} == {type(json.loads(sound))}
+
+
 def test_opposite_points_are_half_a_circumference_apart(spark):
     here, there = (F.expr(f"struct({y}F AS latitude, {x}F AS longitude)") for y, x in ((12, -94), (-12, 86)))
     assert spark.range(1).select(great_circle_km(here, there)).first()[0] == pytest.approx(20015.087, abs=0.001)
