@@ -1,13 +1,12 @@
 """Removing double taps.
 
-Whether a tap is accepted depends on the last accepted one, so in principle a badge's taps on a terminal have
-to be read one after another. Most taps are far from all others and need no such care. For the rest, time is cut
-into blocks, which spreads even a badge that never rests:
-
-1. Each block sorts its own taps, together with those of the first moments of the next block.
-2. A block can be entered at only a few taps. For each of them it notes when it would be ready again.
-3. These short notes are chained per badge and terminal, which tells each block how it is entered.
-4. Each block then picks its accepted taps on its own.
+Whether a tap is accepted depends on the last accepted one, so in principle a badge's taps on a terminal have to be
+read one after another. Here taps stay rows throughout, which spreads even a badge that never rests:
+
+1. A tap that comes a whole wait after all earlier ones opens a burst and is accepted. Most have no tap after them.
+2. In a burst, each tap finds the one that would be accepted next, by sorting within short blocks of time.
+3. Those hops are followed from the opening taps, twice as far in each pass.
+4. Every tap is counted for the last accepted one, again within blocks.
 """
 
 from datetime import timedelta
@@ -15,13 +14,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.functions.clock import MINUTE, since_origin, slot_of, slot_start
+from shiftledger.functions.clock import MINUTE, slot_of
+from shiftledger.operators.ordering import TIME_BLOCK, with_neighbours
 from shiftledger.operators.punches import SHARD_KEY
 from shiftledger.sources.staging import stage
 
 _READER = ["user_id", "device_id"]
-# The length of a block in waits, and so the most taps that it can accept.
-_WAITS_PER_BLOCK = 120
+_IS_TAP = "user_id IS NOT NULL AND device_id IS NOT NULL AND log_date IS NOT NULL"
 
 
 def debounce(device_logs: DataFrame, wait: timedelta = MINUTE) -> DataFrame:
@@ -30,130 +29,83 @@ def debounce(device_logs: DataFrame, wait: timedelta = MINUTE) -> DataFrame:
     Dropped taps do not extend the wait. Each accepted punch counts those dropped after it as `dropped_taps`.
     Of taps at the same time, the one from the earliest shard with the lowest id is first.
     """
+    if wait <= timedelta(0):
+        raise ValueError("wait must be positive")
     taps = stage(_distinct_taps(device_logs, wait)).rows
-    lone = taps.where("is_lone").withColumn("dropped_taps", F.col("copies") - 1)
-    from_bursts = _accepted_taps(stage(_sorted_blocks(taps.where("NOT is_lone"), wait)).rows, wait)
-    columns = [*SHARD_KEY, *_READER, "log_date", "dropped_taps"]
-    return lone.select(*columns).unionByName(from_bursts.select(*columns))
-
-
-def _distinct_taps(device_logs: DataFrame, wait: timedelta) -> DataFrame:
-    """Each tap once with its `copies` and its `home` block. It `is_lone` if no other can be within a wait."""
-    time, home, length = F.col("log_date"), F.col("home"), wait * _WAITS_PER_BLOCK
-    in_block = Window.partitionBy(*_READER, home).orderBy(time)
-    before = F.coalesce(F.lag(time).over(in_block), slot_start(home, length))
-    after = F.coalesce(F.lead(time).over(in_block), slot_start(home + 1, length))
-    return (
-        device_logs.where("user_id IS NOT NULL AND device_id IS NOT NULL AND log_date IS NOT NULL")
-        .groupBy(*_READER, time, "shard_month")
-        .agg(F.min("device_log_id").alias("device_log_id"), F.count("*").alias("copies"))
-        .withColumn("home", slot_of(time, length))
-        .withColumn("is_lone", F.least(time - before, after - time) >= wait)
-    )
+    bursts = taps.where("NOT is_lone")
+    counted = _count_for_accepted(bursts, _accepted_times(bursts, wait), wait)
+    accepted = taps.where("is_lone").select(*counted.columns).unionByName(counted)
+    return accepted.select("source.*", *_READER, "log_date", (F.col("copies") - 1).alias("dropped_taps"))
 
 
-def _accepted_taps(blocks: DataFrame, wait: timedelta) -> DataFrame:
-    entry = F.when(F.col("ready").isNull(), 0).otherwise(_taps_before(F.col("ready")))
+def without_double_taps(device_logs: DataFrame, wait: timedelta = MINUTE) -> DataFrame:
+    """The rows that `debounce` accepts and those that it does not look at, with all their columns."""
+    accepted = device_logs.join(debounce(device_logs, wait), SHARD_KEY, "left_semi")
+    return device_logs.where(f"NOT ({_IS_TAP})").unionByName(accepted)
 
-    def accept(taken: Column, _: Column) -> Column:
-        position = F.element_at(taken, -1)["until"]
-        span = F.struct(position.alias("position"), _successor(position, wait).alias("until"))
-        return F.when(position < F.col("own"), F.array_append(taken, span)).otherwise(taken)
-
-    # The first span holds the taps that are still dropped for the previous block's last accepted one.
-    carried_over = F.struct(F.lit(None).cast("int").alias("position"), entry.alias("until"))
-    spans = F.filter(F.aggregate(_steps(), F.array(carried_over), accept), lambda span: span["position"].isNotNull())
-    entered = blocks.join(_ready_times(blocks, wait), [*_READER, "block"], "left")
-    accepted = entered.select(*_READER, F.inline(F.transform(spans, _accepted_tap)))
-    return accepted.select(*SHARD_KEY, *_READER, "log_date", "dropped_taps")
 
+def _distinct_taps(device_logs: DataFrame, wait: timedelta) -> DataFrame:
+    """Each time once, with its `copies` and the first one's key as `source`."""
+    time = F.col("log_date")
+    taps = device_logs.where(_IS_TAP).groupBy(*_READER, time)
+    taps = taps.agg(F.min(F.struct(*SHARD_KEY)).alias("source"), F.count("*").alias("copies"))
+    opens_burst = ~(time - F.col("previous.log_date") < wait).eqNullSafe(True)
+    ends_burst = ~(F.col("next.log_date") - time < wait).eqNullSafe(True)
+    return with_neighbours(taps, _READER, "log_date", ties=[], carry=["log_date"]).select(
+        *taps.columns, opens_burst.alias("opens_burst"), (opens_burst & ends_burst).alias("is_lone")
+    )
 
-def _accepted_tap(span: Column) -> Column:
-    covered = F.slice("taps", span["position"] + 1, span["until"] - span["position"])
-    rows = F.aggregate(covered, F.lit(0).cast("long"), lambda total, tap: total + tap["copies"])
-    return F.get("taps", span["position"]).withField("dropped_taps", rows - 1)
 
+def _blocks(start: Column, end: Column) -> Column:
+    return F.explode(F.sequence(slot_of(start, TIME_BLOCK), slot_of(end, TIME_BLOCK))).alias("block")
 
-def _sorted_blocks(taps: DataFrame, wait: timedelta) -> DataFrame:
-    """Per badge, terminal and block: its `taps` in order, of which the first `own` lie inside it.
 
-    A block holds no more taps than its clock has distinct times. It `spills` if a wait can reach the next one.
-    """
-    time, is_own = F.col("log_date"), F.col("block") == F.col("home")
-    blocks = F.sequence(slot_of(time - wait, wait * _WAITS_PER_BLOCK), F.col("home"))
-    tap = F.struct(since_origin(time).alias("at"), *SHARD_KEY, "log_date", "copies")
+def _with_last_offer(asking: DataFrame, offers: DataFrame, order: Column) -> DataFrame:
+    """Give each asking row the last `offer` of its reader and block up to its own place in `order`."""
+    up_to_row = Window.partitionBy(*_READER, "block").orderBy(order, "asks").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        taps.withColumn("block", F.explode(blocks))
-        .groupBy(*_READER, "block")
-        .agg(
-            F.sort_array(F.collect_list(tap)).alias("taps"),
-            F.count_if(is_own).cast("int").alias("own"),
-            (F.min(F.when(~is_own, time)) - F.max(F.when(is_own, time)) < wait).alias("spills"),
-        )
+        asking.withColumn("block", slot_of(F.col("at"), TIME_BLOCK))
+        .unionByName(offers, allowMissingColumns=True)
+        .withColumn("asks", F.col("offer").isNull())
+        .withColumn("offer", F.last("offer", ignorenulls=True).over(up_to_row))
+        .where("asks")
     )
 
 
-def _steps() -> Column:
-    """An array to loop over, with one element for each tap that the block could accept."""
-    return F.array_repeat(F.lit(0), F.least("own", F.lit(_WAITS_PER_BLOCK)))
-
-
-def _time_at(position: Column) -> Column:
-    return F.get("taps", position)["at"]
-
-
-def _taps_before(limit: Column) -> Column:
-    """How many of the block's taps are earlier than `limit`, by binary search."""
-
-    def advance(count: Column, power: Column) -> Column:
-        further = count + F.call_function("shiftleft", F.lit(1), power)
-        return F.when(_time_at(further - 1) < limit, further).otherwise(count)
-
-    return F.aggregate(F.sequence(F.ceil(F.log2(F.size("taps"))).cast("int"), F.lit(0)), F.lit(0), advance)
-
-
-def _successor(position: Column, wait: timedelta) -> Column:
-    """The position of the tap that is accepted after the one at `position`, or the number of taps."""
-    ready = _time_at(position) + wait
-    return F.when(_time_at(position + 1) < ready, _taps_before(ready)).otherwise(position + 1)
-
-
-def _outcomes(wait: timedelta) -> Column:
-    """When a block leaves its reader `ready` again, for each tap up to `entry` at which it can be entered.
-
-    All entries are followed side by side. Walks that meet continue as one, so few of them are left.
-    """
-    own = F.col("own")
-
-    def hop(walk: Column) -> Column:
-        can_go_on = _time_at(own - 1) >= _time_at(walk["last"]) + wait
-        return F.when(can_go_on, walk.withField("last", _successor(walk["last"], wait))).otherwise(walk)
-
-    def step(walks: Column, _: Column) -> Column:
-        apart = F.filter(walks, lambda walk, index: ~walk["last"].eqNullSafe(F.get(walks, index + 1)["last"]))
-        return F.transform(apart, hop)
-
-    def outcome(walk: Column) -> Column:
-        return F.struct(_time_at(walk["first"]).alias("entry"), (_time_at(walk["last"]) + wait).alias("ready"))
-
-    entries = F.sequence(F.lit(0), F.least(_successor(F.lit(0), wait), own - 1))
-    starts = F.transform(entries, lambda entry: F.struct(entry.alias("first"), entry.alias("last")))
-    return F.transform(F.aggregate(_steps(), starts, step), outcome)
+def _hops(bursts: DataFrame, wait: timedelta) -> DataFrame:
+    """Each tap with the time `reached` by the first tap of its burst that comes a whole wait later."""
+    time = F.col("log_date")
+    asking = bursts.select(*_READER, time, "opens_burst", (time + wait).alias("at"))
+    offer = F.struct(time, "opens_burst").alias("offer")
+    offers = bursts.select(*_READER, time.alias("at"), offer, _blocks(time - wait, time))
+    return (
+        _with_last_offer(asking, offers, F.desc("at"))
+        .where("NOT offer.opens_burst")
+        .selectExpr(*_READER, "log_date", "offer.log_date AS reached", "opens_burst AS is_accepted")
+    )
 
 
-def _ready_times(blocks: DataFrame, wait: timedelta) -> DataFrame:
-    """When the reader is `ready` again in each block into which a wait may reach."""
+def _accepted_times(bursts: DataFrame, wait: timedelta) -> DataFrame:
+    accepted = bursts.where("opens_burst").select(*_READER, "log_date")
+    hops = _hops(bursts, wait)
+    while (staged := stage(hops, from_accepted=F.count_if("is_accepted"))).measures["from_accepted"]:
+        arrived = staged.rows.where("is_accepted").selectExpr(*_READER, "reached AS log_date")
+        accepted = accepted.unionByName(arrived)
+        ahead = staged.rows.selectExpr(*_READER, "log_date AS reached", "reached AS further")
+        hops = (
+            staged.rows.join(ahead, [*_READER, "reached"])
+            .join(arrived.withColumn("arrived", F.lit(True)), [*_READER, "log_date"], "left")
+            .selectExpr(*_READER, "log_date", "further AS reached", "coalesce(arrived, is_accepted) AS is_accepted")
+        )
+    return accepted
 
-    def chain(done: Column, note: Column) -> Column:
-        ready = F.element_at(done, -1)["ready"]
-        taken = F.filter(note["outcomes"], lambda option: option["entry"] >= ready)[0]
-        return F.array_append(done, F.struct((note["block"] + 1).alias("block"), taken["ready"].alias("ready")))
 
-    notes = (
-        blocks.where("spills")
-        .withColumn("outcomes", _outcomes(wait))
-        .groupBy(*_READER)
-        .agg(F.sort_array(F.collect_list(F.struct("block", "outcomes"))).alias("notes"))
+def _count_for_accepted(bursts: DataFrame, accepted: DataFrame, wait: timedelta) -> DataFrame:
+    time = F.col("log_date")
+    asking = bursts.select(*_READER, time.alias("at"), "source", "copies")
+    offers = accepted.select(*_READER, time.alias("at"), time.alias("offer"), _blocks(time, time + wait))
+    return (
+        _with_last_offer(asking, offers, F.asc("at"))
+        .groupBy(*_READER, F.col("offer").alias("log_date"))
+        .agg(F.min_by("source", "at").alias("source"), F.sum("copies").alias("copies"))
     )
-    idle = F.struct(F.lit(None).cast("long").alias("block"), F.lit(timedelta(0)).alias("ready"))
-    return notes.select(*_READER, F.inline(F.aggregate("notes", F.array(idle), chain)))

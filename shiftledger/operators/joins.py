@@ -1,5 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,29 +17,32 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "i
     """An inner, left, semi or anti join of skewed `rows` with a lookup table of any size.
 
     A small lookup is broadcast. Otherwise one pass over the key finds the keys that would overfill a
-    shuffle partition. Their rows are dealt out over all partitions, and only their lookup rows are copied.
+    shuffle partition. Each is dealt out over its share of the partitions, and only its lookup rows are copied.
     The planner takes an aggregate to be as large as its input, so stage a lookup that is likely much smaller.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
 
     key, partitions = F.xxhash64(*on), shuffle_partitions(rows)
-    hot_keys = _frequent_values(rows, key, one_in=min(2 * partitions, _MOST_HOT_KEYS))
-    if not hot_keys:
+    # Rounding to powers of two leaves a handful of key sets for each row to be looked up in.
+    keys_by_salts = defaultdict(list)
+    for hot_key, share in _frequent_values(rows, key, one_in=min(2 * partitions, _MOST_HOT_KEYS)).items():
+        keys_by_salts[2 ** math.ceil(math.log2(share * partitions * _SALTS_PER_PARTITION))].append(hot_key)
+    if not keys_by_salts:
         return rows.join(lookup, on, how)
 
-    salts = F.when(key.isin(hot_keys), _SALTS_PER_PARTITION * partitions).otherwise(1)
+    salts = F.coalesce(*(F.when(key.isin(keys), count) for count, keys in keys_by_salts.items()), F.lit(1))
     # The input partition separates exact copies. Unlike a random number, it is the same when a task reruns.
     salt = F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _frequent_values(rows: DataFrame, value: Column, one_in: int) -> list[int]:
-    """The values that about one row in `one_in` or more have, from a sketch of fixed size."""
+def _frequent_values(rows: DataFrame, value: Column, one_in: int) -> dict[int, float]:
+    """The shares of the values that about one row in `one_in` or more have, from a sketch of fixed size."""
     top = F.expr(f"approx_top_k(value, {one_in}, {16 * one_in})")
     total, counted = rows.select(value.alias("value")).agg(F.count("*"), top).first()
-    return [item for item, count in counted if count * one_in >= total]
+    return {item: count / total for item, count in counted if count * one_in >= total}
 
 
 def narrowed(held: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:

@@ -3,7 +3,8 @@
 Time on each terminal is cut into short cells, so a badge is compared only with those in its own and an adjacent
 cell. A cell can still hold a crowd, for instance behind a stuck clock. But a pair has to meet on many days, so the
 search lets each badge skip its most crowded days: every true pair still shows up on the remaining ones. Only the
-few pairs that it finds are then counted exactly, over all of their days.
+few pairs that it finds are then counted exactly, over all of their days. A crowd that cannot be skipped is cut into
+groups, and each pair of groups is compared by a task of its own.
 """
 
 from datetime import timedelta
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from shiftledger.functions.clock import DAY, since_origin, slot_of
 from shiftledger.operators.joins import lookup_join
 from shiftledger.operators.punches import terminal_punches
+from shiftledger.operators.sizing import shuffle_partitions
 from shiftledger.rules import DEFAULT_RULES, Rules
 from shiftledger.sources.staging import stage
 
@@ -21,6 +23,7 @@ _CELL = ["device_id", "cell"]
 _PAIR = ["empid", "days", "partner", "partner_days"]
 # A true pair still meets on this many of the days that are not skipped, which chance meetings rarely do.
 _PROVEN_DAYS = 3
+_BADGES_PER_GROUP = 256
 
 
 def buddy_pairs(
@@ -42,15 +45,23 @@ def buddy_pairs(
         return F.greatest(F.lit(min_days), F.ceil(days / 2))
 
     visits = stage(_visits(terminal_punches(device_logs, rules), within)).rows
-    employees = _employees(visits, crowd, spare=days_needed(F.col("days")) - min(_PROVEN_DAYS, min_days))
+    cells = visits.groupBy(*_CELL).agg(F.count("*").alias("crowd"))
+    crowds = stage(cells.where(F.col("crowd") > min(crowd, _BADGES_PER_GROUP)), largest=F.max("crowd"))
+    employees = _employees(visits, crowds.rows, spare=days_needed(F.col("days")) - min(_PROVEN_DAYS, min_days))
     # A punch just after midnight can meet on the day before, so a day of punches gives two at most.
     visits = lookup_join(visits, stage(employees.where(2 * F.col("days") >= min_days)).rows, ["empid"])
     probes, partners = _probes(visits, within), _as_partners(visits)
     needed = days_needed(F.greatest("days", "partner_days"))
 
     quiet = probes.where(~F.array_contains("skipped", F.col("day"))).withColumn("unseen", F.size("skipped"))
+    others, on = partners, _CELL
+    if (crowds.measures["largest"] or 0) > _BADGES_PER_GROUP:
+        quiet = _in_groups(quiet, crowds.rows, own="empid", other="partner")
+        others = _in_groups(partners, crowds.rows, own="partner", other="empid")
+        on = [*_CELL, "empid_group", "partner_group"]
     likely = stage(
-        _meetings(quiet, partners, within, _CELL)
+        _meetings(quiet, others, within, on)
+        .where(2 * F.least("days", "partner_days") >= needed)
         .groupBy("empid", "partner", (needed - F.col("unseen")).alias("least"))
         .count()
         .where("count >= least")
@@ -89,9 +100,8 @@ def _visits(punches: DataFrame, within: timedelta) -> DataFrame:
     )
 
 
-def _employees(visits: DataFrame, crowd: int, spare: Column) -> DataFrame:
+def _employees(visits: DataFrame, crowds: DataFrame, spare: Column) -> DataFrame:
     """Each employee's number of `days` and `cells`, and as `skipped` the most crowded days that they can `spare`."""
-    crowds = stage(visits.groupBy(*_CELL).agg(F.count("*").alias("crowd")).where(F.col("crowd") > crowd)).rows
     crowded_day = F.when(F.col("crowd").isNotNull(), F.struct("crowd", "day"))
     return (
         lookup_join(visits.select(*_CELL, "empid", "day"), crowds, _CELL, "left")
@@ -121,6 +131,19 @@ def _as_partners(visits: DataFrame) -> DataFrame:
     return visits.select(*_CELL, F.col("empid").alias("partner"), *renamed)
 
 
+def _in_groups(visits: DataFrame, crowds: DataFrame, own: str, other: str) -> DataFrame:
+    """Put each visit into one of its cell's groups, once for every group of the other side."""
+    groups = F.ceil(F.coalesce("crowd", F.lit(1)) / _BADGES_PER_GROUP)
+    grouped = (
+        lookup_join(visits, crowds, _CELL, "left")
+        .withColumn(f"{own}_group", F.pmod(F.xxhash64(own), groups))
+        .withColumn(f"{other}_group", F.explode(F.sequence(F.lit(0), groups - 1)))
+    )
+    # Few rows make much work here, so adaptive execution must neither merge the partitions nor broadcast a side.
+    key = [*_CELL, "empid_group", "partner_group"]
+    return grouped.drop("crowd").repartition(shuffle_partitions(visits), *key).hint("merge")
+
+
 def _meetings(probes: DataFrame, partners: DataFrame, within: timedelta, on: list[str]) -> DataFrame:
     """The probes that come near a partner. A pair is seen from its less busy badge only."""
     is_busier = F.expr("cells < partner_cells OR (cells = partner_cells AND empid < partner)")

@@ -2,9 +2,11 @@
 
 import io
 import itertools
+import json
 import math
+import tempfile
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
@@ -14,7 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from shiftledger import Warehouse, schemas
 from shiftledger.schemas import TableSpec
@@ -98,6 +100,47 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def plans_that_write() -> Iterator[list[str]]:
+    """The physical plan of everything that the block stages or stores."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", noting):
+        yield plans
+
+
+def finished_tasks(spark: SparkSession, work: Callable[[], object]) -> list[dict]:
+    """The event log's entries for the tasks that `work` runs."""
+    jvm, context = spark._jvm, spark._jsc.sc()
+    with tempfile.TemporaryDirectory() as folder:
+        settings = context.getConf().set("spark.eventLog.compress", "false")
+        settings.set("spark.eventLog.rolling.enabled", "false")
+        event_log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+        )
+        event_log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(event_log)
+        try:
+            work()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(event_log)
+            event_log.stop()
+        events = map(json.loads, Path(folder, "events").read_text().splitlines())
+        return [event for event in events if event["Event"] == "SparkListenerTaskEnd"]
+
+
+def rows_moved(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows `work` reads from files and writes to them."""
+    metrics = [task["Task Metrics"] for task in finished_tasks(spark, work) if "Task Metrics" in task]
+    return sum(each["Input Metrics"]["Records Read"] + each["Output Metrics"]["Records Written"] for each in metrics)
+
+
 def rows_scanned(rows: DataFrame) -> int:
     """How many rows a plain filtered scan has to decode, after it has skipped what it can."""
     rows.collect()

@@ -21,7 +21,7 @@ from shiftledger.operators.ranges import count_inside, flagged_runs, merge_spans
 from shiftledger.operators.replication import first_page, new_or_changed
 from shiftledger.reports.buddies import buddy_pairs
 from shiftledger.schemas import DEVICE_LOGS, PUNCH_LOG
-from tests.support import at, bag, frame
+from tests.support import at, bag, finished_tasks, frame
 
 START = at("2024-03-09 23:00")
 few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
@@ -48,6 +48,13 @@ def test_a_salted_join_spreads_a_hot_key(spark, without_broadcast, without_coale
     assert max(bag(joined.select(F.spark_partition_id())).values()) < 30_000 / 4
 
 
+def test_lookup_rows_are_copied_by_the_share_of_their_key(spark, without_broadcast):
+    rows, lookup = spark.range(1000).selectExpr("id % 10 AS key"), spark.range(10).selectExpr("id AS key")
+    tasks = finished_tasks(spark, lookup_join(rows, lookup, ["key"]).collect)
+    shuffled = sum(task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert shuffled == 1000 + 10 * 4
+
+
 @few_examples
 @given(st.sets(st.tuples(keys, times)), st.lists(st.tuples(st.none() | keys, st.none() | times)))
 def test_absent_rows_are_the_set_difference(spark, offered, held):
@@ -211,8 +218,39 @@ def test_badges_that_never_rest_are_debounced_across_blocks(spark):
     assert bag(debounce(frame(spark, DEVICE_LOGS, rows)), "device_log_id", "dropped_taps") == Counter(dropped.items())
 
 
-@pytest.mark.parametrize("crowd", [1, 3, 1000])
-def test_buddies_are_the_same_whichever_days_are_skipped(spark, crowd):
+def largest_share_of_a_task(tasks: list[dict], rows_of_task, at_least: int) -> float:
+    """Among the stages that handle `at_least` so many rows, the largest share that one task has of them."""
+    stages = defaultdict(list)
+    for task in tasks:
+        stages[task["Stage ID"]].append(rows_of_task(task))
+    return max(max(rows) / sum(rows) for rows in stages.values() if sum(rows) >= at_least)
+
+
+def test_one_hot_reader_is_debounced_by_many_tasks(spark, without_coalescing):
+    def rows_received(task):
+        return task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
+
+    time = "TIMESTAMP_NTZ '2024-03-04' + INTERVAL '0.100001' SECOND * id AS log_date"
+    rows = spark.range(72_000).selectExpr("'m' AS shard_month", "id AS device_log_id", "1 AS device_id", time)
+    tasks = finished_tasks(spark, lambda: debounce(rows.withColumn("user_id", F.lit("70000"))).collect())
+    assert largest_share_of_a_task(tasks, rows_received, at_least=30_000) <= 0.5
+
+
+def test_one_crowded_cell_is_paired_by_many_tasks(spark):
+    def rows_made(task):
+        counters = (each for each in task["Task Info"]["Accumulables"] if each["Name"] == "number of output rows")
+        return max((int(each["Update"]) for each in counters), default=0)
+
+    crowd = frame(spark, DEVICE_LOGS, taps({f"5{badge:04d}": [0] for badge in range(2000)}))
+    pairs = []
+    tasks = finished_tasks(spark, lambda: pairs.append(buddy_pairs(crowd, min_days=1)))
+    assert largest_share_of_a_task(tasks, rows_made, at_least=1_000_000) < 0.3
+    assert pairs[0].count() == 2000 * 1999 // 2
+
+
+@pytest.mark.parametrize("crowd, badges_per_group", [(1, 256), (3, 2), (1000, 256)])
+def test_buddies_are_the_same_whichever_days_are_skipped(spark, monkeypatch, crowd, badges_per_group):
+    monkeypatch.setattr("shiftledger.reports.buddies._BADGES_PER_GROUP", badges_per_group)
     chance = random.Random(0)
     # Everyone punches around midnight, so meetings straddle both cells and dates.
     days = {f"5{badge:04d}": chance.sample(range(14), chance.randint(2, 14)) for badge in range(25)}

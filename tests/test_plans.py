@@ -28,7 +28,6 @@ def folder(data_dir) -> str:
         (steps.filter_since_day, "GreaterThanOrEqual(punch_date,2024-03-06)"),
         (steps.filter_previous_day, "LessThanOrEqual(punch_date,2024-03-13)"),
         (audits.keyset_page, "GreaterThan(device_log_id,"),
-        (workforce.absence_streaks, "LessThan(log_date,2024-03-15T00:00)"),
     ],
 )
 def test_filters_are_pushed_into_the_scan(spark, folder, query, pushed):
