@@ -52,6 +52,7 @@ JOBS = (
     replicate.publish_utc_log,
     export.export_to_hr,
     export.export_missing,
+    export.issue_corrections,
     sales.refresh_roster,
     sales.ingest_timelines,
     sales.publish_sales_days,
@@ -69,6 +70,7 @@ JOBS = (
     transfer.load_month_shards,
     transfer.import_table,
     transfer.deliver_table,
+    transfer.deliver_copy,
 )
 STREAMS = (
     export_streams.relay_terminals_to_hr,
@@ -91,6 +93,7 @@ REPORTS = (
     timesheets.late_arrivals,
     timesheets.hourly_occupancy,
     timesheets.headcount,
+    boards.presence_board,
     payroll.monthly_hours,
     payroll.implausible_days,
     debounce,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.badges import hr_id, reaches_hr
 from shiftledger.functions.clock import wall_clock
+from shiftledger.operators.replication import LOG_KEY, as_log_rows
 from shiftledger.rules import DEFAULT_RULES, Rules
 
 UNREAD, READ = "0", "1"
@@ -50,3 +51,26 @@ def as_outbox_rows(punches: DataFrame, as_of: datetime, rules: Rules = DEFAULT_R
     """Logged punches as unread outbox rows, exported at `as_of`."""
     stamps = dict.fromkeys(("rp_created_date", "record_last_updated"), wall_clock(as_of))
     return as_seen_by_hr(punches, rules).withColumns({**stamps, "is_read": F.lit(UNREAD)})
+
+
+def due_corrections(
+    hr_outbox: DataFrame, punch_log: DataFrame, device_logs: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The distinct exports that no longer agree with their source row, each with the `action` that HR should take.
+
+    It is `review` if the log has lost the punch, `cancel` if the source has lost it or now shows a badge that HR does
+    not take, and `correct`, with the new values, if the source shows another employee or time.
+    """
+    exported = F.struct("empid", "punch_date_time")
+    current = F.struct(hr_id(F.col("user_id"), rules).alias("empid"), F.col("log_date").alias("punch_date_time"))
+    sources = eligible_punches(as_log_rows(device_logs), rules).select(*LOG_KEY, current.alias("source"))
+    logged = punch_log.selectExpr("log_id AS id", *LOG_KEY).join(sources, LOG_KEY, "left")
+    action = (
+        F.when(F.col("frt_log_id").isNull(), "review")
+        .when(F.col("source").isNull(), "cancel")
+        .when(~F.col("source").eqNullSafe(exported), "correct")
+    )
+    exports = hr_outbox.select("id", "empid", "punch_date_time").distinct()
+    new_values = (F.col("source")[name].alias(f"new_{name}") for name in ("empid", "punch_date_time"))
+    judged = exports.join(logged, "id", "left").select(*exports.columns, action.alias("action"), *new_values)
+    return judged.where("action IS NOT NULL")

@@ -2,8 +2,9 @@
 
 from datetime import datetime
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.badges import badge_owner, direction
@@ -16,6 +17,22 @@ from shiftledger.sources.staging import stage
 
 PUNCH_KEY = ["user_id", "log_date"]
 SHARD_KEY = ["shard_month", "device_log_id"]
+# Terminals go on numbering their rows without knowing of app punches, so those get the ids beyond this one.
+LAST_TERMINAL_ID = 2**52
+
+
+def refuse_app_ids(terminal_rows: DataFrame) -> DataFrame:
+    """The same rows, which fail to be read if one of them could displace an app punch."""
+    source_id = F.col("device_log_id")
+    refusal = F.raise_error(F.format_string("terminal id %d lies in the range of app punches", source_id))
+    return terminal_rows.withColumn("device_log_id", F.when(source_id > LAST_TERMINAL_ID, refusal).otherwise(source_id))
+
+
+def shard_ranges(rows: DataFrame, key: list[str]) -> Column:
+    """A filter for the ids that the rows span in each shard, among terminal and app punches separately."""
+    month, source_id = map(F.col, key)
+    spans = rows.groupBy(month, source_id > LAST_TERMINAL_ID).agg(F.min(source_id), F.max(source_id)).collect()
+    return reduce(or_, ((month == name) & source_id.between(low, high) for name, _, low, high in spans), F.lit(False))
 
 
 def month_shard(rows: DataFrame, as_of: datetime) -> DataFrame:

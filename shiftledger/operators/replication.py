@@ -1,14 +1,15 @@
 """Working out which terminal rows the central punch log still needs."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import month_of, wall_clock
 from shiftledger.operators.joins import narrowed
+from shiftledger.operators.punches import LAST_TERMINAL_ID
 from shiftledger.rules import DEFAULT_RULES, Rules
 
 LOG_KEY = ["shard_month", "frt_log_id"]
@@ -25,7 +26,7 @@ def as_log_rows(device_logs: DataFrame) -> DataFrame:
 
 
 def month_mark(punch_log: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES, earlier: int | None = None) -> int:
-    """The greatest source id among logged punches dated after the start of `as_of`'s month, or 0.
+    """The greatest terminal id among logged punches dated after the start of `as_of`'s month, or 0.
 
     Ids compare as numbers even where a log keeps them as text. Given an `earlier` mark, lower ids are only read if
     the mark has fallen since.
@@ -37,7 +38,7 @@ def month_mark(punch_log: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RUL
         this_month = punch_log.where(F.col("log_date") > wall_clock(datetime(as_of.year, as_of.month, 1)))
 
     def greatest(rows: DataFrame) -> int:
-        return rows.agg(F.max(source_id)).first()[0] or 0
+        return rows.where(source_id <= LAST_TERMINAL_ID).agg(F.max(source_id)).first()[0] or 0
 
     risen = greatest(this_month.where(source_id >= earlier)) if earlier else 0
     return risen or greatest(this_month)
@@ -63,22 +64,29 @@ def first_page(rows: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
 
 
 def shard_marks(punch_log: DataFrame) -> DataFrame:
-    """The greatest source id that the log holds of each shard, as `shard_mark`. One row per month."""
-    return punch_log.groupBy("shard_month").agg(F.max("frt_log_id").alias("shard_mark"))
+    """The greatest terminal id (`shard_mark`) and app id (`app_mark`) that the log holds. One row per month."""
+    source_id = F.col("frt_log_id")
+    return punch_log.groupBy("shard_month").agg(
+        F.max(F.when(source_id <= LAST_TERMINAL_ID, source_id)).alias("shard_mark"),
+        F.max(F.when(source_id > LAST_TERMINAL_ID, source_id)).alias("app_mark"),
+    )
+
 
+def beyond_marks(month: str, mark: int, app_mark: int) -> Column:
+    """Whether a log row is one of a month's terminal punches beyond `mark`, or of its app punches beyond `app_mark`."""
+    source_id = F.col("frt_log_id")
+    is_new = source_id.between(mark + 1, LAST_TERMINAL_ID) | (source_id > max(app_mark, LAST_TERMINAL_ID))
+    return (F.col("shard_month") == month) & is_new
 
-def shard_tails(device_logs: DataFrame, punch_log: DataFrame) -> DataFrame:
-    """The rows of every shard beyond its own mark, as log rows.
 
-    The marks, one per month, become a literal filter, so that finished shards are not scanned again.
+def shard_tails(device_logs: DataFrame, marks: Mapping[str, int], app_marks: Mapping[str, int]) -> DataFrame:
+    """The rows of every shard beyond its own marks, as log rows.
+
+    Each month gets a scan with its own literal filter, so that only the footers of finished shards are read.
     """
-    ends = device_logs.groupBy("shard_month").agg(F.max("device_log_id").alias("last_id"))
-    marks = ends.join(shard_marks(punch_log), "shard_month", "left").fillna({"shard_mark": 0})
-    tails = (
-        (F.col("shard_month") == shard.shard_month) & (F.col("frt_log_id") > shard.shard_mark)
-        for shard in marks.where("last_id > shard_mark").collect()
-    )
-    return as_log_rows(device_logs).where(reduce(or_, tails, F.lit(False)))
+    rows, months = as_log_rows(device_logs), sorted({*marks, *app_marks})
+    tails = (rows.where(beyond_marks(month, marks.get(month, 0), app_marks.get(month, 0))) for month in months)
+    return reduce(DataFrame.union, tails, rows.where(~F.col("shard_month").isin(months) & (F.col("frt_log_id") > 0)))
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:

@@ -6,12 +6,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftledger.functions.clock import wall_clock
 from shiftledger.operators.joins import absent_from
-from shiftledger.operators.outbox import as_outbox_rows, export_delta, read_cursor, with_cursor
+from shiftledger.operators.outbox import as_outbox_rows, due_corrections, export_delta, read_cursor, with_cursor
+from shiftledger.plans.landing import take_up_landed_rows
 from shiftledger.plans.report import JobReport
-from shiftledger.schemas import CURSORS, HR_OUTBOX, PUNCH_LOG
+from shiftledger.schemas import CURSORS, DEVICE_LOGS, HR_CORRECTIONS, HR_OUTBOX, PUNCH_LOG
 from shiftledger.sources.files import empty_table
-from shiftledger.sources.staging import Written
+from shiftledger.sources.staging import Written, stage
 from shiftledger.sources.warehouse import Warehouse
 
 
@@ -25,6 +27,19 @@ def export_missing(warehouse: Warehouse, as_of: datetime) -> JobReport:
     return replace(export_punches(warehouse, warehouse.read(PUNCH_LOG), as_of, above=0), job="export_missing")
 
 
+def issue_corrections(warehouse: Warehouse, as_of: datetime) -> JobReport:
+    """Append to `hr_corrections` the exported punches that the source has since deleted or changed.
+
+    The outbox itself is left alone, and a correction that was issued before is not issued again.
+    """
+    take_up_landed_rows(warehouse)
+    issued = warehouse.table(HR_CORRECTIONS)
+    due = stage(due_corrections(*map(warehouse.read, (HR_OUTBOX, PUNCH_LOG, DEVICE_LOGS)), warehouse.rules))
+    new = due.rows.subtract(issued.read().select(*due.rows.columns))
+    added = issued.append(new.withColumn("issued_at", wall_clock(as_of)))
+    return JobReport("issue_corrections", due.count, {HR_CORRECTIONS.name: added}, skipped=due.count - added.count)
+
+
 def export_punches(
     warehouse: Warehouse,
     punches: DataFrame,

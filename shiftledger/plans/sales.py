@@ -14,7 +14,6 @@ from shiftledger.plans.publish import first_published_day, publish_punches, publ
 from shiftledger.plans.report import JobReport
 from shiftledger.reports.fetches import roster_history, with_refetch_flag
 from shiftledger.schemas import (
-    COMPACTED_TASKS,
     DEVICE_LOGS,
     FIELD_DAYS,
     ROSTER,
@@ -22,6 +21,7 @@ from shiftledger.schemas import (
     ROSTER_PAYLOADS,
     SALES_DAYS,
     SALES_MAPPING,
+    STORED_TASKS,
     TASKS,
     TIMELINE_AUDIT,
     TIMELINE_LOADS,
@@ -62,11 +62,19 @@ def ingest_timelines(
     unseen = _not_loaded(landed, loads.read().where(in_range)) if loads.exists else landed
     decoded = loads.append(timelines.decode_timelines(unseen).withColumn("load_no", F.lit(loads.version + 1)))
     rejected = _catch_up(warehouse.table(TIMELINE_QUARANTINE), loads, timelines.rejected_timelines)
-    activities = _catch_up(warehouse.table(TASKS), loads, timelines.flatten_timelines)
+    activities = _catch_up(warehouse.table(STORED_TASKS), loads, _as_stored_tasks)
     written = {TASKS.name: activities, TIMELINE_QUARANTINE.name: rejected}
     return JobReport("ingest_timelines", decoded.count, written, skipped=rejected.count)
 
 
+def _as_stored_tasks(decoded: DataFrame) -> DataFrame:
+    return _with_load_day(timelines.flatten_timelines(decoded)).withColumn("copies", F.lit(None))
+
+
+def _with_load_day(tasks: DataFrame) -> DataFrame:
+    return tasks.withColumn("load_day", F.col("created_at").cast("date"))
+
+
 def _not_loaded(landed: DataFrame, loaded: DataFrame) -> DataFrame:
     """Ids are compared on their own first, so that the bodies of earlier runs are neither read nor shuffled."""
     ids = landed.select("payload_id").join(loaded, "payload_id", "left_anti")
@@ -107,19 +115,25 @@ def merge_field_days(
 ) -> JobReport:
     """Merge the activities loaded in a period into `field_days`, which has one current row per field day.
 
-    Earliest and latest times absorb repeats, so periods may overlap or be merged again.
+    Earliest and latest times absorb repeats, so periods may overlap or be merged again. Of the files that loading or
+    compaction wrote, only those of the period's days are read.
     """
-    tasks = warehouse.read(TASKS).where(between_times(F.col("created_at"), loaded_from, loaded_before))
-    candidates = sales.punch_candidates(tasks, warehouse.rules)
-    merged = warehouse.table(FIELD_DAYS).fold(candidates, sales.DAY_KEY, sales.widest_pairs)
-    return JobReport("merge_field_days", tasks.count(), {FIELD_DAYS.name: merged})
+    load_day = F.col("load_day")
+    on_period_days = between_days(load_day, loaded_from and loaded_from.date(), loaded_before and loaded_before.date())
+    in_period = between_times(F.col("created_at"), loaded_from, loaded_before)
+    tasks = warehouse.read(STORED_TASKS).where((load_day.isNull() | on_period_days) & in_period)
+    by_day = sales.punch_candidates(tasks, warehouse.rules).groupBy(*sales.DAY_KEY)
+    days = by_day.agg(F.min("in_time").alias("in_time"), F.max("out_time").alias("out_time"), F.count("*").alias("n"))
+    staged = stage(days, tasks=F.zeroifnull(F.sum("n")))
+    merged = warehouse.table(FIELD_DAYS).fold(staged.rows, sales.DAY_KEY, sales.widest_pairs)
+    return JobReport("merge_field_days", staged.measures["tasks"], {FIELD_DAYS.name: merged})
 
 
 def compact_tasks(warehouse: Warehouse) -> JobReport:
     """Shrink the tasks to one row per activity version. No day's first-in or last-out changes."""
-    tasks = warehouse.table(COMPACTED_TASKS)
+    tasks = warehouse.table(STORED_TASKS)
     before = tasks.read()
-    stored = tasks.overwrite(sales.compact_activities(before))
+    stored = tasks.overwrite(_with_load_day(sales.compact_activities(before)))
     return JobReport("compact_tasks", before.count(), {TASKS.name: stored})
 
 

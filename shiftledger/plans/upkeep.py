@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from shiftledger.functions.clock import between_days, on_days
 from shiftledger.plans.report import JobReport
 from shiftledger.reports.timesheets import daily_sketches
-from shiftledger.schemas import COMPACTED_TASKS, DEVICE_LOGS, HEADCOUNT_SKETCHES, TASKS, TableSpec
+from shiftledger.schemas import DEVICE_LOGS, HEADCOUNT_SKETCHES, STORED_TASKS, TASKS, TableSpec
 from shiftledger.sources.warehouse import Warehouse
 
 
@@ -22,6 +22,6 @@ def summarize_headcount(warehouse: Warehouse, first_day: date | None = None, las
 
 def compact_files(warehouse: Warehouse, spec: TableSpec, small_file_mb: int = 16) -> JobReport:
     """Gather the small files that frequent appends leave in a table. Its rows do not change."""
-    table = warehouse.table(COMPACTED_TASKS if spec is TASKS else spec)
+    table = warehouse.table(STORED_TASKS if spec is TASKS else spec)
     rewritten = table.gather_files(smaller_than=small_file_mb * 2**20)
     return JobReport("compact_files", rewritten.count, {spec.name: rewritten})

@@ -1,6 +1,6 @@
 """The batch jobs, each run once on a scratch copy of the input tables."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,13 @@ from shiftledger import schemas
 from shiftledger.operators.outbox import read_cursor
 from shiftledger.operators.replication import LOG_KEY, as_log_rows
 from shiftledger.operators.sales import DAY_KEY
-from shiftledger.plans import crm, cycles, export, publish, replicate, sales
+from shiftledger.plans import crm, cycles, export, publish, replicate, sales, transfer
 from shiftledger.plans.report import JobReport, log_run
 from shiftledger.queries import sample
 from shiftledger.sources.warehouse import Warehouse
 
+_UTC = timedelta(0)
+
 
 def _added_punches(report: JobReport) -> DataFrame:
     return report.rows(schemas.DEVICE_LOGS).drop("device_id", "c1")
@@ -63,6 +65,25 @@ def terminal_to_hr(spark: SparkSession, folder: str, as_of: datetime = sample.AS
     return rows.drop("record_last_updated")
 
 
+def retract_hr_punches(spark: SparkSession, folder: str, as_of: datetime = sample.AS_OF) -> DataFrame:
+    """The cancellations and corrections issued for punches that HR has received."""
+    return export.issue_corrections(Warehouse.scratch_copy(spark, folder), as_of).rows(schemas.HR_CORRECTIONS)
+
+
+def deliver_punch_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The punch log as it is stored in a six-column table that keeps UTC times and takes no null but a time."""
+    warehouse, feed = Warehouse.scratch_copy(spark, folder), schemas.PUNCH_FEED
+    transfer.deliver_copy(warehouse, schemas.PUNCH_LOG, feed, list(feed.columns), _UTC, blank_nulls=True)
+    return warehouse.read(feed)
+
+
+def deliver_activities_utc(spark: SparkSession, folder: str) -> DataFrame:
+    """The field activities as they are stored in a table that keeps UTC times."""
+    warehouse = Warehouse.scratch_copy(spark, folder)
+    transfer.deliver_copy(warehouse, schemas.TASKS, schemas.TASK_FEED, target_zone_offset=_UTC)
+    return warehouse.read(schemas.TASK_FEED)
+
+
 def refresh_roster(spark: SparkSession, folder: str, as_of: datetime = sample.AS_OF) -> DataFrame:
     """The roster after a refresh."""
     warehouse = Warehouse.scratch_copy(spark, folder)
@@ -72,7 +93,8 @@ def refresh_roster(spark: SparkSession, folder: str, as_of: datetime = sample.AS
 
 def ingest_timelines(spark: SparkSession, folder: str) -> DataFrame:
     """The activities that loading all landed timelines appends to the tasks."""
-    return sales.ingest_timelines(Warehouse.scratch_copy(spark, folder)).rows(schemas.TASKS)
+    report = sales.ingest_timelines(Warehouse.scratch_copy(spark, folder))
+    return report.rows(schemas.TASKS).select(*schemas.TASKS.columns)
 
 
 def publish_sales_today(spark: SparkSession, folder: str, as_of: datetime = sample.SALES_EVENING_RUN) -> DataFrame:
@@ -101,10 +123,9 @@ def publish_crm_previous_day(spark: SparkSession, folder: str, as_of: datetime =
     return _added_punches(crm.publish_crm_days(Warehouse.scratch_copy(spark, folder), as_of, "yesterday"))
 
 
-def run_daily_cycle(spark: SparkSession, folder: str, as_of: datetime = sample.AS_OF) -> DataFrame:
-    """The rows that a whole day's cycle appends to the outbox, with the stage that contributed each punch."""
-    warehouse = Warehouse.scratch_copy(spark, folder)
-    *earlier_stages, exported = cycles.run_daily_cycle(warehouse, as_of)
+def exports_with_origin(warehouse: Warehouse, cycle: list[JobReport]) -> DataFrame:
+    """The outbox rows that a daily cycle appended, each with its source key and the `origin` of its punch."""
+    *earlier_stages, exported = cycle
     origin_of_job = {"publish_sales_days": "sales", "publish_crm_days": "crm"}
     published = (
         as_log_rows(stage.rows(schemas.DEVICE_LOGS)).select(*LOG_KEY, F.lit(origin_of_job[stage.job]).alias("origin"))
@@ -115,10 +136,16 @@ def run_daily_cycle(spark: SparkSession, folder: str, as_of: datetime = sample.A
         with_source_keys(exported.rows(schemas.HR_OUTBOX), warehouse, exported.notes["cursor_before"])
         .join(reduce(DataFrame.unionByName, published), LOG_KEY, "left")
         .fillna({"origin": "earlier"})
-        .select("id", "empid", "punch_date_time", "origin", "rp_created_date", "is_read")
     )
 
 
+def run_daily_cycle(spark: SparkSession, folder: str, as_of: datetime = sample.AS_OF) -> DataFrame:
+    """The rows that a whole day's cycle appends to the outbox, with the stage that contributed each punch."""
+    warehouse = Warehouse.scratch_copy(spark, folder)
+    exports = exports_with_origin(warehouse, cycles.run_daily_cycle(warehouse, as_of))
+    return exports.select("id", "empid", "punch_date_time", "origin", "rp_created_date", "is_read")
+
+
 def run_counts(spark: SparkSession, folder: str, as_of: datetime = sample.AS_OF) -> DataFrame:
     """The run log of a whole day's cycle: the rows that each stage read, skipped and wrote to each table."""
     warehouse = Warehouse.scratch_copy(spark, folder)
@@ -141,7 +168,7 @@ def merge_late_sales_days(spark: SparkSession, folder: str, first_merge: datetim
 
 def compact_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """The task table after compaction."""
-    return sales.compact_tasks(Warehouse.scratch_copy(spark, folder)).rows(schemas.COMPACTED_TASKS)
+    return sales.compact_tasks(Warehouse.scratch_copy(spark, folder)).rows(schemas.TASKS).drop("load_day")
 
 
 def quarantine_timelines(spark: SparkSession, folder: str) -> DataFrame:

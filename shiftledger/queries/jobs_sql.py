@@ -52,6 +52,33 @@ SELECT log_id, user_id, log_date - INTERVAL 330 MINUTE AS log_date_utc,
 FROM punch_log
 """
 
+DELIVERED_PUNCHES = """
+SELECT coalesce(device_id, 0) AS device_id, coalesce(user_id, '') AS user_id,
+       log_date - INTERVAL 330 MINUTE AS log_date, coalesce(log_type, '') AS log_type,
+       frt_created_date - INTERVAL 330 MINUTE AS frt_created_date, frt_log_id
+FROM punch_log
+"""
+
+DELIVERED_ACTIVITIES = """
+SELECT * REPLACE (
+    in_time - INTERVAL 330 MINUTE AS in_time, out_time - INTERVAL 330 MINUTE AS out_time,
+    created_at - INTERVAL 330 MINUTE AS created_at, updated_at - INTERVAL 330 MINUTE AS updated_at
+) FROM tasks
+"""
+
+HR_CORRECTIONS = f"""
+SELECT id, empid, punch_date_time,
+       CASE WHEN log_id IS NULL THEN 'review'
+            WHEN ({IS_ELIGIBLE}) IS NOT TRUE THEN 'cancel'
+            WHEN left(user_id, 5) <> empid OR log_date IS DISTINCT FROM punch_date_time THEN 'correct' END AS action,
+       if(action = 'correct', left(user_id, 5), NULL) AS new_empid,
+       if(action = 'correct', log_date, NULL) AS new_punch_date_time, {AS_OF} AS issued_at
+FROM (SELECT DISTINCT id, empid, punch_date_time FROM hr_outbox)
+LEFT JOIN (SELECT log_id, shard_month, frt_log_id FROM punch_log) ON log_id = id
+LEFT JOIN {SOURCE_ROWS} USING (shard_month, frt_log_id)
+WHERE action IS NOT NULL
+"""
+
 UNSENT_PUNCHES = f"""(
     SELECT * FROM punch_log WHERE log_id > {CURSOR} AND {IS_ELIGIBLE} AND log_id NOT IN (SELECT id FROM hr_outbox)
 )"""

@@ -68,7 +68,7 @@ def stream_sales_days(spark: SparkSession, folder: str) -> DataFrame:
 def stream_crm_punches(spark: SparkSession, folder: str, as_of: datetime = sample.AS_OF) -> DataFrame:
     """The service punches that no shard held."""
     warehouse = _replay(spark, folder, apps.collect_crm_punches, schemas.CRM_RECORDS, clock=lambda: as_of)
-    return warehouse.read(schemas.CRM_PUNCHES)
+    return warehouse.read(schemas.CRM_PUNCHES).drop("punch_day")
 
 
 def stream_terminal_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,4 +86,5 @@ def stream_work_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_presence_state(spark: SparkSession, folder: str) -> DataFrame:
     """The final board of who is in or out."""
     warehouse = _replay(spark, folder, boards.track_presence, schemas.DEVICE_LOGS)
-    return warehouse.read(schemas.PRESENCE).select("empid", "direction", "last_punch", "device_id")
+    board = boards.presence_board(warehouse.read(schemas.PRESENCE))
+    return board.select("empid", "direction", "last_punch", "device_id")

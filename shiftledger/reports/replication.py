@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.operators.joins import lookup_join
-from shiftledger.operators.punches import PUNCH_KEY, SHARD_KEY
+from shiftledger.operators.punches import LAST_TERMINAL_ID, PUNCH_KEY, SHARD_KEY
 from shiftledger.operators.ranges import flagged_runs
 from shiftledger.operators.replication import LOG_KEY, as_log_rows, compare_with_source, shard_marks
 from shiftledger.sources.staging import stage
 
 
 def high_water_marks(device_logs: DataFrame, punch_log: DataFrame) -> DataFrame:
-    """Per shard, where a poll (`date_mark`) and a drain (`shard_mark`) would resume, and the rows beyond each."""
+    """Per shard, where a poll (`date_mark`) and a drain (`shard_mark`) would resume, and the rows beyond each.
+
+    App punches with ids of their own range are left out, since they never hold up a terminal's.
+    """
+    device_logs = device_logs.where(F.col("device_log_id") <= LAST_TERMINAL_ID)
+    punch_log = punch_log.where(F.col("frt_log_id") <= LAST_TERMINAL_ID)
     # A punch at exactly midnight on the first does not count for that month's mark.
     month = F.trunc((F.col("log_date") - timedelta(microseconds=1)).cast("date"), "month")
     dated = punch_log.where("log_date IS NOT NULL").groupBy(month.alias("month")).agg(F.max("frt_log_id").alias("id"))
@@ -36,10 +41,11 @@ def high_water_marks(device_logs: DataFrame, punch_log: DataFrame) -> DataFrame:
 
 def log_discrepancies(device_logs: DataFrame, punch_log: DataFrame) -> DataFrame:
     """Every key that replication `skipped` or has `pending`, that is an `orphan` in the log, or that `differs`."""
+    mark = F.when(F.col("frt_log_id") > LAST_TERMINAL_ID, F.col("app_mark")).otherwise(F.col("shard_mark"))
     problem = (
         F.when(~F.col("in_source"), "orphan")
         .when(F.col("in_log"), "differs")
-        .when(F.col("frt_log_id") < F.col("shard_mark"), "skipped")
+        .when(F.col("frt_log_id") < mark, "skipped")
         .otherwise("pending")
     )
     one_row_per_month = shard_marks(punch_log)

@@ -14,6 +14,8 @@ class Rules:
         hr_id_width: HR knows an employee by this many leading characters of the badge.
         mark_by_shard: Resume a poll from the open shard's own last logged row, instead of going by punch date
             over all shards. A poll then reads no earlier month, and a fast clock in one cannot make it skip rows.
+        log_by_key: When catching up, log every shard row whose key the log lacks, however low its id, instead of
+            only those beyond each shard's last logged row. For files that can land out of order.
         export_cursor: Name of the `cursors` row that records how far the HR export has come.
         active_status: The roster status of a user whose timelines are loaded.
         day_start_activity: The field activity that opens a working day.
@@ -31,6 +33,7 @@ class Rules:
     hr_prefixes: tuple[str, ...] = ("5", "6", "7")
     hr_id_width: int = 5
     mark_by_shard: bool = False
+    log_by_key: bool = False
     export_cursor: str = "FRT_TO_PS"
     active_status: str = "Active"
     day_start_activity: str = "Day Start"

@@ -58,6 +58,10 @@ PUNCH_LOG_CHANGES = TableSpec("punch_log_changes", dict(**_LOG_ROW, outcome=TEXT
 PUNCH_LOG_UTC = TableSpec(
     "punch_log_utc", dict(log_id=LONG, user_id=TEXT, log_date_utc=TIME, created_utc=TIME, utc_day=DAY)
 )
+PUNCH_FEED = TableSpec(
+    "punch_feed",
+    dict(device_id=LONG, user_id=TEXT, log_date=TIME, log_type=TEXT, frt_created_date=TIME, frt_log_id=LONG),
+)
 PUNCH_HISTORY = TableSpec(
     "punch_history", dict(user_id=TEXT, log_date=TIME, origin=TEXT, in_shard=FLAG, in_sales=FLAG, in_crm=FLAG)
 )
@@ -68,6 +72,13 @@ HR_OUTBOX = TableSpec(
         is_read=TEXT,
     ),
 )
+HR_CORRECTIONS = TableSpec(
+    "hr_corrections",
+    dict(
+        id=LONG, empid=TEXT, punch_date_time=TIME, action=TEXT, new_empid=TEXT, new_punch_date_time=TIME,
+        issued_at=TIME,
+    ),
+)
 CURSORS = TableSpec("cursors", dict(config_name=TEXT, param1_int=LONG, updated_at=TIME))
 
 # The field-sales app.
@@ -113,8 +124,10 @@ ACTIVITY_VERSIONS = TableSpec(
     "activity_versions", dict(user_erp_id=TEXT, punch_date=DAY, **_ACTIVITY), cluster_by="punch_date"
 )
 TASKS = TableSpec("tasks", dict(**ACTIVITY_VERSIONS.columns, **_STAMPS), cluster_by="punch_date")
-# The same table with the count that compaction adds; it is null on rows that were never compacted.
-COMPACTED_TASKS = replace(TASKS, columns=dict(**TASKS.columns, copies=LONG))
+# The same table with what jobs add: the count of a compacted row, and the date of `created_at`, by which scans can
+# skip files. Both are null on rows that came with the input.
+STORED_TASKS = replace(TASKS, columns=dict(**TASKS.columns, copies=LONG, load_day=DAY))
+TASK_FEED = TableSpec("task_feed", TASKS.columns)
 SALES_MAPPING = TableSpec("sales_mapping", dict(sales_id=TEXT, new_e_code=TEXT), external=True)
 SALES_DAYS = TableSpec("sales_days", dict(**_DAY_PAIR, **_STAMPS))
 FIELD_DAYS = TableSpec("field_days", dict(**_FIELD_DAY, in_time=TIME, out_time=TIME), cluster_by="punch_date")
@@ -143,7 +156,8 @@ CRM_REPAIRS = TableSpec(
 
 # Tables that streams and summaries keep current.
 
-CRM_PUNCHES = TableSpec("crm_punches", dict(user_id=TEXT, log_date=TIME))
+CRM_PUNCHES = TableSpec("crm_punches", dict(user_id=TEXT, log_date=TIME, punch_day=DAY), cluster_by="punch_day")
+HELD_PUNCHES = replace(CRM_PUNCHES, name="held_punches")
 LIVE_SALES_DAYS = TableSpec(
     "live_sales_days",
     dict(**_FIELD_DAY, **_DAY_PAIR, first_in=TIME, last_out=TIME, revision=LONG),
@@ -170,9 +184,11 @@ EXPORT_WATCH = TableSpec(
     cluster_by="shiftright(log_id, 20)",
 )
 HEADCOUNT_SKETCHES = TableSpec("headcount_sketches", dict(work_day=DAY, punches=LONG, sketch="binary"))
+SEEN_FILES = TableSpec("seen_files", dict(reader=TEXT, path=TEXT, size=LONG, modified=LONG))
 RUN_LOG = TableSpec(
     "run_log",
     dict(as_of=TIME, stage_no="int", job=TEXT, table_name=TEXT, rows_read=LONG, rows_skipped=LONG, rows_written=LONG),
 )
 
-TABLES = {spec.name: spec for spec in list(globals().values()) if isinstance(spec, TableSpec)} | {TASKS.name: TASKS}
+TABLES = {spec.name: spec for spec in list(globals().values()) if isinstance(spec, TableSpec)}
+TABLES |= {TASKS.name: TASKS, "stored_tasks": STORED_TASKS}

@@ -1,5 +1,6 @@
 """The few file operations that jobs need besides Spark's reads and writes, on any Hadoop file system."""
 
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def plain_path(uri: str) -> str:
+    """One spelling for a file that Spark reports now as `file:/a%20b`, now as `file:///a%20b`."""
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+
+
 def matching_names(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
     """The sorted names of the files and folders that match a glob pattern, or the `last` few of them."""
     system, location = _locate(spark, pattern)

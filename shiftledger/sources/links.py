@@ -1,5 +1,6 @@
 """Tables that stay in another system's database, where jobs read them and add to them directly."""
 
+from collections.abc import Container
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -20,13 +21,11 @@ class Link:
     Attributes:
         table: Its name in the database, if that differs. The terminals' monthly tables are found by theirs.
         split_by: A number or date column over whose ranges it is read in parallel.
-        first_month: The earliest monthly table to use, as `yyyy-MM`. Every job opens all tables from there on.
     """
 
     database: Database
     table: str | None = None
     split_by: str | None = None
-    first_month: str = ""
 
     def open(self, spark: SparkSession, spec: TableSpec) -> "LinkedTable":
         return (LinkedShards if spec.name == DEVICE_LOGS.name else LinkedTable)(spark, spec, self)
@@ -65,8 +64,12 @@ class LinkedShards(LinkedTable):
 
     @cached_property
     def _rows(self) -> DataFrame:
+        return self.read_months()
+
+    def read_months(self, wanted: Container[str] | None = None) -> DataFrame:
+        """The rows of the `wanted` months, by default of all."""
         months = months_among(self._database.table_names(self.spark))
-        shards = (self._read_month(month) for month in months if month >= self._link.first_month)
+        shards = (self._read_month(month) for month in months if wanted is None or month in wanted)
         return reduce(DataFrame.unionByName, shards, empty_table(self.spark, self.spec))
 
     def _read_month(self, month: str) -> DataFrame:

@@ -18,7 +18,6 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, reduce
 from pathlib import PurePosixPath
 from typing import NamedTuple
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +92,11 @@ class Table:
         """Where a writer's last stored write left off."""
         return self._listing.progress.get(writer)
 
+    def positions(self, prefix: str) -> dict[str, int]:
+        """The places of the writers whose name starts with `prefix`, by the rest of their name."""
+        places = self._listing.progress.items()
+        return {writer.removeprefix(prefix): position for writer, position in places if writer.startswith(prefix)}
+
     def last_id(self) -> int:
         """The greatest value that the id column has ever held, or 0. Only a fresh copy has to be scanned."""
         if self._listing.last_id is None:
@@ -100,9 +104,9 @@ class Table:
             self._listing = replace(self._listing, last_id=greatest or 0)
         return self._listing.last_id
 
-    def record(self, progress: Progress) -> None:
-        """Store a writer's place without changing any row."""
-        self._publish(self._listing, [], progress)
+    def record(self, *places: Progress) -> None:
+        """Store writers' places without changing any row."""
+        self._publish(replace(self._listing, progress=self._listing.progress | dict(places)), [])
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> Written:
         if self._is_done(progress):
@@ -193,7 +197,7 @@ class Table:
             return _Listing()
         is_folder = filesystem.is_folder(self.spark, self._seed)
         return _Listing(
-            seed_files=sorted(map(_decoded, self._seed_rows.inputFiles())),
+            seed_files=sorted(map(filesystem.plain_path, self._seed_rows.inputFiles())),
             seed_folder=filesystem.qualified(self.spark, self._seed) if is_folder else None,
         )
 
@@ -222,7 +226,7 @@ class Table:
 
     def _split(self, uris: list[str]) -> tuple[_Listing, _Listing]:
         """The listing with only the files at `uris`, and with everything else."""
-        chosen = {name for path in map(_decoded, uris) for name in (path, _own_name(path))}
+        chosen = {name for path in map(filesystem.plain_path, uris) for name in (path, _own_name(path))}
         above_chosen = {str(folder) for name in chosen for folder in PurePosixPath(name).parents}
 
         def opened(path: str) -> Iterator[str]:
@@ -285,11 +289,5 @@ def _files_of(located: DataFrame) -> list[str]:
     return [row[0] for row in located.select(STORED_IN).distinct().collect()]
 
 
-def _decoded(uri: str) -> str:
-    """One spelling for a file that Spark reports now as `file:/a%20b`, now as `file:///a%20b`."""
-    parts = urlsplit(uri)
-    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
-
-
 def _own_name(path: str) -> str:
     return _OWN_FILES + path.rpartition(_OWN_FILES)[2]

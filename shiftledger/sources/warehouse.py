@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.rules import DEFAULT_RULES, Rules
-from shiftledger.schemas import TableSpec
+from shiftledger.schemas import DEVICE_LOGS, TableSpec
 from shiftledger.sources.files import input_path
 from shiftledger.sources.links import Link, LinkedTable
 from shiftledger.sources.staging import scratch_folder
@@ -20,7 +20,8 @@ class Warehouse:
     Attributes:
         root: The folder that jobs write to, with one stored table per subfolder.
         inputs: A folder of `<table>.parquet` data that is only read. A table is taken from here until a job
-            first changes it, and from its stored copy under `root` after that.
+            first changes it, and from its stored copy under `root` after that. Terminal files that land later
+            are copied there by the next job that publishes or replicates punches.
         input_paths: Locations by table name, for inputs that lie elsewhere.
         links: By table name, the inputs and the HR outbox that stay in another system's database.
     """
@@ -41,8 +42,11 @@ class Warehouse:
         """Open the latest version of a stored table."""
         if spec.name in self.links:
             raise ValueError(f"table {spec.name} is linked to a database, where it can only be read and added to")
-        seed = self.input_paths.get(spec.name) or (self.inputs and input_path(self.inputs, spec))
-        return Table(self.spark, spec, f"{self.root.rstrip('/')}/{spec.name}", seed)
+        return Table(self.spark, spec, f"{self.root.rstrip('/')}/{spec.name}", self.input_of(spec))
+
+    def input_of(self, spec: TableSpec) -> str | None:
+        """Where a table's input would lie."""
+        return self.input_paths.get(spec.name) or (self.inputs and input_path(self.inputs, spec))
 
     def sink(self, spec: TableSpec) -> Table | LinkedTable:
         """Open a table, stored or linked, to read it and add to it."""
@@ -55,6 +59,13 @@ class Warehouse:
             raise FileNotFoundError(f"table {spec.name} is neither in {self.root} nor among the inputs")
         return table.read()
 
+    def read_shard(self, month: str) -> DataFrame:
+        """One month of `device_logs`. Over a link, no other month's table is opened."""
+        if DEVICE_LOGS.name in self.links:
+            return self.sink(DEVICE_LOGS).read_months({month})
+        shards = self.read(DEVICE_LOGS)
+        return shards.where(shards["shard_month"] == month)
+
     def is_unchanged_input(self, spec: TableSpec) -> bool:
         """Whether a table is exactly what the `inputs` folder holds."""
         if spec.name in self.links or spec.name in self.input_paths:

@@ -6,14 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shiftledger.operators import sales, timelines
 from shiftledger.operators.crm import crm_punches
-from shiftledger.operators.punches import PUNCH_KEY, unseen_punches
+from shiftledger.operators.joins import absent_from
+from shiftledger.operators.punches import PUNCH_KEY
 from shiftledger.plans.crm import quarantine_records
+from shiftledger.plans.landing import take_up_landed_rows
 from shiftledger.schemas import (
     ACTIVITY_VERSIONS,
     CRM_MAPPING,
     CRM_PUNCHES,
     CRM_RECORDS,
     DEVICE_LOGS,
+    HELD_PUNCHES,
     LIVE_SALES_DAYS,
     ROSTER,
     SALES_MAPPING,
@@ -21,6 +24,7 @@ from shiftledger.schemas import (
     TIMELINE_PAYLOADS,
     TIMELINE_QUARANTINE,
 )
+from shiftledger.sources.arrivals import unseen_rows
 from shiftledger.sources.extents import extents_of
 from shiftledger.sources.staging import stage
 from shiftledger.sources.tables import Progress
@@ -71,14 +75,39 @@ def track_sales_days(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 
 
 def collect_crm_punches(warehouse: Warehouse, feed: Feed, clock: Clock | None = None) -> StreamingQuery:
-    """Add the punches of arriving shifts to `crm_punches`, unless it or any shard has them already."""
+    """Add the punches of arriving shifts to `crm_punches`, unless it or any shard has held them already.
+
+    A batch reads only its own dates of both.
+    """
     clock = clock or warehouse.rules.now
 
     def store(batch: DataFrame, progress: Progress) -> None:
         quarantine_records(warehouse, batch, clock(), progress)
-        punches = crm_punches(batch, warehouse.read(CRM_MAPPING), warehouse.rules)
+        punches = _distinct_by_day(crm_punches(batch, warehouse.read(CRM_MAPPING), warehouse.rules))
+        offered = stage(punches, **extents_of(punches, "punch_day", "log_date"))
         published = warehouse.table(CRM_PUNCHES)
-        held = published.read().unionByName(warehouse.read(DEVICE_LOGS).select(*PUNCH_KEY))
-        published.append(unseen_punches(punches, held))
+        held = published.read().unionByName(_held_in_shards(warehouse))
+        published.append(absent_from(offered.rows, held.where(offered.span("punch_day", "log_date")), PUNCH_KEY))
 
     return feed.start(feed.read(warehouse.spark, CRM_RECORDS).where("punch_date IS NOT NULL"), store)
+
+
+def _distinct_by_day(punches: DataFrame) -> DataFrame:
+    return punches.select(*PUNCH_KEY, F.col("log_date").cast("date").alias("punch_day")).dropna().distinct()
+
+
+def _held_in_shards(warehouse: Warehouse) -> DataFrame:
+    """The shards' punches, in a form that can be searched by date.
+
+    Files cannot be skipped by a zone-less time, so the punches of each new one are copied once to `held_punches`,
+    which is laid out by date. A linked database is asked directly.
+    """
+    take_up_landed_rows(warehouse)
+    shards = warehouse.read(DEVICE_LOGS)
+    if DEVICE_LOGS.name in warehouse.links:
+        return _distinct_by_day(shards)
+    held = warehouse.table(HELD_PUNCHES)
+    with unseen_rows(warehouse, HELD_PUNCHES.name, warehouse.table(DEVICE_LOGS).read_located()) as unseen:
+        if unseen is not None:
+            held.append(_distinct_by_day(unseen))
+    return held.read()

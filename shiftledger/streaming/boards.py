@@ -17,6 +17,9 @@ from shiftledger.sources.tables import Progress
 from shiftledger.sources.warehouse import Warehouse
 from shiftledger.streaming.feed import Feed
 
+_LATEST_FIRST = ["last_punch", *SHARD_KEY, "direction", "device_id"]
+_ROOM = "rows until the next clear-out"
+
 
 def count_terminal_load(warehouse: Warehouse, feed: Feed, window: timedelta = timedelta(minutes=5)) -> StreamingQuery:
     """Count punches per terminal and window in `terminal_load`. Late uploads correct their own window."""
@@ -40,24 +43,33 @@ def count_terminal_load(warehouse: Warehouse, feed: Feed, window: timedelta = ti
     return feed.start(punches, store)
 
 
+def presence_board(presence: DataFrame) -> DataFrame:
+    """Each employee's latest clock-in or clock-out."""
+    return presence.groupBy("empid").agg(F.max(F.struct(*_LATEST_FIRST)).alias("latest")).select("empid", "latest.*")
+
+
 def track_presence(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
-    """Keep each employee's latest clock-in or clock-out in `presence`.
+    """Keep `presence` current, from which `presence_board` shows who is in or out.
 
+    A batch only appends its own latest punches. Outdated rows are cleared out once as many have been appended as the
+    board had, so the table stays near twice its size at most and the work per punch does not grow with it.
     Punches dated after their own arrival are ignored, since a fast clock would freeze the board.
     """
-    latest_first = ["last_punch", *SHARD_KEY, "direction", "device_id"]
     punches = (
         employee_punches(feed.read(warehouse.spark, DEVICE_LOGS), warehouse.rules)
         .where("direction IS NOT NULL AND created_date >= log_date")
         .withColumnRenamed("log_date", "last_punch")
-        .select("empid", *latest_first)
+        .select("empid", *_LATEST_FIRST)
     )
 
-    def summarize(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("empid").agg(F.max(F.struct(*latest_first)).alias("latest")).select("empid", "latest.*")
-
     def store(batch: DataFrame, _: Progress) -> None:
-        warehouse.table(PRESENCE).fold(batch, ["empid"], summarize)
+        table = warehouse.table(PRESENCE)
+        room = table.position(_ROOM) or 0
+        if room > 0:
+            room -= table.append(presence_board(batch)).count
+        else:
+            room = table.overwrite(presence_board(table.read().unionByName(batch))).count
+        table.record(Progress(_ROOM, room))
 
     return feed.start(punches, store)
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftledger.operators.outbox import EXPORT_DEADLINE, eligible_punches, read_cursor
+from shiftledger.operators.punches import shard_ranges
 from shiftledger.operators.replication import LOG_KEY, as_log_rows, latest_per_key
 from shiftledger.plans.export import export_punches, export_to_hr
 from shiftledger.plans.replicate import append_missing, log_id_floor, upsert_changed
 from shiftledger.schemas import CURSORS, DEVICE_LOGS, EXPORT_WATCH, HR_OUTBOX, PUNCH_LOG
-from shiftledger.sources.extents import spanned_by
+from shiftledger.sources.staging import stage
 from shiftledger.sources.tables import Progress
 from shiftledger.sources.warehouse import Warehouse
 from shiftledger.streaming.feed import Clock, Feed
@@ -22,8 +23,8 @@ def sync_devices(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     floor = log_id_floor(warehouse, warehouse.table(PUNCH_LOG))
 
     def store(batch: DataFrame, _: Progress) -> None:
-        log = warehouse.table(PUNCH_LOG)
-        upsert_changed(log, latest_per_key(batch), spanned_by(batch, *LOG_KEY), above=max(floor, log.last_id()))
+        log, rows = warehouse.table(PUNCH_LOG), stage(latest_per_key(batch)).rows
+        upsert_changed(log, rows, shard_ranges(rows, LOG_KEY), above=max(floor, log.last_id()))
 
     return feed.start(as_log_rows(feed.read(warehouse.spark, DEVICE_LOGS)), store)
 
@@ -52,7 +53,7 @@ def relay_terminals_to_hr(warehouse: Warehouse, feed: Feed, clock: Clock | None
 
     def store(batch: DataFrame, _: Progress) -> None:
         log = warehouse.table(PUNCH_LOG)
-        append_missing(log, latest_per_key(batch), spanned_by(batch, *LOG_KEY), above=max(floor, log.last_id()))
+        append_missing(log, batch, shard_ranges(batch, LOG_KEY), above=max(floor, log.last_id()))
         export_to_hr(warehouse, clock())
 
     return feed.start(as_log_rows(feed.read(warehouse.spark, DEVICE_LOGS)), store)

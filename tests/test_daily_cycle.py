@@ -3,8 +3,9 @@ import pytest
 from shiftledger import Warehouse, schemas
 from shiftledger.plans.cycles import run_daily_cycle
 from shiftledger.queries import jobs
+from shiftledger.queries import shared_sql as sql
 from shiftledger.queries.sample import AS_OF
-from tests.support import bag, stop_before_storing
+from tests.support import bag, run_sql, stop_before_storing
 
 STORED = [
     schemas.ROSTER,
@@ -52,8 +53,33 @@ def test_a_second_cycle_changes_nothing(finished):
     assert contents(finished) == before
 
 
-def test_the_run_log_accounts_for_every_added_row(spark, folder, finished):
-    logged = dict(jobs.run_counts(spark, folder).groupBy("table_name").sum("rows_written").collect())
+@pytest.fixture(scope="module")
+def run_log(spark, folder):
+    return jobs.run_counts(spark, folder)
+
+
+def test_the_run_log_accounts_for_every_added_row(spark, folder, finished, run_log):
+    logged = dict(run_log.groupBy("table_name").sum("rows_written").collect())
     before, after = contents(Warehouse.scratch_copy(spark, folder)), contents(finished)
     added = {name: after[name].total() - before[name].total() for name in after if name != "cursors"}
     assert logged == added | {"roster": after["roster"].total()}
+
+
+def test_the_run_log_counts_what_each_stage_read_and_skipped(folder, finished, run_log):
+    invalid, timeless = f"({sql.HAS_VALID_TIMES}) IS NOT TRUE", "coalesce(in_time, out_time) IS NULL"
+    rows_and_skipped = [
+        (sql.LATEST_ENTRIES, f"NOT ({sql.IS_ACTIVE})"),
+        (f"{sql.TIMELINES} WHERE user_erp_id IN (SELECT user_erp_id FROM new_roster)", "reason IS NOT NULL"),
+        (f"{sql.employee_day_pairs('new_tasks')} WHERE punch_date >= '2024-03-13'", timeless),
+        (f"{sql.RESOLVED_RECORDS} WHERE punch_date = '2024-03-13'", invalid),
+        (f"{sql.RESOLVED_RECORDS} WHERE punch_date >= '2024-03-14'", invalid),
+        ("new_punch_log ANTI JOIN punch_log USING (log_id)", "false"),
+        (f"new_punch_log WHERE log_id > {sql.CURSOR} AND {sql.IS_ELIGIBLE}", "log_id IN (SELECT id FROM hr_outbox)"),
+    ]
+    after = {f"new_{name}": finished.read(schemas.TABLES[name]).toArrow() for name in ("roster", "tasks", "punch_log")}
+    counts = " UNION ALL ".join(
+        f"SELECT {number} AS stage_no, count(*) AS rows_read, count(*) FILTER ({skipped}) AS rows_skipped FROM {rows}"
+        for number, (rows, skipped) in enumerate(rows_and_skipped, start=1)
+    )
+    expected = run_sql(folder, counts, **after)
+    assert set(bag(run_log, *expected.column_names)) == {tuple(row.values()) for row in expected.to_pylist()}

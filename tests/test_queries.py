@@ -16,7 +16,7 @@ from shiftledger.queries import (
     workforce,
     workforce_sql,
 )
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import assert_same_rows, physical_plan, plans_that_write, run_sql
 
 SQL = {
     jobs.sync_device_logs: jobs_sql.LOG_AFTER_POLL,
@@ -28,6 +28,9 @@ SQL = {
     jobs.run_daily_cycle: jobs_sql.DAILY_CYCLE_EXPORTS,
     jobs.local_to_utc: jobs_sql.UTC_LOG,
     jobs.export_to_hr: jobs_sql.EXPORTED_ROWS,
+    jobs.retract_hr_punches: jobs_sql.HR_CORRECTIONS,
+    jobs.deliver_punch_log: jobs_sql.DELIVERED_PUNCHES,
+    jobs.deliver_activities_utc: jobs_sql.DELIVERED_ACTIVITIES,
     jobs.refresh_roster: jobs_sql.REFRESHED_ROSTER,
     jobs.ingest_timelines: jobs_sql.INGESTED_ACTIVITIES,
     jobs.publish_sales_today: jobs_sql.EVENING_SALES_DAYS,
@@ -148,8 +151,10 @@ each_query = pytest.mark.parametrize("query", SQL, ids=lambda query: query.__nam
 
 
 def check(spark, query, folder):
-    rows = query(spark, str(folder))
-    assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoopJoin", physical_plan(rows))
+    with plans_that_write() as plans:
+        rows = query(spark, str(folder))
+    for plan in [*plans, physical_plan(rows)]:
+        assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
     result = rows.toArrow()
     if fresh_id := FRESH_ID.get(query):
         assert len(result[fresh_id].drop_null().unique()) == result.num_rows
@@ -175,3 +180,9 @@ def test_on_hostile_tables_without_broadcast(spark, hostile_tables, without_broa
 def test_ordered_results_are_in_order(spark, data_dir, query, order):
     keys = [[row[name] for name in order] for row in query(spark, str(data_dir / "sf0.001")).collect()]
     assert len(keys) > 1 and keys == sorted(keys)
+
+
+def test_the_plans_of_a_streams_batches_are_seen(spark, data_dir):
+    with plans_that_write() as plans:
+        streams.stream_terminal_load(spark, str(data_dir / "sf0.001"))
+    assert sum("HashAggregate" in plan for plan in plans) >= 3

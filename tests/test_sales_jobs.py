@@ -10,7 +10,7 @@ from shiftledger import Rules, schemas
 from shiftledger.operators.sales import day_pairs, employee_day_pairs
 from shiftledger.plans import sales
 from shiftledger.schemas import DEVICE_LOGS, ROSTER, ROSTER_PAYLOADS, SALES_DAYS, SALES_MAPPING, TASKS
-from tests.support import at, bag, frame, give, stop_before_storing
+from tests.support import at, bag, frame, give, rows_moved, stop_before_storing
 
 AS_OF = at("2024-01-31 21:00")
 START, END, VISIT = "Day Start", "Day End (Normal)", "Outlet Visit"
@@ -80,7 +80,7 @@ def test_the_roster_falls_back_on_the_latest_good_fetch(warehouse):
     assert (report.read, [fetch.day for fetch in report.notes["fetches_refused"]]) == (4, [5, 4, 3])
 
 
-@pytest.mark.parametrize("body, logins", [("", {"old": 1}), ("[]", {})])
+@pytest.mark.parametrize("body, logins", [("", {"old": 1}), ('[]],"error":["x"', {"old": 1}), ("[]", {})])
 def test_a_bad_reply_keeps_the_roster_and_an_empty_list_clears_it(warehouse, body, logins):
     give_fetches(warehouse, [body])
     sales.refresh_roster(warehouse, AS_OF)
@@ -165,3 +165,14 @@ def test_compacting_again_adds_up_the_copies(spark, warehouse):
     warehouse.table(TASKS).append(frame(spark, TASKS, [visit] * 2))
     assert bag(sales.compact_tasks(warehouse).rows(TASKS), "copies") == {5: 1}
     assert bag(warehouse.read(TASKS)) == bag(frame(spark, TASKS, [visit]))
+
+
+def test_a_merge_reads_only_the_loads_of_its_period(spark, warehouse):
+    history = reply(1, timeline(*["2023-05-01T09:00:00"] * 5000), day="2023-05-01") | dict(fetched_at="2023-05-02")
+    give(warehouse, ROSTER, [dict(user_erp_id="S1")])
+    for replies in ([history], [history, reply(2, timeline("2024-01-31T09:00:00"))]):
+        give(warehouse, schemas.TIMELINE_PAYLOADS, replies)
+        sales.ingest_timelines(warehouse)
+    assert sales.merge_field_days(warehouse, loaded_before=AS_OF).read == 5000
+    assert rows_moved(spark, lambda: sales.merge_field_days(warehouse, loaded_from=AS_OF)) < 20
+    assert warehouse.read(schemas.FIELD_DAYS).count() == 2

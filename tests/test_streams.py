@@ -19,7 +19,18 @@ from shiftledger.queries.sample import AS_OF
 from shiftledger.schemas import CURSORS, DEVICE_LOGS, HR_OUTBOX, PUNCH_LOG
 from shiftledger.streaming import apps, boards, exports
 from shiftledger.streaming.feed import Feed
-from tests.support import Stopped, arrow_table, assert_same_rows, at, bag, frame, give, run_sql, stop_before_storing
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_same_rows,
+    at,
+    bag,
+    frame,
+    give,
+    rows_moved,
+    run_sql,
+    stop_before_storing,
+)
 
 
 class FeedThatDies(Feed):
@@ -127,6 +138,8 @@ def test_a_stream_that_died_after_a_write_resumes_exactly(spark, hostile_tables,
     assert [progress["batchId"] for progress in resumed.recentProgress] == [1, 2]
     for spec, sql in outputs:
         stored, expected = warehouse.read(spec), run_sql(hostile_tables, sql)
+        if spec is schemas.PRESENCE:
+            stored = boards.presence_board(stored)
         if spec is schemas.EXPORT_WATCH:
             stored = stored.where("status = 'overdue'")
         assert_same_rows(stored.select(*expected.column_names).toArrow(), expected)
@@ -213,8 +226,39 @@ def test_a_running_board_takes_new_files_and_ignores_older_punches(warehouse, fe
         running.processAllAvailable()
         land(feed, DEVICE_LOGS, punch(2, "2024-03-02 09:00"), punch(3, "2036-03-02"), punch(4, "2024-03-02", badge="7"))
         deadline = time.monotonic() + 60
-        while warehouse.table(schemas.PRESENCE).version < 2 and time.monotonic() < deadline:
+        while warehouse.table(schemas.PRESENCE).version < 4 and time.monotonic() < deadline:
             running.processAllAvailable()
     finally:
         running.stop()
-    assert bag(warehouse.read(schemas.PRESENCE), "empid", "direction") == {("50001", "out"): 1, ("7", "in"): 1}
+    board = boards.presence_board(warehouse.read(schemas.PRESENCE))
+    assert bag(board, "empid", "direction") == {("50001", "out"): 1, ("7", "in"): 1}
+
+
+def test_a_small_batch_leaves_a_large_board_alone(spark, warehouse, feed):
+    land(feed, DEVICE_LOGS, *(punch(n, "2024-03-02 09:00", badge=f"E{n}") for n in range(20_000)))
+    boards.track_presence(warehouse, feed).awaitTermination()
+    land(feed, DEVICE_LOGS, punch(20_000, "2024-03-02 18:00", "out", "E7"))
+    assert rows_moved(spark, lambda: boards.track_presence(warehouse, feed).awaitTermination()) < 10
+    assert bag(boards.presence_board(warehouse.read(schemas.PRESENCE)), "direction") == {"in": 19_999, "out": 1}
+
+
+def test_outdated_presence_rows_are_cleared_out(warehouse, feed):
+    for hour in range(10, 15):
+        land(feed, DEVICE_LOGS, punch(hour, f"2024-03-02 {hour}:00"))
+    boards.track_presence(warehouse, replace(feed, files_per_batch=1)).awaitTermination()
+    assert bag(warehouse.read(schemas.PRESENCE), "device_log_id") == {14: 1}
+
+
+def test_a_batch_of_shifts_reads_only_its_dates_and_sees_new_shard_rows(spark, warehouse, feed):
+    def collect(day):
+        shift = dict(eng_id="50001", punch_date=day, in_time=f"{day} 14:30:00", out_time=f"{day} 20:30:00")
+        land(feed, schemas.CRM_RECORDS, shift)
+        apps.collect_crm_punches(warehouse, feed).awaitTermination()
+
+    give(warehouse, schemas.CRM_MAPPING)
+    give(warehouse, DEVICE_LOGS, [punch(n, at("2023-01-01") + timedelta(minutes=n)) for n in range(20_000)])
+    collect("2024-03-02")
+    warehouse.table(DEVICE_LOGS).append(frame(spark, DEVICE_LOGS, [punch(20_000, "2024-03-03 09:00")]))
+    assert rows_moved(spark, lambda: collect("2024-03-03")) < 100
+    published = ["2024-03-02 09:00", "2024-03-02 15:00", "2024-03-03 15:00"]
+    assert bag(warehouse.read(schemas.CRM_PUNCHES), "log_date") == dict.fromkeys(map(at, published), 1)

@@ -7,9 +7,9 @@ import pytest
 from shiftledger import Rules
 from shiftledger.operators.replication import month_mark
 from shiftledger.plans.cycles import terminal_to_hr
-from shiftledger.plans.export import export_to_hr
+from shiftledger.plans.export import export_to_hr, issue_corrections
 from shiftledger.plans.replicate import resync_punch_log, sync_device_logs
-from shiftledger.schemas import CURSORS, DEVICE_LOGS, HR_OUTBOX, PUNCH_LOG
+from shiftledger.schemas import CURSORS, DEVICE_LOGS, HR_CORRECTIONS, HR_OUTBOX, PUNCH_LOG
 from tests.support import at, bag, frame, give, stop_before_storing
 
 AS_OF = at("2024-03-14 22:00")
@@ -119,3 +119,16 @@ def test_a_drained_tail_reaches_hr_although_the_log_lost_its_newest_rows(warehou
     drained, exported = terminal_to_hr(warehouse, AS_OF)
     ids = bag(exported.rows(HR_OUTBOX), "id")
     assert drained.read == 0 and len(ids) == 4 and min(ids) > 9000
+
+
+def test_each_correction_is_issued_once_and_the_outbox_stays(warehouse):
+    def issue(*badges):
+        give(warehouse, DEVICE_LOGS, [source_row(n, badge) for n, badge in enumerate(badges, start=1)])
+        return bag(issue_corrections(warehouse, AS_OF).rows(HR_CORRECTIONS), "id", "action", "new_empid")
+
+    give(warehouse, PUNCH_LOG, [log_row(n, n) for n in (1, 2, 3, 4)])
+    give(warehouse, HR_OUTBOX, [dict(id=n, empid="50001", punch_date_time="2024-03-02 09:00") for n in range(1, 6)] * 2)
+    first = [(2, "correct", "60002"), (3, "cancel", None), (4, "cancel", None), (5, "review", None)]
+    assert issue("50001T", "60002T", "40001") == dict.fromkeys(first, 1)
+    assert issue("50001T", "60003", "40001") == {(2, "correct", "60003"): 1}
+    assert warehouse.table(HR_OUTBOX).version == 0

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 from unittest import mock
 from uuid import uuid4
@@ -16,11 +17,21 @@ from shiftledger.plans.crm import publish_crm_days, repair_crm_shift
 from shiftledger.plans.cycles import terminal_to_hr
 from shiftledger.plans.export import export_to_hr
 from shiftledger.plans.replicate import resync_punch_log, sync_device_logs
-from shiftledger.schemas import CRM_DAYS, CRM_MAPPING, CRM_RECORDS, DEVICE_LOGS, HR_OUTBOX, PUNCH_LOG
+from shiftledger.schemas import (
+    CRM_DAYS,
+    CRM_MAPPING,
+    CRM_RECORDS,
+    DEVICE_LOGS,
+    HR_OUTBOX,
+    PUNCH_FEED,
+    PUNCH_LOG,
+    TASK_FEED,
+    TASKS,
+)
 from shiftledger.sources.extracts import CSV_DIALECT, MONTH_TABLE, read_extract
 from shiftledger.sources.jdbc import Database
 from shiftledger.sources.links import Link
-from tests.support import at, bag, frame, give, physical_plan
+from tests.support import at, bag, frame, give, physical_plan, stop_before_storing
 
 AS_OF = at("2024-03-14 22:00")
 HEADER = "device_log_id,device_id,user_id,log_date,c1,created_date"
@@ -144,9 +155,17 @@ def test_a_poll_leaves_the_filtering_to_the_database(linked):
     assert "JDBC" not in physical_plan(month_shard(linked.read(DEVICE_LOGS), at("2024-04-01")))
 
 
-def test_months_before_the_first_are_left_out(spark, database):
-    shards = (Link(database, first_month=month).open(spark, DEVICE_LOGS) for month in ("2024-03", "2024-04"))
-    assert [table.read().count() for table in shards] == [3, 0]
+def test_a_poll_opens_only_its_own_month_and_a_drain_misses_none(linked):
+    with mock.patch.object(Database, "read", autospec=True, side_effect=Database.read) as opened:
+        assert sync_device_logs(linked, at("2024-04-02")).read == 0
+    assert {call.args[2] for call in opened.call_args_list} == {"Outbox"}
+    assert terminal_to_hr(linked, at("2024-04-02"))[0].read == 3
+
+
+def test_a_log_that_is_imported_anew_is_drained_anew(linked, database):
+    for _ in range(2):
+        transfer.import_table(linked, database, PUNCH_LOG)
+        assert terminal_to_hr(linked, AS_OF)[0].read == 3
 
 
 def test_the_command_line_takes_links_and_databases_from_files(spark, warehouse, database, tmp_path):
@@ -212,3 +231,33 @@ def test_a_failed_delivery_leaves_the_database_as_it_was(spark, database):
         database.replace(frame(spark, HR_OUTBOX, [dict(id=1)]), "Outbox")
     assert bag(database.read(spark, "Outbox", HR_OUTBOX), "id") == {9: 1}
     assert database.table_names(spark) == tables
+
+
+def test_chosen_columns_reach_a_database_in_its_own_zone(spark, warehouse, database):
+    frame(spark, PUNCH_FEED, []).write.jdbc(database.url, "Feed")
+    give(warehouse, PUNCH_LOG, [dict(log_id=n, frt_log_id=7, log_date="2024-03-02 03:00") for n in (1, 2)])
+    shape = dict(columns=list(PUNCH_FEED.columns), target_zone_offset=timedelta(0), blank_nulls=True)
+    for _ in range(2):
+        transfer.deliver_table(warehouse, database, PUNCH_LOG, "Feed", **shape)
+    with pytest.raises(ValueError, match="log_id"):
+        transfer.deliver_table(warehouse, database, PUNCH_LOG, "Feed")
+    assert bag(database.read(spark, "Feed", PUNCH_FEED)) == {(0, "", at("2024-03-01 21:30"), "", None, 7): 2}
+
+
+def test_a_copy_in_utc_moves_times_once_and_dates_never(spark, warehouse, tmp_path):
+    give(warehouse, TASKS, [dict(punch_date="2024-03-10", in_time="2024-03-10 01:00", out_time="2024-03-10 08:00")] * 2)
+    store, source = Warehouse(spark, str(tmp_path / "store")), bag(warehouse.read(TASKS))
+    shape = dict(target_zone_offset=timedelta(0), target_root=store.root)
+    with stop_before_storing(TASK_FEED):
+        transfer.deliver_copy(warehouse, TASKS, TASK_FEED, **shape)
+    assert [transfer.deliver_copy(warehouse, TASKS, TASK_FEED, **shape).read for _ in range(2)] == [2, 2]
+    moved = dict(punch_date="2024-03-10", in_time="2024-03-09 19:30", out_time="2024-03-10 02:30")
+    assert bag(store.read(TASK_FEED)) == bag(frame(spark, TASKS, [moved] * 2))
+    assert bag(warehouse.read(TASKS)) == source
+
+
+def test_a_column_that_the_target_lacks_fails_before_anything_is_written(warehouse):
+    give(warehouse, PUNCH_LOG, [dict(log_id=1)])
+    with pytest.raises(ValueError, match="punch_feed has no column log_id"):
+        transfer.deliver_copy(warehouse, PUNCH_LOG, PUNCH_FEED, ["user_id", "log_id"])
+    assert not Path(warehouse.root).exists()
