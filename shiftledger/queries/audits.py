@@ -167,7 +167,7 @@ def activity_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def withdrawn_activities(spark: SparkSession, folder: str) -> DataFrame:
     """The activities that vanished from later fetches but still count."""
-    return field.withdrawn_activities(read_input(spark, folder, TASKS))
+    return field.withdrawn_activities(*read_inputs(spark, folder, TASKS, TIMELINE_PAYLOADS))
 
 
 def superseded_sales_punches(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from shiftledger.queries.shared_sql import (
     IN_CANDIDATE,
     IS_ACTIVE,
     IS_ELIGIBLE,
+    LANDED_ACTIVITIES,
     LATEST_ENTRIES,
     MONTH_MARK,
     OPEN_SHARD,
@@ -281,17 +282,22 @@ QUALIFY row_number() OVER (PARTITION BY user_erp_id, punch_date ORDER BY fetched
 """
 
 MISSED_FETCHES = f"""
-WITH requests AS (
+WITH first_reply AS (SELECT least(min(fetched_at), {AS_OF}) AS landed FROM timeline_payloads),
+days AS (
+    SELECT CAST(unnest(generate_series(CAST(landed AS DATE) - 4, {AS_OF}, INTERVAL 1 DAY)) AS DATE) AS punch_date
+    FROM first_reply
+),
+requests AS (
     SELECT *, coalesce(lead(due_at) OVER (PARTITION BY user_erp_id, punch_date ORDER BY due_at), 'infinity') AS next_due
     FROM (
         SELECT *, punch_date + to_minutes(unnest([480, 1215, 1230, 1770, 1800, 3120, 3150])) AS due_at
-        FROM (SELECT DISTINCT user_erp_id, CAST({AS_OF} AS DATE) - unnest([0, 1, 2]) AS punch_date FROM roster)
+        FROM (SELECT DISTINCT user_erp_id, punch_date FROM roster, days)
     )
 )
 SELECT r.user_erp_id, r.punch_date, due_at, count(payload_id) > 0 AS is_made_up
 FROM requests r LEFT JOIN timeline_payloads p
     ON p.user_erp_id = r.user_erp_id AND p.punch_date = r.punch_date AND fetched_at BETWEEN due_at AND {AS_OF}
-WHERE due_at <= {AS_OF}
+WHERE due_at BETWEEN (SELECT max(due_at) FROM requests, first_reply WHERE due_at <= landed) AND {AS_OF}
 GROUP BY 1, 2, 3 HAVING count(*) FILTER (fetched_at < next_due) = 0
 """
 
@@ -426,11 +432,22 @@ SELECT *, 'other_day' FROM headers WHERE named_day <> strftime(punch_date, '%Y-%
 """
 
 WITHDRAWN_ACTIVITIES = f"""
-WITH activities AS (
-    SELECT user_erp_id, punch_date, day_start_type, transaction_id, max(updated_at) AS last_seen,
-           max(max(updated_at)) OVER (PARTITION BY user_erp_id, punch_date) AS last_load,
+WITH sightings AS MATERIALIZED (SELECT * FROM tasks UNION ALL BY NAME SELECT * FROM {LANDED_ACTIVITIES}),
+loads AS (
+    SELECT user_erp_id, punch_date, max(updated_at) AS last_load
+    FROM (
+        SELECT user_erp_id, punch_date, updated_at FROM sightings
+        UNION ALL
+        SELECT user_erp_id, punch_date, fetched_at FROM {TIMELINES}
+        WHERE reason IS NULL AND json_type(document, '$.UserTimelineDay') = 'ARRAY'
+    ) GROUP BY user_erp_id, punch_date
+),
+activities AS (
+    SELECT user_erp_id, punch_date, day_start_type, transaction_id,
+           max(max(updated_at)) OVER (PARTITION BY user_erp_id, punch_date, transaction_id) AS last_seen, last_load,
            min({IN_CANDIDATE}) AS own_in, max({OUT_CANDIDATE}) AS own_out
-    FROM tasks GROUP BY user_erp_id, punch_date, day_start_type, transaction_id
+    FROM sightings JOIN loads USING (user_erp_id, punch_date)
+    GROUP BY user_erp_id, punch_date, day_start_type, transaction_id, last_load
 )
 SELECT * EXCLUDE (own_in, own_out),
        (own_in < coalesce(min(own_in) FILTER (last_seen = last_load) OVER field_day, 'infinity')) IS TRUE AS widens_in,

@@ -291,13 +291,17 @@ SELECT user_erp_id, direct_reports, team_size, own_days, team_days FROM teams JO
 """
 
 MONTHLY_HOURS = f"""
-WITH shifts AS (
+WITH single_taps AS MATERIALIZED (
+    SELECT * FROM device_logs SEMI JOIN ({DEBOUNCED_PUNCHES}) USING (shard_month, device_log_id)
+    UNION ALL SELECT * FROM device_logs WHERE device_id IS NULL
+),
+shifts AS (
     SELECT *, CAST(punch_time AS DATE) AS work_day,
            list_sum([
                greatest(epoch_us(least(out_time, dusk + INTERVAL 8 HOUR)) - epoch_us(greatest(punch_time, dusk)), 0)
                FOR dusk IN [work_day - INTERVAL 2 HOUR, work_day + INTERVAL 22 HOUR]
            ]) // 1000000 AS at_night
-    FROM ({PAIRED_PUNCHES})
+    FROM (WITH device_logs AS (SELECT * FROM single_taps) SELECT * FROM ({PAIRED_PUNCHES}))
 ),
 days AS (
     SELECT empid, work_day, sum(worked_seconds) AS worked, sum(at_night) FILTER (pairing = 'paired') AS at_night,

@@ -1,12 +1,12 @@
 """What the sales app's landed replies contain, and how its user list changes from fetch to fetch."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.functions.clock import between_days, midnight, wall_clock
+from shiftledger.functions.clock import DAY, between_days, midnight, wall_clock
 from shiftledger.functions.labels import each_label
 from shiftledger.operators.joins import lookup_join
 from shiftledger.operators.roster import (
@@ -83,7 +83,7 @@ def _all_fetches(roster_payloads: DataFrame, fields: list[str]) -> tuple[DataFra
     entries = stage(decoded.select("fetched_at", "is_bad_page", "user_erp_id", *fields)).rows
     good = entries.groupBy("fetched_at").agg(F.bool_or("is_bad_page").alias("spoilt")).where("NOT spoilt")
     next_fetch = F.lead("fetched_at").over(Window.orderBy("fetched_at"))
-    return entries.drop("is_bad_page"), good.select("fetched_at", next_fetch.alias("next_fetch"))
+    return entries.drop("is_bad_page"), stage(good.select("fetched_at", next_fetch.alias("next_fetch"))).rows
 
 
 def roster_history(roster_payloads: DataFrame) -> DataFrame:
@@ -129,21 +129,21 @@ def activity_while_inactive(tasks: DataFrame, roster_payloads: DataFrame, rules:
     )
 
 
-def _open_days(
-    roster: DataFrame, timeline_payloads: DataFrame, as_of: datetime, lookback_days: int
+def _requested_days(
+    roster: DataFrame, timeline_payloads: DataFrame, first_day: date, last_day: date
 ) -> tuple[DataFrame, DataFrame]:
-    """Every rostered user's days that are still being refetched, and all replies for those dates."""
-    first_day, last_day = as_of.date() - timedelta(days=lookback_days), as_of.date()
+    """Every rostered user's days in a range, and all replies for those dates."""
+    in_range = between_days(F.col("punch_date"), first_day, last_day)
     days = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
     requests = roster.select("user_erp_id").distinct().withColumn("punch_date", days)
-    return requests, timeline_payloads.where(between_days(F.col("punch_date"), first_day, last_day))
+    return requests.where(in_range), timeline_payloads.where(in_range)
 
 
 def timeline_coverage(
     roster: DataFrame, timeline_payloads: DataFrame, as_of: datetime, lookback_days: int = 2
 ) -> DataFrame:
     """For each rostered user and each day that is still being refetched, the replies and the latest one."""
-    requests, landed = _open_days(roster, timeline_payloads, as_of, lookback_days)
+    requests, landed = _requested_days(roster, timeline_payloads, as_of.date() - lookback_days * DAY, as_of.date())
     replies = landed.groupBy(*_REQUEST).agg(
         F.count("*").alias("replies"), F.max(F.struct("fetched_at", "payload_id", "body")).alias("last")
     )
@@ -155,22 +155,35 @@ def timeline_coverage(
 
 
 def missed_fetches(
-    roster: DataFrame, timeline_payloads: DataFrame, as_of: datetime, schedule: Sequence[timedelta] = FETCH_TIMES
+    roster: DataFrame,
+    timeline_payloads: DataFrame,
+    as_of: datetime,
+    schedule: Sequence[timedelta] = FETCH_TIMES,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
     """The scheduled requests up to `as_of` for which no reply landed before the next one was due.
 
-    Those that are not `is_made_up` by a later reply still have to be sent again.
+    It covers all requests from the round of the earliest landed reply on, or else those for the given days. Those
+    that are not `is_made_up` by a later reply still have to be sent again.
     """
-    requests, landed = _open_days(roster, timeline_payloads, as_of, max(schedule).days)
+    in_time = timeline_payloads.where(F.col("fetched_at") <= wall_clock(as_of))
+    if first_day is None:
+        earliest = in_time.agg(F.min("fetched_at")).first()[0] or as_of
+        since = earliest - min((earliest - datetime.min - offset) % DAY for offset in schedule)
+        first_day = (since - max(schedule)).date()
+    else:
+        since = datetime.min
+    requests, landed = _requested_days(roster, in_time, first_day, last_day or as_of.date())
     due_times = [midnight(F.col("punch_date")) + offset for offset in sorted(schedule)]
     answers = F.coalesce(*(F.when(due <= F.col("fetched_at"), due) for due in reversed(due_times)))
-    in_time = landed.where(F.col("fetched_at") <= wall_clock(as_of))
-    answered = in_time.groupBy(*_REQUEST).agg(F.collect_set(answers).alias("answered"))
+    answered = landed.groupBy(*_REQUEST).agg(F.collect_set(answers).alias("answered"))
     due_at = F.col("due_at")
     return (
         requests.join(answered, _REQUEST, "left")
         .withColumn("due_at", F.explode(F.array(*due_times)))
-        .where((due_at <= wall_clock(as_of)) & ~F.array_contains("answered", due_at).eqNullSafe(True))
+        .where(due_at.between(wall_clock(since), wall_clock(as_of)))
+        .where(~F.array_contains("answered", due_at).eqNullSafe(True))
         .select(*_REQUEST, "due_at", (F.array_max("answered") > due_at).eqNullSafe(True).alias("is_made_up"))
     )
 

@@ -1,13 +1,13 @@
 """What field staff do and where, and how their activities change from one fetch to the next."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.badges import ascii_lower
-from shiftledger.functions.clock import exact_seconds, midnight, minute_of_day, whole_seconds
+from shiftledger.functions.clock import between_days, exact_seconds, midnight, minute_of_day, whole_seconds
 from shiftledger.functions.places import great_circle_km, has_fix
 from shiftledger.operators.graphs import with_components
 from shiftledger.operators.joins import lookup_join
@@ -20,6 +20,7 @@ from shiftledger.operators.sales import (
     punch_candidates,
     widest_pairs,
 )
+from shiftledger.operators.timelines import decode_timelines, flatten_timelines
 from shiftledger.rules import DEFAULT_RULES, Rules
 from shiftledger.sources.staging import stage
 
@@ -68,8 +69,14 @@ def superseded_punches(
     )
 
 
-def refetch_yield(tasks: DataFrame) -> DataFrame:
-    """Per fetch slot (days after the work day, quarter hour), the rows loaded and what was new in them."""
+def refetch_yield(stored_tasks: DataFrame, first_day: date | None = None) -> DataFrame:
+    """Per fetch slot (days after the work day, quarter hour), the rows loaded and what was new in them.
+
+    Compaction forgets when copies were loaded, so compacted days are refused. Name a `first_day` after them.
+    """
+    tasks = stored_tasks.where(between_days(F.col("punch_date"), first_day, None))
+    if "copies" in tasks.columns and (compacted := tasks.where("copies > 1").agg(F.max("punch_date")).first()[0]):
+        raise ValueError(f"tasks up to {compacted} are compacted, so their loads can no longer be counted")
     loaded_at, slot = F.col("created_at"), ["day_offset", "quarter"]
     slot_columns = [
         F.datediff(loaded_at.cast("date"), "punch_date").alias("day_offset"),
@@ -112,20 +119,25 @@ def activity_revisions(tasks: DataFrame) -> DataFrame:
     )
 
 
-def withdrawn_activities(tasks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The activities that the latest load of their day no longer shows.
+def withdrawn_activities(tasks: DataFrame, timeline_payloads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The activities whose id the latest reply for their day no longer shows, under any kind of day.
 
-    Tasks are only ever appended, so these still count. `widens_in` and `widens_out` tell whether an activity gives
-    its day an earlier first-in or a later last-out than the remaining ones do.
+    Replies count whether they are loaded yet or not, and so does one with an empty list of activities; an error reply
+    without a list does not. Tasks are only ever appended, so withdrawn activities still count. `widens_in` and
+    `widens_out` tell whether one gives its day an earlier first-in or a later last-out than the remaining ones do.
     """
+    replies = stage(decode_timelines(timeline_payloads).where("activities IS NOT NULL")).rows
+    landed = flatten_timelines(replies)
     activities = stage(
-        punch_candidates(tasks, rules)
+        punch_candidates(tasks.select(*landed.columns).unionByName(landed), rules)
         .groupBy(*DAY_KEY, "transaction_id")
         .agg(F.max("updated_at"), F.min("in_time"), F.max("out_time"))
-        .toDF(*DAY_KEY, "transaction_id", "last_seen", "in_time", "out_time")
+        .toDF(*DAY_KEY, "transaction_id", "fetched_at", "in_time", "out_time")
     ).rows
-    loads = stage(activities.groupBy(*USER_DAY).agg(F.max("last_seen").alias("last_load"))).rows
-    dated = lookup_join(activities, loads, USER_DAY)
+    fetches = activities.select(*USER_DAY, "fetched_at").unionByName(replies.select(*USER_DAY, "fetched_at"))
+    loads = stage(fetches.groupBy(*USER_DAY).agg(F.max("fetched_at").alias("last_load"))).rows
+    sightings = stage(activities.groupBy(*_ACTIVITY).agg(F.max("fetched_at").alias("last_seen"))).rows
+    dated = lookup_join(lookup_join(activities, sightings, _ACTIVITY), loads, USER_DAY)
     remaining = widest_pairs(dated.where("last_seen = last_load")).toDF(*DAY_KEY, "first_in", "last_out")
     withdrawn = dated.where("last_seen < last_load AND transaction_id != 0")
     return lookup_join(withdrawn, remaining, DAY_KEY, "left").selectExpr(

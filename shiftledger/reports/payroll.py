@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import DAY, HOUR, SECOND, floor_time, slot_of, whole_seconds
 from shiftledger.operators.crm import employee_shifts
+from shiftledger.operators.debounce import without_double_taps
 from shiftledger.operators.sales import employee_day_pairs
 from shiftledger.reports.timesheets import LONGEST_SHIFT_HOURS, paired_punches
 from shiftledger.rules import DEFAULT_RULES, Rules
@@ -22,8 +23,8 @@ def monthly_hours(
 ) -> DataFrame:
     """Each employee's time between paired punches per month, with the overtime and night work in it.
 
-    A shift belongs to the day on which it began, and overtime is what a day has beyond `regular_day`. Time around
-    the `unpaired_punches` is unknown and not counted.
+    A shift belongs to the day on which it began, and overtime is what a day has beyond `regular_day`. Double taps
+    are removed first. Time around the `unpaired_punches` is unknown and not counted.
     """
 
     def nights_until(time: Column) -> Column:
@@ -32,7 +33,7 @@ def monthly_hours(
 
     at_night = whole_seconds(nights_until(F.col("out_time")) - nights_until(F.col("punch_time")))
     days = (
-        paired_punches(device_logs, rules=rules)
+        paired_punches(without_double_taps(device_logs), rules=rules)
         .groupBy("empid", F.col("punch_time").cast("date").alias("work_day"))
         .agg(
             F.sum("worked_seconds").alias("worked"),

@@ -1,9 +1,11 @@
 """Reports on a few rows whose results were worked out by hand. The app's replies are made up for the tests."""
 
 import json
-from datetime import date
+from datetime import date, timedelta
 
-from shiftledger import schemas
+import pytest
+
+from shiftledger import cli, schemas
 from shiftledger.plans.sales import compact_tasks
 from shiftledger.reports import fetches, field, health, payroll
 from tests.support import at, bag, frame, give
@@ -49,18 +51,63 @@ def test_each_implausible_shift_has_its_first_problem(spark):
     assert bag(found, "login", "problem") == {(name, name): 1 for name in {*shifts, "no_time"} - {"sound"}}
 
 
-def test_withdrawn_activities_are_the_same_after_compaction(warehouse):
-    def visit(number, time, *loads):
-        day = dict(user_erp_id="S1", punch_date="2024-03-02", day_start_type=0, activity_type="Visit")
-        stamps = (dict.fromkeys(("created_at", "updated_at"), f"2024-03-0{load}") for load in loads)
-        return [dict(day, transaction_id=number, in_time=f"2024-03-02 {time}", **each) for each in stamps]
+def test_a_double_tap_is_no_unpaired_punch(spark):
+    taps = [("09:00:00", "in"), ("09:00:03", "in"), ("17:00:00", "out"), ("17:00:59", "out")]
+    badge = dict(shard_month="2024-03", device_id=1, user_id="50001")
+    rows = [dict(badge, device_log_id=n, log_date=f"2024-03-04 {time}", c1=key) for n, (time, key) in enumerate(taps)]
+    hours = payroll.monthly_hours(frame(spark, schemas.DEVICE_LOGS, rows))
+    assert bag(hours, "worked_seconds", "unpaired_punches") == {(8 * HOUR, 0): 1}
+
+
+def visit(number, time, *loads, login="S1", kind=0):
+    day = dict(user_erp_id=login, punch_date="2024-03-02", day_start_type=kind, activity_type="Visit")
+    stamps = (dict.fromkeys(("created_at", "updated_at"), f"2024-03-0{load}") for load in loads)
+    return [dict(day, transaction_id=number, in_time=f"2024-03-02 {time}", **each) for each in stamps]
+
 
+def test_compaction_keeps_withdrawn_activities_but_ends_the_count_of_loads(spark, warehouse):
     kept = visit(1, "10:00", 3, 4, 5) + visit(2, "16:00", 3, 5)
     give(warehouse, schemas.TASKS, kept + visit(3, "08:00", 3, 4) + visit(4, "12:00", 3) + visit(0, "19:00", 3))
-    before = field.withdrawn_activities(warehouse.read(schemas.TASKS))
+    no_replies = frame(spark, schemas.TIMELINE_PAYLOADS, [])
+    before = field.withdrawn_activities(warehouse.read(schemas.TASKS), no_replies)
     assert bag(before, "transaction_id", "widens_in", "widens_out") == {(3, True, False): 1, (4, False, False): 1}
+    assert field.refetch_yield(warehouse.read(schemas.STORED_TASKS)).count() == 3
+
     compact_tasks(warehouse)
-    assert bag(field.withdrawn_activities(warehouse.read(schemas.TASKS))) == bag(before)
+    assert bag(field.withdrawn_activities(warehouse.read(schemas.TASKS), no_replies)) == bag(before)
+    with pytest.raises(ValueError, match="up to 2024-03-02 are compacted"):
+        cli.main(["report", "refetch_yield", "--warehouse", warehouse.root])
+    assert field.refetch_yield(warehouse.read(schemas.STORED_TASKS), first_day=date(2024, 3, 3)).count() == 0
+
+
+def test_an_empty_last_reply_withdraws_a_day_and_an_edited_start_type_nothing(spark):
+    bodies = {
+        "emptied": {"UserTimelineDay": []},
+        "error reply": {"Message": "busy"},
+        "bad reply": {"UserTimelineDay": [{"InTime": "soon"}]},
+        "not loaded yet": {"UserTimelineDay": [{"TransactionId": 1}]},
+    }
+    request = dict(punch_date="2024-03-02", fetched_at="2024-03-05")
+    replies = [dict(request, user_erp_id=login, body=json.dumps(body)) for login, body in bodies.items()]
+    tasks = [row for login in [*bodies, "edited"] for row in visit(1, "10:00", 3, login=login)]
+    tasks += visit(1, "10:00", 4, login="edited", kind=1)
+    tables = frame(spark, schemas.TASKS, tasks), frame(spark, schemas.TIMELINE_PAYLOADS, replies)
+    assert bag(field.withdrawn_activities(*tables), "user_erp_id", "last_load") == {("emptied", at("2024-03-05")): 1}
+
+
+def test_a_request_that_was_missed_days_ago_is_found(spark):
+    as_of, first_round, missed = at("2024-03-14 22:00"), at("2024-03-07 20:15"), at("2024-03-09 20:15")
+    days = [at(f"2024-03-{day:02}") for day in range(1, 15)]
+    due = [(day.date(), day + offset) for day in days for offset in fetches.FETCH_TIMES]
+    replies = [
+        dict(user_erp_id="S1", punch_date=day, fetched_at=time + timedelta(seconds=30))
+        for day, time in due
+        if time >= first_round and time != missed
+    ]
+    tables = frame(spark, schemas.ROSTER, [dict(user_erp_id="S1")]), frame(spark, schemas.TIMELINE_PAYLOADS, replies)
+    assert bag(fetches.missed_fetches(*tables, as_of)) == {("S1", date(2024, 3, 9), missed, True): 1}
+    one_day = fetches.missed_fetches(*tables, as_of, first_day=date(2024, 3, 7), last_day=date(2024, 3, 7))
+    assert bag(one_day, "due_at") == {at("2024-03-07 08:00"): 1}
 
 
 def test_only_a_header_that_names_something_else_is_misdirected(spark):
