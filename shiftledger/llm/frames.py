@@ -17,7 +17,7 @@ from shiftledger.sources.staging import Written, stage
 # Tasks work on this much text at a time, or on one text if that is longer.
 CHUNK_BYTES = 4 * 2**20
 # The most rows of a few numbers each that are broadcast.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 500_000
 # Results find their document by these columns, which also tell apart different texts under a null or repeated id.
 KEY = ["doc_id", "text_hash"]
 
@@ -78,10 +78,14 @@ def map_batches(
 
 
 def map_chunks(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], Sequence], schema: str, sized_by: str = "text"
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch], Sequence],
+    schema: str,
+    sized_by: str = "text",
+    size: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Turn each chunk of rows into the columns of `schema`."""
-    return map_batches(rows, lambda batches: map(work, chunks(batches, sized_by)), schema)
+    return map_batches(rows, lambda batches: map(work, chunks(batches, sized_by, size)), schema)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], sized_by: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:

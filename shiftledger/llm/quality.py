@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.llm.frames import KEY, map_batches, without
+from shiftledger.llm.frames import map_batches, without
 from shiftledger.llm.isolation_forest import IsolationForest
 from shiftledger.llm.rule_statistics import rule_statistics
 from shiftledger.sources.staging import stage
@@ -36,7 +36,7 @@ _SCORE_STEPS = 1000
 class QualityRules:
     """A document fails outright with fewer than `min_words`, or with more than `max_repeat_percent` of them repeated.
 
-    Each of the `trees` is grown on `points_per_tree` documents, so at most their product is drawn from the corpus.
+    Each of the `trees` is grown on `points_per_tree` distinct texts, so at most their product is drawn.
     Every document is scored and every label counts. `default_threshold` applies unless both kinds are labelled.
     """
 
@@ -61,8 +61,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, rules: QualityRules = Qual
     """
     too_short = F.col("n_words") < max(rules.min_words, 1)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    statistics = stage(rule_statistics(docs).withColumn("base_failed", too_short | repetitive)).rows
-    scored = stage(_with_anomaly_scores(statistics, rules)).rows
+    passing_texts = F.approx_count_distinct(F.when(~F.col("base_failed"), F.col("text_hash")))
+    statistics = stage(rule_statistics(docs).withColumn("base_failed", too_short | repetitive), texts=passing_texts)
+    scored = stage(_with_anomaly_scores(statistics.rows, statistics.measures["texts"], rules)).rows
     threshold = _calibrate(scored.where("NOT base_failed"), labels, rules.default_threshold)
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") <= threshold))
 
@@ -72,11 +73,14 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, rules: QualityRules = Q
     return without(docs, judge_quality(docs, labels, rules).where("NOT kept"))
 
 
-def _with_anomaly_scores(statistics: DataFrame, rules: QualityRules) -> DataFrame:
+def _with_anomaly_scores(statistics: DataFrame, passing_texts: int, rules: QualityRules) -> DataFrame:
     ratios = F.array(*(F.when(F.col("n_words") > 0, F.expr(ratio)).otherwise(0.0) for ratio in _FEATURES))
     described = statistics.withColumn("point", ratios)
-    by_lot = described.where("NOT base_failed").select(F.xxhash64(*KEY, F.lit(rules.seed)).alias("lot"), "point")
-    drawn = by_lot.orderBy("lot").limit(rules.trees * rules.points_per_tree).toArrow()["point"].combine_chunks()
+    # Copies draw one lot between them, so that a text cannot pass for ordinary by being frequent.
+    wanted = rules.trees * rules.points_per_tree
+    lots = described.where("NOT base_failed").withColumn("lot", F.xxhash64("text_hash", F.lit(rules.seed)) / 2.0**64)
+    shortlist = lots.where(F.col("lot") + 0.5 < 2 * wanted / max(passing_texts, 1)).select("lot", "point").distinct()
+    drawn = shortlist.orderBy("lot").limit(wanted).toArrow()["point"].combine_chunks()
     forest = IsolationForest.fit(_matrix(drawn), rules.trees, rules.points_per_tree, rules.seed)
 
     def score(batch: pa.RecordBatch) -> list:

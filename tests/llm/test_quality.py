@@ -65,6 +65,14 @@ def test_labels_decide_the_threshold(spark):
     assert 20 < drop_low_quality(docs, strict).count() <= 120
 
 
+def test_junk_stays_anomalous_when_its_copies_are_most_of_the_corpus(spark):
+    chance = random.Random(3)
+    # Prose and symbol spam, made up for the test.
+    texts = [" ".join(random_words(chance, 300)) for _ in range(100)] + [" #|# ".join(random_words(chance, 300))] * 300
+    kept = drop_low_quality(documents(spark, list(enumerate(texts))), labels(spark, (100, 0), (1, 1), (2, 1)))
+    assert 90 < kept.count() == kept.where("doc_id < 100").count()
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert drop_low_quality(documents(spark, []), labels(spark)).count() == 0
 
