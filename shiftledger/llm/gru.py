@@ -19,7 +19,8 @@ from shiftledger.llm.ragged import Ragged
 
 END = 0
 
-_TOKENS_PER_SCORING_WINDOW = 8192
+_TOKENS_PER_SCORING_WINDOW = 4096
+_HALF = np.array(0.5, np.float32)
 # Adam's decay rates.
 _MOMENTUM, _SQUARES = 0.9, 0.99
 
@@ -79,7 +80,7 @@ class Gru:
         """
         weights, gradient = self.weights(vector), np.zeros_like(vector)
         slopes, units = self.weights(gradient), self.units
-        embedded = weights.embedding[inputs]
+        embedded = weights.embedding.take(inputs, axis=0)
         drives = weights.input_gates @ embedded.transpose(0, 2, 1) + weights.gate_bias
         continues = (inputs != END).astype(vector.dtype)
         steps, states = [], np.empty((*inputs.shape, units), vector.dtype)
@@ -142,6 +143,7 @@ class Gru:
         Every document has a lane, longest first, and keeps its state across windows until it ends.
         """
         weights = self.weights(vector)
+        drive_of_symbol = weights.embedding @ weights.input_gates.T + weights.gate_bias.T
         order = np.argsort(-documents.lengths, kind="stable")
         lengths, starts = documents.lengths[order], documents.offsets[order]
         running = np.searchsorted(-lengths, -np.arange(lengths[0]))
@@ -153,10 +155,10 @@ class Gru:
             lanes = np.arange(edges[-1]) - np.repeat(edges[:-1], widths)
             places = starts[lanes] + np.repeat(np.arange(first, last), widths)
             # The symbol before a document is the end of another, or of the last one.
-            drives = weights.input_gates @ weights.embedding[documents.values[places - 1]].T + weights.gate_bias
+            drives = drive_of_symbol.take(documents.values[places - 1], axis=0)
             states = np.empty((len(places), self.units), vector.dtype)
             for left, right in pairwise(edges.tolist()):
-                state = _step(weights, drives[:, left:right], state[:, : right - left])[0]
+                state = _step(weights, drives[left:right].T.copy(), state[:, : right - left])[0]
                 states[left:right] = state.T
             logs = self._log_probabilities(weights, states, documents.values[places])
             totals[order[: widths[0]]] += np.bincount(lanes, logs)
@@ -192,7 +194,7 @@ class Gru:
 
     def _log_probabilities(self, weights: Weights, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
         order, classes, members, runs = self._by_class(targets)
-        of_classes, of_members = self._softmaxes(weights, states[order], runs)
+        of_classes, of_members = self._softmaxes(weights, states.take(order, axis=0), runs)
         columns, logs = np.arange(len(order)), np.empty(len(order))
         logs[order] = np.log(of_classes[classes, columns].astype(float) * of_members[members, columns])
         return logs
@@ -200,7 +202,7 @@ class Gru:
     def _output_slopes(self, weights: Weights, slopes: Weights, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Fill in the output layer's `slopes`, and return those of the states."""
         order, classes, members, runs = self._by_class(targets)
-        state_slopes, states, columns = np.zeros_like(states), states[order], np.arange(len(order))
+        state_slopes, states, columns = np.zeros_like(states), states.take(order, axis=0), np.arange(len(order))
         class_errors, member_errors = self._softmaxes(weights, states, runs)
         class_errors[classes, columns] -= 1
         member_errors[members, columns] -= 1
@@ -221,8 +223,14 @@ def _step(weights: Weights, drive: np.ndarray, state: np.ndarray) -> tuple[np.nd
     """The next state, and the intermediate values that its gradient needs."""
     units = len(state)
     recurrent = weights.state_gates @ state
-    gates = 0.5 + 0.5 * np.tanh(0.5 * (drive[: 2 * units] + recurrent[: 2 * units]))
-    update, reset, recalled = gates[:units], gates[units:], recurrent[2 * units :]
+    gates, recalled = recurrent[: 2 * units], recurrent[2 * units :]
+    # The logistic function, in place and through tanh, which cannot overflow.
+    gates += drive[: 2 * units]
+    gates *= _HALF
+    np.tanh(gates, out=gates)
+    gates *= _HALF
+    gates += _HALF
+    update, reset = gates[:units], gates[units:]
     candidate = np.tanh(drive[2 * units :] + reset * recalled)
     return candidate + update * (state - candidate), update, reset, candidate, recalled
 

@@ -27,7 +27,9 @@ from shiftledger.sources.staging import stage
 _FAMILIES = 255
 # Changes of weights are summed as integers of this unit, so that the order of the tasks does not matter.
 _FIXED_POINT = 2.0**-14
-_TEXT_PER_CHUNK = 4 * CHUNK_BYTES
+_LEVELS_PER_DOUBLING = 4
+# Larger chunks repeat more of their words, and give the longest document more lanes to run beside.
+_CHUNK_BYTES = 4 * CHUNK_BYTES
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,7 @@ def train_and_score(
 
     The scores have one row per input row: `doc_id`, `held_out`, `n_tokens`, `n_known` (seen in training),
     `train_tokens`, `score` (the model's log10 probability) and `base_score` (that of the add-one unigram model).
-    The counts of the `frequent_words` go to every task and the others are joined, which changes no result.
+    The counts of at most `frequent_words` words go to every task, and those of all others are joined.
 
     A null or blank text is the end token alone, and a long one is scored whole with an unbroken state. A null
     `held_out` counts as false. Repeated rows count in training as often as they occur, and rows with a null or
@@ -106,15 +108,21 @@ def _families(words: pa.Array) -> np.ndarray:
 
 def _count_words(texts: DataFrame, symbols: int, frequent_words: int) -> tuple[DataFrame, Vocabulary]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for chunk in chunks(batches, "text", _TEXT_PER_CHUNK):
+        for chunk in chunks(batches, "text", _CHUNK_BYTES):
             words = split_words(lower_ascii(Ragged.from_arrow(chunk["text"])))
             yield [words.distinct, _families(words.distinct), np.bincount(words.codes.values)]
             yield [[b""], [END], [len(chunk)]]
 
     by_chunk = map_batches(texts.select("text"), count, "word binary, family int, count long")
     counts = stage(by_chunk.groupBy("word", "family").agg(F.sum("count").alias("count"))).rows
-    by_family = counts.groupBy("family").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).collect()
-    top = counts.where(F.col("family") != END).orderBy(F.desc("count"), "word").limit(frequent_words).toArrow()
+    # A histogram shows where the frequent words end. A top-k would have every task send that many to one place.
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2("count"))
+    cells = counts.groupBy("family", level.alias("level"))
+    by_family = cells.agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).collect()
+    words_at_level = np.bincount([0, *(row.level for row in by_family)], [0, *(row.words for row in by_family)])
+    least_level = int(np.count_nonzero(np.cumsum(words_at_level[::-1]) > frequent_words))
+    frequent = counts.where((F.col("family") != END) & (level >= least_level)).toArrow()
+    top = frequent.sort_by([("count", "descending"), ("word", "ascending")])
 
     symbol_counts = np.zeros(symbols, np.int64)
     symbol_counts[: 1 + _FAMILIES] = 1
@@ -161,7 +169,7 @@ def _encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         "doc_id long, held_out boolean, n_tokens long, n_frequent long, log_counts double, log_shares double, "
         "symbols binary, rare_words array<binary>"
     )
-    encoded = map_batches(texts, lambda batches: map(encode, chunks(batches, "text", _TEXT_PER_CHUNK)), schema)
+    encoded = map_chunks(texts, encode, schema, size=_CHUNK_BYTES)
     return stage(encoded.withColumn("row", F.monotonically_increasing_id())).rows
 
 
@@ -189,7 +197,7 @@ def _score(encoded: DataFrame, model: LanguageModel) -> DataFrame:
         return [*chunk.columns[:-2], logs + chunk["log_shares"].to_numpy()]
 
     inputs = encoded.select(*passed_on.names, "log_shares", "symbols")
-    scored = map_chunks(inputs, run_network, f"{passed_on.toDDL()}, score double", sized_by="symbols")
+    scored = map_chunks(inputs, run_network, f"{passed_on.toDDL()}, score double", "symbols", _CHUNK_BYTES)
     # The words that could skew this join are among the frequent ones.
     rare = (
         encoded.select("row", F.explode("rare_words").alias("word"))
