@@ -12,11 +12,26 @@ from shiftledger.llm.jaccard import drop_near_duplicates
 from shiftledger.llm.pii import fit_pii_model, redact_pii
 from shiftledger.llm.quality import drop_low_quality
 from shiftledger.llm.queries import packed_with_checksums, read_table
+from shiftledger.sources.filesystem import qualified
 from shiftledger.sources.staging import scratch_folder, staging_scope, write_folder
 
 
+def limit_native_memory(spark: SparkSession) -> None:
+    """Settings for the rest of the session that keep executors small outside their heap. One already made stays.
+
+    Arrow batches get smaller. And on a mounted file system, vectored Parquet reads are turned off, since each thread of
+    their pool holds on to a direct buffer as large as a chunk of the text column.
+    """
+    settings = {"spark.sql.execution.arrow.maxBytesPerBatch": "16m"}
+    if qualified(spark, scratch_folder(spark, "probe").path).startswith("file:"):
+        settings["parquet.hadoop.vectored.io.enabled"] = "false"
+    for name, value in settings.items():
+        spark.conf.set(name, spark.conf.get(name, None) or value)
+
+
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are short, repetitive or anomalous."""
+    """Drop the documents that are short, repetitive or anomalous. As the first stage, it prepares the session."""
+    limit_native_memory(spark)
     return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
