@@ -11,7 +11,7 @@ from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 _OPTIONS = {
     "allowSingleQuotes": "false",

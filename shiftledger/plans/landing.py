@@ -1,7 +1,6 @@
 """Keeping the stored shards in step with terminal files that go on landing in the input folder."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shiftledger.operators.joins import absent_from
 from shiftledger.operators.punches import SHARD_KEY, refuse_app_ids, shard_ranges
