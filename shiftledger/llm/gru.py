@@ -19,23 +19,26 @@ from shiftledger.llm.ragged import Ragged
 
 END = 0
 
-_TOKENS_PER_SCORING_WINDOW = 4096
+_TOKENS_PER_SCORING_WINDOW = 8192
+# States lie between -1 and 1, so bounded output weights keep every exponential finite without a pass for the maximum.
+_LARGEST_LOGIT = 64
 _HALF = np.array(0.5, np.float32)
 # Adam's decay rates.
 _MOMENTUM, _SQUARES = 0.9, 0.99
 
 
 class Weights(NamedTuple):
-    """Views into one flat vector. The gate rows are those for update, reset and candidate, in that order."""
+    """Views into one flat vector.
+
+    The gate rows are those for update, reset and candidate, in that order. The last column of an output is its bias.
+    """
 
     embedding: np.ndarray
     input_gates: np.ndarray
     state_gates: np.ndarray
     gate_bias: np.ndarray
     class_output: np.ndarray
-    class_bias: np.ndarray
     member_output: np.ndarray
-    member_bias: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -67,8 +70,8 @@ class Gru:
         # Units start out with memories from one symbol to dozens.
         weights.gate_bias[: self.units, 0] = np.linspace(-2, 4, self.units)
         counts = np.maximum(symbol_counts, 1e-6).reshape(self.classes, self.members)
-        weights.class_bias[:, 0] = np.log(counts.sum(1) / counts.sum())
-        weights.member_bias[:, :, 0] = np.log(counts / counts.sum(1, keepdims=True))
+        weights.class_output[:, -1] = np.log(counts.sum(1) / counts.sum())
+        weights.member_output[:, :, -1] = np.log(counts / counts.sum(1, keepdims=True))
         return vector
 
     def gradient(
@@ -81,17 +84,18 @@ class Gru:
         weights, gradient = self.weights(vector), np.zeros_like(vector)
         slopes, units = self.weights(gradient), self.units
         embedded = weights.embedding.take(inputs, axis=0)
-        drives = weights.input_gates @ embedded.transpose(0, 2, 1) + weights.gate_bias
+        drives = weights.input_gates @ embedded.transpose(0, 2, 1)
+        drives += weights.gate_bias
         continues = (inputs != END).astype(vector.dtype)
-        steps, states = [], np.empty((*inputs.shape, units), vector.dtype)
+        steps, states = [], np.ones((*inputs.shape, units + 1), vector.dtype)
         for at, drive in enumerate(drives):
             before = state * continues[at]
             state, *gates = _step(weights, drive, before)
             steps.append((before, *gates))
-            states[at] = state.T
+            states[at, :, :-1] = state.T
 
-        state_slopes = self._output_slopes(weights, slopes, states.reshape(-1, units), targets.ravel())
-        state_slopes = state_slopes.reshape(states.shape)
+        state_slopes = self._output_slopes(weights, slopes, states.reshape(-1, units + 1), targets.ravel())
+        state_slopes = state_slopes.reshape(embedded.shape)
         drive_slopes, carried = np.empty_like(drives), np.zeros_like(state)
         for at in reversed(range(len(steps))):
             before, update, reset, candidate, recalled = steps[at]
@@ -118,6 +122,7 @@ class Gru:
         A stream is folded into lanes that advance together, each carrying its state from one window into the next.
         """
         vector, momentum, squares = vector.copy(), np.zeros_like(vector), np.zeros_like(vector)
+        weights, limit = self.weights(vector), _LARGEST_LOGIT / self.units
         seen = updates = 0
         for stream in streams:
             lanes = int(np.clip(len(stream) // (128 * self.window), 1, self.most_lanes))
@@ -134,6 +139,8 @@ class Gru:
                 squares += (1 - _SQUARES) * (gradient * gradient - squares)
                 rate = pace * self.learning_rate * (1 - _SQUARES**updates) ** 0.5 / (1 - _MOMENTUM**updates)
                 vector -= rate * momentum / (np.sqrt(squares) + 1e-2)
+                for output in (weights.class_output[..., :-1], weights.member_output[..., :-1]):
+                    output.clip(-limit, limit, out=output)
             seen += len(stream)
         return vector, seen
 
@@ -156,10 +163,10 @@ class Gru:
             places = starts[lanes] + np.repeat(np.arange(first, last), widths)
             # The symbol before a document is the end of another, or of the last one.
             drives = drive_of_symbol.take(documents.values[places - 1], axis=0)
-            states = np.empty((len(places), self.units), vector.dtype)
+            states = np.ones((len(places), self.units + 1), vector.dtype)
             for left, right in pairwise(edges.tolist()):
                 state = _step(weights, drives[left:right].T.copy(), state[:, : right - left])[0]
-                states[left:right] = state.T
+                states[left:right, :-1] = state.T
             logs = self._log_probabilities(weights, states, documents.values[places])
             totals[order[: widths[0]]] += np.bincount(lanes, logs)
         return totals
@@ -171,10 +178,8 @@ class Gru:
             (gates, self.units),
             (gates, self.units),
             (gates, 1),
-            (self.classes, self.units),
-            (self.classes, 1),
-            (self.classes, self.members, self.units),
-            (self.classes, self.members, 1),
+            (self.classes, self.units + 1),
+            (self.classes, self.members, self.units + 1),
         ]
 
     def _by_class(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[slice]]:
@@ -185,37 +190,40 @@ class Gru:
         runs = [slice(*ends) for ends in pairwise(np.searchsorted(classes, np.arange(self.classes + 1)).tolist())]
         return order, classes, targets[order] % self.members, runs
 
-    def _softmaxes(self, weights: Weights, states: np.ndarray, runs: list[slice]) -> tuple[np.ndarray, np.ndarray]:
-        """A column per state: the probabilities of all classes, and of the members of the target's class."""
-        member_logits = np.empty((self.members, len(states)), states.dtype)
-        for run, output, bias in zip(runs, weights.member_output, weights.member_bias):
-            np.add(output @ states[run].T, bias, out=member_logits[:, run])
-        return _softmax(weights.class_output @ states.T + weights.class_bias), _softmax(member_logits)
+    def _odds(self, weights: Weights, states: np.ndarray, runs: list[slice]) -> tuple[np.ndarray, np.ndarray]:
+        """A column per state: the unnormalized probabilities of all classes, and of the members of its target's."""
+        of_classes = weights.class_output @ states.T
+        of_members = np.empty((self.members, len(states)), states.dtype)
+        for run, output in zip(runs, weights.member_output):
+            np.matmul(output, states[run].T, out=of_members[:, run])
+        return np.exp(of_classes, out=of_classes), np.exp(of_members, out=of_members)
 
     def _log_probabilities(self, weights: Weights, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
         order, classes, members, runs = self._by_class(targets)
-        of_classes, of_members = self._softmaxes(weights, states.take(order, axis=0), runs)
         columns, logs = np.arange(len(order)), np.empty(len(order))
-        logs[order] = np.log(of_classes[classes, columns].astype(float) * of_members[members, columns])
+        both = zip(self._odds(weights, states.take(order, axis=0), runs), (classes, members))
+        logs[order] = sum(np.log(odds[chosen, columns] / odds.sum(0)) for odds, chosen in both)
         return logs
 
     def _output_slopes(self, weights: Weights, slopes: Weights, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Fill in the output layer's `slopes`, and return those of the states."""
         order, classes, members, runs = self._by_class(targets)
-        state_slopes, states, columns = np.zeros_like(states), states.take(order, axis=0), np.arange(len(order))
-        class_errors, member_errors = self._softmaxes(weights, states, runs)
-        class_errors[classes, columns] -= 1
-        member_errors[members, columns] -= 1
+        states, columns = states.take(order, axis=0), np.arange(len(order))
+        class_errors, member_errors = self._odds(weights, states, runs)
+        for errors, chosen in ((class_errors, classes), (member_errors, members)):
+            errors *= 1 / errors.sum(0)
+            errors[chosen, columns] -= 1
 
         slopes.class_output[:] = class_errors @ states
-        slopes.class_bias[:, 0] = class_errors.sum(1)
-        ordered_slopes = class_errors.T @ weights.class_output
+        ordered_slopes = class_errors.T @ weights.class_output[:, :-1]
         for number, run in enumerate(runs):
             errors = member_errors[:, run]
             slopes.member_output[number] = errors @ states[run]
-            slopes.member_bias[number, :, 0] = errors.sum(1)
-            ordered_slopes[run] += errors.T @ weights.member_output[number]
-        state_slopes[order] = ordered_slopes
+            ordered_slopes[run] += errors.T @ weights.member_output[number, :, :-1]
+        places = np.zeros(len(targets), np.intp)
+        places[order] = columns
+        state_slopes = ordered_slopes.take(places, axis=0)
+        state_slopes[targets < 0] = 0
         return state_slopes
 
 
@@ -233,10 +241,3 @@ def _step(weights: Weights, drive: np.ndarray, state: np.ndarray) -> tuple[np.nd
     update, reset = gates[:units], gates[units:]
     candidate = np.tanh(drive[2 * units :] + reset * recalled)
     return candidate + update * (state - candidate), update, reset, candidate, recalled
-
-
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(0)
-    np.exp(logits, out=logits)
-    logits *= 1 / logits.sum(0)
-    return logits

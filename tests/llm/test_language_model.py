@@ -35,8 +35,8 @@ def log_likelihood_by_steps(vector, symbols):
         update, reset = (1 / (1 + np.exp(-drive[gate] - recurrent[gate])) for gate in (0, 1))
         state = update * state + (1 - update) * np.tanh(drive[2] + reset * recurrent[2])
         group, member = divmod(symbol, TINY.members)
-        total += log_softmax(weights.class_output @ state + weights.class_bias[:, 0])[group]
-        total += log_softmax(weights.member_output[group] @ state + weights.member_bias[group, :, 0])[member]
+        total += log_softmax(weights.class_output @ [*state, 1])[group]
+        total += log_softmax(weights.member_output[group] @ [*state, 1])[member]
         previous = symbol
     return total
 
