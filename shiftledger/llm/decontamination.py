@@ -13,7 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.llm.arrays import indexes, let, merge_spans
+from shiftledger.llm.arrays import indexes, let, merge_spans, sliding
 from shiftledger.llm.frames import (
     BROADCAST_ROWS,
     KEY,
@@ -74,10 +74,6 @@ def winnow(words: Column, window: int, gram: int) -> Column:
     """The fingerprints of a list of words, each with the `first` window that chose it and the number of `windows`."""
     gram = min(gram, window)
 
-    def least_per_window(grams: Column) -> Column:
-        inside = window - gram + 1
-        return F.transform(indexes(F.size(grams) - inside + 1), lambda at: F.array_min(F.slice(grams, at + 1, inside)))
-
     def runs(least: Column) -> Column:
         def described(firsts: Column) -> Column:
             return F.transform(
@@ -93,10 +89,8 @@ def winnow(words: Column, window: int, gram: int) -> Column:
         changes = F.filter(indexes(F.size(least)), lambda at: ~least[at].eqNullSafe(F.get(least, at - 1)))
         return let(changes, described)
 
-    def gram_hashes(hashes: Column) -> Column:
-        return F.transform(indexes(F.size(hashes) - gram + 1), lambda at: F.xxhash64(F.slice(hashes, at + 1, gram)))
-
-    return let(let(let(F.transform(words, lambda word: F.xxhash64(word)), gram_hashes), least_per_window), runs)
+    grams = sliding(words, gram, F.xxhash64) if gram > 1 else F.transform(words, lambda word: F.xxhash64(word))
+    return let(sliding(grams, window - gram + 1, F.least), runs)
 
 
 def _words(text: Column) -> Column:
