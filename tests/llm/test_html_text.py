@@ -29,7 +29,7 @@ LAYOUTS = {
     "a<template><p>x</template><noscript>x</noscript>b": "ab",
     "a<p hidden>x<p STYLE='color:red; DISPLAY: none !important'>x<p>b": "a\n\nb",
     "<div style='visibility:hidden'>x<span style='visibility:visible'>shown</span></div>": "shown",
-    "<style>.a,#b{display:none}@media print{.c{display:none}}</style><i class='z a'>x</i><i id=b>x</i><i class=c>c": "c",
+    "<style>.a,#b{display:none}@media print{.c{display:none}}</style><p class='z a'>x<p id=b>x<p class=c>c": "c",
     "<details><summary>s</summary>x</details><details open><summary>t</summary>u</details><dialog>x": "s\nt\nu",
     "<b>a<p>b</b>c</p>d</span></div>": "a\n\nbc\n\nd",
     "1 < 2 &amp; 3&nbsp;&gt; &#x32; <a title='>'>link</a> <img src=x alt=y": "1 < 2 & 3 > 2 link",

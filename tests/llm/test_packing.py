@@ -13,7 +13,7 @@ from shiftledger.llm.byte_bpe import ByteBpe
 from shiftledger.llm.packing import Harmonic, Piece, pack_documents
 from tests.llm.support import ODD_ROWS, documents, random_words, strings, table_rows
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\r\n", "\xa0", "\u3000", "'s", "'", "a", "The", "é", "漢", "42", "!", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\xa0\u3000'aé漢!", "  ", "\r\n", "'s", "The", "42", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +54,8 @@ def test_another_kind_of_tokenizer_is_refused():
 def test_a_sequence_of_class_k_takes_k_pieces():
     lengths = [60, 40, 30, 35, 26, 33, 51, 45]
     sequences = Harmonic(capacity=100).fill(Piece(0, 0, length, length, b"") for length in lengths)
-    assert [[piece.length for piece in sequence] for sequence in sequences] == [[60], [40, 35], [30, 26, 33], [51], [45]]
+    packed = [[piece.length for piece in sequence] for sequence in sequences]
+    assert packed == [[60], [40, 35], [30, 26, 33], [51], [45]]
 
 
 def test_documents_are_only_cut_to_save_padding():

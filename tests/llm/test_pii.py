@@ -30,7 +30,7 @@ FORMAL_RULES = {
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 10 <= len(digits(value)) <= 15),
 }
 REDACTIONS = {
-    "😀 write to ann.lee@mail.example.com, not 10.0.0.256 but 10.0.0.25.": "😀 write to [EMAIL], not 10.0.0.256 but [IP].",
+    "😀 write to ann.lee@example.com, not 10.0.0.256 but 10.0.0.25.": "😀 write to [EMAIL], not 10.0.0.256 but [IP].",
     "pay 4111 1111 1111 1111 or call +1 (407) 555-0100": "pay [CARD] or call [PHONE]",
     "my card 4111-1111-1111-1112 has a typo": "my card [CARD] has a typo",
     "phone: (407) 555-0100, ssn 123-45-6789": "phone: [LOCAL_PHONE], ssn [NATIONAL_ID]",
@@ -76,7 +76,8 @@ def test_formally_valid_spans_equal_plain_regular_expressions(spark, untrained):
 
 def test_very_long_runs_and_very_many_spans(spark, untrained):
     runs = ["a" * 300_000 + " @", "1" * 300_000, "1 " * 150_000, "+1" + "(" * 300_000, "Aa " * 1000]
-    rows = [(at, f"{run} x@y.de") for at, run in enumerate(runs)] + [(8, "a@b" + ".c" * 100_000), (9, "é a@b.de " * 20_000)]
+    rows = [(at, f"{run} x@y.de") for at, run in enumerate(runs)]
+    rows += [(8, "a@b" + ".c" * 100_000), (9, "é a@b.de " * 20_000)]
     wanted = [f"{run} [EMAIL]" for run in runs] + ["[EMAIL]", "é [EMAIL] " * 20_000]
     assert [row.text for row in redact_pii(documents(spark, rows), untrained).collect()] == wanted
 
@@ -95,7 +96,8 @@ def test_an_empty_table_has_no_spans(spark, untrained):
 def test_reliabilities_are_recovered_from_votes_alone():
     chance, accuracies = np.random.default_rng(1), np.array([0.93, 0.85, 0.6, 0.6, 0.6])
     truth = chance.choice([-1, 1], 20_000)
-    votes = truth[:, None] * np.where(chance.random((20_000, 5)) < accuracies, 1, -1) * (chance.random((20_000, 5)) < 0.7)
+    votes = truth[:, None] * np.where(chance.random((20_000, 5)) < accuracies, 1, -1)
+    votes *= chance.random((20_000, 5)) < 0.7
     inputs = np.column_stack((votes, chance.random(20_000) < 0.5 + 0.4 * truth))
     cells, counts = np.unique(inputs[:10_000], axis=0, return_counts=True)
     model = SpanClassifier.fit(cells[:, :5], cells[:, 5:], np.zeros(len(cells), bool), counts)

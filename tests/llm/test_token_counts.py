@@ -11,7 +11,7 @@ from shiftledger.llm.ragged import Ragged
 from shiftledger.llm.token_counts import MergeTable, count_tokens
 from tests.llm.support import ODD_ROWS, bag, documents, strings, table_rows
 
-FRAGMENTS = [" ", " " * 15, "\n", "\r", "\t", "▁", "<s>", "<0x0A>", "a", "aaa", "the", "ing", "=" * 9, "é", "漢", "😀", "7"]
+FRAGMENTS = [*" \n\r\t▁aé漢😀7", " " * 15, "<s>", "<0x0A>", "aaa", "the", "ing", "=" * 9]
 
 
 @pytest.fixture(scope="module")
