@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.llm.frames import map_chunks, or_empty, spread
+from shiftledger.llm.html_style import Cascade, Matches
 from shiftledger.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, Tree
 
 # Elements whose content is not drawn, that keep their white space, that have a blank line around them, and that
@@ -19,6 +20,7 @@ _UNDRAWN = frozenset("audio canvas datalist defs desc metadata object rp templat
 _PREFORMATTED = frozenset("listing pre textarea xmp".split())
 _SPACED = HEADINGS | LISTS | _PREFORMATTED | frozenset("blockquote dl figure hr p table".split())
 _ON_OWN_LINE = BLOCKS | CELLS | frozenset("caption option tr".split())
+_BLOCK_DISPLAYS = ("block", "flex", "flow-root", "grid", "list-item", "table")
 _INDENTS = {"blockquote": "> ", "dd": "    "}
 _COLUMN_GAP = 2
 # A longer cell overflows its column, and later columns are not aligned. Otherwise padding could dwarf the text.
@@ -26,16 +28,14 @@ _WIDEST_COLUMN = 80
 _ALIGNED_COLUMNS = 64
 
 _COLLAPSIBLE = re.compile(r"  +")
-_PROPERTIES = ("display", "visibility", "white-space")
-_STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """One row per input row: `page_id`, `url`, the `title` or null, and the visible `text`.
 
     Left out are scripts, styles, comments, templates, fallback content, closed dialogs and details, and whatever is
-    hidden by the `hidden` attribute, an inline style, or a plain tag, class or id rule in the page's own style sheets.
-    Navigation and footers are visible, so they stay.
+    hidden by the `hidden` attribute, an inline style, or the cascade of the page's own style sheets. Navigation and
+    footers are visible, so they stay. So does a hidden body, since pages only hide it until their scripts have run.
 
     Null or empty html gives an empty text. Pages of any length and depth are read whole, and broken markup is mended
     rather than refused; of two equal attributes the first counts. Null and repeated ids and URLs are passed on, an
@@ -54,12 +54,16 @@ def extract_text(pages: DataFrame) -> DataFrame:
 def render(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     tree = Tree(html)
-    return tree.title, "\n".join(_Layout(tree.style_sheets).lines(tree.root, _Inherited()))
+    cascade, matches = Cascade(tree.style_elements), Matches()
+    for element in (tree.html, tree.root):
+        _, matches = cascade.style(element, matches)
+    return tree.title, "\n".join(_Layout(cascade).lines(tree.root, _Inherited(matches)))
 
 
 class _Inherited(NamedTuple):
     """What an element passes on to its content. `numbers` holds the next number of an enclosing ordered list."""
 
+    matches: Matches
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
@@ -107,11 +111,8 @@ class _Flow:
 
 
 class _Layout:
-    def __init__(self, style_sheets: list[str]):
-        self._rules: dict[str, dict[str, str]] = {}
-        for sheet in style_sheets:
-            for selector, declarations in _top_level_rules(sheet):
-                self._rules.setdefault(selector, {}).update(declarations)
+    def __init__(self, cascade: Cascade):
+        self._cascade = cascade
 
     def lines(self, element: Element, state: _Inherited) -> list[str]:
         """The content of an element as a box of its own."""
@@ -128,26 +129,18 @@ class _Layout:
             if isinstance(node, str):
                 yield node, state, ""
                 continue
-            style = self._style(node)
+            style, matches = self._cascade.style(node, state.matches)
             closed = node.tag == "dialog" and "open" not in node.attributes
             display = style.get("display", "none" if closed or "hidden" in node.attributes else "")
             if display == "none" or node.tag in _UNDRAWN:
                 continue
-            inner = state
+            inner = state if matches == state.matches else state._replace(matches=matches)
             if "visibility" in style:
                 inner = inner._replace(visible=style["visibility"] not in ("hidden", "collapse"))
             if node.tag in _PREFORMATTED or "white-space" in style:
                 inner = inner._replace(preformatted=style.get("white-space", "pre").startswith("pre"))
             yield node, inner, display
 
-    def _style(self, element: Element) -> dict[str, str]:
-        attributes, style = element.attributes, {}
-        if self._rules:
-            classes = [f".{name}" for name in attributes.get("class", "").split()]
-            for selector in ["", *classes, f"#{attributes.get('id', '')}"]:
-                style |= self._rules.get(selector, {}) | self._rules.get(element.tag + selector, {})
-        return style | _declarations(attributes["style"]) if "style" in attributes else style
-
     def _place_all(self, nodes: list, state: _Inherited, flow: _Flow) -> None:
         for node, inner, display in self._drawn(nodes, state):
             if isinstance(node, str):
@@ -156,7 +149,7 @@ class _Layout:
                 flow.break_line()
             elif display.startswith("inline") and node.tag != "table":
                 self._place_all(node.children, inner, flow)
-            elif node.tag in _ON_OWN_LINE or node.tag in _SPACED or display in ("block", "flex", "grid"):
+            elif node.tag in _ON_OWN_LINE or node.tag in _SPACED or display.startswith(_BLOCK_DISPLAYS):
                 margin = node.tag in _SPACED and not (node.tag in LISTS and state.in_list)
                 flow.end_block(margin)
                 self._place_block(node, inner, flow)
@@ -248,22 +241,3 @@ def _prefixed(lines: list[str], first: str, others: str) -> list[str]:
 def _integer(element: Element, attribute: str, default: int) -> int:
     value = element.attributes.get(attribute, "").strip()
     return int(value) if len(value) < 10 and value.removeprefix("-").isdecimal() else default
-
-
-def _declarations(style: str) -> dict[str, str]:
-    """The properties of a declaration block that affect which text is shown, and how."""
-    pairs = (item.partition(":") for item in style.lower().replace("!important", "").split(";"))
-    return {name.strip(): value.strip() for name, _, value in pairs if name.strip() in _PROPERTIES}
-
-
-def _top_level_rules(sheet: str) -> Iterator[tuple[str, dict[str, str]]]:
-    """The selectors and declarations of a style sheet, without those inside rules such as `@media`."""
-    parts = re.split(r"([{}])", _STYLE_COMMENT.sub("", sheet))
-    depth, selectors = 0, ""
-    for text, brace in zip(parts[::2], parts[1::2]):
-        if brace == "{":
-            depth, selectors = depth + 1, text.rpartition(";")[2] if depth == 0 else ""
-        elif depth:
-            depth -= 1
-            if selectors.strip() and (declarations := _declarations(text)):
-                yield from ((name.strip(), declarations) for name in selectors.split(",") if name.strip(" \t\n#"))

@@ -57,12 +57,12 @@ class Element:
 
 
 class Tree:
-    """The `root` element of a page, its `title`, and the texts of its `style_sheets`."""
+    """A page's body as its `root`, the bare `html` element around that, its `title`, and its `style_elements`."""
 
     def __init__(self, html: str):
-        self.root = Element("body")
+        self.html, self.root = Element("html"), Element("body")
         self.title: str | None = None
-        self.style_sheets: list[str] = []
+        self.style_elements: list[Element] = []
         self._open = [self.root]
 
         html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
@@ -89,16 +89,20 @@ class Tree:
             self._open[-1].children.append(_decoded(text))
 
     def _raw_text(self, tag: str, attributes: str, text: str) -> None:
-        if tag == "style":
-            self.style_sheets.append(text)
+        if tag == "style" and not self._within({"template"}):
+            self.style_elements.append(_element(tag, attributes, text))
         elif tag == "title" and self.title is None and not self._within(_FOREIGN):
             self.title = " ".join(_decoded(text).split())
         elif tag in ("textarea", "xmp"):
             self._open[-1].children.append(_element(tag, attributes, text if tag == "xmp" else _decoded(text)))
 
     def _start(self, tag: str, attributes: str = "") -> None:
-        # Everything that belongs in a head is invisible wherever it stands, so these three need no element.
-        if tag in ("html", "head", "body") or (tag in _TABLE_PARTS and not self._within({"table"})):
+        if tag in ("html", "body"):
+            implied = self.html if tag == "html" else self.root
+            implied.attributes = _element(tag, attributes).attributes | implied.attributes
+            return
+        # Everything that belongs in a head is invisible wherever it stands, so the head needs no element.
+        if tag == "head" or (tag in _TABLE_PARTS and not self._within({"table"})):
             return
         if tag in BLOCKS:
             self._close({"p"}, _SCOPE)

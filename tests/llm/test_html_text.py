@@ -33,8 +33,35 @@ LAYOUTS = {
     "<details><summary>s</summary>x</details><details open><summary>t</summary>u</details><dialog>x": "s\nt\nu",
     "<b>a<p>b</b>c</p>d</span></div>": "a\n\nbc\n\nd",
     "1 < 2 &amp; 3&nbsp;&gt; &#x32; <a title='>'>link</a> <img src=x alt=y": "1 < 2 & 3 > 2 link",
+    "<style media=print>p{display:none}</style><template><style>p{display:none}</style></template><p>a": "a",
+    "<style>#a{display:none}b{display:none!important}</style><p id=a style=display:block>a<b style=display:flex>x": "a",
+    "<span style='display:table-cell'>a</span><span style='display:list-item'>b</span>": "a\nb",
     "<svg><title>x</title><path/><text>drawn</text></svg>": "drawn",
 }
+# Style sheets, and whether they let the paragraph of STYLED_PAGE be seen.
+STYLED_PAGE = "<html class=js><body id=top><nav class=open><div><p id=p class='b a'>word"
+SHEETS = {
+    ".a{display:none} .b{display:block}": True,
+    ".a{display:block} .b{display:none}": False,
+    ".a.b{display:block} .a{display:none}": True,
+    "#p{display:block} nav.open p.a.b{display:none}": True,
+    "P{display:none !important} #p{display:block}": False,
+    "p{display:none; display:block}": True,
+    ".a.c, .A, div.a, .closed p, p nav{display:none}": True,
+    ".open .a{display:block} .a{display:none}": True,
+    "nav p{display:none}": False,
+    "nav > p{display:none}": True,
+    "nav>* > p{display:none}": False,
+    "html.js > #top .a{display:none}": False,
+    "html, body{display:none}": True,
+    "nav{visibility:hidden}": False,
+    "nav{visibility:hidden} nav .a{visibility:visible}": True,
+    "p:hover, p::after, p[lang], div + p, :not(.c, .a, .d), > p, p >{display:none}": True,
+    "p:is(.c, .d), .a{display:none}": False,
+    "@import 'x'; @media print, screen{p{display:none}}": False,
+    "@media print{@media screen{p{display:none}}} @media screen and (max-width:1px){p{display:none}}": True,
+    "/* p{display:none} */ }} {display:none}": True,
+}
 TAGS = "a b blockquote br caption dd div dl dt h1 li ol option p pre select span table tbody td th tr ul".split()
 
 
@@ -43,6 +70,17 @@ def test_layout(html, text):
     assert render(html)[1] == text
 
 
+@pytest.mark.parametrize(("sheet", "shown"), SHEETS.items())
+def test_the_cascade_decides_what_is_shown(sheet, shown):
+    assert render(f"<style>{sheet}</style>{STYLED_PAGE}")[1] == "word" * shown
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from([*"{}(),;:>*.#! p", ".a", "@media", "display", "none"]), max_size=30))
+def test_no_broken_style_sheet_is_refused(parts):
+    assert render(f"<style>{''.join(parts)}{{display:none}}</style>{STYLED_PAGE}")[1] in ("", "word")
+
+
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from([f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + [None] * 15), max_size=60))
 def test_no_tag_soup_loses_or_repeats_a_word(parts):
