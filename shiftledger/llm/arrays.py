@@ -18,22 +18,6 @@ def indexes(count: Column, step: int = 1) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(step))).otherwise(F.array())
 
 
-def sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
-    """A value for each run of `width` elements. It is combined from those of two shorter runs, which may overlap."""
-
-    def widened(runs: Column, step: int) -> Column:
-        def pair_up(known: Column) -> Column:
-            count = F.greatest(F.size(known) - step, F.lit(0))
-            return F.zip_with(F.slice(known, 1, count), F.slice(known, step + 1, count), lambda a, b: combine(a, b))
-
-        return let(runs, pair_up)
-
-    covered = 1
-    while step := min(covered, width - covered):
-        values, covered = widened(values, step), covered + step
-    return values
-
-
 def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running totals, maxima or the like of integers that are not negative.
 

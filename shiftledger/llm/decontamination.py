@@ -3,17 +3,19 @@
 Of the k-grams inside each window of words, the one with the least hash is a fingerprint. Neighbouring windows mostly
 agree on it, so few are kept. A window that a document shares with an item has the same fingerprint in both, which is
 why no shared span of a window's length is missed. The fingerprints of both sides are joined. Each hit is extended
-to the windows that chose it, those are confirmed word by word, and confirmed windows merge into spans.
+to the windows that may have chosen it, those are confirmed word by word, and confirmed windows merge into spans.
+An item that is shorter than a window is a single k-gram, and so its own fingerprint.
 
 Words are the runs of ASCII letters, digits and all characters beyond ASCII, with A to Z lower-cased.
 """
 
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.llm.arrays import indexes, let, merge_spans, sliding
+from shiftledger.llm.arrays import indexes, let, merge_spans
 from shiftledger.llm.frames import (
     BROADCAST_ROWS,
     KEY,
@@ -70,67 +72,81 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, g
     return without(docs, occurrences)
 
 
-def winnow(words: Column, window: int, gram: int) -> Column:
-    """The fingerprints of a list of words, each with the `first` window that chose it and the number of `windows`."""
-    gram = min(gram, window)
-
-    def runs(least: Column) -> Column:
-        def described(firsts: Column) -> Column:
-            return F.transform(
-                firsts,
-                lambda first, number: F.struct(
-                    least[first].alias("fingerprint"),
-                    F.lit(window).alias("length"),
-                    first.alias("first"),
-                    (F.coalesce(F.get(firsts, number + 1), F.size(least)) - first).alias("windows"),
-                ),
-            )
-
-        changes = F.filter(indexes(F.size(least)), lambda at: ~least[at].eqNullSafe(F.get(least, at - 1)))
-        return let(changes, described)
+def winnow(worded: DataFrame, window: int, gram: int) -> DataFrame:
+    """Replace each row's list of `words` by a row per `fingerprint`, with the `first` window that chose it.
 
-    grams = sliding(words, gram, F.xxhash64) if gram > 1 else F.transform(words, lambda word: F.xxhash64(word))
-    return let(sliding(grams, window - gram + 1, F.least), runs)
+    A window that gives no row has the fingerprint of the last one that did, which is at most `window - gram` before.
+    """
+    starts = indexes(F.size("words") - gram + 1)
+    grams = F.transform(starts, lambda at: F.xxhash64(*(F.get("words", at + ahead) for ahead in range(gram))))
+    hashed = worded.withColumn("grams", grams).drop("words")
+    # Windows are rows because generated code runs over those without copying the list, while lambdas are interpreted.
+    windows = hashed.withColumn("first", F.explode(indexes(F.size("grams") - (window - gram))))
+    just_left, *inside = (F.get("grams", F.col("first") + ahead) for ahead in range(-1, window - gram + 1))
+    least = reduce(F.least, inside)
+    chooses_anew = (F.col("first") == 0) | (F.least(just_left, inside[-1]) <= least)
+    return windows.where(chooses_anew).withColumn("fingerprint", least).drop("grams")
+
+
+def _whole_grams(worded: DataFrame, lengths: list[int]) -> DataFrame:
+    """Replace each row's list of `words` by the `fingerprint`, `first` word and `length` of its grams of `lengths`."""
+    return (
+        worded.withColumn("length", F.explode(F.lit(lengths)))
+        .withColumn("first", F.explode(indexes(F.size("words") - F.col("length") + 1)))
+        .withColumn("fingerprint", F.xxhash64(F.slice("words", F.col("first") + 1, F.col("length"))))
+        .drop("words")
+    )
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(_WORD), 0)
+    # `lower` is much faster than `translate`, but would also change letters beyond ASCII.
+    is_ascii = F.length(text) == F.octet_length(text)
+    lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+
 
+def _windows(words: Column, first: Column, most: Column, length: Column) -> Column:
+    """The windows of `length` words from the `first` on, up to `most` of them."""
 
-def _windows(words: Column, first: Column, count: Column, length: Column) -> Column:
     def one(number: Column) -> Column:
         start = first + number
         joined = F.array_join(F.slice(words, start + 1, length), " ")
         return F.struct(start.alias("start"), (start + length).alias("end"), joined.alias("words"))
 
-    return F.transform(indexes(count), one)
+    return F.transform(indexes(F.least(most, F.size(words) - first - length + 1)), one)
 
 
 def _shared_windows(texts: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tuple[DataFrame, DataFrame]:
     """The `KEY`, `start`, `end` and `words` of each occurrence, and the `item_id` and `words` of each item window."""
     if window < 1 or gram < 1:
         raise ValueError("window and gram must be positive")
-    worded = benchmark.select("item_id", _words(or_empty(F.col("text"))).alias("item"))
-    sized = worded.withColumn("length", F.least(F.size("item"), F.lit(window))).where("length > 0")
-    items = stage(sized, lengths=F.collect_set("length"))
-    # Items that are shorter than a window are winnowed, and sought, with a window of their own length.
-    lengths = sorted(items.measures["lengths"] or [window])
-
-    own = F.coalesce(*(F.when(F.col("length") == length, winnow(F.col("item"), length, gram)) for length in lengths))
-    wanted = stage(items.rows.select(F.inline(own)).select("fingerprint", "length").distinct())
-    all_windows = _windows(F.col("item"), F.lit(0), F.size("item") - F.col("length") + 1, F.col("length"))
+    gram = min(gram, window)
+    sized = benchmark.select("item_id", _words(or_empty(F.col("text"))).alias("words"))
+    sized = sized.withColumn("length", F.least(F.size("words"), F.lit(window))).where("length > 0")
+    is_short = F.col("length") < window
+    items = stage(sized, short_lengths=F.collect_set(F.when(is_short, F.col("length"))))
+
+    of_long_items = winnow(items.rows, window, gram).select("fingerprint", "length")
+    wanted = stage(of_long_items.union(items.rows.where(is_short).select(F.xxhash64("words"), "length")).distinct())
+    all_windows = _windows(F.col("words"), F.lit(0), F.size("words"), F.col("length"))
     item_windows = stage(items.rows.select("item_id", F.explode(all_windows["words"]).alias("words")).distinct()).rows
 
-    every = let(_words(F.col("text")), lambda words: F.concat(*(winnow(words, length, gram) for length in lengths)))
-    fingerprints = with_text_hash(texts).select(*KEY, F.inline(every))
+    worded = with_text_hash(texts).select(*KEY, _words(F.col("text")).alias("words"))
+    fingerprints = winnow(worded, window, gram).withColumn("length", F.lit(window))
+    if short_lengths := items.measures["short_lengths"]:
+        fingerprints = fingerprints.unionByName(_whole_grams(worded, sorted(short_lengths)))
     if wanted.count <= BROADCAST_ROWS:
         hits = fingerprints.join(F.broadcast(wanted.rows), wanted.rows.columns, "left_semi")
     else:
         hits = lookup_join(stage(fingerprints).rows, wanted.rows, wanted.rows.columns, "left_semi")
-    suspects = stage(hits.groupBy(*KEY).agg(F.collect_set(F.struct("first", "windows", "length")).alias("hits")))
+    suspects = stage(hits.groupBy(*KEY).agg(F.collect_set(F.struct("first", "length")).alias("hits")))
 
     def extended(words: Column) -> Column:
-        return F.flatten(F.transform("hits", lambda hit: _windows(words, hit["first"], hit["windows"], hit["length"])))
+        def covered(hit: Column) -> Column:
+            most = F.when(hit["length"] == window, window - gram + 1).otherwise(1)
+            return _windows(words, hit["first"], most, hit["length"])
+
+        return F.flatten(F.transform("hits", covered))
 
     suspect_texts = join_by_key(texts, broadcast_if_few(suspects).select(*KEY), "left_semi")
     windows = with_text_hash(join_by_key(suspect_texts, suspects.rows, "inner"))

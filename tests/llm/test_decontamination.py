@@ -66,11 +66,25 @@ def test_odd_rows_and_items_without_broadcasts(spark, without_broadcast, monkeyp
     assert_equal_to_all_windows(spark, rows, items)
 
 
-def test_winnowing_keeps_few_fingerprints_that_cover_all_windows(spark):
-    docs = documents(spark, [(1, " ".join(random_words(random.Random(2), 5000)))])
-    kept = docs.select(F.inline(winnow(F.split("text", " "), window=10, gram=5))).collect()
-    assert len(kept) == pytest.approx(5000 * 2 / 7, rel=0.1)
-    assert [at for row in kept for at in range(row.first, row.first + row.windows)] == list(range(4991))
+def test_items_of_every_length_up_to_a_window(spark):
+    chance = random.Random(3)
+    rows = [(number, " ".join(random_words(chance, number, "aB"))) for number in range(60)]
+    items = [(length, " ".join(rows[40 + length][1].split()[-length:])) for length in range(1, 13)]
+    assert_equal_to_all_windows(spark, rows, [*items, (20, rows[4][1])])
+
+
+@pytest.mark.parametrize("periodic", [False, True])
+def test_winnowing_keeps_few_fingerprints_that_cover_all_windows(spark, periodic):
+    words = random_words(random.Random(2), 5000)
+    worded = documents(spark, [(1, " ".join(words[:2] * 2500 if periodic else words))])
+    worded = worded.select(F.split("text", " ").alias("words"))
+    kept = dict(winnow(worded, window=10, gram=5).select("first", "fingerprint").collect())
+    assert len(kept) == pytest.approx(5000 * (1 / 2 if periodic else 2 / 7), rel=0.1)
+
+    grams = dict(winnow(worded, window=5, gram=5).select("first", "fingerprint").collect())
+    for at in range(4991):
+        latest = max(kept.keys() & range(at - 5, at + 1))
+        assert kept[latest] == min(grams[at + ahead] for ahead in range(6))
 
 
 def test_only_contaminated_documents_are_dropped(spark):
