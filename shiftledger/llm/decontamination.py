@@ -29,7 +29,8 @@ from shiftledger.llm.frames import (
 from shiftledger.operators.joins import lookup_join
 from shiftledger.sources.staging import stage
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java looks a named class up in a table, whereas it tests a list of ranges one by one.
+_WORD = r"[\p{Alnum}\P{ASCII}]++"
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:

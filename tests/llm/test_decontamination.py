@@ -66,6 +66,12 @@ def test_odd_rows_and_items_without_broadcasts(spark, without_broadcast, monkeyp
     assert_equal_to_all_windows(spark, rows, items)
 
 
+def test_only_ascii_other_than_letters_and_digits_separates_words(spark):
+    points = [*range(0x250), 0x2003, 0x2028, 0x212A, 0x3000, 0xFEFF, 0x1F600, 0x10FFFF]
+    rows = [(point, f"left{chr(point)}right") for point in points]
+    assert_equal_to_all_windows(spark, rows, [(1, "left right"), (2, "leftkright"), (3, "leftäright")])
+
+
 def test_items_of_every_length_up_to_a_window(spark):
     chance = random.Random(3)
     rows = [(number, " ".join(random_words(chance, number, "aB"))) for number in range(60)]
