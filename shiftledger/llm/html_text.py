@@ -2,7 +2,9 @@
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import zip_longest
+from string import ascii_lowercase
 from typing import NamedTuple
 from unicodedata import combining, east_asian_width
 
@@ -21,7 +23,10 @@ _PREFORMATTED = frozenset("listing pre textarea xmp".split())
 _SPACED = HEADINGS | LISTS | _PREFORMATTED | frozenset("blockquote dl figure hr p table".split())
 _ON_OWN_LINE = BLOCKS | CELLS | frozenset("caption option tr".split())
 _BLOCK_DISPLAYS = ("block", "flex", "flow-root", "grid", "list-item", "table")
+_AS_PARENT = ("inherit", "unset")
 _INDENTS = {"blockquote": "> ", "dd": "    "}
+# Roman numerals with their values.
+_ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
 _COLUMN_GAP = 2
 # A longer cell overflows its column, and later columns are not aligned. Otherwise padding could dwarf the text.
 _WIDEST_COLUMN = 80
@@ -60,14 +65,28 @@ def render(html: str) -> tuple[str | None, str]:
     return tree.title, "\n".join(_Layout(cascade).lines(tree.root, _Inherited(matches)))
 
 
+@dataclass
+class _Numbering:
+    """The `number` of an ordered list's next item, the `step` to the one after, and the `style` of its numerals."""
+
+    number: int
+    step: int
+    style: str
+
+    def next_marker(self, item: Element) -> str:
+        number = _integer(item, "value", self.number)
+        self.number = number + self.step
+        return f"{_numeral(number, item.attributes.get('type', self.style))}. "
+
+
 class _Inherited(NamedTuple):
-    """What an element passes on to its content. `numbers` holds the next number of an enclosing ordered list."""
+    """What an element passes on to its content. `numbering` is that of an enclosing ordered list."""
 
     matches: Matches
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
-    numbers: list[int] | None = None
+    numbering: _Numbering | None = None
 
 
 class _Flow:
@@ -135,10 +154,11 @@ class _Layout:
             if display == "none" or node.tag in _UNDRAWN:
                 continue
             inner = state if matches == state.matches else state._replace(matches=matches)
-            if "visibility" in style:
-                inner = inner._replace(visible=style["visibility"] not in ("hidden", "collapse"))
-            if node.tag in _PREFORMATTED or "white-space" in style:
-                inner = inner._replace(preformatted=style.get("white-space", "pre").startswith("pre"))
+            if (visibility := style.get("visibility", "inherit")) not in _AS_PARENT:
+                inner = inner._replace(visible=visibility not in ("hidden", "collapse"))
+            spacing = style.get("white-space", "pre" if node.tag in _PREFORMATTED else "inherit")
+            if spacing not in _AS_PARENT:
+                inner = inner._replace(preformatted=spacing.startswith(("pre", "break-spaces")))
             yield node, inner, display
 
     def _place_all(self, nodes: list, state: _Inherited, flow: _Flow) -> None:
@@ -159,13 +179,10 @@ class _Layout:
 
     def _place_block(self, block: Element, state: _Inherited, flow: _Flow) -> None:
         if block.tag in LISTS:
-            numbers = [_integer(block, "start", 1)] if block.tag == "ol" else None
-            self._place_all(block.children, state._replace(in_list=True, numbers=numbers), flow)
+            numbering = self._numbering(block, state) if block.tag == "ol" else None
+            self._place_all(block.children, state._replace(in_list=True, numbering=numbering), flow)
         elif block.tag == "li":
-            marker = "- "
-            if state.numbers:
-                number = _integer(block, "value", state.numbers[0])
-                marker, state.numbers[0] = f"{number}. ", number + 1
+            marker = state.numbering.next_marker(block) if state.numbering else "- "
             flow.add(_prefixed(self.lines(block, state), marker, " " * len(marker)))
         elif block.tag in _INDENTS:
             flow.add(_prefixed(self.lines(block, state), _INDENTS[block.tag], _INDENTS[block.tag]))
@@ -180,6 +197,13 @@ class _Layout:
         else:
             self._place_all(block.children, state, flow)
 
+    def _numbering(self, ordered_list: Element, state: _Inherited) -> _Numbering:
+        first, step = 1, 1
+        if "reversed" in ordered_list.attributes:
+            drawn = self._drawn(ordered_list.children, state)
+            first, step = sum(isinstance(node, Element) and node.tag == "li" for node, _, _ in drawn), -1
+        return _Numbering(_integer(ordered_list, "start", first), step, ordered_list.attributes.get("type", "1"))
+
     def _gather_cells(self, part: Element, state: _Inherited, rows: list[list], flow: _Flow) -> None:
         """Add a table's cells to `rows`. Its caption, and anything else outside a cell, goes before the table."""
         for node, inner, _ in self._drawn(part.children, state):
@@ -238,6 +262,20 @@ def _prefixed(lines: list[str], first: str, others: str) -> list[str]:
     return [((others if number else first) + line).rstrip(" ") for number, line in enumerate(lines)]
 
 
+def _numeral(number: int, style: str) -> str:
+    """A number in letters (style `a` or `A`) or Roman numerals (`i` or `I`) if they can write it, else in digits."""
+    letters = ""
+    if style in ("a", "A"):
+        while number > 0:
+            number, place = divmod(number - 1, len(ascii_lowercase))
+            letters = ascii_lowercase[place] + letters
+    elif style in ("i", "I") and 0 < number < 4000:
+        for symbol, value in _ROMAN.items():
+            times, number = divmod(number, value)
+            letters += symbol * times
+    return (letters.upper() if style.isupper() else letters) or str(number)
+
+
 def _integer(element: Element, attribute: str, default: int) -> int:
     value = element.attributes.get(attribute, "").strip()
     return int(value) if len(value) < 10 and value.removeprefix("-").isdecimal() else default

@@ -16,6 +16,11 @@ LAYOUTS = {
     "a<b>b</b> <i> c</i><br>d<br><br>e": "ab c\nd\n\ne",
     "<ul><li>a<li>b<ul><li>c<br>d</ul><li>e</ul>f": "- a\n- b\n  - c\n    d\n- e\n\nf",
     "<ol start=9><li>a<li><p>b<p>c<li value=3>d<li hidden>x<li>e</ol>": "9. a\n10. b\n\n    c\n3. d\n4. e",
+    "<ol reversed><li>a<li hidden>x<li>b</ol><ol reversed start=1><li>c<li>d": "2. a\n1. b\n\n1. c\n0. d",
+    "<ol type=a start=26><li>a<li type=A>b<li value=0>c": "z. a\nAA. b\n0. c",
+    "<ol type=I start=4><li>a<ol type=i><li value=1994>b</ol><li value=4000>c": "IV. a\n    mcmxciv. b\n4000. c",
+    "<p style=visibility:hidden>x<b style=visibility:inherit>x</b><p>a": "a",
+    "<pre><b style=white-space:inherit>a  b</b></pre><p style=white-space:break-spaces>c  d": "a  b\n\nc  d",
     "<dl><dt>term<dd>meaning<dt>next</dl>": "term\n    meaning\nnext",
     "<blockquote><p>a<p>b</blockquote>": "> a\n>\n> b",
     "x<pre>\n  a  b\n\n\tc</pre>y": "x\n\n  a  b\n\n\tc\n\ny",
